@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from formbook.basketball import BOX_SCORE, RECORD_FIELDS
+from formbook.basketball import RECORD_FIELDS
+from formbook.operators.nesting import flatten
 from formbook.operators.ordering import last_rows
 
 # Later in this order wins. A record as first loaded has nulls here, and so loses to any message.
@@ -13,8 +14,7 @@ VERSION_FIELDS = ["record_id", *RECORD_FIELDS, "update_id", "issued_at", "is_del
 
 def message_versions(updates: DataFrame, *keep: str) -> DataFrame:
     """Each message as a flat version of its record, followed by the input columns ``keep``."""
-    flat = [f"raw_stats.{name}" if name in BOX_SCORE else name for name in VERSION_FIELDS]
-    return updates.selectExpr(*flat, *keep)
+    return flatten(updates, {"raw_stats": ""}).selectExpr(*VERSION_FIELDS, *keep)
 
 
 def loaded_versions(records: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ _LINE_TOTALS = {
     "deeply_discounted": "count_if(l_discount > 0.085)",
     "bulk": "count_if(l_quantity >= 40)",
     "low_tax": "count_if(l_tax < 0.025)",
-    "quantity": "sum(l_quantity)",
-    "revenue": "sum(l_extendedprice)",
+    "quantity": "coalesce(sum(l_quantity), 0)",
+    "revenue": "coalesce(sum(l_extendedprice), 0)",
 }
 
 CUSTOMER_CATEGORIES = [

@@ -1,6 +1,7 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from formbook.basketball import BOX_SCORE
 
@@ -31,3 +32,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed archive: one row per loaded player-season record."""
     return read_table(spark, data_dir, "player_seasons")
+
+
+def watch_table(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The stream of rows of the table ``name`` as its Parquet files land in ``folder``."""
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every new file, even one whose date is older than Spark's usual limit."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from formbook.basketball import DEFAULT_YEARS
 from formbook.ingest import EXPORT_PREFIX
 from formbook.sources.folders import Location
+from formbook.sources.tables import file_stream
 
 # Inner quotes are doubled rather than escaped with a backslash, so a reader that takes the files
 # as text and deletes all quotes gets exactly the fields that were written.
@@ -51,11 +52,9 @@ def watch_exports(
     years: Sequence[int] | None = DEFAULT_YEARS,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The stream of ``file_name`` and ``line`` of exports as they land, however old their dates."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _named_lines(reader.text(raw_dir, pathGlobFilter=_export_glob(years, EXPORT_PREFIX)))
+    """The stream of ``file_name`` and ``line`` of the exports of ``years``, as they land."""
+    glob = _export_glob(years, EXPORT_PREFIX)
+    return _named_lines(file_stream(spark, files_per_batch).text(raw_dir, pathGlobFilter=glob))
 
 
 def write_staged(lines: DataFrame, staging_dir: str) -> None:
