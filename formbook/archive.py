@@ -10,6 +10,9 @@ from formbook.operators.careers import with_changes, with_experience
 from formbook.operators.ordering import last_rows
 from formbook.operators.scoring import Baseline, cohort_moments
 
+# Weights of a season and of the two before it in a player's recent form.
+FORM_WEIGHTS = (5, 4, 3)
+
 
 def season_baseline(pool: DataFrame) -> Baseline:
     """The nine categories' statistics for each season of ``pool``."""
@@ -60,6 +63,15 @@ def in_season(column: str, offset: int) -> Column:
     return F.expr(f"first({column}) OVER ({window})")
 
 
+def with_recent_form(main: DataFrame) -> DataFrame:
+    """Add ``recent_z`` to main rows: the weighted mean value over the recent seasons played."""
+    weights = {f"_z{lag}": weight for lag, weight in enumerate(FORM_WEIGHTS)}
+    weighted = " + ".join(f"coalesce({weight} * {z}, 0)" for z, weight in weights.items())
+    present = " + ".join(f"nvl2({z}, {weight}, 0)" for z, weight in weights.items())
+    lagged = main.withColumns({z: in_season("z_total", -lag) for lag, z in enumerate(weights)})
+    return lagged.selectExpr(*main.columns, f"({weighted}) / ({present}) AS recent_z")
+
+
 def newest_season(records: DataFrame) -> Column:
     """The highest season of ``records`` as a constant that scans can prune by; null if empty."""
     return F.lit(records.agg(F.max("season")).first()[0]).cast("int")

@@ -6,12 +6,15 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Cyrillic and stroked letters, which have no accent to strip, and the nearest Latin letter of each.
+_FOREIGN = "абвгдежзиклмнопрстуфхцчшщыэюяøłđ"
+_LATIN = "abvgdezziklmnoprstufhccssyeuaold"
+
 
 def folded(name: Column | str) -> Column:
     """The name without accents, in lower case and with single inner blanks only.
 
-    Spark has no Unicode normalisation, so that step runs in Python. Apply this to distinct names
-    rather than to rows.
+    Spark has no Unicode normalisation, so that step runs in Python.
     """
 
     @F.pandas_udf("string")
@@ -25,3 +28,8 @@ def folded(name: Column | str) -> Column:
         return names.map(lambda text: strip_marks(text).lower(), na_action="ignore")
 
     return F.trim(F.regexp_replace(base_letters(name), r"\s+", " "))
+
+
+def name_key(name: Column | str) -> Column:
+    """The folded name in Latin letters, with "family, given" turned around."""
+    return F.regexp_replace(F.translate(folded(name), _FOREIGN, _LATIN), "^([^,]+), (.+)$", "$2 $1")

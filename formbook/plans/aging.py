@@ -7,7 +7,15 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formbook.archive import career_rows, in_season, main_rows, newest_season, scored, valued
+from formbook.archive import (
+    career_rows,
+    in_season,
+    main_rows,
+    newest_season,
+    scored,
+    valued,
+    with_recent_form,
+)
 from formbook.basketball import CATEGORY_NAMES, Z_COLUMNS
 from formbook.operators.careers import curves
 from formbook.operators.effects import within_effects
@@ -22,9 +30,6 @@ CURVE_QUANTITIES = {
     "delta_n": "delta_n",
 }
 
-# Weights of the newest season and of the two before it in a player's recent form.
-FORM_WEIGHTS = (5, 4, 3)
-
 # From this many players on, the mean of redrawn careers is taken to be normally distributed.
 _MANY_PLAYERS = 200
 _REDRAWS = 400
@@ -96,15 +101,8 @@ def age_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_season_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active player's value next season: recent form plus the usual change at that age."""
     records = read_archive(spark, data_dir)
-    lags = {f"z_{lag}": in_season("z_total", -lag) for lag in range(len(FORM_WEIGHTS))}
-    weights = dict(zip(lags, FORM_WEIGHTS, strict=True))
-    weighted = " + ".join(f"coalesce({weight} * {z}, 0)" for z, weight in weights.items())
-    present = " + ".join(f"nvl2({z}, {weight}, 0)" for z, weight in weights.items())
-    main = pin(
-        main_rows(valued(records), ["age", "z_total"])
-        .withColumns({**lags, "change": in_season("z_total", 1) - F.col("z_total")})
-        .selectExpr("name", "season", "age", "change", f"({weighted}) / ({present}) AS recent_z")
-    )
+    main = with_recent_form(main_rows(valued(records), ["age", "z_total"]))
+    main = pin(main.withColumn("change", in_season("z_total", 1) - F.col("z_total")))
     usual = main.where("age IS NOT NULL").groupBy("age").agg(F.avg("change").alias("age_change"))
     active = main.where(F.col("season") == newest_season(records)).select("name", "age", "recent_z")
     return (

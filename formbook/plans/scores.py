@@ -96,20 +96,19 @@ def robust_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_pool_scores(spark: SparkSession, data_dir: str, passes: int = 5) -> DataFrame:
     """``z_sum`` against the best third of each season, which is found by repeated rescoring.
 
-    Each pass rates all rows against the pool and takes the best third as the next pool. A pool is
-    fully described by its baseline and its last member, so no pass writes or sorts the archive.
+    Each pass rates all rows against the pool and takes the best third as the next pool. Only the
+    pool's last member has to be found for that, so no pass shuffles or sorts the archive.
     """
     records = read_archive(spark, data_dir).select("record_id", "season", *SCORING_INPUTS)
+    standing = "struct(-z_sum AS deficit, record_id)"
     pool = records
     for _ in range(passes):
-        rated = season_baseline(pool).with_scores(records)
-        rated = rated.selectExpr(
-            *records.columns, "z_sum", "struct(-z_sum AS deficit, record_id) AS standing"
-        )
-        last_member = values_at(rated, ["season"], "standing", last_in_pool="(n + 2) div 3")
+        scores = season_baseline(pool).with_scores(records)
+        rated = pin(scores.selectExpr(*records.columns, "z_sum"), columnar=True)
+        last_member = values_at(rated, ["season"], standing, last_in_pool="(n + 2) div 3")
         rated = attach(rated, last_member, ["season"])
-        rated = rated.withColumn("in_pool", F.expr("standing <= last_in_pool"))
-        pool = rated.where("in_pool").select(records.columns)
+        rated = rated.withColumn("in_pool", F.expr(f"{standing} <= last_in_pool"))
+        pool = rated.where("in_pool").selectExpr(*records.columns)
     return rated.select("record_id", "season", "z_sum", "in_pool")
 
 
