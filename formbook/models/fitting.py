@@ -33,8 +33,8 @@ def probability(training: DataFrame, label: str) -> Column:
 
 
 def likeliest_class(training: DataFrame, label: str) -> Column:
-    """The most probable ``label`` (0, 1, ...) given ``features``; 0 with nothing to learn from."""
-    if training.isEmpty():
+    """The most probable ``label`` (0, 1, ...) given ``features``; 0 if no other was ever seen."""
+    if training.where(f"{label} > 0").isEmpty():
         return F.lit(0)
     model = _logistic("multinomial").fit(_labelled(training, label))
     margins = F.array(*map(_linear, model.coefficientMatrix.toArray(), model.interceptVector))

@@ -1,19 +1,23 @@
 """The rest of each active player's career, from the paths that similar players took.
 
-A player's peers are all earlier player-seasons of the same age and about the same recent form.
-Their later seasons are summarised once per peer group, so no player is compared with another.
+Every earlier player-season is the start of a known path. One regression over all paths gives a
+smooth expected course. A player's peers, the starts of about the same age and form, then tell how
+likely the player is to last and how far real paths strayed from that course. Paths are summarised
+once per group of peers, so no player is ever compared with another.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formbook.archive import main_rows, newest_season, valued, with_recent_form
+from formbook.functions.vectors import vector
+from formbook.models.fitting import least_squares
 from formbook.operators.joins import attach
 from formbook.operators.ordering import last_rows
 from formbook.runtime import pin
 from formbook.sources.tables import read_archive
 
-# With fewer peers than this, players of any form stand in, and failing that players of any age.
+# A forecast uses the closest circle that has at least this many peers.
 MIN_PEERS = 50
 
 _LONGEST_CAREER = 25
@@ -22,73 +26,99 @@ _TRAITS = {
     "form_band": "floor(least(greatest(recent_z, -6), 12) / 2)",
 }
 
+# Circles of peers from the widest to the closest, by what they share of age and of form.
+_CIRCLES = [
+    ("NULL", "NULL"),
+    ("age_group div 3", "NULL"),
+    ("age_group", "NULL"),
+    ("age_group div 3", "floor(form_band / 2)"),
+    ("age_group", "form_band"),
+]
+
+_PAST_PRIME = "(age_group - 26)"
+_COURSE_FEATURES = [
+    *["z_total", "recent_z", "career_z", "1 / seasons_played"],
+    *["seasons_ahead", "seasons_ahead * seasons_ahead", "seasons_ahead * recent_z"],
+    *[f"{_PAST_PRIME} * {other}" for other in ("1", _PAST_PRIME, "seasons_ahead", "recent_z")],
+]
+
 
 def career_path_forecast(
     spark: SparkSession, data_dir: str, band: float = 0.8, min_chance: float = 0.05
 ) -> DataFrame:
-    """One row per active player and coming season, while the chance of playing is worth a mention.
+    """One row per active player and coming season, as long as playing in it is still plausible.
 
     ``play_chance`` is the share of the ``peers`` who were playing that many seasons later, among
     those for whom the archive can tell. If the player does play, the value lies between ``z_low``
-    and ``z_high`` with probability ``band``. The next season is always listed.
+    and ``z_high`` with probability ``band``. The next season is listed however low its chance.
     """
-    records = read_archive(spark, data_dir)
-    ahead = Window.partitionBy("name").orderBy("season").rangeBetween(1, _LONGEST_CAREER)
-    main = pin(
-        with_recent_form(main_rows(valued(records), ["age", "z_total"])).withColumns(
-            {
-                **{name: F.expr(trait) for name, trait in _TRAITS.items()},
-                "seasons_since": newest_season(records) - F.col("season"),
-                "path": F.collect_list(F.struct("season", "z_total")).over(ahead),
-            }
-        )
-    )
-    active = main.where("seasons_since = 0").drop("path")
-    options = _in_peer_groups(active.select(*_TRAITS).distinct()).join(
-        _peer_outcomes(main, band), "peer_group"
-    )
+    starts = _path_starts(read_archive(spark, data_dir))
+    features = vector(_COURSE_FEATURES)
+    paths = starts.select("*", F.inline("path")).withColumn("features", features)
+    expected = least_squares(paths, "later_z")
+    outcomes = _peer_outcomes(starts, paths.withColumn("miss", F.col("later_z") - expected), band)
+
+    active = starts.where("seasons_since = 0").drop("path")
+    options = _in_peer_groups(active.select(*_TRAITS).distinct()).join(outcomes, "peer_group")
     outlooks = last_rows(options, [*_TRAITS, "seasons_ahead"], ["peer_group.detail"]).where(
         (F.col("play_chance") >= min_chance) | (F.col("seasons_ahead") == 1)
     )
-    return attach(active, outlooks, list(_TRAITS), "inner").selectExpr(
-        "name",
-        "season + seasons_ahead AS season",
-        "seasons_ahead",
-        "age + seasons_ahead AS age",
-        "peers",
-        "play_chance",
-        "recent_z + changes[0] AS z_low",
-        "recent_z + changes[1] AS z_median",
-        "recent_z + changes[2] AS z_high",
+    return (
+        attach(active, outlooks, list(_TRAITS), "inner")
+        .withColumn("features", features)
+        .withColumn("z_expected", expected)
+        .selectExpr(
+            "name",
+            "season + seasons_ahead AS season",
+            "seasons_ahead",
+            "age + seasons_ahead AS age",
+            "peers",
+            "play_chance",
+            "z_expected + least(misses[0], 0) AS z_low",
+            "z_expected",
+            "z_expected + greatest(misses[1], 0) AS z_high",
+        )
     )
 
 
-def _peer_outcomes(main: DataFrame, band: float) -> DataFrame:
-    """Per peer group and number of seasons ahead: who still played, and how their value moved."""
+def _path_starts(records: DataFrame) -> DataFrame:
+    """Main rows with what was known at the time, and the ``path`` of the seasons that followed."""
+    so_far = Window.partitionBy("name").orderBy("season")
+    later = F.collect_list(F.struct("season", "z_total")).over(so_far.rangeBetween(1, _LONGEST_CAREER))
+    step = "struct(row.season - season AS seasons_ahead, row.z_total AS later_z)"
+    starts = with_recent_form(main_rows(valued(records), ["age", "z_total"])).withColumns(
+        {
+            **{name: F.expr(trait) for name, trait in _TRAITS.items()},
+            "career_z": F.avg("z_total").over(so_far),
+            "seasons_played": F.count("*").over(so_far),
+            "seasons_since": newest_season(records) - F.col("season"),
+            "path": later,
+        }
+    )
+    return pin(starts.withColumn("path", F.expr(f"transform(path, row -> {step})")))
+
+
+def _peer_outcomes(starts: DataFrame, paths: DataFrame, band: float) -> DataFrame:
+    """Per peer group and number of seasons ahead: who still played, and the range of their misses."""
+    key = ["peer_group", "seasons_ahead"]
     observed = f"explode(sequence(1, least(seasons_since, {_LONGEST_CAREER})))"
-    cohorts = main.where("seasons_since > 0").groupBy(*_TRAITS, "seasons_since").count()
+    cohorts = starts.where("seasons_since > 0").groupBy(*_TRAITS, "seasons_since").count()
     peers = (
         _in_peer_groups(cohorts.withColumn("seasons_ahead", F.expr(observed)))
-        .groupBy("peer_group", "seasons_ahead")
+        .groupBy(key)
         .agg(F.sum("count").alias("peers"))
         .where(f"peers >= {MIN_PEERS} OR peer_group.detail = 0")
     )
-    quantiles = [(1 - band) / 2, 0.5, (1 + band) / 2]
-    changes = F.percentile_approx(F.expr("later.z_total - recent_z"), quantiles, 1000)
-    played = (
-        _in_peer_groups(main.select(*_TRAITS, "season", "recent_z", F.explode("path").alias("later")))
-        .groupBy("peer_group", F.expr("later.season - season AS seasons_ahead"))
-        .agg(F.count("*").alias("playing"), changes.alias("changes"))
-    )
-    outcomes = peers.join(played, ["peer_group", "seasons_ahead"], "left")
+    misses = F.percentile_approx("miss", [(1 - band) / 2, (1 + band) / 2], 1000).alias("misses")
+    played = _in_peer_groups(paths).groupBy(key).agg(F.count("*").alias("playing"), misses)
+    outcomes = peers.join(played, key, "left")
     return outcomes.withColumn("play_chance", F.expr("coalesce(playing, 0) / peers"))
 
 
 def _in_peer_groups(rows: DataFrame) -> DataFrame:
-    """Each row three times: among everyone, among its age, and among its age and form."""
+    """Each row once for every circle of peers that it belongs to."""
     groups = ", ".join(
-        f"struct({detail} AS detail, if({detail} > 0, age_group, NULL) AS age_group, "
-        f"if({detail} > 1, form_band, NULL) AS form_band)"
-        for detail in range(3)
+        f"struct({detail} AS detail, bigint({age}) AS age, bigint({form}) AS form)"
+        for detail, (age, form) in enumerate(_CIRCLES)
     )
     return rows.withColumn("peer_group", F.expr(f"explode(array({groups}))"))

@@ -5,9 +5,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# RFC 4180 quoting. Null is an empty field, and empty text is a pair of quotes.
-_DIALECT = {
+# RFC 4180 quoting: a quote is doubled, and no other character is special inside quotes. Null is an
+# empty field, and empty text is a pair of quotes.
+CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -16,7 +18,7 @@ _DIALECT = {
 
 def write_flat_csv(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with the rows, one file per task."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(folder)
+    rows.write.mode("overwrite").options(**CSV_DIALECT).csv(folder)
 
 
 def read_flat_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -24,5 +26,5 @@ def read_flat_csv(spark: SparkSession, folder: str, schema: StructType | str) ->
     # Spark turns text that equals the null marker into null, so the marker must match no text.
     # Unquoted empty fields are null whatever the marker is.
     no_such_text = uuid.uuid4().hex
-    reader = spark.read.schema(schema).options(**_DIALECT)
+    reader = spark.read.schema(schema).options(**CSV_DIALECT)
     return reader.csv(folder, multiLine=True, nullValue=no_such_text, mode="FAILFAST")

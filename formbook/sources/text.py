@@ -7,17 +7,10 @@ from pyspark.sql import functions as F
 
 from formbook.basketball import DEFAULT_YEARS
 from formbook.ingest import EXPORT_PREFIX
+from formbook.sources.flat_csv import CSV_DIALECT
 from formbook.sources.folders import Location
 from formbook.sources.tables import file_stream
 
-# Inner quotes are doubled rather than escaped with a backslash, so a reader that takes the files
-# as text and deletes all quotes gets exactly the fields that were written.
-_STAGED_CSV = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 def read_exports(
     spark: SparkSession,
@@ -58,13 +51,17 @@ def watch_exports(
 
 
 def write_staged(lines: DataFrame, staging_dir: str) -> None:
-    """Replace the staging folder with headerless one-column CSV in ``year=N`` folders."""
-    _by_year(lines).options(**_STAGED_CSV).csv(staging_dir)
+    """Replace the staging folder with headerless one-column CSV in ``year=N`` folders.
+
+    Storage adds only double quotes, so a reader that takes the files as text and deletes all quotes
+    gets exactly the fields that were written.
+    """
+    _by_year(lines).options(**CSV_DIALECT).csv(staging_dir)
 
 
 def read_staged(spark: SparkSession, staging_dir: str) -> DataFrame:
     """``year`` and ``line`` as given to :func:`write_staged`. Filters on year skip folders."""
-    reader = spark.read.schema("line string, year int").options(**_STAGED_CSV)
+    reader = spark.read.schema("line string, year int").options(**CSV_DIALECT)
     return reader.csv(staging_dir).select("year", "line")
 
 

@@ -19,12 +19,14 @@ _AS_IF_HUGE = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session in a time zone far from UTC, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -35,12 +37,26 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_huge(spark):
-    for key, value in _AS_IF_HUGE.items():
+def set_conf(spark):
+    """A function that changes a session setting until the end of the test."""
+    earlier = {}
+
+    def change(key: str, value: str) -> None:
+        earlier.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
-    yield
-    for key in _AS_IF_HUGE:
-        spark.conf.unset(key)
+
+    yield change
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_huge(set_conf):
+    for key, value in _AS_IF_HUGE.items():
+        set_conf(key, value)
 
 
 @pytest.fixture(params=["small", "huge"])
