@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.basketball import CATEGORIES, COUNTS, TRADED_TOTAL
-from formbook.operators.careers import with_changes, with_experience
+from formbook.operators.careers import with_changes
 from formbook.operators.ordering import last_rows
 from formbook.operators.scoring import Baseline, cohort_moments
 
@@ -86,9 +86,10 @@ def career_rows(scores: DataFrame) -> DataFrame:
         "record_id", "name", "season", "coalesce(age, 0) AS age", "team", "z_total", "n_total"
     )
     return with_changes(
-        with_experience(rows, ["name"]),
+        rows,
         entity=["name"],
-        order=["age", "season", "team", "z_total", "n_total"],
+        age="age",
+        tie_breaks=["season", "team", "z_total", "n_total"],
         row_id="record_id",
         changes={"delta_z": "z_total", "delta_n": "n_total"},
     ).select(

@@ -15,7 +15,7 @@ from formbook.jobs.reload import ExportMirror
 from formbook.jobs.score import run_score
 from formbook.jobs.trend import run_trend
 from formbook.reports import all_reports
-from formbook.runtime import open_session
+from formbook.runtime import open_session, tidy_run
 from formbook.sources.tables import read_archive, watch_table
 from formbook.sources.text import watch_exports
 from formbook.streaming.careers import CareerState
@@ -44,7 +44,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "years" in arguments:
         first, last = arguments["years"]
         arguments["years"] = range(first, last + 1)
-    run(open_session(f"formbook {command}", hive=arguments.pop("hive", False)), **arguments)
+    spark = open_session(f"formbook {command}", hive=arguments.pop("hive", False))
+    with tidy_run(spark):
+        run(spark, **arguments)
 
 
 def list_reports() -> None:

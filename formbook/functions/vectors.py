@@ -18,5 +18,5 @@ def dot(left: str, right: str, size: int) -> Column:
 
 def euclidean(left: str, right: str, size: int) -> Column:
     """The straight-line distance, written out term by term so that Spark compiles it."""
-    gaps = [f"({left}[{i}] - {right}[{i}])" for i in range(size)]
-    return F.expr(f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})")
+    squares = [f"pow({left}[{i}] - {right}[{i}], 2)" for i in range(size)]
+    return F.expr(f"sqrt({' + '.join(squares)})")

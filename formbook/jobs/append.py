@@ -25,7 +25,7 @@ def append_season(scores: StoredTable, careers: StoredTable, records: DataFrame)
     scores.replace(scores.partitions_of(records), score_rows(records))
 
     names = Lookup(records.select("name").distinct(), ["name"])
-    fresh = career_rows(pin(names.attach(scores.read(), "semi"), columnar=True))
+    fresh = career_rows(pin(names.attach(scores.read(), "semi")))
     stored = names.attach(careers.read(), "semi").selectExpr(
         "record_id", "struct(experience, previous_id, career_row) AS stored"
     )

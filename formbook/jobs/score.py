@@ -10,7 +10,7 @@ from formbook.ingest import TYPED_FIELDS, with_fields, with_verdict
 from formbook.jobs.clean import DEFAULT_STAGING_DIR
 from formbook.operators.careers import with_experience
 from formbook.operators.scoring import Baseline
-from formbook.runtime import pin_and_measure
+from formbook.runtime import measured
 from formbook.sources.catalog import replace_catalog_table
 from formbook.sources.text import read_staged_text
 
@@ -44,9 +44,8 @@ def run_score(
     the columns that they need.
     """
     lines = with_fields(with_verdict(read_staged_text(spark, staging_dir)))
-    parsed, counts = pin_and_measure(
+    parsed, counts = measured(
         lines.withColumn("line", F.expr("if(reason IS NULL, NULL, line)")),
-        columnar=True,
         lines="count(*)",
         rejected="count(reason)",
     )

@@ -45,9 +45,9 @@ def resolve_player_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     an identified placeholder, and ``none`` for a placeholder that stays a person of its own.
     """
     records, teams = read_archive(spark, data_dir), read_table(spark, data_dir, "teams")
-    rows = pin(_evidence(records, teams), columnar=True)
+    rows = pin(_evidence(records, teams))
     is_placeholder = F.col("key").isin(PLACEHOLDER_NAME.lower(), "")
-    named = pin(_with_player_ids(rows.where(~is_placeholder)), columnar=True)
+    named = pin(_with_player_ids(rows.where(~is_placeholder)))
     unnamed = rows.where(is_placeholder)
     claimed = unnamed.join(_claims(unnamed, named), "record_id", "left")
 
@@ -118,7 +118,8 @@ def _with_generation(rows: DataFrame) -> DataFrame:
     )
     born_by = f"coalesce(birth_year, season - {_YOUNGEST_AGE})"
     own_run = f"coalesce(array_max(filter(starts, year -> year <= {born_by})), get(starts, 0))"
-    return attach(rows, runs, ["key"]).withColumn("generation", F.expr(own_run)).drop("starts")
+    with_runs = attach(rows, runs, ["key"], reread=True)
+    return with_runs.withColumn("generation", F.expr(own_run)).drop("starts")
 
 
 def _typo_links(bearers: DataFrame) -> DataFrame:

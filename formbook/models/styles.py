@@ -12,17 +12,21 @@ from formbook.archive import scored
 from formbook.basketball import CATEGORY_NAMES, Z_COLUMNS
 from formbook.functions.vectors import euclidean, vector
 from formbook.operators.joins import attach
+from formbook.runtime import pin
 from formbook.sources.tables import read_archive
 
 _COMPONENTS_SCHEMA = "component int, category string, loading double, variance_share double"
 
 
-def player_archetypes(spark: SparkSession, data_dir: str, archetypes: int = 8, seed=0) -> DataFrame:
+def player_archetypes(
+    spark: SparkSession, data_dir: str, archetypes: int = 8, seed: int = 0
+) -> DataFrame:
     """Group all records into playing styles by k-means; ``distance`` tells how untypical one is."""
-    profiles = _profiles(read_archive(spark, data_dir))
+    profiles = pin(_profiles(read_archive(spark, data_dir)))
     profiles = profiles.withColumn("features", array_to_vector(vector(Z_COLUMNS)))
-    clustering = KMeans(k=archetypes, predictionCol="archetype", seed=seed, maxIter=40, tol=0.01)
-    assigned = clustering.fit(profiles).transform(profiles)
+    # The block solver fails if there are fewer distinct profiles than archetypes.
+    clustering = KMeans(k=archetypes, seed=seed, maxIter=30, tol=0.02, solver="row")
+    assigned = clustering.setPredictionCol("archetype").fit(profiles).transform(profiles)
     centre = vector(f"avg({z})" for z in Z_COLUMNS).alias("centre")
     distance = euclidean("profile", "centre", len(Z_COLUMNS)).alias("distance")
     return (

@@ -23,17 +23,21 @@ def alternating_effects(
     cells = pin(
         rows.groupBy(first, second).agg(F.count("*").alias("n"), F.sum(value).alias("total"))
     )
-    by_first, by_second = KeyedRows(cells, [first]), KeyedRows(cells, [second])
 
     def refit(factor: str, explained: DataFrame) -> Lookup:
+        row_count = F.expr("sum(n) AS row_count")
         effect = F.expr(f"sum(total - n * effect) / (sum(n) + {shrinkage}) AS effect")
-        return Lookup(explained.groupBy(factor).agg(F.sum("n").alias("row_count"), effect), [factor])
-
-    firsts = refit(first, cells.withColumn("effect", F.lit(0.0)))
-    seconds = refit(second, by_first.join(firsts, "inner"))
-    for _ in range(sweeps - 1):
-        firsts = refit(first, by_second.join(seconds, "inner"))
-        seconds = refit(second, by_first.join(firsts, "inner"))
+        return Lookup(explained.groupBy(factor).agg(row_count, effect), [factor])
+
+    explained = cells.withColumn("effect", F.lit(0.0))
+    with (
+        KeyedRows(cells, [first]).for_loop() as by_first,
+        KeyedRows(cells, [second]).for_loop() as by_second,
+    ):
+        for _ in range(sweeps):
+            firsts = refit(first, explained)
+            seconds = refit(second, by_first.join(firsts, "inner"))
+            explained = by_second.join(seconds, "inner")
     return firsts.table, seconds.table
 
 

@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Brand and Todor, 2020): each node merges into the neighbour with the lowest hash, which removes
     a constant share of the nodes per pass, so even a long chain takes only logarithmically many.
     """
-    edges, remaining = _undirected(links.toDF("node", "other"))
+    edges, remaining = _undirected(links)
     labels = edges.selectExpr("node", "other AS component").limit(0)
     merges = []
     while remaining:
@@ -32,9 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         merge = Lookup(edges.groupBy("node").agg(F.expr(lowest)), ["node"])
         merges.append(merge.table)
-        for _ in ("one end", "the other end"):
-            edges = merge.attach(edges).selectExpr("other AS node", "component AS other")
-        edges, remaining = _undirected(edges)
+        half_merged = merge.attach(edges.where("node < other"), reread=True)
+        turned = half_merged.selectExpr("other AS node", "component AS other")
+        edges, remaining = _undirected(merge.attach(turned).select("component", "other"))
 
     for merge in reversed(merges):
         later = Lookup(labels.toDF("component", "final"), ["component"])
@@ -42,11 +42,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _undirected(edges: DataFrame) -> tuple[DataFrame, int]:
-    both_ways = edges.where("node != other").selectExpr(
-        "stack(2, node, other, other, node) AS (node, other)"
-    )
-    return pin_and_count(both_ways.distinct(), columnar=True)
+def _undirected(links: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct links in both directions and without loops, pinned, and their number."""
+    edges = links.toDF("node", "other").where("node != other")
+    both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    return pin_and_count(both_ways.distinct())
 
 
 def nearest_sources(
@@ -57,28 +57,33 @@ def nearest_sources(
     Two members are linked if they share a group; of equally near sources the lowest wins. The
     search alternates between members and groups, so the pairs within a group are never formed.
     """
-    by_member = KeyedRows(memberships, [member])
-    by_group = KeyedRows(memberships, group)
-    lowest = F.min("source").alias("source")
     frontier = Lookup(sources.selectExpr(member, f"{member} AS source", "0 AS links"), [member])
     levels = [frontier.table]
-    behind = frontier.table
-    for links in count(1):
-        groups = Lookup(by_member.join(frontier, "inner").groupBy(*group).agg(lowest), group)
-        reached = by_group.join(groups, "inner").select(member, "source")
-        # A neighbour that was reached before lies in the frontier or in the level behind it.
-        visited = frontier.table.union(behind).select(member, "links")
-        fresh = (
-            reached.unionByName(visited, allowMissingColumns=True)
-            .groupBy(member)
-            .agg(lowest, F.count("links").alias("visits"))
-            .where("visits = 0")
-            .select(member, "source", F.lit(links).alias("links"))
-        )
-        behind, frontier = frontier.table, Lookup(fresh, [member])
-        if frontier.is_empty:
-            break
-        levels.append(frontier.table)
-        if len(levels) == _LEVELS_PER_TABLE:
-            levels = [pin(reduce(DataFrame.union, levels), columnar=True)]
-    return reduce(DataFrame.union, levels)
+    recent = frontier.table
+    with (
+        KeyedRows(memberships, [member]).for_loop() as by_member,
+        KeyedRows(memberships, group).for_loop() as by_group,
+    ):
+        for links in count(1):
+            entered = by_member.join(frontier, "inner").groupBy(*group)
+            groups = Lookup(entered.agg(F.min("source").alias("source")), group)
+            reached = by_group.join(groups, "inner").select(member, "source")
+            fresh = Lookup(_first_visits(reached, recent, member, links), [member])
+            if fresh.is_empty:
+                return reduce(DataFrame.union, levels)
+            # Links go both ways, so a member can only be met again from the next two levels.
+            recent, frontier = frontier.table.union(fresh.table), fresh
+            levels.append(fresh.table)
+            if len(levels) == _LEVELS_PER_TABLE:
+                levels = [pin(reduce(DataFrame.union, levels))]
+
+
+def _first_visits(reached: DataFrame, visited: DataFrame, member: str, links: int) -> DataFrame:
+    """The reached members that weren't visited before, each with its lowest source."""
+    return (
+        reached.unionByName(visited.select(member, "links"), allowMissingColumns=True)
+        .groupBy(member)
+        .agg(F.min("source").alias("source"), F.count("links").alias("visits"))
+        .where("visits = 0")
+        .select(member, "source", F.lit(links).alias("links"))
+    )

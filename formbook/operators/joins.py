@@ -1,15 +1,24 @@
 """Joins of a large table to a table of facts about its keys, whatever the size and the skew."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
-
-from formbook.runtime import broadcast_bytes, max_slices, min_slice_rows, pin_and_measure
-
-# Sampled rows that stand for one task's worth of a key; enough to size it within about 20%.
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+from formbook.runtime import (
+    broadcast_bytes,
+    checkpointed,
+    max_slices,
+    measured,
+    min_slice_rows,
+    pin,
+    shuffle_partitions,
+)
+
+# Sampled rows that stand for one slice of a key; enough to size it within about 20%.
 SAMPLES_PER_SLICE = 32
 
 
@@ -23,18 +32,32 @@ class Lookup:
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
         self.on = list(on)
-        self.table, measured = pin_and_measure(
+        row_bytes = " + ".join(_bytes(f"`{f.name}`", f.dataType) for f in table.schema)
+        self.table, seen = measured(
             table,
-            size=f"coalesce(sum({_row_bytes(table.schema)}), 0)",
+            checkpointed,
+            size=f"coalesce(sum(16L + {row_bytes}), 0)",
             null_keys=f"count_if({' OR '.join(f'`{key}` IS NULL' for key in on)})",
         )
-        self.is_empty = measured["size"] == 0
-        self.is_small = measured["size"] <= broadcast_bytes(table.sparkSession)
-        self.has_null_keys = measured["null_keys"] > 0
+        self.is_empty = seen["size"] == 0
+        self.is_small = seen["size"] <= broadcast_bytes(table.sparkSession)
+        self.has_null_keys = seen["null_keys"] > 0
+
+    def attach(self, rows: DataFrame, how: str = "left", reread: bool = False) -> DataFrame:
+        """Join the table to ``rows``; ``how`` is left, inner, semi or anti.
+
+        Set ``reread`` if the result will be read several times. It is then pinned if the join has
+        to shuffle, whereas a broadcast join is cheaper to repeat than to store.
+        """
+        joined = KeyedRows(rows, self.on).join(self, how)
+        return pin(joined) if reread and not self.is_small else joined
+
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join the table to ``rows``; ``how`` is left, inner, semi or anti."""
-        return KeyedRows(rows, self.on).join(self, how)
+def attach(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", reread: bool = False
+) -> DataFrame:
+    """Join ``table`` to ``rows`` once; see :class:`Lookup`."""
+    return Lookup(table, on).attach(rows, how, reread)
 
 
 class KeyedRows:
@@ -43,22 +66,42 @@ class KeyedRows:
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         self.rows = rows
         self.on = list(on)
+        self._keeps_shuffle = False
+        self._kept: DataFrame | None = None
+
+    @contextmanager
+    def for_loop(self) -> Iterator["KeyedRows"]:
+        """Within the block the rows are shuffled at most once, however many joins need that."""
+        self._keeps_shuffle = True
+        try:
+            yield self
+        finally:
+            if self._kept is not None:
+                self._kept.unpersist()
+            self._keeps_shuffle, self._kept = False, None
 
     def join(self, lookup: Lookup, how: str = "left") -> DataFrame:
         """Add the columns of ``lookup``, by broadcast if it is small and by shuffle otherwise."""
         null_safe = self.on if lookup.has_null_keys else []
         if lookup.is_small:
             return _equi_join(self.rows, F.broadcast(lookup.table), self.on, null_safe, how)
-        if self.rows.isStreaming or self._hot_keys is None:
-            return _equi_join(self.rows, lookup.table, self.on, null_safe, how)
-        # Salting by input partition also spreads identical rows, and is the same on a task retry.
-        rows = self._salted(self.rows, "spark_partition_id() % coalesce(_shards, 1)")
-        table = self._salted(lookup.table, "explode(sequence(0, coalesce(_shards, 1) - 1))")
-        return _equi_join(rows, table, [*self.on, "_salt"], null_safe, how).drop("_salt")
+
+        rows, table, keys = self.rows, lookup.table, self.on
+        if not rows.isStreaming and self._hot_keys is not None:
+            # Salting by input partition also spreads identical rows, and is the same on a retry.
+            rows = self._salted(rows, "spark_partition_id() % coalesce(_shards, 1)")
+            table = self._salted(table, "explode(sequence(0, coalesce(_shards, 1) - 1))")
+            keys = [*keys, "_salt"]
+        if self._keeps_shuffle:
+            if self._kept is None:
+                spread = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+                self._kept = spread.sortWithinPartitions(*keys).persist()
+            rows = self._kept
+        return _equi_join(rows, table.hint("merge"), keys, null_safe, how).drop("_salt")
 
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
-        """Hashes of the keys that exceed one task's share, with the number of tasks each needs.
+        """Hashes of the keys that exceed one slice, with the number of shards that each needs.
 
         Each holds more than ``1 / max_slices`` of a sample, so there are fewer than ``max_slices``
         of them and they can always be broadcast.
@@ -66,8 +109,9 @@ class KeyedRows:
         spark = self.rows.sparkSession
         fraction = min(1.0, SAMPLES_PER_SLICE / min_slice_rows(spark))
         sample = self.rows.selectExpr(f"{self._key_hash} AS _key_hash").sample(fraction, seed=0)
-        counts, seen = pin_and_measure(
+        counts, seen = measured(
             sample.groupBy("_key_hash").count(),
+            checkpointed,
             total="coalesce(sum(count), 0)",
             largest="coalesce(max(count), 0)",
         )
@@ -91,11 +135,6 @@ class KeyedRows:
         )
 
 
-def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``table`` to ``rows`` once; see :class:`Lookup`."""
-    return Lookup(table, on).attach(rows, how)
-
-
 def _equi_join(
     rows: DataFrame, table: DataFrame, on: list[str], null_safe: list[str], how: str
 ) -> DataFrame:
@@ -107,12 +146,16 @@ def _equi_join(
     return joined.drop(*renamed.values())
 
 
-def _row_bytes(schema: StructType) -> str:
-    """SQL for a row's approximate size in a hash table."""
-    parts = [f"{16 + 8 * len(schema)}L"]
-    for field in schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            parts.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif not isinstance(field.dataType, AtomicType):
-            parts.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
-    return " + ".join(parts)
+def _bytes(value: str, kind: DataType) -> str:
+    """SQL for the approximate size of ``value`` in memory."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)])
+    if isinstance(kind, ArrayType):
+        item = _bytes("item", kind.elementType)
+        return f"coalesce(aggregate({value}, 16L, (total, item) -> total + {item}), 8)"
+    if isinstance(kind, MapType):
+        keys = _bytes(f"map_keys({value})", ArrayType(kind.keyType))
+        return f"{keys} + {_bytes(f'map_values({value})', ArrayType(kind.valueType))}"
+    return "8"

@@ -21,14 +21,14 @@ def one_edit_pairs(items: DataFrame, text: str, block: Sequence[str] = ()) -> Da
     however large the block, and only hashes are shuffled for it.
     """
     scope = "".join(f"{column}, " for column in block)
-    items = pin(items.selectExpr("*", f"xxhash64({scope}{text}) AS _form"), columnar=True)
-    forms = items.groupBy("_form", *block, text).count()
+    items = pin(items.selectExpr("*", f"xxhash64({scope}{text}) AS _form"))
+    forms = items.select("_form", *block, text).distinct()
     shortened = f"concat(left({text}, i), substr({text}, i + 2))"
     probes = f"transform(sequence(0, length({text})), i -> xxhash64({scope}{shortened}))"
     probed = forms.selectExpr("_form", f"explode(array_distinct({probes})) AS _probe")
     near = (
         probed.toDF("form_a", "_probe")
-        .join(probed.toDF("form_b", "_probe").hint("shuffle_hash"), "_probe")
+        .join(probed.toDF("form_b", "_probe").hint("merge"), "_probe")
         .where("form_a < form_b")
         .select("form_a", "form_b")
     )
@@ -67,13 +67,12 @@ def recurring_pairs(
     member can ignore its largest groups, and a crowded group pairs up only those members who
     return to groups as crowded. Candidates are then verified against all memberships.
     """
-    rows = pin(memberships.select(member, period, group).toDF("member", "period", "grp"), True)
+    rows = pin(memberships.select(member, period, group).toDF("member", "period", "grp"))
     sizes = rows.groupBy("period", "grp").agg(F.count("*").alias("size"))
-    sized = attach(rows, sizes, ["period", "grp"]).withColumn(
-        "rank", F.struct("size", "period", "grp")
-    )
+    sized = attach(rows, sizes, ["period", "grp"], reread=True)
+    sized = sized.withColumn("rank", F.struct("size", "period", "grp"))
     prefixes = attach(sized, _prefix_ends(sized, min_periods), ["member"], "inner")
-    prefixes = pin(prefixes.selectExpr("*", "rank <= last_rank AS in_prefix"), columnar=True)
+    prefixes = pin(prefixes.selectExpr("*", "rank <= last_rank AS in_prefix"))
 
     candidates = _candidates(prefixes.where("in_prefix"))
     shared = _sharded_join(
@@ -127,4 +126,4 @@ def _sharded_join(
     shards = f"int(ceil({size} / {_SHARD_MEMBERS}))"
     copies = rows.selectExpr("*", f"explode(sequence(0, {shards} - 1)) AS _shard")
     split = members.selectExpr("*", f"pmod(hash({spread}), {shards}) AS _shard")
-    return copies.join(split.hint("shuffle_merge"), [*on, "_shard"]).drop("_shard")
+    return copies.join(split.hint("merge"), [*on, "_shard"]).drop("_shard")

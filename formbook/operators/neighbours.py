@@ -119,8 +119,9 @@ def _window_search(dimensions: int, k: int) -> Callable[[_Batches], _Batches]:
             around = slice(max(0, start - reach), start + run + reach)
             queries = (vectors[own] - vectors[start]).astype(np.float32)
             others = (vectors[around] - vectors[start]).astype(np.float32)
-            cost = (others**2).sum(axis=1) - 2 * queries @ others.T
-            cost[owners[own, None] == owners[around]] = np.inf
+            cost = queries @ (-2 * others.T)
+            cost += np.einsum("ij,ij->i", others, others)
+            np.copyto(cost, np.inf, where=owners[own, None] == owners[around])
             each = np.arange(len(queries))
             for place in range(k):
                 best = cost.argmin(axis=1)
@@ -130,7 +131,7 @@ def _window_search(dimensions: int, k: int) -> Callable[[_Batches], _Batches]:
 
     def matches_on_curve(batch: pa.RecordBatch) -> pa.RecordBatch:
         vectors = batch["vector"].flatten().to_numpy().reshape(-1, dimensions)
-        found = nearest_positions(vectors, batch["owner"].to_numpy())
+        found = nearest_positions(vectors, batch["owner"].dictionary_encode().indices.to_numpy())
         row, place = np.nonzero(found >= 0)
         match = found[row, place]
         distance = np.sqrt(sum((vectors[row] - vectors[match]).T ** 2))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.operators.joins import SAMPLES_PER_SLICE, Lookup, attach
-from formbook.runtime import max_slices, min_slice_rows, pin
+from formbook.runtime import checkpointed, max_slices, min_slice_rows
 
 _UP_TO_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -47,6 +47,16 @@ def running_total(value: str) -> Scan:
     )
 
 
+def running_min(value: str) -> Scan:
+    """Lowest ``value`` up to and including the row."""
+    return Scan(
+        within=f"min({value}) OVER ({{window}} {_UP_TO_ROW})",
+        summary=f"min({value})",
+        carry=f"min({{summary}}) OVER ({{window}} {_BEFORE_ROW})",
+        combine="least({within}, {carry})",
+    )
+
+
 def position() -> Scan:
     """The row's place in its group, from 1, as a 64-bit number."""
     return running_total("1L")
@@ -119,7 +129,7 @@ def with_ranks(rows: DataFrame, order: Sequence[str], **groupings: Sequence[str]
         "*", "2 * _slice + int(_on_cut) AS _band", "if(_on_cut, spark_partition_id(), 0) AS _spread"
     )
     all_keys = list(dict.fromkeys(key for by in groupings.values() for key in by))
-    sizes = pin(banded.groupBy("_band", *all_keys).agg(F.count("*").alias("_size")))
+    sizes = checkpointed(banded.groupBy("_band", *all_keys).agg(F.count("*").alias("_size")))
 
     ranked = banded.repartition("_band", "_spread")
     for name, by in groupings.items():
@@ -145,26 +155,28 @@ def values_at(
     A keyword gives k as SQL in the group's size ``n``: ``median="(n + 1) div 2"``. A row stands for
     ``weight`` equal rows. Counting finds the slice that holds each k; only those are sorted.
     """
-    sliced, _ = slice_groups(rows, by, [value])
+    sliced, any_split = slice_groups(rows, by, [value])
     in_slice = [*by, "_slice"]
+    size = F.expr(f"sum({weight}) AS _size")
+    group_size = f"sum(_size) OVER ({_window(by, [])}) AS n"
     holds = {name: f"({k}) BETWEEN _through - _size + 1 AND _through" for name, k in places.items()}
-    wanted = (
-        sliced.groupBy(*in_slice)
-        .agg(F.expr(f"sum({weight}) AS _size"))
-        .selectExpr(
-            "*",
-            f"sum(_size) OVER ({_window(by, ['_slice'])}) AS _through",
-            f"sum(_size) OVER ({_window(by, [])}) AS n",
+    sliced = sliced.withColumn("_value", F.expr(value))
+    if any_split:
+        wanted = (
+            sliced.groupBy(*in_slice)
+            .agg(size)
+            .selectExpr("*", f"sum(_size) OVER ({_window(by, ['_slice'])}) AS _through", group_size)
+            .where(" OR ".join(holds.values()))
+            .selectExpr(*in_slice, "n AS _n", "_through - _size AS _earlier")
         )
-        .where(" OR ".join(holds.values()))
-        .selectExpr(*in_slice, "n AS _n", "_through - _size AS _earlier")
-    )
+        inside = attach(sliced, wanted, in_slice, "inner")
+        values = inside.groupBy(*in_slice, "_value", "_earlier", F.expr("_n AS n")).agg(size)
+    else:
+        values = sliced.groupBy(*in_slice, "_value").agg(size)
+        values = values.selectExpr("*", "0L AS _earlier", group_size)
     through = f"_earlier + sum(_size) OVER ({_window(in_slice, ['_value'])})"
     return (
-        attach(sliced, wanted, in_slice, "inner")
-        .groupBy(*in_slice, "_earlier", F.expr("_n AS n"), F.expr(f"{value} AS _value"))
-        .agg(F.expr(f"sum({weight}) AS _size"))
-        .withColumn("_through", F.expr(through))
+        values.withColumn("_through", F.expr(through))
         .groupBy(*by)
         .agg(*[F.expr(f"min(_value) FILTER (WHERE {at}) AS {name}") for name, at in holds.items()])
     )
@@ -216,7 +228,7 @@ def slice_groups(
             return uncut, False
         sliced = lookup.attach(keyed)
     else:
-        sliced = keyed.withColumn("_cuts", pin(cuts).scalar())
+        sliced = keyed.withColumn("_cuts", checkpointed(cuts).scalar())
 
     # Binary search for the number of cuts below the key, one bit at a time.
     sliced = sliced.withColumn("_slice", F.lit(0))

@@ -12,6 +12,7 @@ from formbook.operators.joins import Lookup, attach
 from formbook.operators.neighbours import approximate_neighbours
 from formbook.operators.ordering import top_k
 from formbook.operators.scoring import TOLERANCE
+from formbook.runtime import pin
 from formbook.sources.tables import read_archive
 
 # Width of the bands of n_total through which records are matched to leaders.
@@ -26,9 +27,8 @@ def leader_comparables(spark: SparkSession, data_dir: str, size: int = 10) -> Da
     them all, while the mass of ordinary records meets no leader.
     """
     dimensions = len(N_COLUMNS)
-    rows = scored(read_archive(spark, data_dir)).select(
-        "season", "record_id", "name", "z_total", "n_total", vector(N_COLUMNS).alias("profile")
-    )
+    profiles = scored(read_archive(spark, data_dir)).withColumn("profile", vector(N_COLUMNS))
+    rows = pin(profiles.select("season", "record_id", "name", "z_total", "n_total", "profile"))
     best = top_k(rows, ["season"], ["-z_total", "record_id"], 1)
     leaders = Lookup(
         best.selectExpr("season", "struct(record_id, name, n_total, profile) AS leader"), ["season"]

@@ -17,8 +17,8 @@ from formbook.jobs.merge import (
     store_archive,
 )
 from formbook.operators.ordering import following, last_rows, previous, running_total, scan_in_order
-from formbook.runtime import pin, work_folder
-from formbook.sources.stored import StoredTable, saved
+from formbook.runtime import pin, saved, work_folder
+from formbook.sources.stored import StoredTable
 from formbook.sources.tables import read_archive, read_table
 
 
@@ -85,8 +85,7 @@ def stat_version_history(
         .selectExpr(
             *["record_id", *VERSION_ORDER, "is_delete"],
             f"if(is_delete, NULL, struct({', '.join(RECORD_FIELDS)})) AS state",
-        ),
-        columnar=True,
+        )
     )
     effective = pin(
         scan_in_order(events, ["record_id"], VERSION_ORDER, before=previous("state"))

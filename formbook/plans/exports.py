@@ -17,8 +17,7 @@ from formbook.ingest import (
 )
 from formbook.operators.joins import attach
 from formbook.operators.ordering import previous, scan_in_order
-from formbook.runtime import pin, work_folder
-from formbook.sources.stored import saved
+from formbook.runtime import pin, saved, work_folder
 from formbook.sources.tables import read_table
 from formbook.sources.text import read_year_folders, write_year_folders
 

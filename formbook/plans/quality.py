@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from formbook.basketball import MEASURES, PLACEHOLDER_NAME, TRADED_TOTAL
 from formbook.operators.joins import attach
 from formbook.operators.ordering import last_rows
-from formbook.runtime import work_folder
-from formbook.sources.stored import saved
+from formbook.runtime import saved, work_folder
 from formbook.sources.tables import read_archive, read_table
 
 _SHOTS = ["fg", "fg3", "fg2", "ft"]

@@ -54,7 +54,7 @@ def league_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals against the own league and season; rows of unknown league form a cohort too."""
     records = read_archive(spark, data_dir).select("record_id", "season", "team", *SCORING_INPUTS)
     leagues = read_table(spark, data_dir, "teams").select("team", "league")
-    records = attach(records, leagues, ["team"])
+    records = attach(records, leagues, ["team"], reread=True)
     scores = Baseline(records, ["season", "league"], CATEGORIES).with_scores(records)
     return scores.select("record_id", "season", "league", "cohort_rows", "z_total", "n_total")
 
@@ -68,9 +68,7 @@ def robust_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [category.column for category in COUNTS]
     records = read_archive(spark, data_dir).select("record_id", "season", *names).fillna(0.0, names)
     group = ["season", "measure"]
-    frequencies = pin(
-        records.unpivot("season", names, "measure", "x").groupBy(*group, "x").count()
-    )
+    frequencies = pin(records.unpivot("season", names, "measure", "x").groupBy(*group, "x").count())
 
     def medians(rows: DataFrame, by: list[str], value: str, name: str) -> DataFrame:
         middle = values_at(rows, by, value, "count", low="(n + 1) div 2", high="n div 2 + 1")
@@ -104,7 +102,7 @@ def top_pool_scores(spark: SparkSession, data_dir: str, passes: int = 5) -> Data
     pool = records
     for _ in range(passes):
         scores = season_baseline(pool).with_scores(records)
-        rated = pin(scores.selectExpr(*records.columns, "z_sum"), columnar=True)
+        rated = pin(scores.selectExpr(*records.columns, "z_sum"))
         last_member = values_at(rated, ["season"], standing, last_in_pool="(n + 2) div 3")
         rated = attach(rated, last_member, ["season"])
         rated = rated.withColumn("in_pool", F.expr(f"{standing} <= last_in_pool"))

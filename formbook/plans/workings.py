@@ -19,6 +19,7 @@ from formbook.operators.joins import attach
 from formbook.operators.nesting import nest
 from formbook.operators.ordering import position, scan_in_order
 from formbook.operators.scoring import cohort_moments
+from formbook.runtime import pin
 from formbook.sources.tables import read_archive, read_table
 
 
@@ -76,7 +77,7 @@ def nested_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def career_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records numbered by name and then along each career, as the index of a register."""
     records = read_archive(spark, data_dir).select("record_id", "name", "season", "age")
-    rows = with_experience(records.fillna(0, ["age"]), ["name"])
+    rows = pin(with_experience(records.fillna(0, ["age"]), ["name"]))
     order = ["name", "experience", "season", "record_id"]
     return scan_in_order(rows, [], order, entry_no=position())
 

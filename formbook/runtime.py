@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from formbook.sources.folders import Location
+
 BROADCAST_BYTES = "spark.formbook.broadcastBytes"
 MIN_SLICE_ROWS = "spark.formbook.minSliceRows"
+_RUN_FOLDER = "spark.formbook.runFolder"
 
 
 def open_session(app_name: str, hive: bool = False) -> SparkSession:
@@ -28,12 +33,17 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def min_slice_rows(spark: SparkSession) -> int:
     """Size below which a group is never worth splitting over several tasks."""
-    return int(spark.conf.get(MIN_SLICE_ROWS, "5000"))
+    return int(spark.conf.get(MIN_SLICE_ROWS, "20000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Number of tasks that a shuffle is spread over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def max_slices(spark: SparkSession) -> int:
-    """Number of pieces that a table is cut into at most: two for each shuffle partition."""
-    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Most pieces that a table is cut into. Several per task let hashing balance them."""
+    return min(8 * shuffle_partitions(spark), 2**16)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,34 +63,52 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    parent = spark.conf.get(_RUN_FOLDER, None) or shared_folder(spark)
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def tidy_run(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders made within the block when it ends. Save results before that."""
+    with Location(spark, shared_folder(spark)).temporary_subfolder("run") as folder:
+        spark.conf.set(_RUN_FOLDER, folder.path)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_RUN_FOLDER)
 
 
-def pin(rows: DataFrame, columnar: bool = False) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+def saved(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``rows``, and return it as stored."""
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    ``columnar`` writes Parquet instead of a checkpoint. That suits wide rows of which later passes
-    read few columns, and loops, where a checkpoint would carry an ever-growing size estimate.
+
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    Later passes read only the columns that they need, and Spark plans them by the true size.
     """
-    spark = rows.sparkSession
-    folder = work_folder(spark, "pinned")
-    if not columnar:
-        return rows.checkpoint()
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return saved(rows, work_folder(rows.sparkSession, "pinned"))
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like :func:`pin`, but as a checkpoint, which is quicker for rows that are always read whole."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
-def pin_and_measure(
-    rows: DataFrame, columnar: bool = False, **metrics: str
+def measured(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = pin, **metrics: str
 ) -> tuple[DataFrame, dict]:
-    """Pin ``rows`` and evaluate the aggregate expressions ``metrics`` in the same pass."""
+    """``store(rows)``, and the aggregate expressions ``metrics`` evaluated in the same pass."""
     observation = Observation()
     measures = [F.expr(metric).alias(name) for name, metric in metrics.items()]
-    pinned = pin(rows.observe(observation, *measures), columnar)
-    return pinned, observation.get
+    stored = store(rows.observe(observation, *measures))
+    return stored, observation.get
 
 
-def pin_and_count(rows: DataFrame, columnar: bool = False) -> tuple[DataFrame, int]:
+def pin_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Pin ``rows`` and count them in the same pass."""
-    pinned, measured = pin_and_measure(rows, columnar, total="count(*)")
-    return pinned, measured["total"]
+    pinned, seen = measured(rows, total="count(*)")
+    return pinned, seen["total"]

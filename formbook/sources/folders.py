@@ -3,6 +3,9 @@
 They go through Hadoop's file-system layer, so a path means the same here as it does to Spark.
 """
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -18,6 +21,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -46,9 +53,12 @@ class Location:
         finally:
             stream.close()
 
-    def remove(self) -> None:
-        """Delete this file or folder. Only for what the caller itself has just written."""
-        file_system, path = self._resolve()
+    @contextmanager
+    def temporary_subfolder(self, label: str) -> Iterator["Location"]:
+        """A new subfolder, removed when the block ends. After an error it stays, for recovery."""
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        yield folder
+        file_system, path = folder._resolve()
         file_system.delete(path, True)
 
     def _resolve(self):

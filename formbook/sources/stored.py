@@ -1,23 +1,16 @@
-"""Parquet tables that jobs write whole, or change in place a few partitions at a time."""
+"""Partitioned Parquet tables that jobs change in place, a few partitions at a time."""
 
 import json
-import uuid
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from formbook.runtime import pin_and_measure
+from formbook.runtime import measured, saved
 from formbook.sources.folders import Location
 
 
-def saved(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``rows``, and return it as stored."""
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 class StoredTable:
     """The single writer's handle on a Parquet folder split by one integer column, never null.
 
@@ -67,18 +60,12 @@ class StoredTable:
         if not partitions:
             return
         self._finish_pending()
-        folder = f"_change-{uuid.uuid4().hex}"
-        written = Observation()
-        (
-            rows.selectExpr(*self._schema().names)
-            .hint("rebalance", self.split_by)
-            .observe(written, F.collect_set(self.split_by).alias("partitions"))
-            .write.parquet((self._root / folder).path)
-        )
-        emptied = sorted(partitions - set(written.get["partitions"]))
-        self._pending_note.write_text(json.dumps({"folder": folder, "emptied": emptied}))
-        self._finish_pending()
-        (self._root / folder).remove()
+        rows = rows.selectExpr(*self._schema().names).hint("rebalance", self.split_by)
+        with self._root.temporary_subfolder("_change") as folder:
+            _, filled = self._stage(rows, folder)
+            note = {"folder": folder.name, "emptied": sorted(partitions - filled)}
+            self._pending_note.write_text(json.dumps(note))
+            self._finish_pending()
 
     def upsert(
         self,
@@ -95,17 +82,21 @@ class StoredTable:
         """
         key = list(key)
         self.create_if_missing(changes.schema)
-        changes, seen = pin_and_measure(
-            changes, columnar=True, partitions=f"collect_set({self.split_by})"
-        )
-        stored = self.read()
-        partitions = set(seen["partitions"])
-        if keys_move:
-            partitions |= self.partitions_of(stored.join(changes, key, "semi"))
-        stored = stored.where(self._within(partitions))
-        kept = stored.join(changes, key, "anti")
-        winners = resolve(stored.join(changes, key, "semi"), changes) if resolve else changes
-        self.replace(partitions, kept.unionByName(winners))
+        with self._root.temporary_subfolder("_incoming") as folder:
+            changes, partitions = self._stage(changes, folder)
+            stored = self.read()
+            if keys_move:
+                partitions |= self.partitions_of(stored.join(changes, key, "semi"))
+            stored = stored.where(self._within(partitions))
+            kept = stored.join(changes, key, "anti")
+            winners = resolve(stored.join(changes, key, "semi"), changes) if resolve else changes
+            self.replace(partitions, kept.unionByName(winners))
+
+    def _stage(self, rows: DataFrame, folder: Location) -> tuple[DataFrame, set[int]]:
+        """``rows`` as written to ``folder``, and the partitions into which they fall."""
+        store = partial(saved, path=(folder / "rows").path)
+        staged, seen = measured(rows, store, partitions=f"collect_set({self.split_by})")
+        return staged, set(seen["partitions"])
 
     def _within(self, partitions: Iterable[int]) -> str:
         values = ", ".join(str(int(value)) for value in partitions)
@@ -115,7 +106,8 @@ class StoredTable:
         pending = _read_note(self._pending_note)
         if pending is None:
             return
-        rows = self.spark.read.schema(self._schema()).parquet((self._root / pending["folder"]).path)
+        staged = self._root / pending["folder"] / "rows"
+        rows = self.spark.read.schema(self._schema()).parquet(staged.path)
         self._write(rows, "dynamic")
         for value in pending["emptied"]:
             partition = self._root / f"{self.split_by}={value}"

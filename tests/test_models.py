@@ -104,7 +104,7 @@ def test_forecasts_made_ten_years_ago_came_true(spark, sample_dir, tmp_path):
     played = judged.dropna(subset="z_total")
     assert len(played) == pytest.approx(judged.play_chance.sum(), rel=0.15)
     assert played.z_total.between(played.z_low, played.z_high).mean() == pytest.approx(0.8, abs=0.08)
-    miss = (played.z_total - played.z_median).abs().mean()
+    miss = (played.z_total - played.z_expected).abs().mean()
     assert miss < 0.7 * (played.z_total - played.z_total.median()).abs().mean()
 
 
