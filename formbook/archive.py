@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formbook.basketball import CATEGORIES, COUNTS, TRADED_TOTAL
 from formbook.operators.careers import with_changes
-from formbook.operators.ordering import last_rows
+from formbook.operators.ordering import last_rows, position, running_min
 from formbook.operators.scoring import Baseline, cohort_moments
 
 # Weights of a season and of the two before it in a player's recent form.
@@ -85,14 +85,16 @@ def career_rows(scores: DataFrame) -> DataFrame:
     rows = scores.selectExpr(
         "record_id", "name", "season", "coalesce(age, 0) AS age", "team", "z_total", "n_total"
     )
-    return with_changes(
+    careers = with_changes(
         rows,
         entity=["name"],
-        age="age",
-        tie_breaks=["season", "team", "z_total", "n_total"],
+        order=["age", "season", "team", "z_total", "n_total"],
         row_id="record_id",
         changes={"delta_z": "z_total", "delta_n": "n_total"},
-    ).select(
-        *["record_id", "name", "season", "age", "experience", "career_row", "previous_id"],
-        *["z_total", "n_total", "delta_z", "delta_n"],
+        career_row=position(),
+        first_age=running_min("age"),
+    )
+    return careers.selectExpr(
+        *["record_id", "name", "season", "age", "age - first_age AS experience"],
+        *["career_row", "previous_id", "z_total", "n_total", "delta_z", "delta_n"],
     )

@@ -8,8 +8,10 @@ def each(template: str, names, separator: str = ", ") -> str:
     return separator.join(template.replace("#", name) for name in names)
 
 
-def scores_of(rows: str, cohort: str = "season", pool: str = "true", undefined: str = "NULL") -> str:
-    """A subquery with all scores of ``rows``, against the rows of their cohort that meet ``pool``."""
+def scores_of(
+    rows: str, cohort: str = "season", pool: str = "true", undefined: str = "NULL"
+) -> str:
+    """A subquery with all scores of ``rows``, against those of their cohort that meet ``pool``."""
 
     def over(function: str, x: str) -> str:
         return f"{function}(CASE WHEN {pool} THEN {x} END) OVER (PARTITION BY {cohort})"
@@ -64,8 +66,9 @@ def careers_of(scores: str) -> str:
                n_total - lag(n_total) OVER career AS delta_n
         FROM (SELECT *, age - min(age) OVER (PARTITION BY name) AS experience
               FROM (SELECT * REPLACE (coalesce(age, 0) AS age) FROM {scores}))
-        WINDOW career AS (PARTITION BY name
-                          ORDER BY experience, season, team NULLS FIRST, z_total, n_total, record_id)
+        WINDOW career AS (
+            PARTITION BY name
+            ORDER BY experience, season, team NULLS FIRST, z_total, n_total, record_id)
     )"""
 
 

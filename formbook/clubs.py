@@ -1,6 +1,6 @@
 """Rosters, and the franchises that team codes belong to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.basketball import PLACEHOLDER_NAME, TRADED_TOTAL
@@ -11,10 +11,14 @@ from formbook.runtime import pin
 ROSTER = ["team", "season"]
 
 
+def on_roster() -> Column:
+    """Whether a record puts a known player on a real team."""
+    return (F.col("team") != TRADED_TOTAL) & (F.col("name") != PLACEHOLDER_NAME)
+
+
 def roster_spots(records: DataFrame) -> DataFrame:
     """Distinct ``name, team, season`` of known players on real teams."""
-    is_known = (F.col("team") != TRADED_TOTAL) & (F.col("name") != PLACEHOLDER_NAME)
-    return records.where(is_known).select("name", *ROSTER).distinct()
+    return records.where(on_roster()).select("name", *ROSTER).distinct()
 
 
 def franchise_codes(teams: DataFrame) -> DataFrame:

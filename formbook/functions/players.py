@@ -1,4 +1,4 @@
-"""Expressions over a player's position, age and season."""
+"""Expressions over a player's position, age, season and playing time."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,3 +31,8 @@ def age_band(age: str = "age") -> Column:
 def decade(season: str = "season") -> Column:
     """The first year of the season's decade."""
     return F.expr(f"{season} - pmod({season}, 10)")
+
+
+def minutes_played() -> Column:
+    """A record's minutes over its whole season; 0 unless games and minutes are both positive."""
+    return F.expr("if(mp > 0 AND gp > 0, mp * gp, 0D)")

@@ -27,12 +27,11 @@ def value_trends(player: DataFrame) -> DataFrame:
     that such a change enters, and the deviation of one row. The report ``aging_curves`` skips them.
     """
     # The table has no key. A pinned id puts repeated rows in an order that every pass agrees on.
-    rows = player.select("name", "year", "team", "age", "zTOT", "nTOT")
+    rows = player.select("name", "experience", "year", "team", "age", "zTOT", "nTOT")
     changes = with_changes(
         pin(rows.withColumn("row_id", F.monotonically_increasing_id())),
         entity=["name"],
-        age="age",
-        tie_breaks=["year", "team", "zTOT", "nTOT"],
+        order=["experience", "year", "team", "zTOT", "nTOT"],
         row_id="row_id",
         changes={"deltaZ": "zTOT", "deltaN": "nTOT"},
     ).fillna(float("nan"), ["deltaZ", "deltaN"])

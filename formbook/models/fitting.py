@@ -1,8 +1,9 @@
-"""Linear models that MLlib fits and plain column expressions apply."""
+"""Models that MLlib fits and plain column expressions apply."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ def least_squares(training: DataFrame, label: str) -> Column:
 
 
 def probability(training: DataFrame, label: str) -> Column:
-    """The chance that ``label`` is true, given ``features``; one half with nothing to learn from."""
+    """The chance that ``label`` is true, given ``features``; 0.5 with nothing to learn from."""
     if training.isEmpty():
         return F.lit(0.5)
     model = _logistic("binomial").fit(_labelled(training, label))
@@ -37,8 +38,23 @@ def likeliest_class(training: DataFrame, label: str) -> Column:
     if training.where(f"{label} > 0").isEmpty():
         return F.lit(0)
     model = _logistic("multinomial").fit(_labelled(training, label))
-    margins = F.array(*map(_linear, model.coefficientMatrix.toArray(), model.interceptVector))
-    return (F.array_position(margins, F.array_max(margins)) - 1).cast("int")
+    return _index_of_highest(map(_linear, model.coefficientMatrix.toArray(), model.interceptVector))
+
+
+def nearest_centre(training: DataFrame, centres: int, seed: int) -> Column:
+    """The number of the k-means centre nearest to ``features``; 0 with nothing to learn from."""
+    if training.isEmpty():
+        return F.lit(0)
+    # The block solver fails if there are fewer distinct rows than centres.
+    clustering = KMeans(k=centres, seed=seed, maxIter=_ITERATIONS, tol=0.02, solver="row")
+    model = clustering.fit(training.select(_as_vector()))
+    # The nearest centre c is that with the highest c.x - c.c / 2.
+    return _index_of_highest(_linear(c, -c @ c / 2) for c in model.clusterCenters())
+
+
+def _index_of_highest(margins: Iterable[Column]) -> Column:
+    ranked = [F.struct(m.alias("margin"), F.lit(i).alias("index")) for i, m in enumerate(margins)]
+    return F.array_max(F.array(*ranked))["index"]
 
 
 def _logistic(family: str) -> LogisticRegression:
@@ -46,8 +62,11 @@ def _logistic(family: str) -> LogisticRegression:
 
 
 def _labelled(training: DataFrame, label: str) -> DataFrame:
-    features = array_to_vector(F.col("features")).alias("features")
-    return training.select(features, F.expr(f"double({label}) AS label"))
+    return training.select(_as_vector(), F.expr(f"double({label}) AS label"))
+
+
+def _as_vector() -> Column:
+    return array_to_vector(F.col("features")).alias("features")
 
 
 def _linear(coefficients: Sequence[float], intercept: float) -> Column:

@@ -84,7 +84,7 @@ def career_path_forecast(
 def _path_starts(records: DataFrame) -> DataFrame:
     """Main rows with what was known at the time, and the ``path`` of the seasons that followed."""
     so_far = Window.partitionBy("name").orderBy("season")
-    later = F.collect_list(F.struct("season", "z_total")).over(so_far.rangeBetween(1, _LONGEST_CAREER))
+    ahead = so_far.rangeBetween(1, _LONGEST_CAREER)
     step = "struct(row.season - season AS seasons_ahead, row.z_total AS later_z)"
     starts = with_recent_form(main_rows(valued(records), ["age", "z_total"])).withColumns(
         {
@@ -92,14 +92,14 @@ def _path_starts(records: DataFrame) -> DataFrame:
             "career_z": F.avg("z_total").over(so_far),
             "seasons_played": F.count("*").over(so_far),
             "seasons_since": newest_season(records) - F.col("season"),
-            "path": later,
+            "path": F.collect_list(F.struct("season", "z_total")).over(ahead),
         }
     )
     return pin(starts.withColumn("path", F.expr(f"transform(path, row -> {step})")))
 
 
 def _peer_outcomes(starts: DataFrame, paths: DataFrame, band: float) -> DataFrame:
-    """Per peer group and number of seasons ahead: who still played, and the range of their misses."""
+    """Per peer group and seasons ahead: who still played, and the range of their misses."""
     key = ["peer_group", "seasons_ahead"]
     observed = f"explode(sequence(1, least(seasons_since, {_LONGEST_CAREER})))"
     cohorts = starts.where("seasons_since > 0").groupBy(*_TRAITS, "seasons_since").count()

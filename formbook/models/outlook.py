@@ -49,9 +49,9 @@ def next_season_model(spark: SparkSession, data_dir: str, learn_until: int = 201
 
 
 def career_exit_model(spark: SparkSession, data_dir: str, predict_from: int = 2010) -> DataFrame:
-    """Learn the risk of missing the next season from earlier ones; rate those from ``predict_from``.
+    """Learn from earlier seasons the risk that a player won't play in the next one.
 
-    The newest season is left out, since nobody knows yet who will return from it.
+    Seasons from ``predict_from`` on are rated, but not the newest: nobody knows yet who returns.
     """
     records = read_archive(spark, data_dir)
     examples = (

@@ -3,14 +3,13 @@
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.archive import scored
 from formbook.basketball import CATEGORY_NAMES, Z_COLUMNS
 from formbook.functions.vectors import euclidean, vector
+from formbook.models.fitting import nearest_centre
 from formbook.operators.joins import attach
 from formbook.runtime import pin
 from formbook.sources.tables import read_archive
@@ -22,18 +21,13 @@ def player_archetypes(
     spark: SparkSession, data_dir: str, archetypes: int = 8, seed: int = 0
 ) -> DataFrame:
     """Group all records into playing styles by k-means; ``distance`` tells how untypical one is."""
-    profiles = pin(_profiles(read_archive(spark, data_dir)))
-    profiles = profiles.withColumn("features", array_to_vector(vector(Z_COLUMNS)))
-    # The block solver fails if there are fewer distinct profiles than archetypes.
-    clustering = KMeans(k=archetypes, seed=seed, maxIter=30, tol=0.02, solver="row")
-    assigned = clustering.setPredictionCol("archetype").fit(profiles).transform(profiles)
-    centre = vector(f"avg({z})" for z in Z_COLUMNS).alias("centre")
-    distance = euclidean("profile", "centre", len(Z_COLUMNS)).alias("distance")
-    return (
-        attach(assigned, assigned.groupBy("archetype").agg(centre), ["archetype"])
-        .withColumn("profile", vector(Z_COLUMNS))
-        .select("record_id", "season", "archetype", distance)
-    )
+    features = vector(Z_COLUMNS).alias("features")
+    profiles = pin(scored(read_archive(spark, data_dir)).select("record_id", "season", features))
+    assigned = profiles.withColumn("archetype", nearest_centre(profiles, archetypes, seed))
+    centre = vector(f"avg(features[{i}])" for i in range(len(Z_COLUMNS))).alias("centre")
+    distance = euclidean("features", "centre", len(Z_COLUMNS)).alias("distance")
+    centred = attach(assigned, assigned.groupBy("archetype").agg(centre), ["archetype"])
+    return centred.select("record_id", "season", "archetype", distance)
 
 
 def style_components(spark: SparkSession, data_dir: str, components: int = 3) -> DataFrame:
@@ -43,7 +37,7 @@ def style_components(spark: SparkSession, data_dir: str, components: int = 3) ->
     constant factor. Each axis points in the direction of its strongest category.
     """
     products = [F.expr(f"sum({a} * {b})") for a, b in combinations_with_replacement(Z_COLUMNS, 2)]
-    sums = _profiles(read_archive(spark, data_dir)).agg(*products).first()
+    sums = scored(read_archive(spark, data_dir)).agg(*products).first()
     scatter = np.zeros((len(Z_COLUMNS), len(Z_COLUMNS)))
     scatter[np.triu_indices_from(scatter)] = [total or 0.0 for total in sums]
 
@@ -56,7 +50,3 @@ def style_components(spark: SparkSession, data_dir: str, components: int = 3) ->
             for category, loading in zip(CATEGORY_NAMES, loadings.tolist(), strict=True):
                 rows.append((number, category, loading, share))
     return spark.createDataFrame(rows, _COMPONENTS_SCHEMA)
-
-
-def _profiles(records: DataFrame) -> DataFrame:
-    return scored(records).select("record_id", "season", *Z_COLUMNS).fillna(0.0, Z_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.operators.joins import attach
-from formbook.operators.ordering import position, previous, running_min, scan_in_order
+from formbook.operators.ordering import Scan, previous, scan_in_order
 
 
 def first_ages(rows: DataFrame, entity: Sequence[str], age: str = "age") -> DataFrame:
@@ -23,32 +23,20 @@ def with_experience(rows: DataFrame, entity: Sequence[str], age: str = "age") ->
 def with_changes(
     rows: DataFrame,
     entity: Sequence[str],
-    age: str,
-    tie_breaks: Sequence[str],
+    order: Sequence[str],
     row_id: str,
     changes: Mapping[str, str],
+    **scans: Scan,
 ) -> DataFrame:
-    """Walk each entity's rows by ``age``, then ``tie_breaks``, then the unique ``row_id``.
+    """Walk each entity's rows by ``order``, then by the unique ``row_id``, in one shuffle.
 
-    Adds ``experience``, ``career_row`` (from 1), ``previous_id``, and for each ``name: column`` of
-    ``changes`` the column's value minus that of the row before. An entity's first row has null
-    changes. All of that takes one shuffle.
+    Adds ``previous_id``, any further ``scans``, and for each ``name: column`` of ``changes`` the
+    column's value minus that of the row before. An entity's first row has null changes.
     """
-    walked = scan_in_order(
-        rows,
-        entity,
-        [age, *tie_breaks, row_id],
-        career_row=position(),
-        _first_age=running_min(age),
-        _before=previous(row_id, *changes.values()),
-    )
-    added = {
-        "experience": f"{age} - _first_age",
-        "previous_id": f"_before.{row_id}",
-        **{name: f"{column} - _before.{column}" for name, column in changes.items()},
-    }
-    walked = walked.withColumns({name: F.expr(value) for name, value in added.items()})
-    return walked.drop("_first_age", "_before")
+    before = previous(row_id, *changes.values())
+    walked = scan_in_order(rows, entity, [*order, row_id], _before=before, **scans)
+    deltas = [f"{column} - _before.{column} AS {name}" for name, column in changes.items()]
+    return walked.selectExpr("*", f"_before.{row_id} AS previous_id", *deltas).drop("_before")
 
 
 def along_axes(rows: DataFrame, axes: Sequence[str], keep: Sequence[str]) -> DataFrame:

@@ -22,7 +22,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     a constant share of the nodes per pass, so even a long chain takes only logarithmically many.
     """
     edges, remaining = _undirected(links)
-    labels = edges.selectExpr("node", "other AS component").limit(0)
     merges = []
     while remaining:
         seed = len(merges)
@@ -36,6 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         turned = half_merged.selectExpr("other AS node", "component AS other")
         edges, remaining = _undirected(merge.attach(turned).select("component", "other"))
 
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
         later = Lookup(labels.toDF("component", "final"), ["component"])
         labels = later.attach(merge).selectExpr("node", "coalesce(final, component) AS component")

@@ -35,8 +35,8 @@ def approximate_neighbours(rows: DataFrame, dimensions: int, k: int) -> DataFram
     """``id, place, match_id, distance``: for each row, ``k`` near rows of other owners.
 
     ``rows`` has a unique bigint ``id``, an ``owner`` and a standardised ``vector``. Distances are
-    exact, and a row gets fewer than ``k`` matches only if fewer exist. About nine in ten matches are
-    among the true nearest; larger tables get more curves to keep it so.
+    exact, and a row gets fewer than ``k`` matches only if fewer exist. About nine in ten matches
+    are among the true nearest; larger tables get more curves to keep it so.
     """
     # Rows equal in owner and vector share their answer, and nobody needs more than k of them.
     keyed = rows.selectExpr(

@@ -60,7 +60,10 @@ def category_aging_curves(spark: SparkSession, data_dir: str) -> DataFrame:
         .unpivot(["age", "weight"], CATEGORY_NAMES, "category", "change")
         .where("change IS NOT NULL")
         .groupBy("category", "age")
-        .agg(F.count("*").alias("pairs"), F.expr("sum(change * weight) / sum(weight) AS mean_change"))
+        .agg(
+            F.count("*").alias("pairs"),
+            F.expr("sum(change * weight) / sum(weight) AS mean_change"),
+        )
         .withColumn(
             "cumulative_change",
             F.sum("mean_change").over(Window.partitionBy("category").orderBy("age")),

@@ -1,10 +1,10 @@
 """Careers: their course, their best years, their length and their rank. A career is one name."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formbook.archive import career_rows, in_season, main_rows, newest_season, scored, valued
-from formbook.basketball import TRADED_TOTAL
+from formbook.basketball import PLACEHOLDER_NAME, TRADED_TOTAL
 from formbook.functions.players import decade
 from formbook.operators.joins import attach
 from formbook.operators.ordering import position, scan_in_order, top_k
@@ -25,14 +25,12 @@ def career_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def career_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All careers, ranked across eras by the value that their seasons add up to."""
-    # Adding in sorted order gives equal careers exactly equal sums, so that they tie.
-    ordered_sum = "aggregate(sort_array(collect_list(z_total)), 0D, (total, z) -> total + z)"
     careers = (
         main_rows(scored(read_archive(spark, data_dir)), ["z_total", "n_total"])
         .groupBy("name")
         .agg(
             F.count("*").alias("seasons"),
-            F.expr(ordered_sum).alias("career_z"),
+            _ordered_sum("z_total").alias("career_z"),
             F.sum("n_total").alias("career_n"),
             F.max("z_total").alias("peak_z"),
         )
@@ -155,11 +153,44 @@ def value_tier_moves(spark: SparkSession, data_dir: str, tiers: int = 5) -> Data
         ["-z_total", "record_id"],
         place=position(),
     )
+    tier = f"int(1 + {tiers} * (place - 1) div count)"
     return (
-        placed.selectExpr("name", "season", f"int(1 + {tiers} * (place - 1) div count) AS from_tier")
+        placed.selectExpr("name", "season", f"{tier} AS from_tier")
         .withColumn("to_tier", F.zeroifnull(in_season("from_tier", 1)))
         .where(F.col("season") < newest_season(records))
         .groupBy("from_tier", "to_tier")
         .agg(F.count("*").alias("moves"))
         .withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_tier")))
     )
+
+
+def debut_classes(spark: SparkSession, data_dir: str, years: int = 5) -> DataFrame:
+    """Each season's newcomers, compared by what they achieved in their first ``years`` seasons.
+
+    ``lasted`` counts those who played in the last of these seasons. The archive's first class also
+    holds everyone who began earlier, and a class isn't ``complete`` while its years still run.
+    """
+    records = read_archive(spark, data_dir)
+    known = valued(records).where(F.col("name") != PLACEHOLDER_NAME)
+    final_year = F.col("debut") + years - 1
+    return (
+        main_rows(known, ["z_total"])
+        .withColumn("debut", F.min("season").over(Window.partitionBy("name")))
+        .where(F.col("season") <= final_year)
+        .groupBy("name", "debut")
+        .agg(_ordered_sum("z_total").alias("early_z"), F.max("season").alias("last"))
+        .groupBy("debut")
+        .agg(
+            F.count("*").alias("players"),
+            F.count_if(F.col("last") == final_year).alias("lasted"),
+            F.avg("early_z").alias("early_z_avg"),
+            F.expr("min_by(name, struct(-early_z, name)) AS best_player"),
+            F.max("early_z").alias("best_early_z"),
+        )
+        .withColumn("complete", final_year <= newest_season(records))
+    )
+
+
+def _ordered_sum(column: str) -> Column:
+    """A sum over a name's main rows. Adding in sorted order makes equal careers tie exactly."""
+    return F.expr(f"aggregate(sort_array(collect_list({column})), 0D, (total, x) -> total + x)")

@@ -96,3 +96,17 @@ SELECT a.tier AS from_tier, coalesce(b.tier, 0) AS to_tier, count(*) AS moves,
 FROM tiers a LEFT JOIN tiers b ON b.name = a.name AND b.season = a.season + 1
 WHERE a.season < {NEWEST_SEASON} GROUP BY a.tier, b.tier
 """
+
+DEBUT_CLASSES_SQL = f"""
+WITH dated AS (
+    SELECT *, min(season) OVER (PARTITION BY name) AS debut
+    FROM {MAIN_ROWS} WHERE name <> 'Unknown Player'),
+starts AS (
+    SELECT name, debut, list_sum(list_sort(list(z_total))) AS early_z,
+           bool_or(season = debut + 4) AS has_lasted
+    FROM dated WHERE season < debut + 5 GROUP BY ALL)
+SELECT debut, count(*) AS players, count(*) FILTER (has_lasted) AS lasted,
+       avg(early_z) AS early_z_avg, first(name ORDER BY early_z DESC, name) AS best_player,
+       max(early_z) AS best_early_z, debut + 4 <= {NEWEST_SEASON} AS complete
+FROM starts GROUP BY debut
+"""

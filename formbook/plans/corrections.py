@@ -119,7 +119,7 @@ def month_end_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     messages = message_versions(read_table(spark, data_dir, "stat_updates"), "received_at")
     messages = messages.withColumn("month", utc_month("received_at"))
-    loaded = loaded_versions(read_archive(spark, data_dir)).withColumn("month", F.expr("date(NULL)"))
+    loaded = loaded_versions(read_archive(spark, data_dir))
     spans = (
         _known_spans(loaded, messages)
         .groupBy("season", "month", "until")
@@ -147,7 +147,8 @@ def _known_spans(loaded: DataFrame, messages: DataFrame) -> DataFrame:
     monthly = last_rows(messages.select(columns), ["record_id", "month"], VERSION_ORDER)
     by_month = Window.partitionBy("record_id").orderBy("month")
     return (
-        loaded.select(columns)
+        loaded.withColumn("month", F.expr("date(NULL)"))
+        .select(columns)
         .unionByName(monthly)
         .select(
             "month",

@@ -43,7 +43,7 @@ def split_namesakes(spark: SparkSession, data_dir: str, max_step: int = 2) -> Da
 
 
 def name_variant_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of spellings with a common birth year that are, once folded, at most a typo apart."""
+    """All pairs of spellings with a common birth year that are at most a typo apart when folded."""
     spellings = (
         read_archive(spark, data_dir)
         .where("age IS NOT NULL")

@@ -47,7 +47,7 @@ def stat_consistency_checks(
     """Check records against the sport's arithmetic and the team list; list each broken rule.
 
     Sound records go to the table ``checked`` under ``target``. Each of the others goes to
-    ``quarantine`` once, with its ``broken_rules``. A comparison with a missing value breaks nothing.
+    ``quarantine`` once, with its ``broken_rules``. A comparison with null breaks nothing.
     """
     target = target or work_folder(spark, "consistency")
     records = read_archive(spark, data_dir)

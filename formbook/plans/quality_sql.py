@@ -8,7 +8,8 @@ _LONG = each("SELECT season, '#' AS measure, # AS x FROM player_seasons", MEASUR
 FIELD_COVERAGE_SQL = f"""
 SELECT season, measure, count(*) AS row_count, count(*) FILTER (x IS NULL) AS null_count,
        count(*) FILTER (x = 0) AS zero_count, min(x) AS lowest, max(x) AS highest,
-       CASE count(DISTINCT x) WHEN 0 THEN 'untracked' WHEN 1 THEN 'constant' ELSE 'varied' END status
+       CASE count(DISTINCT x) WHEN 0 THEN 'untracked' WHEN 1 THEN 'constant'
+            ELSE 'varied' END AS status
 FROM ({_LONG}) GROUP BY season, measure
 """
 

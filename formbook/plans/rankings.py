@@ -11,7 +11,7 @@ from formbook.basketball import CATEGORY_NAMES, COUNTS, Z_COLUMNS
 from formbook.functions.players import main_position
 from formbook.functions.vectors import dot, vector
 from formbook.operators.joins import attach
-from formbook.operators.ordering import top_k, values_at, with_ranks
+from formbook.operators.ordering import last_rows, top_k, values_at, with_ranks
 from formbook.operators.skyline import skyline
 from formbook.runtime import pin_and_count
 from formbook.sources.tables import read_archive, read_table
@@ -41,13 +41,7 @@ def category_leaders(
 
     Places are worked out on distinct values and joined back, so a tie may be of any size.
     """
-    names = [category.column for category in COUNTS if not category.lower_is_better]
-    entries = (
-        read_archive(spark, data_dir)
-        .where(F.col("gp") >= min_games)
-        .unpivot(["season", "record_id", "name"], names, "category", "per_game")
-        .where("per_game > 0")
-    )
+    entries = _category_entries(read_archive(spark, data_dir), min_games)
     contest = ["season", "category"]
     values = entries.groupBy(*contest, "per_game").count()
     at_least_as_high = F.sum("count").over(Window.partitionBy(contest).orderBy("place"))
@@ -133,3 +127,32 @@ def unbeaten_stat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ["pts", "trb", "ast"]
     records = read_archive(spark, data_dir).select("record_id", "name", "season", *measures)
     return skyline(records.fillna(0.0, measures), ["season"], measures)
+
+
+def record_progression(spark: SparkSession, data_dir: str, min_games: int = 20) -> DataFrame:
+    """Every season average that set an all-time record, and the season in which it fell.
+
+    Only a season's best can set a record, so history is walked over one row per season.
+    """
+    bests = last_rows(
+        _category_entries(read_archive(spark, data_dir), min_games),
+        ["category", "season"],
+        ["per_game", "-record_id"],
+    )
+    in_time = Window.partitionBy("category").orderBy("season")
+    standing = F.max("per_game").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        bests.withColumn("old_record", standing)
+        .where("old_record IS NULL OR per_game > old_record")
+        .withColumn("broken_in", F.lead("season").over(in_time))
+    )
+
+
+def _category_entries(records: DataFrame, min_games: int) -> DataFrame:
+    """The positive averages, in the categories where more is better, of rows with enough games."""
+    names = [category.column for category in COUNTS if not category.lower_is_better]
+    return (
+        records.where(F.col("gp") >= min_games)
+        .unpivot(["season", "record_id", "name"], names, "category", "per_game")
+        .where("per_game > 0")
+    )

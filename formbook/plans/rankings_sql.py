@@ -65,3 +65,17 @@ SELECT * FROM lines a WHERE NOT EXISTS (
     WHERE b.season = a.season AND b.pts >= a.pts AND b.trb >= a.trb AND b.ast >= a.ast
       AND (b.pts > a.pts OR b.trb > a.trb OR b.ast > a.ast))
 """
+
+RECORD_PROGRESSION_SQL = f"""
+WITH bests AS MATERIALIZED (
+    SELECT category, season, record_id, name, per_game FROM ({_ENTRIES})
+    QUALIFY row_number() OVER (PARTITION BY category, season ORDER BY per_game DESC, record_id) = 1)
+SELECT * FROM (
+    SELECT *,
+           (SELECT max(per_game) FROM bests b
+            WHERE b.category = a.category AND b.season < a.season) AS old_record,
+           (SELECT min(season) FROM bests b
+            WHERE b.category = a.category AND b.per_game > a.per_game) AS broken_in
+    FROM bests a)
+WHERE per_game > coalesce(old_record, 0)
+"""

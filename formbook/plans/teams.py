@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from formbook.archive import main_rows, valued
 from formbook.basketball import PLACEHOLDER_NAME
 from formbook.clubs import ROSTER, franchise_codes, roster_spots
+from formbook.functions.players import minutes_played
 from formbook.operators.effects import alternating_effects
 from formbook.operators.graph import nearest_sources
 from formbook.operators.joins import Lookup, attach
@@ -20,7 +21,7 @@ def team_season_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = (
         valued(read_archive(spark, data_dir))
         .where("team IS NOT NULL")
-        .withColumn("minutes", F.expr("if(mp > 0 AND gp > 0, mp * gp, 0D)"))
+        .withColumn("minutes", minutes_played())
         .select(*ROSTER, "name", "record_id", "z_total", "minutes")
     )
     players = pin(last_rows(rows, [*ROSTER, "name"], ["record_id"]))
@@ -60,7 +61,7 @@ def team_adjusted_ratings(
 
 
 def franchise_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team code's franchise through moves and renamings, with the size of its whole history."""
+    """Each team code's franchise through moves and renamings, with the size of its history."""
     codes = Lookup(franchise_codes(read_table(spark, data_dir, "teams")), ["team"])
     records = codes.attach(read_archive(spark, data_dir).select("team", "name"), "inner")
     # A row without a name stands for a code, so one aggregation counts codes and players.

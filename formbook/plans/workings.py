@@ -66,9 +66,10 @@ def score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def nested_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored records as nested documents, in the feed's layout plus both vectors of scores."""
     records = read_archive(spark, data_dir)
-    flat = scored(records).selectExpr(*records.columns, *Z_COLUMNS, *N_COLUMNS, "z_total", "n_total")
     return (
-        flat.transform(nest, "raw_stats", BOX_SCORE)
+        scored(records)
+        .selectExpr(*records.columns, *Z_COLUMNS, *N_COLUMNS, "z_total", "n_total")
+        .transform(nest, "raw_stats", BOX_SCORE)
         .transform(nest, "z_scores", CATEGORY_NAMES, "z_")
         .transform(nest, "n_scores", CATEGORY_NAMES, "n_")
     )

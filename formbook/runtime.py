@@ -93,7 +93,7 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Like :func:`pin`, but as a checkpoint, which is quicker for rows that are always read whole."""
+    """Like :func:`pin`, but as a checkpoint, which is quicker for rows that are read whole."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

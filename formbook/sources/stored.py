@@ -76,9 +76,10 @@ class StoredTable:
     ) -> None:
         """Replace the rows that share a key with ``changes``, and add the other changes.
 
-        ``changes`` has one row per key. Set ``keys_move`` if a change may lie in another partition
+        Keys are unique and never null. Set ``keys_move`` if a change may lie in another partition
         than the row it replaces; that costs a scan of all keys. By default a change always wins.
-        Otherwise ``resolve(matching stored rows, changes)`` gives the row to keep for each key.
+        Otherwise ``resolve(matching stored rows, changes)`` gives the row to keep for each key,
+        in the partition of one of the two.
         """
         key = list(key)
         self.create_if_missing(changes.schema)
@@ -87,7 +88,9 @@ class StoredTable:
             stored = self.read()
             if keys_move:
                 partitions |= self.partitions_of(stored.join(changes, key, "semi"))
-            stored = stored.where(self._within(partitions))
+            # Spark would add this test to one join only; stated for both, they share a shuffle.
+            has_key = " AND ".join(f"{column} IS NOT NULL" for column in key)
+            stored = stored.where(self._within(partitions)).where(has_key)
             kept = stored.join(changes, key, "anti")
             winners = resolve(stored.join(changes, key, "semi"), changes) if resolve else changes
             self.replace(partitions, kept.unionByName(winners))

@@ -12,9 +12,10 @@ from formbook.ingest import (
     with_fields,
     with_verdict,
 )
+from formbook.sources.folders import Location
 from formbook.streaming.base import StreamJob
 
-_TYPED = ", ".join([*(f"{name} {STAGED_LAYOUT[name]}" for name in TYPED_FIELDS), "file_name string"])
+_TYPED = "".join(f"{name} {STAGED_LAYOUT[name]}, " for name in TYPED_FIELDS) + "file_name string"
 _QUARANTINE = "year int, file_name string, line string, reason string, field_no int"
 
 
@@ -39,11 +40,11 @@ class ExportIngest(StreamJob):
 
     def typed(self) -> DataFrame:
         """The accepted rows."""
-        return self.spark.read.schema(_TYPED).parquet(f"{self.target}/typed")
+        return self._read("typed", _TYPED)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, each with its file and the reason."""
-        return self.spark.read.schema(_QUARANTINE).parquet(f"{self.target}/quarantine")
+        return self._read("quarantine", _QUARANTINE)
 
     def result(self) -> DataFrame:
         """Per year: the files, lines and players stored, and their mean points."""
@@ -60,6 +61,12 @@ class ExportIngest(StreamJob):
             )
         )
 
+    def _read(self, table: str, schema: str) -> DataFrame:
+        folder = Location(self.spark, self.target) / table
+        if not folder.exists():
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(folder.path).drop("batch")
+
     def _append(self, rows: DataFrame, table: str, *split_by: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.target}/{table}", mode="overwrite", partitionBy=[*split_by, "batch"])

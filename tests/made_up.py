@@ -79,8 +79,8 @@ def message(update_id: int, content: dict, hour: int, delay: int = 0, delete: bo
 
 def export_line(content: dict, rank: int = 1) -> str:
     """A record as a line of a raw export."""
-    fields = [rank, *(content[key] for key in ("name", "pos", "age", "team", "gp", "gs", *MEASURES))]
-    return ",".join("" if field is None else str(field) for field in fields)
+    fields = [content[key] for key in ("name", "pos", "age", "team", "gp", "gs", *MEASURES)]
+    return ",".join("" if field is None else str(field) for field in [rank, *fields])
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
@@ -121,7 +121,8 @@ def _awkward_records(dice: random.Random) -> list[dict]:
         born = dice.choice([1975, 1976])
         for season in dice.sample(range(1997, 2005), dice.randint(1, 8)):
             for _ in range(dice.choice([1, 1, 1, 3])):
-                add(name, season, age=season - born + dice.choice([0] * 9 + [1, 5]), team=any_team())
+                age = season - born + dice.choice([0] * 9 + [1, 5])
+                add(name, season, age=age, team=any_team())
     for _ in range(250):
         add("Hot Name", dice.randint(1997, 2004), age=dice.randint(19, 22), team=any_team())
     for _ in range(30):
@@ -129,7 +130,8 @@ def _awkward_records(dice: random.Random) -> list[dict]:
     for number in range(150):
         add(f"Rookie {number}", 2004, age=20)
     for link in range(6):
-        add(f"Chain {link}", 1990, team=f"C{link}", pts=30.0 * (link == 0), gp=30, fg3=None, stl=0.1)
+        points = 30.0 if link == 0 else 0.0
+        add(f"Chain {link}", 1990, team=f"C{link}", pts=points, gp=30, fg3=None, stl=0.1)
         add(f"Chain {link + 1}", 1990, team=f"C{link}", pts=1.0, fg3=0.0, stl=0.1)
     add("Alone", 1979, team="ZZZ", pts=1.0)
     rows += [{**rows[100], "record_id": number} for number in range(150)]
@@ -201,7 +203,8 @@ def _awkward_teams(dice: random.Random) -> list[dict]:
 
 def _awkward_profiles() -> list[dict]:
     weights = [("even", name, 1.0) for name in CATEGORY_NAMES]
-    weights += [("odd", "pts", -2.0), ("odd", "ft", None), ("odd", "fg3", 0.5), ("none", "PTS", 1.0)]
+    weights += [("odd", "pts", -2.0), ("odd", "ft", None), ("odd", "fg3", 0.5)]
+    weights += [("none", "PTS", 1.0)]
     return [dict(zip(("profile", "category", "weight"), row, strict=True)) for row in weights]
 
 

@@ -60,7 +60,8 @@ def test_name_variants_are_all_found(spark, tmp_path, either_size):
     # Made-up names from a tiny alphabet, so that many are one edit apart.
     names = ["".join(dice.choices("abжЖ😀😁é ", k=dice.randint(1, 5))) for _ in range(250)]
     names += AWKWARD_NAMES * 3 + ["x" * 300 + ending for ending in ("", "y", "yy", "z")] * 3
-    records = [record(n, name, 2000, age=dice.choice([20, 21, None])) for n, name in enumerate(names)]
+    ages = [20, 21, None]
+    records = [record(n, name, 2000, age=dice.choice(ages)) for n, name in enumerate(names)]
 
     born = defaultdict(set)
     for row in records:
@@ -125,6 +126,7 @@ def test_age_effects_are_the_least_squares_solution(spark, awkward_dir):
 def test_a_level_that_nothing_links_to_the_base_has_no_effect(spark):
     rows = [("a", 20, 1.0), ("a", 21, 3.0), ("b", 21, 0.0), ("b", 22, 5.0)]
     rows += [("c", 30, 1.0), ("c", 31, 2.0)]
-    effects = within_effects(spark.createDataFrame(rows, "e string, l int, y double"), "e", "l", "y")
+    values = spark.createDataFrame(rows, "name string, age int, value double")
+    effects = within_effects(values, "name", "age", "value")
     expected = {20: -2, 21: 0, 22: 5, 30: None, 31: None}
-    assert {row.l: row.effect for row in effects.collect()} == pytest.approx(expected)
+    assert {row.age: row.effect for row in effects.collect()} == pytest.approx(expected)

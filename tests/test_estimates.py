@@ -33,8 +33,9 @@ def test_quantiles_are_within_half_a_percent_of_rank(spark, data_dir, scores):
 def test_distinct_players_are_within_five_percent(spark, data_dir, scores):
     rows = approx_distinct_players(spark, data_dir).collect()
     assert {row.season: row.row_count for row in rows} == scores.season.value_counts().to_dict()
+    years_back = {"players": 0, "players_five_seasons": 4, "players_to_date": 999}
     for row in rows:
-        for column, back in {"players": 0, "players_five_seasons": 4, "players_to_date": 999}.items():
+        for column, back in years_back.items():
             exact = scores.name[scores.season.between(row.season - back, row.season)].nunique()
             assert row[column] == pytest.approx(exact, rel=0.05, abs=2)
 

@@ -6,7 +6,8 @@ GOOD = dict.fromkeys(STAGED_LAYOUT, "1")
 
 VALID = {
     "age": {"+23": 23, "-1": -1, "0000000000024": 24, '"25"': 25, "2147483647": 2147483647},
-    "pts": {"-7.5": -7.5, ".434": 0.434, "5.": 5.0, "1e0": 1.0, "\t4.5 ": 4.5, "1" + "0" * 30: 1e30},
+    "pts": {"-7.5": -7.5, ".434": 0.434, "5.": 5.0, "1e0": 1.0, "\t4.5 ": 4.5},
+    "mp": {"1" + "0" * 30: 1e30},
     "name": {"": "", " a\\ ": " a\\ ", 'Bo "B"': "Bo B"},
 }
 INVALID = {

@@ -102,7 +102,8 @@ def test_rebuild_recovers_from_the_files_of_a_stopped_run(spark, tmp_path, stagi
 
 
 def test_quotes_added_by_staging_never_split_a_career(spark, tmp_path, staging, database):
-    lines = [export_line(record(1, '"Bo East"', 1980, age=20)), export_line(record(2, "Bo East", 0))]
+    records = [record(1, '"Bo East"', 1980, age=20), record(2, "Bo East", 1980, age=25)]
+    lines = list(map(export_line, records))
     run_clean(spark, write_files(tmp_path / "raw", {"season_1980": lines}), staging)
     run_score(spark, staging, database)
     rows = spark.table(f"{database}.player").select("name", "experience").collect()

@@ -40,7 +40,8 @@ def test_a_change_stopped_halfway_is_finished_by_the_next_user(spark, tmp_path,
         frame().drop("season").write.parquet(str(tmp_path / "season=1"), mode="overwrite")
         raise Stopped
 
-    by_season(spark, str(tmp_path)).create(frame((1, 1, 0.0), (2, 1, 0.0), (3, 2, 0.0), (4, 3, 0.0)))
+    original = frame((1, 1, 0.0), (2, 1, 0.0), (3, 2, 0.0), (4, 3, 0.0))
+    by_season(spark, str(tmp_path)).create(original)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(StoredTable, "_write", wipe_one_partition_and_stop)
         by_season(spark, str(tmp_path)).upsert(frame((3, 1, 9.0)), ["id"], keys_move=True)
@@ -107,8 +108,8 @@ def test_only_the_latest_download_of_each_export_is_kept(spark, tmp_path, monkey
     def stop(*_):
         raise Stopped
 
-    first = {"season_1999_a_v2.csv": [*download("Old"), "bad"], "season_1999_b_v1.csv": download("B")}
-    reload("first", first)
+    faulty = [*download("Old"), "bad"]
+    reload("first", {"season_1999_a_v2.csv": faulty, "season_1999_b_v1.csv": download("B")})
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(StoredTable, "upsert", stop)
         reload("second", {"season_1999_a_v10.csv": download("New", "New")})

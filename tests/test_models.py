@@ -29,7 +29,8 @@ def test_next_season_model_beats_last_season(spark, sample_dir):
     examples = f"""
         WITH main AS MATERIALIZED {MAIN_ROWS}
         SELECT b.name, b.season, a.z_total AS previous_z, b.z_total AS actual_z
-        FROM main a JOIN main b ON a.name = b.name AND b.season = a.season + 1 WHERE b.season > 2010"""
+        FROM main a JOIN main b ON a.name = b.name AND b.season = a.season + 1
+        WHERE b.season > 2010"""
     assert_same_rows(
         next_season_model(spark, sample_dir).drop("predicted_z"), run_sql(examples, sample_dir)
     )
@@ -47,8 +48,9 @@ def test_exit_risks_rank_leavers_higher_and_are_calibrated(spark, sample_dir):
 
 
 def test_predictions_use_nothing_from_later_seasons(spark, sample_dir, tmp_path):
-    changed = """SELECT * REPLACE (if(season > 2011, 0, pts) AS pts, if(season > 2011, 18, age) AS age)
-                 FROM player_seasons WHERE season <= 2012"""
+    changed = """
+        SELECT * REPLACE (if(season > 2011, 0, pts) AS pts, if(season > 2011, 18, age) AS age)
+        FROM player_seasons WHERE season <= 2012"""
     other_dir = write_tables(tmp_path, player_seasons=run_sql(changed, sample_dir).to_pylist())
     for model, last in ((next_season_model, 2012), (career_exit_model, 2011)):
         results = [model(spark, folder).drop("actual_z") for folder in (sample_dir, other_dir)]
@@ -103,7 +105,8 @@ def test_forecasts_made_ten_years_ago_came_true(spark, sample_dir, tmp_path):
     judged = forecast[forecast.season <= 2015].merge(outcomes, how="left")
     played = judged.dropna(subset="z_total")
     assert len(played) == pytest.approx(judged.play_chance.sum(), rel=0.15)
-    assert played.z_total.between(played.z_low, played.z_high).mean() == pytest.approx(0.8, abs=0.08)
+    in_band = played.z_total.between(played.z_low, played.z_high)
+    assert in_band.mean() == pytest.approx(0.8, abs=0.08)
     miss = (played.z_total - played.z_expected).abs().mean()
     assert miss < 0.7 * (played.z_total - played.z_total.median()).abs().mean()
 
@@ -144,7 +147,8 @@ def test_namesakes_and_lookalikes_stay_apart(spark, tmp_path, either_size):
     def row(record_id, name, season, age):
         return {**record(0, name, season, age=age, mp=30.0), "record_id": record_id}
 
-    father = [row(1, "Bo East", 1980, 22), row(2, "East, Bo", 1981, 24), row(3, "BO EAST", 1982, None)]
+    father = [row(1, "Bo East", 1980, 22), row(2, "East, Bo", 1981, 24)]
+    father += [row(3, "BO EAST", 1982, None)]
     son = [row(4, "Bo East", 2010, 22), row(5, "Бо Еаст", 2011, None), row(6, "Bo Est", 2012, 24)]
     rival = [row(7, "Jo East", 1980, 22), row(8, PLACEHOLDER_NAME, 1990, 40)]
     folder = write_tables(tmp_path, player_seasons=father + son + rival, teams=[{"team": "T0"}])
