@@ -34,6 +34,10 @@ STAGED_LAYOUT = {
 }
 TYPED_FIELDS = [name for name in STAGED_LAYOUT if name != "rank"]
 
+# The stored forms of an export's accepted rows and rejected lines.
+TYPED_SCHEMA = ", ".join([*(f"{f} {STAGED_LAYOUT[f]}" for f in TYPED_FIELDS), "file_name string"])
+QUARANTINE_SCHEMA = "year int, file_name string, line string, reason string, field_no int"
+
 # One export is downloaded many times; the download that is last in this order counts.
 EXPORT_KEY = ["year", "source"]
 DOWNLOAD_ORDER = ["number", "file_name"]

@@ -6,30 +6,30 @@ from pyspark.sql import functions as F
 from formbook.ingest import (
     DOWNLOAD_ORDER,
     EXPORT_KEY,
+    QUARANTINE_SCHEMA,
+    TYPED_SCHEMA,
     accepted_rows,
     as_downloads,
     clean_exports,
     rejected_rows,
 )
-from formbook.operators.joins import Lookup
 from formbook.operators.ordering import last_rows
-from formbook.runtime import pin
-from formbook.sources.stored import StoredTable
+from formbook.runtime import checkpointed
+from formbook.sources.folders import Location
+from formbook.sources.stored import overwrite_partitions, read_or_empty
 from formbook.sources.text import list_exports, read_export_files
 
 
 class ExportMirror:
-    """Three tables under one folder, each split by year.
+    """The latest download of each export, as three tables under one folder.
 
-    ``typed`` and ``quarantine`` hold the accepted rows and the rejected lines of each export's
-    latest download. ``downloads`` lists every download seen so far.
+    ``typed`` and ``quarantine`` are split by year and then by source, so a new download costs only
+    its own size. ``downloads`` lists every download seen so far.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.typed = StoredTable(spark, f"{folder}/typed", "year")
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", "year")
-        self.downloads = StoredTable(spark, f"{folder}/downloads", "year")
+        self.folder = Location(spark, folder)
 
     def reload(self, raw_dir: str) -> None:
         """Load the downloads in ``raw_dir`` that are newer than what the tables hold.
@@ -37,37 +37,48 @@ class ExportMirror:
         No other file is opened. Downloads are noted as seen last of all, so after a stop the same
         exports are replaced once more and nothing is loaded twice.
         """
+        seen = self.downloads()
         found = as_downloads(list_exports(self.spark, raw_dir))
-        self.downloads.create_if_missing(found.schema)
-        seen = self.downloads.read()
-        unseen = pin(found.join(seen, "file_name", "anti"))
+        unseen = checkpointed(found.join(seen, "file_name", "anti"))
         latest = last_rows(seen.unionByName(unseen), EXPORT_KEY, DOWNLOAD_ORDER)
-        due = Lookup(latest.join(unseen, "file_name", "semi"), EXPORT_KEY)
 
-        # Spark plans a scan from a local list of files, so the names have to be fetched.
-        files = due.table.select("year", "file_name").collect()
-        years = {file.year for file in files}
-        raw = read_export_files(self.spark, [f"{raw_dir}/{file.file_name}" for file in files])
+        # Spark plans a scan from a local list of files, so their names have to be fetched.
+        due = latest.join(unseen, "file_name", "semi").collect()
+        exports = [(file.year, file.source) for file in due]
+        raw = read_export_files(self.spark, [f"{raw_dir}/{file.file_name}" for file in due])
         lines = clean_exports(as_downloads(raw).drop("number"), years=None)
-        for table, rows in (
-            (self.typed, accepted_rows(lines, "source", "file_name")),
-            (self.quarantine, rejected_rows(lines)),
-        ):
-            table.create_if_missing(rows.schema)
-            table.replace(years, due.attach(table.read(years), "anti").unionByName(rows))
-        self.downloads.upsert(unseen, ["file_name"])
+        typed = accepted_rows(lines, "file_name", "source")
+        overwrite_partitions(typed, self.folder / "typed", EXPORT_KEY, exports)
+        overwrite_partitions(rejected_rows(lines), self.folder / "quarantine", EXPORT_KEY, exports)
+        self._note_as_seen(unseen)
+
+    def typed(self) -> DataFrame:
+        """The accepted rows."""
+        return read_or_empty(self.folder / "typed", f"{TYPED_SCHEMA}, source string")
+
+    def quarantine(self) -> DataFrame:
+        """The rejected lines, each with its file and the reason."""
+        return read_or_empty(self.folder / "quarantine", f"{QUARANTINE_SCHEMA}, source string")
+
+    def downloads(self) -> DataFrame:
+        """Every download seen so far, whether or not it still counts."""
+        schema = "file_name string, year int, source string, number int"
+        return read_or_empty(self.folder / "downloads", schema)
 
     def summary(self) -> DataFrame:
         """Per export: its number of downloads, the one that counts, and what is stored from it."""
         count = F.count("*")
-        seen = self.downloads.read()
-        latest = last_rows(seen, EXPORT_KEY, DOWNLOAD_ORDER, count.alias("downloads"))
+        latest = last_rows(self.downloads(), EXPORT_KEY, DOWNLOAD_ORDER, count.alias("downloads"))
         mean_points = F.avg("pts").alias("pts_avg")
-        accepted = self.typed.read().groupBy(EXPORT_KEY).agg(count.alias("accepted"), mean_points)
-        rejected = self.quarantine.read().groupBy(EXPORT_KEY).agg(count.alias("rejected"))
+        accepted = self.typed().groupBy(EXPORT_KEY).agg(count.alias("accepted"), mean_points)
+        rejected = self.quarantine().groupBy(EXPORT_KEY).agg(count.alias("rejected"))
         return (
             latest.join(accepted, EXPORT_KEY, "left")
             .join(rejected, EXPORT_KEY, "left")
             .fillna(0, ["accepted", "rejected"])
             .select(*EXPORT_KEY, "downloads", "file_name", "accepted", "rejected", "pts_avg")
         )
+
+    def _note_as_seen(self, downloads: DataFrame) -> None:
+        if not downloads.isEmpty():
+            downloads.write.parquet((self.folder / "downloads").path, mode="append")

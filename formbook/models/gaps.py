@@ -1,8 +1,6 @@
 """Models that fill gaps in the records: missing positions and statistics that weren't kept."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.basketball import POSITIONS
@@ -72,16 +70,14 @@ def impute_untracked_stats(
     """
     records = read_archive(spark, data_dir).withColumn("features", vector(_VOLUME_FEATURES))
 
-    def estimates(measure: str) -> DataFrame:
+    def estimate(measure: str) -> Column:
         is_known = F.col(measure).isNotNull() & (F.col("season") > learn_after)
-        fit = least_squares(records.where(is_known), measure)
-        fitted = records.where(~is_known).withColumn("fit", fit)
-        return fitted.selectExpr(
-            "record_id",
-            f"'{measure}' AS measure",
-            "season",
-            f"{measure} AS recorded",
-            "greatest(fit, 0D) AS estimate",
-        )
-
-    return reduce(DataFrame.union, map(estimates, LATE_MEASURES))
+        fit = F.greatest(least_squares(records.where(is_known), measure), F.lit(0.0))
+        parts = {"measure": F.lit(measure), "recorded": F.col(measure), "estimate": fit}
+        return F.when(~is_known, F.struct(*[value.alias(name) for name, value in parts.items()]))
+
+    return (
+        records.select("record_id", "season", F.inline(F.array(*map(estimate, LATE_MEASURES))))
+        .where("measure IS NOT NULL")
+        .select("record_id", "measure", "season", "recorded", "estimate")
+    )

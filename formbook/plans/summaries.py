@@ -1,6 +1,6 @@
 """Small summaries of the whole archive, for dashboards and charts."""
 
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,32 +23,49 @@ _SKETCH_BITS = 14
 def value_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player value by decade, position and age band, with every subtotal.
 
-    Rows are first summed per name and cell, so the cube expands far fewer of them.
+    Distinct players don't add up from cell to subtotal, and a plain cube would shuffle every name
+    eight times. Here each name is shuffled once and reduced to the few cells in which it appears.
+    Names with the same cells are counted together before the subtotals are formed.
     """
     dimensions = {
         "decade": decade().cast("string"),
         "main_pos": main_position(),
         "age_band": age_band(),
     }
-    return (
-        valued(read_archive(spark, data_dir))
-        .withColumns(dimensions)
-        .groupBy(*dimensions, "name")
+    cell = F.struct(*[value.alias(name) for name, value in dimensions.items()]).alias("cell")
+    choices = product(*[(f"cell.{name} AS {name}", f"'all' AS {name}") for name in dimensions])
+    subtotals = ", ".join(f"struct({', '.join(choice)})" for choice in choices)
+    all_subtotals = f"array_distinct(flatten(transform(cells, cell -> array({subtotals}))))"
+
+    records = read_archive(spark, data_dir)
+    sums = (
+        valued(records)
+        .groupBy(cell)
         .agg(
-            F.count("*").alias("n"),
+            F.count("*").alias("row_count"),
             F.sum("z_total").alias("z_sum"),
             F.max("z_total").alias("z_max"),
             F.sum(F.zeroifnull("pts")).alias("pts_sum"),
         )
-        .cube(*dimensions)
+        .withColumn("cell", F.expr(f"explode(array({subtotals}))"))
+    )
+    players = (
+        records.groupBy("name")
+        .agg(F.sort_array(F.collect_set(cell)).alias("cells"))
+        .groupBy("cells")
+        .count()
+        .selectExpr(f"explode({all_subtotals}) AS cell", "count AS players")
+    )
+    return (
+        sums.unionByName(players, allowMissingColumns=True)
+        .groupBy(*[f"cell.{name}" for name in dimensions])
         .agg(
-            F.sum("n").alias("row_count"),
-            F.count_distinct("name").alias("players"),
-            F.expr("sum(z_sum) / sum(n) AS z_avg"),
+            F.sum("row_count").alias("row_count"),
+            F.sum("players").alias("players"),
+            F.expr("sum(z_sum) / sum(row_count) AS z_avg"),
             F.max("z_max").alias("z_max"),
-            F.expr("sum(pts_sum) / sum(n) AS pts_avg"),
+            F.expr("sum(pts_sum) / sum(row_count) AS pts_avg"),
         )
-        .fillna("all", list(dimensions))
     )
 
 

@@ -4,13 +4,40 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formbook.runtime import measured, saved
 from formbook.sources.folders import Location
 
 
+def read_or_empty(folder: Location, schema: StructType | str) -> DataFrame:
+    """The Parquet table in ``folder``, or no rows if nothing has been written there yet."""
+    if not folder.exists():
+        return folder.spark.createDataFrame([], schema)
+    return folder.spark.read.schema(schema).parquet(folder.path)
+
+
+def overwrite_partitions(
+    rows: DataFrame, folder: Location, split_by: Sequence[str], partitions: Iterable[tuple] = ()
+) -> None:
+    """Replace the partitions into which ``rows`` fall, and empty the others of ``partitions``.
+
+    Partition values must be numbers or plain words. A stop may leave partitions missing, so the
+    caller must be able to repeat the call with the same rows.
+    """
+    written = Observation()
+    watched = rows.observe(written, F.collect_set(F.struct(*split_by)).alias("partitions"))
+    writer = watched.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder.path, mode="overwrite", partitionBy=list(split_by))
+    for values in set(partitions) - set(map(tuple, written.get["partitions"])):
+        names = [f"{column}={value}" for column, value in zip(split_by, values, strict=True)]
+        unfilled = folder / "/".join(names)
+        if unfilled.exists():
+            saved(rows.drop(*split_by).limit(0), unfilled.path)
+
+
 class StoredTable:
     """The single writer's handle on a Parquet folder split by one integer column, never null.
 
@@ -20,19 +47,19 @@ class StoredTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, split_by: str):
-        self.spark = spark
         self.split_by = split_by
         self._root = Location(spark, path)
         self._schema_note = self._root / "_schema.json"
         self._pending_note = self._root / "_pending.json"
 
     def exists(self) -> bool:
-        """Whether :meth:`create` has finished."""
+        """Whether the table has been created, and completely so."""
         return _read_note(self._schema_note) is not None
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as the table's whole content."""
-        self._write(rows.hint("rebalance", self.split_by), "static")
+        writer = self._clustered(rows).write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._root.path, mode="overwrite", partitionBy=self.split_by)
         self._schema_note.write_text(rows.schema.json())
 
     def create_if_missing(self, schema: StructType) -> None:
@@ -44,7 +71,7 @@ class StoredTable:
         """The current rows, or only those of ``partitions``. Valid until the table next changes."""
         self._finish_pending()
         schema = self._schema()
-        rows = self.spark.read.schema(schema).parquet(self._root.path).selectExpr(*schema.names)
+        rows = read_or_empty(self._root, schema).selectExpr(*schema.names)
         return rows if partitions is None else rows.where(self._within(partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
@@ -56,15 +83,14 @@ class StoredTable:
 
         ``rows`` may be computed from the table itself. A partition that gets no row is emptied.
         """
-        partitions = set(partitions)
+        partitions = sorted(partitions)
         if not partitions:
             return
         self._finish_pending()
-        rows = rows.selectExpr(*self._schema().names).hint("rebalance", self.split_by)
         with self._root.temporary_subfolder("_change") as folder:
-            _, filled = self._stage(rows, folder)
-            note = {"folder": folder.name, "emptied": sorted(partitions - filled)}
-            self._pending_note.write_text(json.dumps(note))
+            saved(self._clustered(rows.selectExpr(*self._schema().names)), (folder / "rows").path)
+            change = {"folder": folder.name, "partitions": partitions}
+            self._pending_note.write_text(json.dumps(change))
             self._finish_pending()
 
     def upsert(
@@ -84,7 +110,9 @@ class StoredTable:
         key = list(key)
         self.create_if_missing(changes.schema)
         with self._root.temporary_subfolder("_incoming") as folder:
-            changes, partitions = self._stage(changes, folder)
+            store = partial(saved, path=(folder / "rows").path)
+            changes, seen = measured(changes, store, partitions=f"collect_set({self.split_by})")
+            partitions = set(seen["partitions"])
             stored = self.read()
             if keys_move:
                 partitions |= self.partitions_of(stored.join(changes, key, "semi"))
@@ -95,32 +123,23 @@ class StoredTable:
             winners = resolve(stored.join(changes, key, "semi"), changes) if resolve else changes
             self.replace(partitions, kept.unionByName(winners))
 
-    def _stage(self, rows: DataFrame, folder: Location) -> tuple[DataFrame, set[int]]:
-        """``rows`` as written to ``folder``, and the partitions into which they fall."""
-        store = partial(saved, path=(folder / "rows").path)
-        staged, seen = measured(rows, store, partitions=f"collect_set({self.split_by})")
-        return staged, set(seen["partitions"])
-
-    def _within(self, partitions: Iterable[int]) -> str:
-        values = ", ".join(str(int(value)) for value in partitions)
-        return f"{self.split_by} IN ({values})" if values else "false"
-
     def _finish_pending(self) -> None:
-        pending = _read_note(self._pending_note)
-        if pending is None:
+        change = _read_note(self._pending_note)
+        if change is None:
             return
-        staged = self._root / pending["folder"] / "rows"
-        rows = self.spark.read.schema(self._schema()).parquet(staged.path)
-        self._write(rows, "dynamic")
-        for value in pending["emptied"]:
-            partition = self._root / f"{self.split_by}={value}"
-            if partition.exists():
-                rows.drop(self.split_by).limit(0).write.parquet(partition.path, mode="overwrite")
+        staged = self._root / change["folder"] / "rows"
+        rows = staged.spark.read.schema(self._schema()).parquet(staged.path)
+        partitions = [(value,) for value in change["partitions"]]
+        overwrite_partitions(rows, self._root, [self.split_by], partitions)
         self._pending_note.write_text("")
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self._root.path, mode="overwrite", partitionBy=self.split_by)
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows arranged for even files: Spark merges small partitions and splits large ones."""
+        return rows.hint("rebalance", self.split_by)
+
+    def _within(self, partitions: Iterable[int]) -> str:
+        values = ", ".join(str(int(value)) for value in partitions)
+        return f"{self.split_by} IN ({values})" if values else "false"
 
     def _schema(self) -> StructType:
         schema = _read_note(self._schema_note)

@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 
 from formbook.archive import published_moments
 from formbook.ingest import (
-    STAGED_LAYOUT,
+    QUARANTINE_SCHEMA,
     TYPED_FIELDS,
+    TYPED_SCHEMA,
     accepted_rows,
     clean_exports,
     with_fields,
     with_verdict,
 )
 from formbook.sources.folders import Location
+from formbook.sources.stored import overwrite_partitions, read_or_empty
 from formbook.streaming.base import StreamJob
 
-_TYPED = "".join(f"{name} {STAGED_LAYOUT[name]}, " for name in TYPED_FIELDS) + "file_name string"
-_QUARANTINE = "year int, file_name string, line string, reason string, field_no int"
-
 
 class ExportIngest(StreamJob):
     """Clean, validate and store export files as they land. Takes ``file_name, line`` rows.
@@ -32,19 +31,21 @@ class ExportIngest(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch.withColumn("batch", F.lit(batch_id)).persist()
         try:
-            accepted = with_fields(lines.where("reason IS NULL"))
-            self._append(accepted.selectExpr(*TYPED_FIELDS, "file_name", "batch"), "typed", "year")
-            self._append(lines.where("reason IS NOT NULL"), "quarantine")
+            typed = with_fields(lines.where("reason IS NULL"))
+            typed = typed.selectExpr(*TYPED_FIELDS, "file_name", "batch")
+            rejected = lines.where("reason IS NOT NULL")
+            overwrite_partitions(typed, self._table("typed"), ["year", "batch"])
+            overwrite_partitions(rejected, self._table("quarantine"), ["batch"])
         finally:
             lines.unpersist()
 
     def typed(self) -> DataFrame:
         """The accepted rows."""
-        return self._read("typed", _TYPED)
+        return read_or_empty(self._table("typed"), TYPED_SCHEMA)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, each with its file and the reason."""
-        return self._read("quarantine", _QUARANTINE)
+        return read_or_empty(self._table("quarantine"), QUARANTINE_SCHEMA)
 
     def result(self) -> DataFrame:
         """Per year: the files, lines and players stored, and their mean points."""
@@ -61,15 +62,8 @@ class ExportIngest(StreamJob):
             )
         )
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        folder = Location(self.spark, self.target) / table
-        if not folder.exists():
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(folder.path).drop("batch")
-
-    def _append(self, rows: DataFrame, table: str, *split_by: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{self.target}/{table}", mode="overwrite", partitionBy=[*split_by, "batch"])
+    def _table(self, name: str) -> Location:
+        return Location(self.spark, self.target) / name
 
 
 class SeasonMoments(StreamJob):

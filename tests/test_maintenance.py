@@ -18,7 +18,6 @@ from formbook.jobs.merge import (
 from formbook.jobs.reload import ExportMirror
 from formbook.plans.corrections_sql import MERGE_STAT_UPDATES_SQL, RESCORE_CHANGED_SEASONS_SQL
 from formbook.plans.quality import stat_consistency_checks
-from formbook.sources.stored import StoredTable
 from formbook.sources.tables import read_archive, read_table
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import HEADER, export_line, message, record, write_files, write_tables
@@ -43,7 +42,7 @@ def test_a_change_stopped_halfway_is_finished_by_the_next_user(spark, tmp_path,
     original = frame((1, 1, 0.0), (2, 1, 0.0), (3, 2, 0.0), (4, 3, 0.0))
     by_season(spark, str(tmp_path)).create(original)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(StoredTable, "_write", wipe_one_partition_and_stop)
+        patch.setattr("formbook.sources.stored.overwrite_partitions", wipe_one_partition_and_stop)
         by_season(spark, str(tmp_path)).upsert(frame((3, 1, 9.0)), ["id"], keys_move=True)
 
     expected = frame((1, 1, 0.0), (2, 1, 0.0), (3, 1, 9.0), (4, 3, 0.0))
@@ -111,12 +110,12 @@ def test_only_the_latest_download_of_each_export_is_kept(spark, tmp_path, monkey
     faulty = [*download("Old"), "bad"]
     reload("first", {"season_1999_a_v2.csv": faulty, "season_1999_b_v1.csv": download("B")})
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(StoredTable, "upsert", stop)
+        patch.setattr(ExportMirror, "_note_as_seen", stop)
         reload("second", {"season_1999_a_v10.csv": download("New", "New")})
     reload("second", {})
     mirror = reload("third", {"season_1999_a_v3.csv": download("Late")})
 
-    assert sorted(row.name for row in mirror.typed.read().collect()) == ["B", "New", "New"]
+    assert sorted(row.name for row in mirror.typed().collect()) == ["B", "New", "New"]
     assert sorted(map(tuple, mirror.summary().collect())) == [
         (1999, "a", 3, "season_1999_a_v10.csv", 2, 0, 4.0),
         (1999, "b", 1, "season_1999_b_v1.csv", 1, 0, 4.0),

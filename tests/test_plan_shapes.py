@@ -3,7 +3,8 @@
 import re
 
 from formbook.ingest import clean_exports
-from formbook.plans.careers import career_changes, peak_ages
+from formbook.plans.aging import peak_ages
+from formbook.plans.careers import career_changes
 from formbook.plans.exports import parse_staged_rows
 from formbook.plans.rankings import season_leaders, season_percentiles
 from formbook.plans.scores import score_seasons, season_moments
