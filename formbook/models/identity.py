@@ -3,12 +3,12 @@
 Evidence is used from the strongest down:
 
 1. Rows whose names differ only in how they are written and whose birth years agree are one bearer.
-2. Bearers one typo apart are one person if they were born together, play alike and never appear
+2. A bearer who keeps playing for several franchises at once without a trade is several people, told
+   apart by style and franchise. One who plays for very many at once is just another placeholder.
+3. Bearers one typo apart are one person if they were born together, play alike and never appear
    side by side in a season.
-3. A placeholder row goes to a person who is missing from that season, played for the same
+4. A placeholder row goes to a person who is missing from that season, played for the same
    franchise just before or after, was born in the same year and plays alike.
-
-Namesakes who were also born within two years of each other aren't told apart.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from formbook.basketball import PLACEHOLDER_NAME, TRADED_TOTAL
 from formbook.clubs import franchise_codes
 from formbook.functions.names import name_key
 from formbook.operators.graph import connected_components
-from formbook.operators.joins import attach
+from formbook.operators.joins import Lookup, attach
 from formbook.operators.matching import one_edit_pairs
 from formbook.operators.ordering import following, last_rows, previous, scan_in_order
 from formbook.runtime import pin
@@ -33,6 +33,9 @@ MAX_STYLE_GAP = 0.055
 _MAX_BIRTH_STEP = 2
 _YOUNGEST_AGE = 19
 
+# A name found on more franchises than this in one season, at about one age, identifies nobody.
+_MAX_NAMESAKES = 8
+
 # What a placeholder row must share with the person whom it stands for.
 _BLOCK = ["franchise", "season", "birth_year"]
 
@@ -45,8 +48,8 @@ def resolve_player_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     an identified placeholder, and ``none`` for a placeholder that stays a person of its own.
     """
     records, teams = read_archive(spark, data_dir), read_table(spark, data_dir, "teams")
-    rows = pin(_evidence(records, teams))
-    is_placeholder = F.col("key").isin(PLACEHOLDER_NAME.lower(), "")
+    rows = _with_strands(_with_generation(pin(_evidence(records, teams))))
+    is_placeholder = F.col("is_placeholder")
     named = pin(_with_player_ids(rows.where(~is_placeholder)))
     unnamed = rows.where(is_placeholder)
     claimed = unnamed.join(_claims(unnamed, named), "record_id", "left")
@@ -56,7 +59,7 @@ def resolve_player_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     usual = last_rows(spellings, ["player_id"], ["uses", "-first_use"])
     shown = ["record_id", "name", "season"]
-    everyone = named.unionByName(claimed).select(*shown, "player_id", "key")
+    everyone = named.unionByName(claimed).select(*shown, "player_id", is_placeholder)
     matched_by = (
         F.when(F.col("player_id").isNull(), "none")
         .when(is_placeholder, "roster")
@@ -83,13 +86,69 @@ def _evidence(records: DataFrame, teams: DataFrame) -> DataFrame:
     return rows.withColumn("key", name_key("name"))
 
 
+def _with_generation(rows: DataFrame) -> DataFrame:
+    """Add the first year of the run of birth years, within its name, that a row belongs to.
+
+    A row without an age goes to the youngest bearer of the name who was old enough to play.
+    """
+    starts = f"filter(years, (year, i) -> i = 0 OR year - get(years, i - 1) > {_MAX_BIRTH_STEP})"
+    runs = (
+        rows.groupBy("key")
+        .agg(F.sort_array(F.collect_set("birth_year")).alias("years"))
+        .selectExpr("key", f"{starts} AS starts")
+    )
+    born_by = f"coalesce(birth_year, season - {_YOUNGEST_AGE})"
+    own_run = f"coalesce(array_max(filter(starts, year -> year <= {born_by})), get(starts, 0))"
+    with_runs = attach(rows, runs, ["key"], reread=True)
+    return with_runs.withColumn("generation", F.expr(own_run)).drop("starts")
+
+
+def _with_strands(rows: DataFrame) -> DataFrame:
+    """Add ``is_placeholder``, and a ``strand`` that tells apart namesakes of one generation.
+
+    The season in which most of them played gives one example of each, and every row joins the
+    example that it resembles most.
+    """
+    bearer = ["key", "generation"]
+    crowded_seasons = (
+        rows.groupBy(*bearer, "season")
+        .agg(F.count_distinct("franchise").alias("crowd"), F.bool_or("was_traded").alias("traded"))
+        .where(f"crowd > {_MAX_NAMESAKES} OR crowd > 1 AND NOT traded")
+    )
+    peaks = last_rows(crowded_seasons, bearer, ["crowd", "-season"], F.count("*").alias("times"))
+    crowds = Lookup(
+        peaks.where(f"crowd > {_MAX_NAMESAKES} OR times > 1").selectExpr(
+            *bearer, "season AS peak", f"crowd > {_MAX_NAMESAKES} AS is_everywhere"
+        ),
+        bearer,
+    )
+    is_placeholder = F.col("key").isin(PLACEHOLDER_NAME.lower(), "") | F.col("is_everywhere")
+    marked = crowds.attach(rows, reread=True)
+    marked = marked.withColumn("is_placeholder", is_placeholder.eqNullSafe(True))
+
+    at_peak = marked.where("season = peak AND franchise IS NOT NULL AND NOT is_placeholder")
+    examples = (
+        last_rows(at_peak, [*bearer, "franchise"], ["record_id"])
+        .groupBy(bearer)
+        .agg(F.collect_list(F.struct("franchise", "style")).alias("examples"))
+    )
+
+    def misfit(example: Column) -> Column:
+        gap = F.zeroifnull(_style_gap(F.col("style"), example["style"]))
+        bonus = F.when(example["franchise"] == F.col("franchise"), MAX_STYLE_GAP).otherwise(0.0)
+        return F.struct((gap - bonus).alias("misfit"), example["franchise"].alias("franchise"))
+
+    strand = F.array_min(F.transform("examples", misfit))["franchise"].alias("strand")
+    with_examples = attach(marked, examples, bearer, reread=True)
+    return with_examples.select(*rows.columns, "is_placeholder", strand)
+
+
 def _with_player_ids(rows: DataFrame) -> DataFrame:
     """Add ``player_id`` to rows that have a real name."""
-    bearer = ["key", "generation"]
+    bearer = ["key", "generation", "strand"]
     mean_style = ", ".join(f"avg(style[{i}])" for i in range(len(_STYLE_COUNTS)))
-    told_apart = _with_generation(rows)
     bearers = pin(
-        told_apart.groupBy(bearer).agg(
+        rows.groupBy(bearer).agg(
             F.min("record_id").alias("node"),
             F.expr("int(round(avg(birth_year))) AS birth_year"),
             F.collect_set("season").alias("seasons"),
@@ -102,24 +161,7 @@ def _with_player_ids(rows: DataFrame) -> DataFrame:
     )
     first_records = persons.groupBy("person").agg(F.min("node").alias("player_id"))
     ids = attach(persons, first_records, ["person"]).select(*bearer, "player_id")
-    return attach(told_apart, ids, bearer).drop("generation")
-
-
-def _with_generation(rows: DataFrame) -> DataFrame:
-    """Add the first year of the run of birth years, within its name, that a row belongs to.
-
-    A row without an age goes to the youngest bearer of the name who was old enough to play.
-    """
-    starts = f"filter(years, (year, i) -> i = 0 OR year - get(years, i - 1) > {_MAX_BIRTH_STEP})"
-    runs = (
-        rows.groupBy("key")
-        .agg(F.sort_array(F.collect_set("birth_year")).alias("years"))
-        .selectExpr("key", f"{starts} AS starts")
-    )
-    born_by = f"coalesce(birth_year, season - {_YOUNGEST_AGE})"
-    own_run = f"coalesce(array_max(filter(starts, year -> year <= {born_by})), get(starts, 0))"
-    with_runs = attach(rows, runs, ["key"], reread=True)
-    return with_runs.withColumn("generation", F.expr(own_run)).drop("starts")
+    return attach(rows, ids, bearer)
 
 
 def _typo_links(bearers: DataFrame) -> DataFrame:
@@ -129,7 +171,7 @@ def _typo_links(bearers: DataFrame) -> DataFrame:
     return (
         one_edit_pairs(listed.where("birth_year IS NOT NULL"), "key", block=["birth_year"])
         .where(f"size({side_by_side}) = 0")
-        .where(_style_gap("a.style", "b.style") <= MAX_STYLE_GAP)
+        .where(_style_gap(F.col("a.style"), F.col("b.style")) <= MAX_STYLE_GAP)
         .select("a.node", "b.node")
     )
 
@@ -152,7 +194,7 @@ def _claims(unnamed: DataFrame, named: DataFrame) -> DataFrame:
     offers = (
         line.where("record_id IS NOT NULL")
         .withColumn("other", F.explode(F.array("before", "after")))
-        .withColumn("gap", _style_gap("style", "other.style"))
+        .withColumn("gap", _style_gap(F.col("style"), F.col("other.style")))
         .where(f"other.player_id IS NOT NULL AND gap <= {MAX_STYLE_GAP}")
         .select("record_id", "season", "other.player_id", "gap")
     )
@@ -173,8 +215,8 @@ def _vacancies(named: DataFrame, placeholders: DataFrame) -> DataFrame:
     return attach(once_each, played, ["player_id", "season"], "anti")
 
 
-def _style_gap(one: str, other: str) -> Column:
+def _style_gap(one: Column, other: Column) -> Column:
     """Root mean square difference over the counts that both styles have; null without any."""
-    squares = f"array_compact(zip_with({one}, {other}, (x, y) -> (x - y) * (x - y)))"
-    total = f"aggregate({squares}, 0D, (total, square) -> total + square)"
-    return F.expr(f"sqrt(try_divide({total}, size({squares})))")
+    squares = F.array_compact(F.zip_with(one, other, lambda x, y: (x - y) ** 2))
+    total = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+    return F.sqrt(F.try_divide(total, F.size(squares)))

@@ -156,6 +156,20 @@ def test_namesakes_and_lookalikes_stay_apart(spark, tmp_path, either_size):
     assert [row.player_id for row in found] == [1, 1, 1, 4, 4, 4, 7, 8]
 
 
+def test_namesakes_of_one_age_are_split_and_a_name_on_every_team_is_nobody(spark, tmp_path):
+    def row(record_id, name, season, team, **style):
+        values = record(0, name, season, age=season - 1980, team=team, mp=30.0, **style)
+        return {**values, "record_id": record_id}
+
+    guard = [row(10 + i, "Al West", 2000 + i, f"T{i}", ast=9.0, trb=2.0) for i in range(3)]
+    centre = [row(20 + i, "Al West", 2001 + i, f"T{5 + i}", ast=1.0, trb=12.0) for i in range(3)]
+    nobody = [row(30 + i, "N. N.", 1999, f"T{i}") for i in range(10)]
+    teams = [{"team": f"T{i}"} for i in range(10)]
+    folder = write_tables(tmp_path, player_seasons=guard + centre + nobody, teams=teams)
+    found = resolve_player_identity(spark, folder).orderBy("record_id").collect()
+    assert [row.player_id for row in found] == [10] * 3 + [20] * 3 + list(range(30, 40))
+
+
 @pytest.mark.parametrize("seasons", [[2011, 2012, 2013], [1980, 2009, 2010, 2011, 2012]])
 def test_models_answer_with_little_or_nothing_to_learn_from(spark, tmp_path, seasons):
     blank = dict.fromkeys(["age", "gp", *MEASURES])
