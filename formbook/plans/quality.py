@@ -56,7 +56,7 @@ def stat_consistency_checks(
     )
     broken = ", ".join(f"if({test}, '{rule}', NULL)" for rule, test in CONSISTENCY_RULES.items())
     is_sound = f"coalesce({broken}) IS NULL"
-    joined = attach(records, teams, ["team"])
+    joined = attach(records, teams, ["team"], reread=True)
     saved(joined.where(is_sound).selectExpr(*records.columns), f"{target}/checked")
     failing = joined.where(f"NOT ({is_sound})").selectExpr(
         *records.columns, f"array_compact(array({broken})) AS broken_rules"

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,6 +26,22 @@ def open_session(app_name: str, hive: bool = False) -> SparkSession:
     return (builder.enableHiveSupport() if hive else builder).getOrCreate()
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """Largest measured size at which a table is sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
@@ -70,12 +86,11 @@ def work_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def tidy_run(spark: SparkSession) -> Iterator[None]:
     """Remove the work folders made within the block when it ends. Save results before that."""
-    with Location(spark, shared_folder(spark)).temporary_subfolder("run") as folder:
-        spark.conf.set(_RUN_FOLDER, folder.path)
-        try:
-            yield
-        finally:
-            spark.conf.unset(_RUN_FOLDER)
+    with (
+        Location(spark, shared_folder(spark)).temporary_subfolder("run") as folder,
+        overriding(spark, {_RUN_FOLDER: folder.path}),
+    ):
+        yield
 
 
 def saved(rows: DataFrame, path: str) -> DataFrame:

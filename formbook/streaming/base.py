@@ -1,12 +1,12 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from formbook.runtime import overriding
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -30,9 +30,13 @@ class StreamJob(ABC):
             .foreachBatch(self.store)
             .trigger(**trigger)
         )
-        with _state_on_disk(stream.sparkSession):
+        with overriding(stream.sparkSession, self.settings()):
             return writer.start()
 
+    def settings(self) -> dict[str, str]:
+        """Session settings that hold for this query alone."""
+        return {}
+
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work."""
@@ -43,17 +47,9 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """What has been stored so far."""
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give queries started here RocksDB state, which may outgrow memory, unless a store is set."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+        """What has been stored so far; available once the first batch is done."""
+
+
+def state_on_disk(spark: SparkSession) -> dict[str, str]:
+    """Settings for state that may outgrow memory: RocksDB, unless the session names a store."""
+    return {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}

@@ -74,6 +74,10 @@ class SeasonMoments(StreamJob):
 
     output_mode = "complete"
 
+    def settings(self) -> dict[str, str]:
+        # Each state partition is committed in every batch, and there are only a few dozen years.
+        return {"spark.sql.shuffle.partitions": "4"}
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return published_moments(accepted_rows(stream), season="year")
 

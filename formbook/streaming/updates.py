@@ -1,4 +1,8 @@
-"""Live views of the feed of corrections. Every job here takes a stream of ``stat_updates`` rows."""
+"""Live views of the feed of corrections. Every job here takes a stream of ``stat_updates`` rows.
+
+A copy of a message may come at any time, so the jobs that count each message once have to keep
+every message id in their state.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +92,9 @@ class ScoredUpdates(StreamJob):
         super().__init__(spark, target)
         self.archive = archive.withColumnRenamed("season", "baseline_season")
 
+    def settings(self) -> dict[str, str]:
+        return state_on_disk(self.spark)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         years = self.archive.agg(F.collect_set("baseline_season")).first()[0]
         so_far = F.filter(F.lit(years).cast("array<int>"), lambda year: year <= F.col("season"))
@@ -122,6 +129,9 @@ class FeedActivity(StreamJob):
         super().__init__(spark, target)
         self.days = StoredTable(spark, f"{target}/days", split_by="month")
 
+    def settings(self) -> dict[str, str]:
+        return state_on_disk(self.spark)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         delay = seconds_between("issued_at", "received_at").alias("delay")
         day = utc_day("issued_at").alias("issue_day")

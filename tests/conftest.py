@@ -1,10 +1,11 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from formbook.runtime import BROADCAST_BYTES, MIN_SLICE_ROWS
+from formbook.runtime import BROADCAST_BYTES, MIN_SLICE_ROWS, overriding
 from tests import made_up
 
 pytest.register_assert_rewrite("tests.compare")
@@ -39,18 +40,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def set_conf(spark):
     """A function that changes a session setting until the end of the test."""
-    earlier = {}
-
-    def change(key: str, value: str) -> None:
-        earlier.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(overriding(spark, {key: value}))
 
 
 @pytest.fixture
