@@ -13,7 +13,7 @@ from formbook.functions.times import seconds_between, utc_day
 from formbook.operators.ordering import last_rows, top_k
 from formbook.operators.scoring import Baseline
 from formbook.sources.stored import StoredTable
-from formbook.streaming.base import StreamJob
+from formbook.streaming.base import StreamJob, state_on_disk
 
 # A message counts as late if it is received more than this many seconds after it was issued.
 LATE_AFTER_SECONDS = 3600
