@@ -95,6 +95,15 @@ def career_rows(scores: DataFrame) -> DataFrame:
         first_age=running_min("age"),
     )
     return careers.selectExpr(
-        *["record_id", "name", "season", "age", "age - first_age AS experience"],
-        *["career_row", "previous_id", "z_total", "n_total", "delta_z", "delta_n"],
+        "record_id",
+        "name",
+        "season",
+        "age",
+        "age - first_age AS experience",
+        "career_row",
+        "previous_id",
+        "z_total",
+        "n_total",
+        "delta_z",
+        "delta_n",
     )

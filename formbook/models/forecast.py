@@ -37,8 +37,13 @@ _CIRCLES = [
 
 _PAST_PRIME = "(age_group - 26)"
 _COURSE_FEATURES = [
-    *["z_total", "recent_z", "career_z", "1 / seasons_played"],
-    *["seasons_ahead", "seasons_ahead * seasons_ahead", "seasons_ahead * recent_z"],
+    "z_total",
+    "recent_z",
+    "career_z",
+    "1 / seasons_played",
+    "seasons_ahead",
+    "seasons_ahead * seasons_ahead",
+    "seasons_ahead * recent_z",
     *[f"{_PAST_PRIME} * {other}" for other in ("1", _PAST_PRIME, "seasons_ahead", "recent_z")],
 ]
 

@@ -77,7 +77,10 @@ def resolve_player_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 def _evidence(records: DataFrame, teams: DataFrame) -> DataFrame:
     rates = [f"if({x} >= 0 AND mp > 0, sqrt({x} / mp), NULL)" for x in _STYLE_COUNTS]
     coded = records.withColumn("team", F.upper("team")).select(
-        *["record_id", "name", "season", "team"],
+        "record_id",
+        "name",
+        "season",
+        "team",
         F.expr("season - age AS birth_year"),
         F.expr(f"team <=> '{TRADED_TOTAL}' AS was_traded"),
         F.expr(f"array({', '.join(rates)}) AS style"),
@@ -206,7 +209,11 @@ def _claims(unnamed: DataFrame, named: DataFrame) -> DataFrame:
 def _vacancies(named: DataFrame, placeholders: DataFrame) -> DataFrame:
     """The seasons next to a person's rows in which that person has no row but a placeholder has."""
     nearby = named.selectExpr(
-        *["player_id", "franchise", "birth_year", "style", "record_id"],
+        "player_id",
+        "franchise",
+        "birth_year",
+        "style",
+        "record_id",
         "explode(array(season - 1, season + 1)) AS season",
     )
     wanted = attach(nearby, placeholders.select(_BLOCK).distinct(), _BLOCK, "semi")

@@ -130,7 +130,8 @@ class Baseline:
         """Each column's mean, deviation (null if undefined) and largest absolute z per cohort."""
         scales = []
         for x in columns:
-            spread = f"if({x}_max - {x}_min < {TOLERANCE}, NULL, {x}_sd)"
+            is_usable = f"{x}_max - {x}_min >= {TOLERANCE} AND {x}_sd < double('Infinity')"
+            spread = f"if({is_usable}, {x}_sd, NULL)"
             scales += [
                 f"{x}_avg AS _{x}_centre",
                 f"{spread} AS _{x}_spread",

@@ -83,7 +83,9 @@ def stat_version_history(
         loaded.join(messaged, "record_id", "semi")
         .unionByName(message_versions(updates).distinct())
         .selectExpr(
-            *["record_id", *VERSION_ORDER, "is_delete"],
+            "record_id",
+            *VERSION_ORDER,
+            "is_delete",
             f"if(is_delete, NULL, struct({', '.join(RECORD_FIELDS)})) AS state",
         )
     )

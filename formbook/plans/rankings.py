@@ -60,7 +60,11 @@ def season_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = scored(read_archive(spark, data_dir))
     rows = rows.select("record_id", "season", "n_total", "cohort_rows")
     return with_ranks(rows, ["-n_total"], season_rank=["season"], all_time_rank=[]).selectExpr(
-        *["record_id", "season", "n_total", "season_rank", "all_time_rank"],
+        "record_id",
+        "season",
+        "n_total",
+        "season_rank",
+        "all_time_rank",
         "100 * (cohort_rows - season_rank + 1) / cohort_rows AS percentile",
     )
 

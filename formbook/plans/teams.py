@@ -42,7 +42,12 @@ def team_season_strength(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(starters, ROSTER)
         .join(leagues, "team", "left")
         .selectExpr(
-            *["team", "season", "league", "players", "total_minutes", "strength"],
+            "team",
+            "season",
+            "league",
+            "players",
+            "total_minutes",
+            "strength",
             "try_divide(top_five_minutes, total_minutes) AS top_five_share",
             "best_player",
         )

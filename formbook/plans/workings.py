@@ -35,7 +35,10 @@ def cleaning_trace(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns({"year": export_year(), "kind": kind, "unmarked": without_markers("line")})
         .withColumn("filled", zero_filled("unmarked"))
         .select(
-            *["file_name", "line_no", "year", "kind"],
+            "file_name",
+            "line_no",
+            "year",
+            "kind",
             F.expr("length(line) - length(unmarked) AS markers_removed"),
             F.expr("length(filled) - length(unmarked) AS fields_filled"),
             F.size(split_fields("filled")).alias("fields"),

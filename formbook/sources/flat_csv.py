@@ -15,10 +15,14 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Text may hold line breaks, so a reader can't split a file among tasks.
+_ROWS_PER_FILE = 500_000
+
 
 def write_flat_csv(rows: DataFrame, folder: str) -> None:
-    """Replace ``folder`` with the rows, one file per task."""
-    rows.write.mode("overwrite").options(**CSV_DIALECT).csv(folder)
+    """Replace ``folder`` with the rows."""
+    writer = rows.write.options(**CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.csv(folder, mode="overwrite")
 
 
 def read_flat_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

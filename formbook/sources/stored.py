@@ -14,9 +14,8 @@ from formbook.sources.folders import Location
 
 def read_or_empty(folder: Location, schema: StructType | str) -> DataFrame:
     """The Parquet table in ``folder``, or no rows if nothing has been written there yet."""
-    if not folder.exists():
-        return folder.spark.createDataFrame([], schema)
-    return folder.spark.read.schema(schema).parquet(folder.path)
+    paths = [folder.path] if folder.exists() else []
+    return folder.spark.read.schema(schema).parquet(*paths)
 
 
 def overwrite_partitions(

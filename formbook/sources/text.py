@@ -66,8 +66,15 @@ def read_staged(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 
 def read_staged_text(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """``file_path`` and ``line`` of every file of every subfolder, whatever tool wrote it."""
-    text = spark.read.text(Location(spark, staging_dir).subfolders(), recursiveFileLookup=True)
+    """``file_path`` and ``line`` of every file of every subfolder, whatever tool wrote it.
+
+    Raises ``FileNotFoundError`` for a folder that a stopped write left empty or half filled.
+    """
+    folder = Location(spark, staging_dir)
+    subfolders = folder.subfolders()
+    if not (folder / "_SUCCESS").exists() and (not subfolders or (folder / "_temporary").exists()):
+        raise FileNotFoundError(f"{staging_dir} holds no finished staging data")
+    text = spark.read.text(subfolders, recursiveFileLookup=True)
     return text.select(_decoded("file_path"), F.col("value").alias("line"))
 
 

@@ -56,7 +56,9 @@ def _combined(parts: DataFrame, batch_id: int) -> DataFrame:
             F.expr("slice(sort_array(collect_list(entry), false), 1, 2) AS newest"),
         )
         .selectExpr(
-            *["name", "row_count", "first_age"],
+            "name",
+            "row_count",
+            "first_age",
             "newest[0].season AS last_season",
             "newest[0].age - first_age AS experience",
             "get(newest, 1).season AS previous_season",

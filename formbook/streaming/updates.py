@@ -32,8 +32,16 @@ class LatestStats(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.selectExpr(
-            *["record_id", "update_id", "is_delete", "issued_at", "issued_at AS first_issued_at"],
-            *["name", "season", "team", "gp", "raw_stats.pts"],
+            "record_id",
+            "update_id",
+            "is_delete",
+            "issued_at",
+            "issued_at AS first_issued_at",
+            "name",
+            "season",
+            "team",
+            "gp",
+            "raw_stats.pts",
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

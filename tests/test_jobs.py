@@ -113,7 +113,8 @@ def test_quotes_added_by_staging_never_split_a_career(spark, tmp_path, staging,
 def test_score_reports_bad_lines_and_marks_undefined_scores(spark, tmp_path, staging, database):
     good = [f"1979,{export_line(record(number, 'Al', 1979, fg3=0.1))}" for number in range(3)]
     files = {"year=1979/a b.csv": [f'"{good[0]}"', "1979,short"], "1985/older-form": good[1:]}
-    write_files(tmp_path / "staging", {**files, "_temporary/0/half": good, "README": ["stray"]})
+    strays = {"_temporary/0/half": good, "_SUCCESS": [], "README": ["stray"]}
+    write_files(tmp_path / "staging", {**files, **strays})
     run_score(spark, staging, database)
 
     (rejected,) = spark.table(f"{database}.player_rejected").collect()
@@ -125,6 +126,13 @@ def test_score_reports_bad_lines_and_marks_undefined_scores(spark, tmp_path, sta
     assert sum(row.zPTS for row in rows) == near(0)
 
 
+def test_score_refuses_what_a_stopped_clean_job_left(spark, tmp_path, staging, database):
+    write_files(tmp_path / "staging", {"year=1980/done.csv": ["x"], "_temporary/0/half": ["y"]})
+    with pytest.raises(FileNotFoundError, match="no finished staging data"):
+        run_score(spark, staging, database)
+    assert not spark.catalog.tableExists(f"{database}.player")
+
+
 def test_trends_count_every_copy_of_a_row_repeated_many_times(spark, as_if_huge):
     rows = [("Al", 0, 1990, "T", 20, 1.0, 1.0)] + [("Al", 1, 1991, None, 21, 4.0, NAN)] * 300
     schema = "name string, experience int, year int, team string, age int, zTOT double, nTOT double"

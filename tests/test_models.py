@@ -12,6 +12,7 @@ from formbook.models.gaps import impute_untracked_stats, position_model
 from formbook.models.identity import resolve_player_identity
 from formbook.models.outlook import career_exit_model, next_season_model
 from formbook.models.styles import player_archetypes, style_components
+from formbook.plans.reliability import steadied_shooting
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import record, write_tables
 
@@ -72,6 +73,16 @@ def test_imputed_stats_explain_much_of_the_recorded_ones(spark, sample_dir):
         assert ((known.estimate - known.recorded) ** 2).mean() <= 0.5 * known.recorded.var()
 
 
+def test_steadied_rates_predict_next_season_better_than_raw_ones(spark, sample_dir):
+    names = table(sample_dir, f"SELECT record_id, name FROM {MAIN_ROWS}")
+    shots = fetched(steadied_shooting(spark, sample_dir)).merge(names)
+    later = shots.assign(season=shots.season - 1).query("attempts >= 100")
+    pairs = shots.merge(later, on=["name", "season", "shot"], suffixes=("", "_next"))
+    for _, of_shot in pairs.groupby("shot"):
+        raw_error = np.linalg.norm(of_shot.rate - of_shot.rate_next)
+        assert np.linalg.norm(of_shot.steadied_rate - of_shot.rate_next) < raw_error
+
+
 def test_archetypes_are_tight_and_rows_lie_nearest_to_their_own(spark, sample_dir):
     found = fetched(player_archetypes(spark, sample_dir)).sort_values("record_id")
     points = table(sample_dir, f"FROM {SCORED} ORDER BY record_id")[Z_COLUMNS].fillna(0).to_numpy()

@@ -31,6 +31,11 @@ def test_equal_values_are_undefined_despite_rounding_in_their_mean(spark):
     assert results == {(None, None, 0.0, 0.0)}
 
 
+def test_a_value_whose_square_overflows_leaves_its_category_undefined(spark):
+    rated = scores(spark, [("a", "north", 1e200, 0.1, 1.0), ("b", "north", 1.0, 0.3, 1.0)])
+    assert (rated["a"].z_sales, rated["a"].n_total) == (None, pytest.approx(1))
+
+
 def test_rows_outside_the_pool_are_rated_without_clipping(spark):
     pool = [("a", "north", 0.0, 0.5, 1.0), ("b", "north", 2.0, 0.5, 1.0)]
     rated = scores(spark, pool, [("big", "north", 11.0, 0.9, 5.0), ("far", "south", 1.0, 0.5, 1.0)])
