@@ -157,29 +157,25 @@ def values_at(
     """
     sliced, any_split = slice_groups(rows, by, [value])
     in_slice = [*by, "_slice"]
-    size = F.expr(f"sum({weight}) AS _size")
+    values = sliced.selectExpr(*in_slice, f"{value} AS _value", f"{weight} AS _size")
+    size = F.sum("_size").alias("_size")
     group_size = f"sum(_size) OVER ({_window(by, [])}) AS n"
-    holds = {name: f"({k}) BETWEEN _through - _size + 1 AND _through" for name, k in places.items()}
-    sliced = sliced.withColumn("_value", F.expr(value))
     if any_split:
+        earlier = f"sum(_size) OVER ({_window(by, ['_slice'])}) - _size AS _earlier"
         wanted = (
-            sliced.groupBy(*in_slice)
+            values.groupBy(in_slice)
             .agg(size)
-            .selectExpr("*", f"sum(_size) OVER ({_window(by, ['_slice'])}) AS _through", group_size)
-            .where(" OR ".join(holds.values()))
-            .selectExpr(*in_slice, "n AS _n", "_through - _size AS _earlier")
+            .selectExpr("*", earlier, group_size)
+            .where(" OR ".join(f"({k}) - _earlier BETWEEN 1 AND _size" for k in places.values()))
         )
-        inside = attach(sliced, wanted, in_slice, "inner")
-        values = inside.groupBy(*in_slice, "_value", "_earlier", F.expr("_n AS n")).agg(size)
+        inside = attach(values, wanted.drop("_size"), in_slice, "inner")
+        values = inside.groupBy(*in_slice, "_value", "_earlier", "n").agg(size)
     else:
-        values = sliced.groupBy(*in_slice, "_value").agg(size)
         values = values.selectExpr("*", "0L AS _earlier", group_size)
-    through = f"_earlier + sum(_size) OVER ({_window(in_slice, ['_value'])})"
-    return (
-        values.withColumn("_through", F.expr(through))
-        .groupBy(*by)
-        .agg(*[F.expr(f"min(_value) FILTER (WHERE {at}) AS {name}") for name, at in holds.items()])
-    )
+
+    through = F.expr(f"_earlier + sum(_size) OVER ({_window(in_slice, ['_value'])})")
+    picks = [f"min(_value) FILTER (WHERE _through >= {k}) AS {name}" for name, k in places.items()]
+    return values.withColumn("_through", through).groupBy(*by).agg(*map(F.expr, picks))
 
 
 def top_k(

@@ -95,7 +95,7 @@ def top_pool_scores(spark: SparkSession, data_dir: str, passes: int = 5) -> Data
     """``z_sum`` against the best third of each season, which is found by repeated rescoring.
 
     Each pass rates all rows against the pool and takes the best third as the next pool. Only the
-    pool's last member has to be found for that, so no pass shuffles or sorts the archive.
+    pool's last member has to be found for that, which sorts just one slice of a large season.
     """
     records = read_archive(spark, data_dir).select("record_id", "season", *SCORING_INPUTS)
     standing = "struct(-z_sum AS deficit, record_id)"
