@@ -133,8 +133,10 @@ class StoredTable:
         self._pending_note.write_text("")
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows arranged for even files: Spark merges small partitions and splits large ones."""
-        return rows.hint("rebalance", self.split_by)
+        """Rows in even ranges: a large partition spans many tasks, a small one gets one file."""
+        # Doubles are left out because a retried task may give them other last digits.
+        exact = [name for name, kind in rows.dtypes if kind in ("bigint", "int", "string", "date")]
+        return rows.repartitionByRange(self.split_by, F.xxhash64(*exact))
 
     def _within(self, partitions: Iterable[int]) -> str:
         values = ", ".join(str(int(value)) for value in partitions)
