@@ -8,6 +8,7 @@ from formbook.basketball import PLACEHOLDER_NAME, TRADED_TOTAL
 from formbook.functions.players import decade
 from formbook.operators.joins import attach
 from formbook.operators.ordering import position, scan_in_order, top_k
+from formbook.operators.scoring import TOLERANCE
 from formbook.runtime import pin
 from formbook.sources.tables import read_archive
 
@@ -136,7 +137,7 @@ def most_improved(spark: SparkSession, data_dir: str, size: int = 5) -> DataFram
     changes = (
         main_rows(valued(read_archive(spark, data_dir)), ["z_total"])
         .withColumn("delta_z", F.col("z_total") - in_season("z_total", -1))
-        .where("delta_z != 0")
+        .where(F.abs("delta_z") >= TOLERANCE)
         .withColumn("direction", F.expr("if(delta_z > 0, 'rise', 'fall')"))
     )
     biggest = top_k(changes, ["season", "direction"], ["-abs(delta_z)", "name"], size)

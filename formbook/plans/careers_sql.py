@@ -77,7 +77,7 @@ MOST_IMPROVED_SQL = f"""
 WITH main AS MATERIALIZED {MAIN_ROWS},
 changes AS (
     SELECT b.season, b.name, b.z_total, b.z_total - a.z_total AS delta_z,
-           CASE WHEN delta_z > 0 THEN 'rise' WHEN delta_z < 0 THEN 'fall' END AS direction
+           CASE WHEN delta_z >= 1e-9 THEN 'rise' WHEN delta_z <= -1e-9 THEN 'fall' END AS direction
     FROM main a JOIN main b ON b.name = a.name AND b.season = a.season + 1)
 SELECT season, direction, row_number() OVER biggest::INTEGER AS place, name, z_total, delta_z
 FROM changes WHERE direction IS NOT NULL

@@ -12,6 +12,7 @@ from formbook.functions.players import main_position
 from formbook.functions.vectors import dot, vector
 from formbook.operators.joins import attach
 from formbook.operators.ordering import last_rows, top_k, values_at, with_ranks
+from formbook.operators.scoring import TOLERANCE
 from formbook.operators.skyline import skyline
 from formbook.runtime import pin_and_count
 from formbook.sources.tables import read_archive, read_table
@@ -25,10 +26,12 @@ _FLOOR_SAMPLE = 0.05
 
 def season_leaders(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """The most valuable records of every season, each with its strongest category."""
-    strongest = " ".join(f"WHEN z_{name} THEN '{name}'" for name in CATEGORY_NAMES)
     shown = ["record_id", "name", "team", "z_total", "n_total"]
-    rows = scored(read_archive(spark, data_dir)).selectExpr(
-        "season", *shown, f"CASE greatest({', '.join(Z_COLUMNS)}) {strongest} END AS best_category"
+    strongest = " ".join(f"WHEN best - z_{c} < {TOLERANCE} THEN '{c}'" for c in CATEGORY_NAMES)
+    rows = (
+        scored(read_archive(spark, data_dir))
+        .withColumn("best", F.greatest(*Z_COLUMNS))
+        .selectExpr("season", *shown, f"CASE {strongest} END AS best_category")
     )
     leaders = top_k(rows, ["season"], ["-z_total", "record_id"], size)
     return leaders.select("season", "place", *shown, "best_category")

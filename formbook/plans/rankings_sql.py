@@ -7,10 +7,9 @@ SEASON_LEADERS_SQL = f"""
 SELECT season,
        row_number() OVER (PARTITION BY season ORDER BY z_total DESC, record_id)::INTEGER AS place,
        record_id, name, team, z_total, n_total,
-       CASE WHEN list_max(scores) IS NOT NULL
-            THEN [{each("'#'", CATEGORY_NAMES)}][list_position(scores, list_max(scores))]
-       END AS best_category
-FROM (SELECT *, [{each("z_#", CATEGORY_NAMES)}] AS scores FROM {SCORED}) QUALIFY place <= 10
+       coalesce({each("if(z_# > best - 1e-9, '#', NULL)", CATEGORY_NAMES)}) AS best_category
+FROM (SELECT *, list_max([{each("z_#", CATEGORY_NAMES)}]) AS best FROM {SCORED})
+QUALIFY place <= 10
 """
 
 _ENTRIES = each(
