@@ -1,10 +1,12 @@
 """Add a finished season to the stored scores and careers without redoing history."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from formbook.archive import career_rows
 from formbook.jobs.merge import score_rows
 from formbook.operators.joins import Lookup
+from formbook.operators.scoring import TOLERANCE
 from formbook.runtime import pin
 from formbook.sources.stored import StoredTable
 
@@ -20,26 +22,37 @@ def append_season(scores: StoredTable, careers: StoredTable, records: DataFrame)
 
     Earlier totals never change, but a new row can lower a name's first age or sort between older
     rows. Returns the career rows that were ``added``, or ``revised`` in their experience or their
-    predecessor. Adding the same season again changes nothing and returns no row.
+    predecessor. Adding the same season again changes nothing and returns no row; a corrected
+    delivery of it replaces the earlier one.
     """
-    scores.replace(scores.partitions_of(records), score_rows(records))
+    seasons = scores.partitions_of(records)
+    scores.replace(seasons, score_rows(records))
 
-    names = Lookup(records.select("name").distinct(), ["name"])
+    stored = careers.read()
+    delivered_before = stored.where(F.col("season").isin(seasons)).select("name")
+    names = Lookup(records.select("name").union(delivered_before).distinct(), ["name"])
     fresh = career_rows(pin(names.attach(scores.read(), "semi")))
-    stored = names.attach(careers.read(), "semi").selectExpr(
-        "record_id", "struct(experience, previous_id, career_row) AS stored"
-    )
-    changed = pin(
-        fresh.join(stored, "record_id", "left")
-        .where("NOT stored <=> struct(experience, previous_id, career_row)")
-        .selectExpr(
-            *fresh.columns,
-            """CASE WHEN stored IS NULL THEN 'added'
-                    WHEN stored.experience != experience OR NOT stored.previous_id <=> previous_id
-                    THEN 'revised' END AS action""",
-        )
+    changed = pin(_differences(fresh, names.attach(stored, "semi")))
+
+    touched = careers.partitions_of(changed.selectExpr("coalesce(season, was.season) AS season"))
+    kept = stored.where(F.col("season").isin(touched)).join(changed, "record_id", "anti")
+    current = changed.where("season IS NOT NULL")
+    careers.replace(touched, kept.unionByName(current.drop("was")))
+
+    action = F.expr("if(was IS NULL, 'added', 'revised') AS action")
+    moved = current.where("NOT (was.experience <=> experience AND was.previous_id <=> previous_id)")
+    return moved.select(
+        "record_id", action, "name", "season", "experience", "previous_id", "delta_z", "delta_n"
     )
-    careers.upsert(changed.drop("action"), ["record_id"])
-    return changed.where("action IS NOT NULL").select(
-        "record_id", "action", "name", "season", "experience", "previous_id", "delta_z", "delta_n"
+
+
+def _differences(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Records that differ beyond rounding: the fresh columns, and the stored row as ``was``."""
+    unchanged = " AND ".join(
+        f"coalesce(abs(was.{name} - {name}), 0) < {TOLERANCE}"
+        if kind == "double"
+        else f"was.{name} <=> {name}"
+        for name, kind in fresh.dtypes
     )
+    earlier = stored.selectExpr("record_id", "struct(*) AS was")
+    return fresh.join(earlier, "record_id", "full").where(f"NOT ({unchanged})")

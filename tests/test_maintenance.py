@@ -83,7 +83,7 @@ def test_rescoring_rewrites_touched_seasons_only_even_after_a_stop(spark, tmp_pa
     assert_same_rows(scores.read().drop("age", "team"), expected)
 
 
-def test_appending_equals_rebuilding_and_a_repeat_changes_nothing(spark, tmp_path, awkward_dir):
+def test_appending_equals_rebuilding_also_when_delivered_again(spark, tmp_path, awkward_dir):
     records = read_archive(spark, awkward_dir)
     scores, careers = (by_season(spark, str(tmp_path / name)) for name in ("scores", "careers"))
     store_history(scores, careers, records.where("season < 2004"))
@@ -94,6 +94,10 @@ def test_appending_equals_rebuilding_and_a_repeat_changes_nothing(spark, tmp_pat
     assert append_season(scores, careers, records.where("season = 2004")).isEmpty()
     assert data_files(tmp_path / "careers") == files
 
+    corrected = records.where("season < 2004 OR record_id % 3 = 0")
+    append_season(scores, careers, corrected.where("season = 2004"))
+    assert_same_rows(careers.read(), career_rows(scored(corrected)))
+
 
 def test_only_the_latest_download_of_each_export_is_kept(spark, tmp_path, monkeypatch):
     def download(*names):
