@@ -1,29 +1,34 @@
 """Connected components and breadth-first search over tables of links."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.operators.joins import KeyedRows, Lookup
-from formbook.runtime import pin, pin_and_count
+from formbook.runtime import broadcast_bytes, pin, pin_and_count, release, ship_library
 
 # Levels of a search are folded into one table this often, so that its plan stays small.
 _LEVELS_PER_TABLE = 32
+_EDGE_BYTES = 32
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that ``links`` (two columns) ties to another one.
 
-    A component is named after an arbitrary member. The method is randomised contraction (Bögeholz,
+    A component is named after its lowest member. The method is randomised contraction (Bögeholz,
     Brand and Todor, 2020): each node merges into the neighbour with the lowest hash, which removes
     a constant share of the nodes per pass, so even a long chain takes only logarithmically many.
+    Once the links left would fit the broadcast limit, a union-find replaces the last passes.
     """
     edges, remaining = _undirected(links)
     merges = []
-    while remaining:
+    while remaining * _EDGE_BYTES > broadcast_bytes(links.sparkSession):
         seed = len(merges)
         lowest = (
             f"least(struct(xxhash64(node, {seed}) AS hash, node AS id), "
@@ -33,13 +38,49 @@ def connected_components(links: DataFrame) -> DataFrame:
         merges.append(merge.table)
         half_merged = merge.attach(edges.where("node < other"), reread=True)
         turned = half_merged.selectExpr("other AS node", "component AS other")
+        spent = edges, half_merged
         edges, remaining = _undirected(merge.attach(turned).select("component", "other"))
+        release(*spent)
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
+    labels = _united(edges) if remaining else edges.toDF("node", "component")
     for merge in reversed(merges):
         later = Lookup(labels.toDF("component", "final"), ["component"])
         labels = later.attach(merge).selectExpr("node", "coalesce(final, component) AS component")
-    return labels
+    return _named_by_lowest(pin(labels)) if merges else labels
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A union-find step within a task: ``roots`` after linking ``left[i]`` with ``right[i]``.
+
+    ``roots`` gives each position the lowest position of its component. Start from ``arange(n)``.
+    """
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        roots = roots.copy()
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+    return roots
+
+
+def _united(edges: DataFrame) -> DataFrame:
+    """The components of a graph that was measured to be small."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = pa.concat_arrays(pa.concat_batches(list(batches)).columns)
+        nodes = ends.unique().sort()
+        left, right = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+        roots = unite(np.arange(len(nodes)), left, right)
+        yield pa.record_batch({"node": nodes, "component": nodes.take(roots)})
+
+    ship_library(edges.sparkSession)
+    schema = edges.toDF("node", "component").schema
+    return pin(edges.where("node < other").coalesce(1).mapInArrow(label, schema))
+
+
+def _named_by_lowest(labels: DataFrame) -> DataFrame:
+    lowest = Lookup(labels.groupBy("component").agg(F.min("node").alias("lowest")), ["component"])
+    return lowest.attach(labels).selectExpr("node", "lowest AS component")
 
 
 def _undirected(links: DataFrame) -> tuple[DataFrame, int]:

@@ -1,19 +1,26 @@
 """The Spark session, its tuning settings and the shared folder for intermediate results."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.sources.folders import Location
+from formbook.sources.folders import Location, OwnFolder
 
 BROADCAST_BYTES = "spark.formbook.broadcastBytes"
 MIN_SLICE_ROWS = "spark.formbook.minSliceRows"
 _RUN_FOLDER = "spark.formbook.runFolder"
 
+_shipped_to: set[str] = set()
+_pinned_in: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def open_session(app_name: str, hive: bool = False) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts come from ``spark-submit``."""
@@ -77,10 +84,31 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, even if it isn't installed there."""
+    context = spark.sparkContext
+    if context.applicationId in _shipped_to:
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    # A package that runs from an archive has already been sent out by spark-submit.
+    if package.is_dir():
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        target = Location(spark, shared_folder(spark)) / f"formbook-{uuid.uuid4().hex}.zip"
+        target.write_bytes(content.getvalue())
+        context.addPyFile(target.path)
+    _shipped_to.add(context.applicationId)
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
+    return _new_folder(spark, label).path
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
     parent = spark.conf.get(_RUN_FOLDER, None) or shared_folder(spark)
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    return Location(spark, parent).new_subfolder(label)
 
 
 @contextmanager
@@ -104,7 +132,24 @@ def pin(rows: DataFrame) -> DataFrame:
 
     Later passes read only the columns that they need, and Spark plans them by the true size.
     """
-    return saved(rows, work_folder(rows.sparkSession, "pinned"))
+    folder = _new_folder(rows.sparkSession, "pinned")
+    pinned = saved(rows, folder.path)
+    _pinned_in[pinned] = folder
+    return pinned
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of those ``tables`` that :func:`pin` returned. Nothing may read them later."""
+    for table in tables:
+        if folder := _pinned_in.pop(table, None):
+            folder.remove()
+
+
+def pin_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Pin what ``compute`` returns, and remove the tables that it pinned on the way."""
+    target = work_folder(spark, "pinned")
+    with tidy_run(spark):
+        return saved(compute(), target)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -45,22 +45,37 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create or overwrite a small text file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create or overwrite a small file."""
         file_system, path = self._resolve()
         stream = file_system.create(path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def new_subfolder(self, label: str) -> "OwnFolder":
+        """A subfolder under a name that nothing has used yet."""
+        return OwnFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path)
+
     @contextmanager
     def temporary_subfolder(self, label: str) -> Iterator["Location"]:
         """A new subfolder, removed when the block ends. After an error it stays, for recovery."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
+        folder = self.new_subfolder(label)
         yield folder
-        file_system, path = folder._resolve()
-        file_system.delete(path, True)
+        folder.remove()
 
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+class OwnFolder(Location):
+    """A folder that this run named and filled itself, which is the only kind that it removes."""
+
+    def remove(self) -> None:
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
