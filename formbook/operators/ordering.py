@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.operators.joins import SAMPLES_PER_SLICE, Lookup, attach
-from formbook.runtime import checkpointed, max_slices, min_slice_rows
+from formbook.runtime import checkpointed, max_slices, measured, min_slice_rows
 
 _UP_TO_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -212,12 +212,15 @@ def slice_groups(
     spark = rows.sparkSession
     keyed = rows.withColumn("_key", F.expr(_sort_key(order)))
     uncut = keyed.selectExpr("*", "0 AS _slice", "false AS _is_split", "false AS _on_cut")
-    total = rows.count()
-    slice_rows = max(min_slice_rows(spark), total / max_slices(spark))
-    if total <= slice_rows:
+    # One pass draws the sample and tells the table's size, by which the sample is then thinned.
+    step = min(SAMPLES_PER_SLICE, min_slice_rows(spark))
+    sample = keyed.select(*by, "_key").sample(step / min_slice_rows(spark), seed=0)
+    sample, seen = measured(sample, checkpointed, size="count(*)")
+    if seen["size"] <= step:
         return uncut, False
 
-    cuts = _cut_points(keyed, by, slice_rows)
+    slices = min(seen["size"] / step, max_slices(spark))
+    cuts = _cut_points(sample.sample(min(slices * step / seen["size"], 1.0), seed=1), by, step)
     if by:
         lookup = Lookup(cuts, by)
         if lookup.is_empty:
@@ -228,20 +231,17 @@ def slice_groups(
 
     # Binary search for the number of cuts below the key, one bit at a time.
     sliced = sliced.withColumn("_slice", F.lit(0))
-    for bit in reversed(range(int(2 * total / slice_rows).bit_length())):
+    for bit in reversed(range(int(2 * slices).bit_length())):
         step = f"if(get(_cuts, _slice + {2**bit - 1}) < _key, {2**bit}, 0)"
         sliced = sliced.withColumn("_slice", F.expr(f"_slice + {step}"))
     flags = ["_cuts IS NOT NULL AS _is_split", "get(_cuts, _slice) <=> _key AS _on_cut"]
     return sliced.selectExpr("*", *flags).drop("_cuts"), True
 
 
-def _cut_points(keyed: DataFrame, by: Sequence[str], slice_rows: float) -> DataFrame:
+def _cut_points(sample: DataFrame, by: Sequence[str], step: int) -> DataFrame:
     """Sorted cuts of each large group, from a sample whose size doesn't grow with the data."""
-    step = min(SAMPLES_PER_SLICE, int(slice_rows))
     return (
-        keyed.select(*by, "_key")
-        .sample(step / slice_rows, seed=0)
-        .withColumn("_number", F.expr(f"row_number() OVER ({_window(by, ['_key'])})"))
+        sample.withColumn("_number", F.expr(f"row_number() OVER ({_window(by, ['_key'])})"))
         .where(f"_number % {step} = 0")
         .groupBy(*by)
         .agg(F.expr("sort_array(collect_list(_key)) AS _cuts"))

@@ -8,7 +8,7 @@ from formbook.basketball import CATEGORIES, COUNTS, N_COLUMNS, RATES, SCORING_IN
 from formbook.operators.joins import Lookup, attach
 from formbook.operators.ordering import values_at
 from formbook.operators.scoring import Baseline
-from formbook.runtime import pin
+from formbook.runtime import pin, release
 from formbook.sources.tables import read_archive, read_table
 
 # Turns a median absolute deviation into the standard deviation of normally distributed data.
@@ -95,18 +95,22 @@ def top_pool_scores(spark: SparkSession, data_dir: str, passes: int = 5) -> Data
     """``z_sum`` against the best third of each season, which is found by repeated rescoring.
 
     Each pass rates all rows against the pool and takes the best third as the next pool. Only the
-    pool's last member has to be found for that, which sorts just one slice of a large season.
+    pool's last member has to be found for that, which sorts just one slice of a large season. The
+    ratings stay expressions over the pool's statistics; nothing is stored but the current pool.
     """
     records = read_archive(spark, data_dir).select("record_id", "season", *SCORING_INPUTS)
     standing = "struct(-z_sum AS deficit, record_id)"
-    pool = records
-    for _ in range(passes):
-        scores = season_baseline(pool).with_scores(records)
-        rated = pin(scores.selectExpr(*records.columns, "z_sum"))
-        last_member = values_at(rated, ["season"], standing, last_in_pool="(n + 2) div 3")
-        rated = attach(rated, last_member, ["season"])
-        rated = rated.withColumn("in_pool", F.expr(f"{standing} <= last_in_pool"))
-        pool = rated.where("in_pool").selectExpr(*records.columns)
+
+    def rated_against(pool: DataFrame) -> DataFrame:
+        scores = season_baseline(pool).with_scores(records).selectExpr(*records.columns, "z_sum")
+        release(pool)
+        last_member = values_at(scores, ["season"], standing, last_in_pool="(n + 2) div 3")
+        marked = attach(scores, last_member, ["season"])
+        return marked.withColumn("in_pool", F.expr(f"{standing} <= last_in_pool"))
+
+    rated = rated_against(records)
+    for _ in range(passes - 1):
+        rated = rated_against(pin(rated.where("in_pool").select(records.columns)))
     return rated.select("record_id", "season", "z_sum", "in_pool")
 
 

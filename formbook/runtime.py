@@ -16,6 +16,7 @@ from formbook.sources.folders import Location, OwnFolder
 
 BROADCAST_BYTES = "spark.formbook.broadcastBytes"
 MIN_SLICE_ROWS = "spark.formbook.minSliceRows"
+TABLE_BUCKETS = "spark.formbook.tableBuckets"
 _RUN_FOLDER = "spark.formbook.runFolder"
 
 _shipped_to: set[str] = set()
@@ -59,6 +60,11 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS, "20000"))
 
 
+def table_buckets(spark: SparkSession) -> int:
+    """Number of buckets into which a new keyed table splits each of its partitions."""
+    return int(spark.conf.get(TABLE_BUCKETS, "4"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -132,14 +138,17 @@ def pin(rows: DataFrame) -> DataFrame:
 
     Later passes read only the columns that they need, and Spark plans them by the true size.
     """
-    folder = _new_folder(rows.sparkSession, "pinned")
+    return _pin_in(_new_folder(rows.sparkSession, "pinned"), rows)
+
+
+def _pin_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
     pinned = saved(rows, folder.path)
     _pinned_in[pinned] = folder
     return pinned
 
 
 def release(*tables: DataFrame) -> None:
-    """Remove the files of those ``tables`` that :func:`pin` returned. Nothing may read them later."""
+    """Remove the files of those ``tables`` that are pins of this run. They can't be read again."""
     for table in tables:
         if folder := _pinned_in.pop(table, None):
             folder.remove()
@@ -147,9 +156,9 @@ def release(*tables: DataFrame) -> None:
 
 def pin_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Pin what ``compute`` returns, and remove the tables that it pinned on the way."""
-    target = work_folder(spark, "pinned")
+    target = _new_folder(spark, "pinned")
     with tidy_run(spark):
-        return saved(compute(), target)
+        return _pin_in(target, compute())
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

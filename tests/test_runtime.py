@@ -1,11 +1,12 @@
 """Where intermediate results go."""
 
 from dataclasses import dataclass
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from formbook.runtime import pin, shared_folder
+from formbook.runtime import pin, pin_result, release, saved, shared_folder
 
 
 @dataclass
@@ -38,3 +39,14 @@ def test_pinned_rows_lie_in_the_shared_folder_and_never_change(spark):
     rows = pin(spark.range(10).selectExpr("unix_micros(now()) + id AS x"))
     assert all(shared_folder(spark).split(":")[-1] in file for file in rows.inputFiles())
     assert sorted(rows.select("x").collect()) == sorted(rows.select("*").collect())
+
+
+def test_only_pins_are_released_and_a_result_outlives_its_steps(spark, tmp_path):
+    def pins() -> set[Path]:
+        return set(Path(shared_folder(spark).removeprefix("file:")).rglob("pinned-*"))
+
+    before, table = pins(), saved(spark.range(3), str(tmp_path))
+    result = pin_result(spark, lambda: pin(pin(table)))
+    assert len(pins() - before) == 1 and result.count() == 3
+    release(result, table)
+    assert pins() == before and table.count() == 3
