@@ -101,6 +101,12 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.drop("year").withColumn("_fields", fields).selectExpr("*", *casts).drop("_fields")
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Add both the verdict and the typed fields. Only a rejected line keeps its text."""
+    parsed = with_fields(with_verdict(lines))
+    return parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
+
+
 def accepted_rows(lines: DataFrame, *keep: str) -> DataFrame:
     """One typed row per usable staged line, followed by the input columns ``keep``."""
     return with_fields(lines.where(is_accepted())).selectExpr(*TYPED_FIELDS, *keep)

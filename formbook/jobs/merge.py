@@ -11,10 +11,15 @@ from formbook.sources.stored import StoredTable
 
 
 def by_season(spark: SparkSession, path: str) -> StoredTable:
-    """The table at ``path``, split by season."""
+    """The table at ``path`` that changes by whole seasons."""
     return StoredTable(spark, path, split_by="season")
 
 
+def archive_at(spark: SparkSession, path: str) -> StoredTable:
+    """The stored archive at ``path``, split by season and changed record by record."""
+    return StoredTable(spark, path, split_by="season", key=["record_id"])
+
+
 def store_archive(archive: StoredTable, records: DataFrame) -> None:
     """Start the stored archive from typed records."""
     archive.create(loaded_versions(records))
@@ -26,13 +31,13 @@ def current_records(archive: StoredTable, seasons: Iterable[int] | None = None)
 
 
 def merge_updates(archive: StoredTable, updates: DataFrame) -> None:
-    """Apply a portion of the feed, rewriting only the seasons that its records leave or enter.
+    """Apply a portion of the feed, rewriting only the buckets that its records leave or enter.
 
     Every stored row remembers the message that it came from, and a withdrawn record stays behind as
     a row marked ``is_delete``. So portions may come in any order, and any number of times.
     """
     winners = winning_versions(message_versions(updates))
-    archive.upsert(winners, ["record_id"], keys_move=True, resolve=newest_of)
+    archive.upsert(winners, keys_move=True, resolve=newest_of)
 
 
 def score_rows(records: DataFrame, rescored: bool = False) -> DataFrame:

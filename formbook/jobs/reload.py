@@ -2,63 +2,64 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formbook.ingest import (
     DOWNLOAD_ORDER,
     EXPORT_KEY,
     QUARANTINE_SCHEMA,
     TYPED_SCHEMA,
-    accepted_rows,
     as_downloads,
     clean_exports,
-    rejected_rows,
+    parsed_lines,
 )
+from formbook.operators.joins import Lookup
 from formbook.operators.ordering import last_rows
-from formbook.runtime import checkpointed
+from formbook.runtime import checkpointed, pin, release
 from formbook.sources.folders import Location
-from formbook.sources.stored import overwrite_partitions, read_or_empty
-from formbook.sources.text import list_exports, read_export_files
+from formbook.sources.stored import StoredTable, read_or_empty
+from formbook.sources.text import list_exports, read_exports_since
 
 
 class ExportMirror:
     """The latest download of each export, as three tables under one folder.
 
-    ``typed`` and ``quarantine`` are split by year and then by source, so a new download costs only
-    its own size. ``downloads`` lists every download seen so far.
+    ``typed`` and ``quarantine`` are split by year and then by a bucket of the source, so a new
+    download costs only its bucket. ``downloads`` lists every download seen so far.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, folder)
+        self._typed = self._table("typed", TYPED_SCHEMA)
+        self._quarantine = self._table("quarantine", QUARANTINE_SCHEMA)
 
     def reload(self, raw_dir: str) -> None:
         """Load the downloads in ``raw_dir`` that are newer than what the tables hold.
 
-        No other file is opened. Downloads are noted as seen last of all, so after a stop the same
-        exports are replaced once more and nothing is loaded twice.
+        Files older than all of those aren't opened. Downloads are noted as seen last of all, so
+        after a stop the same exports are replaced once more and nothing is loaded twice.
         """
         seen = self.downloads()
         found = as_downloads(list_exports(self.spark, raw_dir))
         unseen = checkpointed(found.join(seen, "file_name", "anti"))
-        latest = last_rows(seen.unionByName(unseen), EXPORT_KEY, DOWNLOAD_ORDER)
+        latest = last_rows(seen.unionByName(unseen.drop("modified")), EXPORT_KEY, DOWNLOAD_ORDER)
+        due = Lookup(unseen.join(latest, "file_name", "semi"), ["file_name"])
 
-        # Spark plans a scan from a local list of files, so their names have to be fetched.
-        due = latest.join(unseen, "file_name", "semi").collect()
-        exports = [(file.year, file.source) for file in due]
-        raw = read_export_files(self.spark, [f"{raw_dir}/{file.file_name}" for file in due])
-        lines = clean_exports(as_downloads(raw).drop("number"), years=None)
-        typed = accepted_rows(lines, "file_name", "source")
-        overwrite_partitions(typed, self.folder / "typed", EXPORT_KEY, exports)
-        overwrite_partitions(rejected_rows(lines), self.folder / "quarantine", EXPORT_KEY, exports)
-        self._note_as_seen(unseen)
+        raw = read_exports_since(self.spark, raw_dir, due.table.agg(F.min("modified")).first()[0])
+        lines = pin(parsed_lines(clean_exports(due.attach(raw, "inner"), years=None)))
+        for table, verdict in ((self._typed, "IS NULL"), (self._quarantine, "IS NOT NULL")):
+            table.replace_keys(due.table, lines.where(f"reason {verdict}"))
+        release(lines)
+        self._note_as_seen(unseen.drop("modified"))
 
     def typed(self) -> DataFrame:
         """The accepted rows."""
-        return read_or_empty(self.folder / "typed", f"{TYPED_SCHEMA}, source string")
+        return self._typed.read()
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, each with its file and the reason."""
-        return read_or_empty(self.folder / "quarantine", f"{QUARANTINE_SCHEMA}, source string")
+        return self._quarantine.read()
 
     def downloads(self) -> DataFrame:
         """Every download seen so far, whether or not it still counts."""
@@ -79,6 +80,11 @@ class ExportMirror:
             .select(*EXPORT_KEY, "downloads", "file_name", "accepted", "rejected", "pts_avg")
         )
 
+    def _table(self, name: str, schema: str) -> StoredTable:
+        table = StoredTable(self.spark, (self.folder / name).path, split_by="year", key=EXPORT_KEY)
+        table.create_if_missing(StructType.fromDDL(f"{schema}, source string"))
+        return table
+
     def _note_as_seen(self, downloads: DataFrame) -> None:
         if not downloads.isEmpty():
             downloads.write.parquet((self.folder / "downloads").path, mode="append")

@@ -9,6 +9,7 @@ from formbook.feed import VERSION_ORDER, loaded_versions, message_versions
 from formbook.functions.times import utc_month
 from formbook.jobs.append import append_season, store_history
 from formbook.jobs.merge import (
+    archive_at,
     by_season,
     current_records,
     merge_and_rescore,
@@ -16,6 +17,7 @@ from formbook.jobs.merge import (
     score_rows,
     store_archive,
 )
+from formbook.operators.joins import Lookup
 from formbook.operators.ordering import following, last_rows, previous, running_total, scan_in_order
 from formbook.runtime import pin, saved, work_folder
 from formbook.sources.stored import StoredTable
@@ -144,13 +146,17 @@ def month_end_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _known_spans(loaded: DataFrame, messages: DataFrame) -> DataFrame:
-    """``season`` and ``pts`` of each record from ``month`` up to ``until``; null leaves it open."""
+    """``season`` and ``pts`` of each record from ``month`` up to ``until``; null leaves it open.
+
+    Records without messages have a single open span, and skip the ordering.
+    """
     columns = ["record_id", "month", *VERSION_ORDER, "is_delete", "season", "pts"]
     monthly = last_rows(messages.select(columns), ["record_id", "month"], VERSION_ORDER)
+    messaged = Lookup(messages.select("record_id").distinct(), ["record_id"])
+    loaded = loaded.withColumn("month", F.expr("date(NULL)")).select(columns)
     by_month = Window.partitionBy("record_id").orderBy("month")
-    return (
-        loaded.withColumn("month", F.expr("date(NULL)"))
-        .select(columns)
+    revised = (
+        messaged.attach(loaded, "semi")
         .unionByName(monthly)
         .select(
             "month",
@@ -158,12 +164,14 @@ def _known_spans(loaded: DataFrame, messages: DataFrame) -> DataFrame:
             F.max(F.struct(*columns[2:])).over(by_month).alias("known"),
         )
         .where("NOT known.is_delete")
-        .selectExpr("month", "until", "known.season", "coalesce(known.pts, 0D) AS pts")
+        .select("month", "until", "known.season", "known.pts")
     )
+    untouched = messaged.attach(loaded, "anti").selectExpr("month", "month until", "season", "pts")
+    return revised.union(untouched).fillna(0.0, ["pts"])
 
 
 def _stored_archive(spark: SparkSession, data_dir: str, target: str) -> StoredTable:
-    archive = by_season(spark, f"{target}/archive")
+    archive = archive_at(spark, f"{target}/archive")
     if not archive.exists():
         store_archive(archive, read_archive(spark, data_dir))
     return archive

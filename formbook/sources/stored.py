@@ -1,16 +1,23 @@
-"""Partitioned Parquet tables that jobs change in place, a few partitions at a time."""
+"""Partitioned Parquet tables that jobs change in place, a few folders at a time."""
 
 import json
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
+from itertools import product
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formbook.runtime import measured, saved
+from formbook.operators.joins import Lookup
+from formbook.runtime import measured, saved, table_buckets
 from formbook.sources.folders import Location
 
+BUCKET = "key_bucket"
+
+# A folder of data files, by its values of the partition columns.
+Cell = tuple[int, ...]
+
 
 def read_or_empty(folder: Location, schema: StructType | str) -> DataFrame:
     """The Parquet table in ``folder``, or no rows if nothing has been written there yet."""
@@ -19,18 +26,15 @@ def read_or_empty(folder: Location, schema: StructType | str) -> DataFrame:
 
 
 def overwrite_partitions(
-    rows: DataFrame, folder: Location, split_by: Sequence[str], partitions: Iterable[tuple] = ()
+    rows: DataFrame, folder: Location, split_by: Sequence[str], emptied: Iterable[Cell] = ()
 ) -> None:
-    """Replace the partitions into which ``rows`` fall, and empty the others of ``partitions``.
+    """Replace the partitions into which ``rows`` fall, and leave those ``emptied`` without rows.
 
-    Partition values must be numbers or plain words. A stop may leave partitions missing, so the
-    caller must be able to repeat the call with the same rows.
+    A stop may leave partitions missing, so the caller must be able to repeat the call.
     """
-    written = Observation()
-    watched = rows.observe(written, F.collect_set(F.struct(*split_by)).alias("partitions"))
-    writer = watched.write.option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder.path, mode="overwrite", partitionBy=list(split_by))
-    for values in set(partitions) - set(map(tuple, written.get["partitions"])):
+    for values in emptied:
         names = [f"{column}={value}" for column, value in zip(split_by, values, strict=True)]
         unfilled = folder / "/".join(names)
         if unfilled.exists():
@@ -40,38 +44,43 @@ def overwrite_partitions(
 class StoredTable:
     """The single writer's handle on a Parquet folder split by one integer column, never null.
 
-    Other tools read the folder as plain Parquet. Spark replaces partitions one by one, so a stop in
-    between could lose rows that exist nowhere else. Each change is therefore first written in full
-    beside the table and noted as pending; whoever uses the table next finishes a pending change.
+    A table with a ``key`` splits each partition further by a hash of it, so a change reads and
+    rewrites only the buckets of its keys. Their number is fixed when the table is created.
+
+    Other tools read the folder as plain Parquet. Spark replaces folders one by one, so a stop in
+    between could lose rows that exist nowhere else. Each change is therefore first written beside
+    the table and noted as pending; whoever uses the table next finishes a pending change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, split_by: str):
+    def __init__(self, spark: SparkSession, path: str, split_by: str, key: Sequence[str] = ()):
         self.split_by = split_by
+        self.key = list(key)
+        self._cell_columns = [split_by, BUCKET] if key else [split_by]
         self._root = Location(spark, path)
-        self._schema_note = self._root / "_schema.json"
+        self._layout_note = self._root / "_layout.json"
         self._pending_note = self._root / "_pending.json"
 
     def exists(self) -> bool:
         """Whether the table has been created, and completely so."""
-        return _read_note(self._schema_note) is not None
+        return _read_note(self._layout_note) is not None
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as the table's whole content."""
-        writer = self._clustered(rows).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._root.path, mode="overwrite", partitionBy=self.split_by)
-        self._schema_note.write_text(rows.schema.json())
+        bucketed = self._bucketed(rows, table_buckets(rows.sparkSession))
+        writer = self._clustered(bucketed).write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._root.path, mode="overwrite", partitionBy=self._cell_columns)
+        self.create_if_missing(rows.schema)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Start an empty table, unless there is one."""
         if not self.exists():
-            self._schema_note.write_text(schema.json())
+            layout = {"schema": schema.jsonValue(), "buckets": table_buckets(self._root.spark)}
+            self._layout_note.write_text(json.dumps(layout))
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows, or only those of ``partitions``. Valid until the table next changes."""
-        self._finish_pending()
-        schema = self._schema()
-        rows = read_or_empty(self._root, schema).selectExpr(*schema.names)
-        return rows if partitions is None else rows.where(self._within(partitions))
+        rows = self._stored().drop(BUCKET)
+        return rows if partitions is None else rows.where(F.col(self.split_by).isin(*partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions into which ``rows`` fall."""
@@ -82,71 +91,103 @@ class StoredTable:
 
         ``rows`` may be computed from the table itself. A partition that gets no row is emptied.
         """
-        partitions = sorted(partitions)
-        if not partitions:
-            return
-        self._finish_pending()
-        with self._root.temporary_subfolder("_change") as folder:
-            saved(self._clustered(rows.selectExpr(*self._schema().names)), (folder / "rows").path)
-            change = {"folder": folder.name, "partitions": partitions}
-            self._pending_note.write_text(json.dumps(change))
-            self._finish_pending()
+        buckets = [range(self._layout()["buckets"])] if self.key else []
+        self._commit(set(product(partitions, *buckets)), rows)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the only rows of ``keys``. The key includes the partition column here."""
+        keys = Lookup(keys.select(self.key), self.key)
+        cells = self._cells_of(self._bucketed(keys.table))
+        kept = keys.attach(self._stored().where(self._within(cells)).drop(BUCKET), "anti")
+        self._commit(cells, kept.union(rows.select(kept.columns)))
 
     def upsert(
         self,
         changes: DataFrame,
-        key: Sequence[str],
         keys_move: bool = False,
         resolve: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ) -> None:
         """Replace the rows that share a key with ``changes``, and add the other changes.
 
         Keys are unique and never null. Set ``keys_move`` if a change may lie in another partition
-        than the row it replaces; that costs a scan of all keys. By default a change always wins.
-        Otherwise ``resolve(matching stored rows, changes)`` gives the row to keep for each key,
-        in the partition of one of the two.
+        than the row it replaces; that costs a scan of the keys in its bucket. By default a change
+        always wins. Otherwise ``resolve(matching stored rows, changes)`` gives the row to keep for
+        each key, in the partition of one of the two.
         """
-        key = list(key)
         self.create_if_missing(changes.schema)
         with self._root.temporary_subfolder("_incoming") as folder:
             store = partial(saved, path=(folder / "rows").path)
-            changes, seen = measured(changes, store, partitions=f"collect_set({self.split_by})")
-            partitions = set(seen["partitions"])
-            stored = self.read()
+            changes, cells = self._staged(self._bucketed(changes), store)
+            changes, stored = changes.drop(BUCKET), self._stored()
             if keys_move:
-                partitions |= self.partitions_of(stored.join(changes, key, "semi"))
+                nearby = stored.where(F.col(BUCKET).isin({bucket for _, bucket in cells}))
+                cells |= self._cells_of(nearby.join(changes, self.key, "semi"))
             # Spark would add this test to one join only; stated for both, they share a shuffle.
-            has_key = " AND ".join(f"{column} IS NOT NULL" for column in key)
-            stored = stored.where(self._within(partitions)).where(has_key)
-            kept = stored.join(changes, key, "anti")
-            winners = resolve(stored.join(changes, key, "semi"), changes) if resolve else changes
-            self.replace(partitions, kept.unionByName(winners))
+            has_key = " AND ".join(f"{column} IS NOT NULL" for column in self.key)
+            stored = stored.where(self._within(cells)).where(has_key).drop(BUCKET)
+            matched, kept = (stored.join(changes, self.key, how) for how in ("semi", "anti"))
+            self._commit(cells, kept.unionByName(resolve(matched, changes) if resolve else changes))
+
+    def _commit(self, cells: set[Cell], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``cells``."""
+        if not cells:
+            return
+        self._finish_pending()
+        with self._root.temporary_subfolder("_change") as folder:
+            rows = self._clustered(self._bucketed(rows.selectExpr(*self._schema().names)))
+            _, filled = self._staged(rows, partial(saved, path=(folder / "rows").path))
+            change = {"folder": folder.name, "emptied": sorted(cells - filled)}
+            self._pending_note.write_text(json.dumps(change))
+            self._finish_pending()
 
     def _finish_pending(self) -> None:
         change = _read_note(self._pending_note)
-        if change is None:
-            return
-        staged = self._root / change["folder"] / "rows"
-        rows = staged.spark.read.schema(self._schema()).parquet(staged.path)
-        partitions = [(value,) for value in change["partitions"]]
-        overwrite_partitions(rows, self._root, [self.split_by], partitions)
-        self._pending_note.write_text("")
+        if change is not None:
+            staged = self._root / change["folder"] / "rows"
+            rows = self._bucketed(staged.spark.read.schema(self._schema()).parquet(staged.path))
+            overwrite_partitions(rows, self._root, self._cell_columns, change["emptied"])
+            self._pending_note.write_text("")
+
+    def _stored(self) -> DataFrame:
+        self._finish_pending()
+        schema = self._schema().add(BUCKET, "integer") if self.key else self._schema()
+        return read_or_empty(self._root, schema).selectExpr(*schema.names)
+
+    def _staged(self, rows: DataFrame, store: Callable) -> tuple[DataFrame, set[Cell]]:
+        cells = f"collect_set(struct({', '.join(self._cell_columns)}))"
+        stored, seen = measured(rows, store, cells=cells)
+        return stored, set(map(tuple, seen["cells"]))
+
+    def _cells_of(self, rows: DataFrame) -> set[Cell]:
+        return set(map(tuple, rows.select(self._cell_columns).distinct().collect()))
+
+    def _bucketed(self, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+        """Keys are hashed as text, so that an int and a bigint key find the same bucket."""
+        if not self.key:
+            return rows
+        key_hash = F.xxhash64(*(F.col(column).cast("string") for column in self.key))
+        bucket = F.pmod(key_hash, buckets or self._layout()["buckets"])
+        return rows.withColumn(BUCKET, bucket.cast("int"))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows in even ranges: a large partition spans many tasks, a small one gets one file."""
+        """Rows in even ranges: a large folder spans many tasks, a small one gets one file."""
         # Doubles are left out because a retried task may give them other last digits.
         exact = [name for name, kind in rows.dtypes if kind in ("bigint", "int", "string", "date")]
-        return rows.repartitionByRange(self.split_by, F.xxhash64(*exact))
+        return rows.repartitionByRange(*self._cell_columns, F.xxhash64(*exact))
 
-    def _within(self, partitions: Iterable[int]) -> str:
-        values = ", ".join(str(int(value)) for value in partitions)
-        return f"{self.split_by} IN ({values})" if values else "false"
+    def _within(self, cells: Iterable[Cell]) -> str:
+        """A filter on partition columns alone, so that Spark opens no other folder."""
+        listed = ", ".join(f"'{partition}/{bucket}'" for partition, bucket in cells)
+        return f"concat({self.split_by}, '/', {BUCKET}) IN ({listed})" if listed else "false"
 
     def _schema(self) -> StructType:
-        schema = _read_note(self._schema_note)
-        if schema is None:
+        return StructType.fromJson(self._layout()["schema"])
+
+    def _layout(self) -> dict:
+        layout = _read_note(self._layout_note)
+        if layout is None:
             raise FileNotFoundError(f"No table has been created at {self._root.path}")
-        return StructType.fromJson(schema)
+        return layout
 
 
 def _read_note(note: Location) -> dict | None:

@@ -23,20 +23,33 @@ def read_exports(
     Years without a file are skipped. Raises ``FileNotFoundError`` if there is no file at all.
     """
     text = spark.read.text(raw_dir, pathGlobFilter=_export_glob(years, prefix))
-    if not text.inputFiles():
+    if not len(text._jdf.inputFiles()):
         raise FileNotFoundError(f"No export named {_export_glob(years, prefix)} in {raw_dir}")
     return _named_lines(text)
 
 
 def list_exports(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """``file_name`` of each export that isn't empty. No file is opened."""
-    listing = spark.read.option("pathGlobFilter", _export_glob(None, EXPORT_PREFIX))
-    return listing.format("binaryFile").load(raw_dir).select(_decoded("file_name"))
+    """``file_name`` of each export and, unless it is empty, when it was ``modified`` (in µs).
+
+    No file is opened. Scans skip empty files, so the names come from the listing that Spark plans a
+    scan from, without leaving the JVM.
+    """
+    reader = spark.read.option("pathGlobFilter", _export_glob(None, EXPORT_PREFIX))
+    scan, jvm = reader.format("binaryFile").load(raw_dir), spark._jvm
+    paths = spark._jsparkSession.createDataset(
+        jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq(),
+        jvm.org.apache.spark.sql.Encoders.STRING(),
+    )
+    name = _unescaped(F.substring_index("value", "/", -1)).alias("file_name")
+    times = scan.select(_decoded("file_name"), F.unix_micros("modificationTime").alias("modified"))
+    return DataFrame(paths.toDF(), spark).select(name).join(times, "file_name", "left")
 
 
-def read_export_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``file_name`` and ``line`` of exactly these files."""
-    return _named_lines(spark.read.text(list(paths)))
+def read_exports_since(spark: SparkSession, raw_dir: str, modified: int | None) -> DataFrame:
+    """``file_name`` and ``line`` of the exports ``modified`` then or later; of none if null."""
+    text = spark.read.text(raw_dir, pathGlobFilter=_export_glob(None, EXPORT_PREFIX))
+    since = F.timestamp_micros(F.lit(modified))
+    return _named_lines(text.where(F.col("_metadata.file_modification_time") >= since))
 
 
 def watch_exports(
@@ -107,6 +120,9 @@ def _named_lines(text: DataFrame) -> DataFrame:
 
 
 def _decoded(metadata_field: str) -> Column:
+    return _unescaped(F.col(f"_metadata.{metadata_field}")).alias(metadata_field)
+
+
+def _unescaped(path: Column) -> Column:
     """Spark reports file names with percent escapes, in which a plus sign stands for itself."""
-    escaped = F.replace(f"_metadata.{metadata_field}", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(escaped).alias(metadata_field)
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -17,7 +17,7 @@ class CareerState(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.careers = StoredTable(spark, f"{target}/careers", split_by="last_season")
+        self.careers = StoredTable(spark, f"{target}/careers", split_by="last_season", key=["name"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.fillna(0, ["age", "pts"]).selectExpr(
@@ -33,7 +33,7 @@ class CareerState(StreamJob):
             parts = stored.unionByName(arriving.join(done, "name", "anti"))
             return _combined(parts, batch_id)
 
-        self.careers.upsert(_combined(batch, batch_id), ["name"], keys_move=True, resolve=add_once)
+        self.careers.upsert(_combined(batch, batch_id), keys_move=True, resolve=add_once)
 
     def result(self) -> DataFrame:
         return self.careers.read().drop("newest", "batch_id")

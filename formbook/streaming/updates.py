@@ -28,7 +28,7 @@ class LatestStats(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.records = StoredTable(spark, f"{target}/records", split_by="season")
+        self.records = StoredTable(spark, f"{target}/records", split_by="season", key=["record_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.selectExpr(
@@ -47,7 +47,6 @@ class LatestStats(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.records.upsert(
             _latest(batch),
-            ["record_id"],
             keys_move=True,
             resolve=lambda stored, arriving: _latest(stored.unionByName(arriving)),
         )
@@ -135,7 +134,7 @@ class FeedActivity(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.days = StoredTable(spark, f"{target}/days", split_by="month")
+        self.days = StoredTable(spark, f"{target}/days", "month", key=["issue_day", "season"])
 
     def settings(self) -> dict[str, str]:
         return state_on_disk(self.spark)
@@ -157,7 +156,7 @@ class FeedActivity(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         month = F.expr("year(issue_day) * 100 + month(issue_day)")
-        self.days.upsert(batch.withColumn("month", month), ["issue_day", "season"])
+        self.days.upsert(batch.withColumn("month", month))
 
     def result(self) -> DataFrame:
         return self.days.read().drop("month")

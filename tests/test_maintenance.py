@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from formbook.archive import career_rows, scored
 from formbook.jobs.append import append_season, store_history
 from formbook.jobs.merge import (
+    archive_at,
     by_season,
     current_records,
     merge_and_rescore,
@@ -18,6 +19,7 @@ from formbook.jobs.merge import (
 from formbook.jobs.reload import ExportMirror
 from formbook.plans.corrections_sql import MERGE_STAT_UPDATES_SQL, RESCORE_CHANGED_SEASONS_SQL
 from formbook.plans.quality import stat_consistency_checks
+from formbook.runtime import TABLE_BUCKETS
 from formbook.sources.tables import read_archive, read_table
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import HEADER, export_line, message, record, write_files, write_tables
@@ -31,27 +33,44 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
-def test_a_change_stopped_halfway_is_finished_by_the_next_user(spark, tmp_path, monkeypatch):
+def test_the_next_user_finishes_a_change_stopped_halfway(spark, tmp_path, monkeypatch, set_conf):
     def frame(*rows):
-        return spark.createDataFrame(list(rows), "id int, season int, pts double")
+        return spark.createDataFrame(list(rows), "record_id int, season int, pts double")
 
     def wipe_one_partition_and_stop(*_):
-        frame().drop("season").write.parquet(str(tmp_path / "season=1"), mode="overwrite")
+        for bucket in (tmp_path / "season=1").iterdir():
+            frame().drop("season").write.parquet(str(bucket), mode="overwrite")
         raise Stopped
 
+    set_conf(TABLE_BUCKETS, "1")
     original = frame((1, 1, 0.0), (2, 1, 0.0), (3, 2, 0.0), (4, 3, 0.0))
-    by_season(spark, str(tmp_path)).create(original)
+    archive_at(spark, str(tmp_path)).create(original)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr("formbook.sources.stored.overwrite_partitions", wipe_one_partition_and_stop)
-        by_season(spark, str(tmp_path)).upsert(frame((3, 1, 9.0)), ["id"], keys_move=True)
+        archive_at(spark, str(tmp_path)).upsert(frame((3, 1, 9.0)), keys_move=True)
 
     expected = frame((1, 1, 0.0), (2, 1, 0.0), (3, 1, 9.0), (4, 3, 0.0))
-    assert_same_rows(by_season(spark, str(tmp_path)).read(), expected)
+    assert_same_rows(archive_at(spark, str(tmp_path)).read(), expected)
     assert_same_rows(spark.read.parquet(str(tmp_path)).select(expected.columns), expected)
 
 
+def test_one_correction_rewrites_only_its_bucket_of_the_season(spark, tmp_path, set_conf):
+    records = [record(number, "Al", 2016) for number in range(200)]
+    feed = [message(1, {**records[7], "pts": 99.0}, hour=1)]
+    data_dir = write_tables(tmp_path / "data", player_seasons=records, stat_updates=feed)
+    archive = archive_at(spark, str(tmp_path / "archive"))
+    set_conf(TABLE_BUCKETS, "16")
+    store_archive(archive, read_archive(spark, data_dir))
+    before = data_files(tmp_path / "archive")
+
+    set_conf(TABLE_BUCKETS, "3")
+    merge_updates(archive, read_table(spark, data_dir, "stat_updates"))
+    assert (len(before), len(before - data_files(tmp_path / "archive"))) == (16, 1)
+    assert_same_rows(current_records(archive), run_sql(MERGE_STAT_UPDATES_SQL, data_dir))
+
+
 def test_portions_of_the_feed_may_come_in_any_order_and_twice(spark, tmp_path, awkward_dir):
-    archive = by_season(spark, str(tmp_path))
+    archive = archive_at(spark, str(tmp_path))
     store_archive(archive, read_archive(spark, awkward_dir))
     updates = read_table(spark, awkward_dir, "stat_updates")
     late = F.unix_seconds("issued_at") > 1454900000
@@ -68,7 +87,7 @@ def test_rescoring_rewrites_touched_seasons_only_even_after_a_stop(spark, tmp_pa
         message(2, {**records[9], "season": 2001}, hour=1, delete=True),
     ]
     data_dir = write_tables(tmp_path / "data", player_seasons=records, stat_updates=feed)
-    archive, scores = (by_season(spark, str(tmp_path / name)) for name in ("archive", "scores"))
+    archive, scores = archive_at(spark, f"{tmp_path}/all"), by_season(spark, f"{tmp_path}/scores")
     store_archive(archive, read_archive(spark, data_dir))
     scores.create(score_rows(current_records(archive)))
     untouched = data_files(tmp_path / "scores/season=2001")
@@ -126,6 +145,19 @@ def test_only_the_latest_download_of_each_export_is_kept(spark, tmp_path, monkey
     ]
 
 
+def test_an_empty_download_replaces_the_earlier_one_and_no_other(spark, tmp_path, set_conf):
+    set_conf(TABLE_BUCKETS, "1")
+    mirror = ExportMirror(spark, str(tmp_path / "mirror"))
+    lines = [export_line(record(1, "Al", 1999, pts=4.0)), "bad"]
+    first = {"season_1999_a_v1.csv": lines, "season_1999_b_v1.csv": lines}
+    for arrival in (first, {"season_1999_a_v2.csv": []}, {}):
+        mirror.reload(write_files(tmp_path / "raw +%", arrival))
+    assert sorted(map(tuple, mirror.summary().collect())) == [
+        (1999, "a", 2, "season_1999_a_v2.csv", 0, 0, None),
+        (1999, "b", 1, "season_1999_b_v1.csv", 1, 1, 4.0),
+    ]
+
+
 def test_every_record_is_either_checked_or_quarantined_once(spark, tmp_path, sample_dir):
     stat_consistency_checks(spark, sample_dir, target=str(tmp_path))
     checked, failed = (spark.read.parquet(str(tmp_path / t)) for t in ("checked", "quarantine"))
