@@ -1,8 +1,7 @@
 """Expressions that make different spellings of a name comparable."""
 
-import unicodedata
-
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,25 +10,21 @@ _FOREIGN = "абвгдежзиклмнопрстуфхцчшщыэюяøłđ"
 _LATIN = "abvgdezziklmnoprstufhccssyeuaold"
 
 
-def folded(name: Column | str) -> Column:
-    """The name without accents, in lower case and with single inner blanks only.
+def without_accents(name: Column | str) -> Column:
+    """The name decomposed (NFKD) and without its marks. Spark can't normalise, so Arrow does."""
 
-    Spark has no Unicode normalisation, so that step runs in Python.
-    """
+    @F.arrow_udf("string")
+    def base_letters(names: pa.Array) -> pa.Array:
+        return pc.replace_substring_regex(pc.utf8_normalize(names, "NFKD"), r"\pM", "")
 
-    @F.pandas_udf("string")
-    def base_letters(names: pd.Series) -> pd.Series:
-        def strip_marks(text: str) -> str:
-            if text.isascii():
-                return text
-            letters = unicodedata.normalize("NFKD", text)
-            return "".join(c for c in letters if not unicodedata.category(c).startswith("M"))
+    return base_letters(name)
 
-        return names.map(lambda text: strip_marks(text).lower(), na_action="ignore")
 
-    return F.trim(F.regexp_replace(base_letters(name), r"\s+", " "))
+def simplified(name: Column | str) -> Column:
+    """The name in lower case and with single inner blanks only."""
+    return F.trim(F.regexp_replace(F.lower(name), r"\s+", " "))
 
 
-def name_key(name: Column | str) -> Column:
-    """The folded name in Latin letters, with "family, given" turned around."""
-    return F.regexp_replace(F.translate(folded(name), _FOREIGN, _LATIN), "^([^,]+), (.+)$", "$2 $1")
+def name_key(folded_name: Column | str) -> Column:
+    """A folded name in Latin letters, with "family, given" turned around."""
+    return F.regexp_replace(F.translate(folded_name, _FOREIGN, _LATIN), "^([^,]+), (.+)$", "$2 $1")

@@ -2,11 +2,13 @@
 
 Evidence is used from the strongest down:
 
-1. Rows whose names differ only in how they are written and whose birth years agree are one bearer.
-2. A bearer who keeps playing for several franchises at once without a trade is several people, told
-   apart by style and franchise. One who plays for very many at once is just another placeholder.
-3. Bearers one typo apart are one person if they were born together, play alike and never appear
-   side by side in a season.
+1. Rows whose names differ only in how they are written, and whose birth years are within one of the
+   same year, are one bearer.
+2. A bearer who keeps playing for several franchises at once, or who plays like a stranger for one
+   of them, is several people. Each franchise's stint is then a person, and two stints are joined
+   only where one begins as the other ends and each is the other's closest match in style.
+3. Somebody one typo away from a better attested person is that person if they were born together,
+   play alike and never appear side by side in a season.
 4. A placeholder row goes to a person who is missing from that season, played for the same
    franchise just before or after, was born in the same year and plays alike.
 """
@@ -18,10 +20,10 @@ from formbook.basketball import PLACEHOLDER_NAME, TRADED_TOTAL
 from formbook.clubs import franchise_codes
 from formbook.functions.names import name_key
 from formbook.operators.graph import connected_components
-from formbook.operators.joins import Lookup, attach
-from formbook.operators.matching import one_edit_pairs
-from formbook.operators.ordering import following, last_rows, previous, scan_in_order
-from formbook.runtime import pin
+from formbook.operators.joins import attach
+from formbook.operators.matching import block_join, one_edit_pairs, with_folded
+from formbook.operators.ordering import last_rows
+from formbook.runtime import pin, pin_result
 from formbook.sources.tables import read_archive, read_table
 
 # Playing style is the square root of these counts per minute, which changes little over a career.
@@ -29,12 +31,10 @@ _STYLE_COUNTS = ["trb", "ast", "blk", "stl", "fga", "fta", "fg3a", "pf"]
 
 # One player's styles in successive seasons are about 0.025 apart, two strangers' about 0.11.
 MAX_STYLE_GAP = 0.055
+_STRANGERS_GAP = 0.11
 
-_MAX_BIRTH_STEP = 2
 _YOUNGEST_AGE = 19
-
-# A name found on more franchises than this in one season, at about one age, identifies nobody.
-_MAX_NAMESAKES = 8
+_BEARER = ["key", "generation"]
 
 # What a placeholder row must share with the person whom it stands for.
 _BLOCK = ["franchise", "season", "birth_year"]
@@ -43,14 +43,19 @@ _BLOCK = ["franchise", "season", "birth_year"]
 def resolve_player_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its person's ``player_id`` and usual name, and how it was matched.
 
-    The id is that of the person's first named record, so later loads don't change it.
-    ``matched_by`` is ``name`` for the usual spelling, ``variant`` for another one, ``roster`` for
-    an identified placeholder, and ``none`` for a placeholder that stays a person of its own.
+    The id is that of the person's first named record. A later load changes it only if it shows two
+    people to be one, or one to be two. ``matched_by`` is ``name`` for the usual spelling,
+    ``variant`` for another one, ``roster`` for an identified placeholder, and ``none`` for a
+    placeholder that stays a person of its own.
     """
     records, teams = read_archive(spark, data_dir), read_table(spark, data_dir, "teams")
-    rows = _with_strands(_with_generation(pin(_evidence(records, teams))))
-    is_placeholder = F.col("is_placeholder")
-    named = pin(_with_player_ids(rows.where(~is_placeholder)))
+    return pin_result(spark, lambda: _identities(pin(_evidence(records, teams))))
+
+
+def _identities(rows: DataFrame) -> DataFrame:
+    is_placeholder = F.col("key").isin(PLACEHOLDER_NAME.lower(), "")
+    named = _with_strands(_with_generation(rows.where(~is_placeholder)))
+    named = _with_player_ids(pin(named))
     unnamed = rows.where(is_placeholder)
     claimed = unnamed.join(_claims(unnamed, named), "record_id", "left")
 
@@ -59,7 +64,7 @@ def resolve_player_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     usual = last_rows(spellings, ["player_id"], ["uses", "-first_use"])
     shown = ["record_id", "name", "season"]
-    everyone = named.unionByName(claimed).select(*shown, "player_id", is_placeholder)
+    everyone = named.select(claimed.columns).union(claimed).select(*shown, "player_id", "key")
     matched_by = (
         F.when(F.col("player_id").isNull(), "none")
         .when(is_placeholder, "roster")
@@ -85,121 +90,154 @@ def _evidence(records: DataFrame, teams: DataFrame) -> DataFrame:
         F.expr(f"team <=> '{TRADED_TOTAL}' AS was_traded"),
         F.expr(f"array({', '.join(rates)}) AS style"),
     )
-    rows = attach(coded, franchise_codes(teams), ["team"]).drop("team")
-    return rows.withColumn("key", name_key("name"))
+    rows = attach(with_folded(coded, "name", "key"), franchise_codes(teams), ["team"]).drop("team")
+    return rows.withColumn("key", name_key("key"))
 
 
 def _with_generation(rows: DataFrame) -> DataFrame:
-    """Add the first year of the run of birth years, within its name, that a row belongs to.
+    """Add the birth year, among those of its name, that a row is counted under.
 
-    A row without an age goes to the youngest bearer of the name who was old enough to play.
+    Ages are sometimes off by one. So, from the most frequent down, a year stands for itself unless
+    the year next to it does. A row without an age goes to the youngest who was old enough to play.
     """
-    starts = f"filter(years, (year, i) -> i = 0 OR year - get(years, i - 1) > {_MAX_BIRTH_STEP})"
-    runs = (
-        rows.groupBy("key")
-        .agg(F.sort_array(F.collect_set("birth_year")).alias("years"))
-        .selectExpr("key", f"{starts} AS starts")
-    )
-    born_by = f"coalesce(birth_year, season - {_YOUNGEST_AGE})"
-    own_run = f"coalesce(array_max(filter(starts, year -> year <= {born_by})), get(starts, 0))"
-    with_runs = attach(rows, runs, ["key"], reread=True)
-    return with_runs.withColumn("generation", F.expr(own_run)).drop("starts")
+    centres = """aggregate(
+        sort_array(collect_list(struct(-count, birth_year))).birth_year,
+        cast(array() AS array<int>),
+        (kept, year) -> if(exists(kept, k -> abs(k - year) <= 1), kept, array_append(kept, year))
+    )"""
+    years = rows.where("birth_year IS NOT NULL").groupBy("key", "birth_year").count()
+    generations = years.groupBy("key").agg(F.expr(centres).alias("years"))
+    own = f"""coalesce(
+        get(filter(years, year -> abs(year - birth_year) <= 1), 0),
+        array_max(filter(years, year -> year <= season - {_YOUNGEST_AGE})),
+        array_min(years))"""
+    with_years = attach(rows, generations, ["key"], reread=True)
+    return with_years.withColumn("generation", F.expr(own)).drop("years")
 
 
 def _with_strands(rows: DataFrame) -> DataFrame:
-    """Add ``is_placeholder``, and a ``strand`` that tells apart namesakes of one generation.
+    """Add a ``strand`` that tells apart the namesakes of one generation; null if there are none."""
+    stints = pin(
+        rows.where("franchise IS NOT NULL")
+        .groupBy(*_BEARER, "franchise")
+        .agg(
+            F.min("record_id").alias("node"),
+            F.collect_set("season").alias("seasons"),
+            _each_count("avg").alias("style"),
+        )
+    )
+    trades = rows.where("was_traded").groupBy(_BEARER).agg(F.collect_set("season").alias("traded"))
+    stints = pin(attach(stints, _shared_bearers(stints, trades), _BEARER, "inner"))
+    stints = stints.join(connected_components(_transfers(stints)), "node", "left")
+    stints = stints.withColumn("strand", F.coalesce("component", "node"))
+
+    on_team = [*_BEARER, "franchise"]
+    placed = attach(rows.where("franchise IS NOT NULL"), stints.select(*on_team, "strand"), on_team)
+    teamless = rows.where("franchise IS NULL")
+    guessed = teamless.join(_nearest_strands(teamless, stints), "record_id", "left")
+    return placed.unionByName(guessed)
 
-    The season in which most of them played gives one example of each, and every row joins the
-    example that it resembles most.
+
+def _shared_bearers(stints: DataFrame, trades: DataFrame) -> DataFrame:
+    """The bearers who are several people, with the seasons in which any of them was ``traded``.
+
+    One row too many may be a wrong team code, and one odd season a wrong number, so it takes more.
     """
-    bearer = ["key", "generation"]
-    crowded_seasons = (
-        rows.groupBy(*bearer, "season")
-        .agg(F.count_distinct("franchise").alias("crowd"), F.bool_or("was_traded").alias("traded"))
-        .where(f"crowd > {_MAX_NAMESAKES} OR crowd > 1 AND NOT traded")
-    )
-    peaks = last_rows(crowded_seasons, bearer, ["crowd", "-season"], F.count("*").alias("times"))
-    crowds = Lookup(
-        peaks.where(f"crowd > {_MAX_NAMESAKES} OR times > 1").selectExpr(
-            *bearer, "season AS peak", f"crowd > {_MAX_NAMESAKES} AS is_everywhere"
-        ),
-        bearer,
+    untraded = "array_except(seasons, coalesce(traded, array()))"
+    settled = stints.withColumn("style", F.when(F.size("seasons") > 2, F.col("style")))
+    return (
+        attach(settled, trades, _BEARER)
+        .withColumn("season", F.explode_outer(F.expr(untraded)))
+        .groupBy(*_BEARER, "traded")
+        .agg(
+            F.expr("count(season) - size(collect_set(season)) AS surplus"),
+            _style_gap(_each_count("min"), _each_count("max")).alias("spread"),
+        )
+        .where(f"surplus > 1 OR spread > {_STRANGERS_GAP}")
+        .select(*_BEARER, "traded")
     )
-    is_placeholder = F.col("key").isin(PLACEHOLDER_NAME.lower(), "") | F.col("is_everywhere")
-    marked = crowds.attach(rows, reread=True)
-    marked = marked.withColumn("is_placeholder", is_placeholder.eqNullSafe(True))
-
-    at_peak = marked.where("season = peak AND franchise IS NOT NULL AND NOT is_placeholder")
-    examples = (
-        last_rows(at_peak, [*bearer, "franchise"], ["record_id"])
-        .groupBy(bearer)
-        .agg(F.collect_list(F.struct("franchise", "style")).alias("examples"))
+
+
+def _transfers(stints: DataFrame) -> DataFrame:
+    """Pairs of stints that one person played in turn, with at most one season between them."""
+
+    def edges(step: int, side: str) -> DataFrame:
+        outermost = f"explode(filter(seasons, s -> NOT array_contains(seasons, s + {step})))"
+        listed = stints.withColumn("season", F.expr(outermost))
+        return listed.withColumn(side, F.struct("node", "season", "style"))
+
+    reach = "explode(sequence(if(array_contains(traded, season), season, season + 1), season + 2))"
+    leaving = edges(1, "old").selectExpr(*_BEARER, f"{reach} AS season", "old")
+    joining = edges(-1, "new").select(*_BEARER, "season", "new")
+    moves = (
+        block_join(leaving, joining, [*_BEARER, "season"])
+        .withColumn("gap", _style_gap(F.col("old.style"), F.col("new.style")))
+        .where(f"old.node != new.node AND gap <= {MAX_STYLE_GAP}")
+        .selectExpr(
+            "struct(new.season - old.season, gap, old.node AS old, new.node AS new) AS move",
+            "stack(2, old.node, old.season, 'out', new.node, new.season, 'in')"
+            " AS (node, season, way)",
+        )
     )
+    best = moves.groupBy("node", "season", "way").agg(F.min("move").alias("move"))
+    mutual = best.groupBy("move").agg(F.expr("min(way) != max(way) AS agreed")).where("agreed")
+    return mutual.select("move.old", "move.new")
 
-    def misfit(example: Column) -> Column:
-        gap = F.zeroifnull(_style_gap(F.col("style"), example["style"]))
-        bonus = F.when(example["franchise"] == F.col("franchise"), MAX_STYLE_GAP).otherwise(0.0)
-        return F.struct((gap - bonus).alias("misfit"), example["franchise"].alias("franchise"))
 
-    strand = F.array_min(F.transform("examples", misfit))["franchise"].alias("strand")
-    with_examples = attach(marked, examples, bearer, reread=True)
-    return with_examples.select(*rows.columns, "is_placeholder", strand)
+def _nearest_strands(teamless: DataFrame, stints: DataFrame) -> DataFrame:
+    """Give a namesake's row that names no franchise the strand nearest in time, then in style."""
+    apart = "greatest(array_min(transform(seasons, s -> abs(s - season))), 1)"
+    others = stints.selectExpr(*_BEARER, "strand", "seasons", "style AS usual")
+    offers = block_join(teamless.select(*_BEARER, "record_id", "season", "style"), others, _BEARER)
+    gap = F.coalesce(_style_gap(F.col("style"), F.col("usual")), F.lit(_STRANGERS_GAP))
+    misfit = F.struct(F.expr(apart), gap, "strand")
+    return offers.groupBy("record_id").agg(F.min(misfit)["strand"].alias("strand"))
 
 
 def _with_player_ids(rows: DataFrame) -> DataFrame:
     """Add ``player_id`` to rows that have a real name."""
-    bearer = ["key", "generation", "strand"]
-    mean_style = ", ".join(f"avg(style[{i}])" for i in range(len(_STYLE_COUNTS)))
-    bearers = pin(
-        rows.groupBy(bearer).agg(
+    person = [*_BEARER, "strand"]
+    persons = pin(
+        rows.groupBy(person).agg(
             F.min("record_id").alias("node"),
             F.expr("int(round(avg(birth_year))) AS birth_year"),
             F.collect_set("season").alias("seasons"),
             F.expr("collect_set(if(was_traded, season, NULL)) AS traded"),
-            F.expr(f"array({mean_style}) AS style"),
+            _each_count("avg").alias("style"),
         )
     )
-    persons = bearers.join(connected_components(_typo_links(bearers)), "node", "left").selectExpr(
-        *bearer, "node", "coalesce(component, node) AS person"
+    ids = persons.join(connected_components(_typo_links(persons)), "node", "left")
+    ids = ids.selectExpr(*person, "coalesce(component, node) AS player_id")
+    return attach(rows, ids, person, reread=True)
+
+
+def _typo_links(persons: DataFrame) -> DataFrame:
+    """Link each person to just one better attested, so that a typo can't join two namesakes."""
+    # Listing a person under two years lets those meet whose birth years differ by one.
+    listed = persons.where("birth_year IS NOT NULL").selectExpr(
+        "size(seasons) AS attested",
+        *["node", "key", "seasons", "traded", "style"],
+        "explode(array(birth_year, birth_year + 1)) AS birth_year",
     )
-    first_records = persons.groupBy("person").agg(F.min("node").alias("player_id"))
-    ids = attach(persons, first_records, ["person"]).select(*bearer, "player_id")
-    return attach(rows, ids, bearer)
-
-
-def _typo_links(bearers: DataFrame) -> DataFrame:
-    # Listing a bearer under two years lets those meet whose birth years differ by one.
-    listed = bearers.withColumn("birth_year", F.expr("explode(array(birth_year, birth_year + 1))"))
     side_by_side = "array_except(array_intersect(a.seasons, b.seasons), concat(a.traded, b.traded))"
     return (
-        one_edit_pairs(listed.where("birth_year IS NOT NULL"), "key", block=["birth_year"])
-        .where(f"size({side_by_side}) = 0")
-        .where(_style_gap(F.col("a.style"), F.col("b.style")) <= MAX_STYLE_GAP)
-        .select("a.node", "b.node")
+        one_edit_pairs(listed, "key", block=["birth_year"], with_equal=False)
+        .withColumn("gap", _style_gap(F.col("a.style"), F.col("b.style")))
+        .where(f"size({side_by_side}) = 0 AND gap <= {MAX_STYLE_GAP}")
+        .groupBy("a.node")
+        .agg(F.expr("min(struct(gap, b.node)).node AS other"))
     )
 
 
 def _claims(unnamed: DataFrame, named: DataFrame) -> DataFrame:
-    """``record_id`` and ``player_id`` of the placeholder rows that can be identified.
-
-    Placeholders and vacancies of one roster and birth year are lined up from guards to centres, and
-    each placeholder is compared with its neighbours in line, so a huge roster costs only a sort.
-    """
+    """``record_id`` and ``player_id`` of the placeholder rows that can be identified."""
     placeholders = unnamed.select(*_BLOCK, "record_id", "style").dropna(subset=_BLOCK)
-    vacancies = _vacancies(named, placeholders)
-    line = scan_in_order(
-        pin(placeholders.unionByName(vacancies, allowMissingColumns=True)),
-        _BLOCK,
-        ["style[0] - style[1]", "record_id", "player_id"],
-        before=previous("player_id", "style"),
-        after=following("player_id", "style"),
-    )
+    vacancies = pin(_vacancies(named, placeholders).withColumnRenamed("style", "usual"))
     offers = (
-        line.where("record_id IS NOT NULL")
-        .withColumn("other", F.explode(F.array("before", "after")))
-        .withColumn("gap", _style_gap(F.col("style"), F.col("other.style")))
-        .where(f"other.player_id IS NOT NULL AND gap <= {MAX_STYLE_GAP}")
-        .select("record_id", "season", "other.player_id", "gap")
+        block_join(placeholders, vacancies, _BLOCK)
+        .withColumn("gap", _style_gap(F.col("style"), F.col("usual")))
+        .where(f"gap <= {MAX_STYLE_GAP}")
+        .select("record_id", "season", "player_id", "gap")
     )
     best_person = last_rows(offers, ["record_id"], ["-gap", "player_id"])
     one_per_season = last_rows(best_person, ["player_id", "season"], ["-gap", "record_id"])
@@ -219,7 +257,11 @@ def _vacancies(named: DataFrame, placeholders: DataFrame) -> DataFrame:
     wanted = attach(nearby, placeholders.select(_BLOCK).distinct(), _BLOCK, "semi")
     played = named.select("player_id", "season").distinct()
     once_each = last_rows(wanted, [*_BLOCK, "player_id"], ["record_id"]).drop("record_id")
-    return attach(once_each, played, ["player_id", "season"], "anti")
+    return once_each.join(played, ["player_id", "season"], "anti")
+
+
+def _each_count(aggregate: str) -> Column:
+    return F.array(*(F.expr(f"{aggregate}(style[{i}])") for i in range(len(_STYLE_COUNTS))))
 
 
 def _style_gap(one: Column, other: Column) -> Column:

@@ -5,15 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formbook.operators.joins import attach
+from formbook.functions.names import simplified, without_accents
+from formbook.operators.joins import Lookup, attach
 from formbook.runtime import pin
 
 # A join of rows to a large set is spread over tasks in shards of about this many members.
 _SHARD_MEMBERS = 512
 
 
-def one_edit_pairs(items: DataFrame, text: str, block: Sequence[str] = ()) -> DataFrame:
-    """Pairs of rows of one ``block`` whose ``text`` is equal or one edit apart.
+def with_folded(rows: DataFrame, name: str, folded: str) -> DataFrame:
+    """Add ``folded``: the column ``name`` without accents, in lower case, with single blanks.
+
+    Only the distinct names beyond ASCII leave the JVM for that.
+    """
+    accented = rows.select(name).where(F.length(name) < F.octet_length(name)).distinct()
+    plain = attach(rows, accented.withColumn(folded, without_accents(name)), [name])
+    return plain.withColumn(folded, simplified(F.coalesce(folded, name)))
+
+
+def block_join(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each row with every member of its block. A crowded block's pairs are made in many tasks."""
+    sizes = members.groupBy(*on).agg(F.count("*").alias("_size"))
+    crowded = Lookup(sizes.where(f"_size > {_SHARD_MEMBERS}"), on)
+    if crowded.is_empty:
+        return rows.join(members, list(on))
+    sides = crowded.attach(rows), crowded.attach(members)
+    joined = _sharded_join(*sides, list(on), "coalesce(_size, 1)", ", ".join(members.columns))
+    return joined.drop("_size")
+
+
+def one_edit_pairs(
+    items: DataFrame, text: str, block: Sequence[str] = (), with_equal: bool = True
+) -> DataFrame:
+    """Pairs of rows of one ``block`` whose ``text`` is one edit apart or, ``with_equal``, equal.
 
     Returns the two rows as structs ``a`` < ``b``, and their edit ``distance``. Rows must be
     distinct. Two texts within one edit always have a text in common that results from deleting at
@@ -25,26 +49,19 @@ def one_edit_pairs(items: DataFrame, text: str, block: Sequence[str] = ()) -> Da
     forms = items.select("_form", *block, text).distinct()
     shortened = f"concat(left({text}, i), substr({text}, i + 2))"
     probes = f"transform(sequence(0, length({text})), i -> xxhash64({scope}{shortened}))"
-    probed = forms.selectExpr("_form", f"explode(array_distinct({probes})) AS _probe")
-    near = (
-        probed.toDF("form_a", "_probe")
-        .join(probed.toDF("form_b", "_probe").hint("merge"), "_probe")
-        .where("form_a < form_b")
-        .select("form_a", "form_b")
-    )
-    repeated = items.groupBy("_form").count().where("count > 1").select("_form", "_form")
-
-    def side(name: str) -> DataFrame:
-        columns = ", ".join(items.columns[:-1])
-        return items.selectExpr(f"_form AS form_{name}", f"struct({columns}) AS {name}")
+    probed = pin(forms.selectExpr("_form", f"explode(array_distinct({probes})) AS _probe"))
+    near = block_join(probed.toDF("form_a", "_probe"), probed.toDF("form_b", "_probe"), ["_probe"])
+    pairs = near.where("form_a < form_b").select("form_a", "form_b").distinct()
+    if with_equal:
+        repeated = items.groupBy("_form").count().where("count > 1")
+        pairs = pairs.union(repeated.select("_form", "_form"))
+    for side in "ab":
+        row = f"struct({', '.join(items.columns[:-1])}) AS {side}"
+        pairs = block_join(pairs, items.selectExpr(f"_form AS form_{side}", row), [f"form_{side}"])
 
     same_block = " AND ".join(["a != b", *[f"a.{column} <=> b.{column}" for column in block]])
     return (
-        near.union(repeated)
-        .distinct()
-        .join(side("a"), "form_a")
-        .join(side("b"), "form_b")
-        .where(f"{same_block} AND (form_a != form_b OR a < b)")
+        pairs.where(f"{same_block} AND (form_a != form_b OR a < b)")
         .selectExpr(
             "least(a, b) AS a",
             "greatest(a, b) AS b",

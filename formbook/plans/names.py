@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formbook.functions.names import folded
 from formbook.operators.joins import attach
-from formbook.operators.matching import one_edit_pairs
+from formbook.operators.matching import one_edit_pairs, with_folded
 from formbook.sources.tables import read_archive
 
 
@@ -49,10 +48,9 @@ def name_variant_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("age IS NOT NULL")
         .selectExpr("name", "season - age AS birth_year")
         .distinct()
-        .withColumn("form", folded("name"))
     )
     return (
-        one_edit_pairs(spellings, "form", block=["birth_year"])
+        one_edit_pairs(with_folded(spellings, "name", "form"), "form", block=["birth_year"])
         .groupBy(F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"), "distance")
         .agg(F.min("a.birth_year").alias("birth_year"))
     )
