@@ -1,14 +1,16 @@
 """Explain a value as the sum of two effects, such as a player's level and that of a team or age."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formbook.operators.graph import unite
 from formbook.operators.joins import KeyedRows, Lookup
 from formbook.runtime import pin
 
-# The normal equations have one row and column per level and are solved locally: 32 MB at most.
-MAX_LEVELS = 2048
+_RELATIVE_RESIDUAL = 1e-14
 
 
 def alternating_effects(
@@ -48,7 +50,8 @@ def within_effects(rows: DataFrame, entity: str, level: str, value: str) -> Data
     and a level that no chain of entities links to it has none. Entities must have few rows each.
 
     Subtracting each entity's mean removes the entities from the problem (Frisch-Waugh-Lovell), so
-    Spark can sum the normal equations of the levels alone, however many entities there are.
+    Spark can sum the normal equations of the levels alone, however many entities there are. They
+    have one entry per pair of levels that an entity shares, and are solved locally.
     """
     observations = F.sort_array(F.collect_list(F.struct(F.col(level), F.col(value))))
     entities = pin(
@@ -64,21 +67,14 @@ def within_effects(rows: DataFrame, entity: str, level: str, value: str) -> Data
             F.avg(value).alias("mean"),
             F.expr(f"sum({value} - own_mean) AS excess"),
         )
-        .orderBy(F.desc("row_count"), level)
-        .take(MAX_LEVELS + 1)
-    )
-    if len(levels) > MAX_LEVELS:
-        raise ValueError(f"{level} has over {MAX_LEVELS} levels; use alternating_effects instead.")
-
-    index = {row[level]: i for i, row in enumerate(levels)}
-    normal = np.diag([float(row.row_count) for row in levels])
-    for one, other, weight in _shared_weights(entities, level).collect():
-        normal[index[one], index[other]] -= weight
-    effects = _solve_from_first(normal, np.array([row.excess for row in levels]))
-    return rows.sparkSession.createDataFrame(
-        [(row[level], row.row_count, row.mean, effects.get(i)) for i, row in enumerate(levels)],
-        f"{level} int, row_count bigint, mean double, effect double",
+        .toArrow()
+        .sort_by([("row_count", "descending"), (level, "ascending")])
     )
+    shared = _shared_weights(entities, level).where("one != other").toArrow()
+    one, other = (pc.index_in(shared[end], levels[level]).to_numpy() for end in ("one", "other"))
+    effects = _solve_from_first(one, other, shared[2].to_numpy(), levels["excess"].to_numpy())
+    result = levels.drop_columns("excess").append_column("effect", effects)
+    return rows.sparkSession.createDataFrame(result)
 
 
 def _shared_weights(entities: DataFrame, level: str) -> DataFrame:
@@ -96,11 +92,21 @@ def _shared_weights(entities: DataFrame, level: str) -> DataFrame:
     )
 
 
-def _solve_from_first(normal: np.ndarray, excess: np.ndarray) -> dict[int, float]:
-    """Effects by index, with that of index 0 fixed at 0, for the indexes linked to it."""
-    linked = np.arange(len(excess)) == 0
-    while (wider := linked | (normal[linked] != 0).any(axis=0)).sum() > linked.sum():
-        linked = wider
-    free = np.flatnonzero(linked)[1:]
-    solution = np.linalg.solve(normal[np.ix_(free, free)], excess[free])
-    return {0: 0.0, **dict(zip(free.tolist(), solution.tolist(), strict=True))}
+def _solve_from_first(
+    one: np.ndarray, other: np.ndarray, weight: np.ndarray, excess: np.ndarray
+) -> pa.Array:
+    """Effects with that of level 0 fixed at 0, and null for the levels that aren't linked to it.
+
+    The equations are the Laplacian of the weighted links, solved by conjugate gradients.
+    """
+    linked = unite(np.arange(len(excess)), one, other) == 0
+    free = linked & (np.arange(len(excess)) > 0)
+    effects, residual = np.zeros(len(excess)), excess * free
+    direction, error = residual, residual @ residual
+    tolerated = error * _RELATIVE_RESIDUAL**2
+    while error > tolerated:
+        change = free * np.bincount(one, weight * (direction[one] - direction[other]), len(excess))
+        step = error / (direction @ change)
+        effects, residual = effects + step * direction, residual - step * change
+        direction, error = residual + residual @ residual / error * direction, residual @ residual
+    return pa.array(effects, mask=~linked)

@@ -1,7 +1,8 @@
 """The rows of each group that no other row beats in three measures at once."""
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from itertools import product
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -11,27 +12,24 @@ from formbook.operators.joins import attach
 from formbook.operators.ordering import slice_groups
 from formbook.runtime import pin
 
+_WEIGHTS = (1, 6)
+
 
 def skyline(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Rows for which no row of their group is as high in all three ``measures`` and higher in one.
 
     Measures must not be null. Equal rows stay or go together, so only distinct points compete.
-    Each batch of points is thinned where it lies, which usually leaves very few. What remains of a
-    group is swept in order; if it is still large, it is swept in slices, each of which is given
-    only the outline of the slices above it.
+    A few strong rows usually beat nearly all others, and only the :func:`contenders` left reach
+    Python. They are swept in order; if a group still has many, it is swept in slices, each of which
+    is given only the outline of the slices above it.
     """
     x, y, z = measures
-    points = rows.groupBy(*by, x, y).agg(F.max(z).alias(z))
+    rows = pin(contenders(rows, by, measures))
+    points = pin(rows.groupBy(*by, x, y).agg(F.max(z).alias(z)))
+    sliced, any_split = slice_groups(points, by, [f"-{measure}" for measure in measures])
+    own = sliced.selectExpr(*points.columns, "true AS _on_outline", "_slice", "true AS _is_own")
     thin = _sweep(by, measures)
 
-    def thin_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (thin(batch) for batch in batches)
-
-    schema = points.withColumn("_on_outline", F.lit(True)).schema
-    survivors = pin(points.mapInPandas(thin_batches, schema))
-    sliced, any_split = slice_groups(survivors, by, [f"-{measure}" for measure in measures])
-    own = sliced.select(*schema.names, "_slice", F.lit(True).alias("_is_own"))
-
     def sweep_slices(candidates: DataFrame) -> DataFrame:
         return candidates.groupBy(*by, "_slice").applyInPandas(thin, own.schema)
 
@@ -50,6 +48,21 @@ def skyline(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> Data
     return attach(rows, unbeaten.select(*by, *measures), [*by, *measures], "semi")
 
 
+def contenders(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The rows that aren't beaten by their group's best under any of a few weightings."""
+    point = f"struct({', '.join(measures)})"
+    sums = [
+        " + ".join(f"{weight}D * {x}" for weight, x in zip(weights, measures, strict=True))
+        for weights in product(_WEIGHTS, repeat=len(measures))
+        if min(weights) == 1
+    ]
+    best = ", ".join(f"max_by({point}, {total})" for total in sums)
+    champions = rows.groupBy(*by).agg(F.expr(f"array_distinct(array({best})) AS _champions"))
+    beats = " AND ".join([f"best != {point}", *(f"best.{x} >= {x}" for x in measures)])
+    marked = attach(rows, champions, by)
+    return marked.where(f"NOT exists(_champions, best -> {beats})").drop("_champions")
+
+
 def _sweep(by: Sequence[str], measures: Sequence[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The sweep of Kung, Luccio and Preparata (1975) for distinct points, in O(n log n).
 

@@ -8,18 +8,23 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from formbook.archive_sql import MAIN_ROWS
 from formbook.operators import graph, matching
 from formbook.operators.effects import within_effects
-from formbook.operators.skyline import skyline
+from formbook.operators.skyline import contenders, skyline
 from formbook.plans.aging import age_effects
 from formbook.plans.names import name_variant_pairs
+from formbook.runtime import BROADCAST_BYTES
+from formbook.sources.tables import read_archive
 from tests.compare import run_sql
 from tests.made_up import AWKWARD_NAMES, record, write_tables
 
 
-def test_components_of_a_long_chain_a_ring_and_a_star(spark):
+@pytest.mark.parametrize("limit", [0, 2**12, 2**20])
+def test_components_of_a_long_chain_a_ring_and_a_star(spark, set_conf, limit):
+    set_conf(BROADCAST_BYTES, str(limit))
     chain = [(node, node + 1) for node in range(300)]
     ring = [(1000 + node, 1000 + (node + 1) % 7) for node in range(7)]
     star = [(2000, 2001 + leaf) for leaf in range(200)]
@@ -29,6 +34,7 @@ def test_components_of_a_long_chain_a_ring_and_a_star(spark):
         members[component].append(node)
     expected = [range(301), range(1000, 1007), range(2000, 2201)]
     assert sorted(map(sorted, members.values())) == list(map(list, expected))
+    assert sorted(members) == [0, 1000, 2000]
 
 
 def test_search_follows_a_chain_from_both_ends(spark, monkeypatch):
@@ -75,6 +81,27 @@ def test_name_variants_are_all_found(spark, tmp_path, either_size):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_only_names_beyond_ascii_are_sent_to_python(spark, monkeypatch):
+    monkeypatch.setattr(matching, "without_accents", lambda name: F.lit("sent"))
+    rows = spark.createDataFrame([(" Bo  EAST",), ("José",), ("José",)], "name string")
+    forms = matching.with_folded(rows, "name", "form").collect()
+    assert sorted(row.form for row in forms) == ["bo east", "sent", "sent"]
+
+
+def test_the_pairs_of_a_crowded_form_are_made_in_many_tasks(spark, monkeypatch, set_conf):
+    monkeypatch.setattr(matching, "_SHARD_MEMBERS", 4)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    items = spark.range(120).selectExpr("id", "concat('name', chr(greatest(id, 100))) AS form")
+    tasks = matching.one_edit_pairs(items, "form").groupBy(F.spark_partition_id()).count()
+    pairs = [row["count"] for row in tasks.collect()]
+    assert sum(pairs) == 120 * 119 / 2 and max(pairs) < sum(pairs) / 3
+
+
+def test_few_rows_reach_the_skyline_sweep(spark, sample_dir):
+    records = read_archive(spark, sample_dir).fillna(0.0)
+    assert contenders(records, ["season"], ["pts", "trb", "ast"]).count() < records.count() / 8
+
+
 def test_recurring_pairs_with_sharded_groups_and_a_member_of_all(spark, monkeypatch):
     monkeypatch.setattr(matching, "_SHARD_MEMBERS", 4)
     dice = random.Random(3)
@@ -130,3 +157,10 @@ def test_a_level_that_nothing_links_to_the_base_has_no_effect(spark):
     effects = within_effects(values, "name", "age", "value")
     expected = {20: -2, 21: 0, 22: 5, 30: None, 31: None}
     assert {row.age: row.effect for row in effects.collect()} == pytest.approx(expected)
+
+
+def test_effects_of_thousands_of_levels(spark):
+    rows = spark.range(6000).selectExpr("id div 2 AS name", "int((id + 1) div 2) AS age")
+    found = within_effects(rows.selectExpr("*", "name + sin(age) AS v"), "name", "age", "v")
+    effects = found.toPandas().sort_values("age").effect
+    np.testing.assert_allclose(effects, np.sin(np.arange(3001)) - np.sin(1), atol=1e-7)
