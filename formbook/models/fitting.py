@@ -1,17 +1,21 @@
 """Models that MLlib fits and plain column expressions apply."""
 
+import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # A slight ridge penalty keeps fits defined where features repeat each other or never vary.
 _RIDGE = 1e-4
-_ITERATIONS = 30
+# Fits stop by their tolerance. This only ends, with a warning, one that would never get there.
+_MAX_ITERATIONS = 1000
 
 
 def least_squares(training: DataFrame, label: str) -> Column:
@@ -29,7 +33,7 @@ def probability(training: DataFrame, label: str) -> Column:
     """The chance that ``label`` is true, given ``features``; 0.5 with nothing to learn from."""
     if training.isEmpty():
         return F.lit(0.5)
-    model = _logistic("binomial").fit(_labelled(training, label))
+    model = _logistic("binomial", _labelled(training, label))
     return 1 / (1 + F.exp(-_linear(model.coefficients.toArray(), model.intercept)))
 
 
@@ -37,7 +41,7 @@ def likeliest_class(training: DataFrame, label: str) -> Column:
     """The most probable ``label`` (0, 1, ...) given ``features``; 0 if no other was ever seen."""
     if training.where(f"{label} > 0").isEmpty():
         return F.lit(0)
-    model = _logistic("multinomial").fit(_labelled(training, label))
+    model = _logistic("multinomial", _labelled(training, label))
     return _index_of_highest(map(_linear, model.coefficientMatrix.toArray(), model.interceptVector))
 
 
@@ -46,8 +50,9 @@ def nearest_centre(training: DataFrame, centres: int, seed: int) -> Column:
     if training.isEmpty():
         return F.lit(0)
     # The block solver fails if there are fewer distinct rows than centres.
-    clustering = KMeans(k=centres, seed=seed, maxIter=_ITERATIONS, tol=0.02, solver="row")
+    clustering = KMeans(k=centres, seed=seed, maxIter=_MAX_ITERATIONS, tol=0.02, solver="row")
     model = clustering.fit(training.select(_as_vector()))
+    _report_convergence("k-means", model.summary.numIter)
     # The nearest centre c is that with the highest c.x - c.c / 2.
     return _index_of_highest(_linear(c, -c @ c / 2) for c in model.clusterCenters())
 
@@ -57,8 +62,16 @@ def _index_of_highest(margins: Iterable[Column]) -> Column:
     return F.array_max(F.array(*ranked))["index"]
 
 
-def _logistic(family: str) -> LogisticRegression:
-    return LogisticRegression(family=family, regParam=_RIDGE, maxIter=_ITERATIONS, tol=1e-4)
+def _logistic(family: str, examples: DataFrame) -> LogisticRegressionModel:
+    learner = LogisticRegression(family=family, regParam=_RIDGE, maxIter=_MAX_ITERATIONS, tol=1e-4)
+    model = learner.fit(examples)
+    _report_convergence("Logistic regression", model.summary.totalIterations)
+    return model
+
+
+def _report_convergence(method: str, iterations: int) -> None:
+    if iterations >= _MAX_ITERATIONS:
+        log.warning("%s did not converge within %d iterations", method, iterations)
 
 
 def _labelled(training: DataFrame, label: str) -> DataFrame:

@@ -10,17 +10,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formbook.archive import main_rows, newest_season, valued, with_recent_form
+from formbook.basketball import PLACEHOLDER_NAME
 from formbook.functions.vectors import vector
 from formbook.models.fitting import least_squares
 from formbook.operators.joins import attach
-from formbook.operators.ordering import last_rows
 from formbook.runtime import pin
 from formbook.sources.tables import read_archive
 
-# A forecast uses the closest circle that has at least this many peers.
-MIN_PEERS = 50
+# In each circle of peers, the estimate from the wider circles counts as much as this many peers.
+PRIOR_PEERS = 30
 
-_LONGEST_CAREER = 25
 _TRAITS = {
     "age_group": "if(age IS NULL, NULL, least(greatest(age, 19), 36))",
     "form_band": "floor(least(greatest(recent_z, -6), 12) / 2)",
@@ -53,9 +52,11 @@ def career_path_forecast(
 ) -> DataFrame:
     """One row per active player and coming season, as long as playing in it is still plausible.
 
-    ``play_chance`` is the share of the ``peers`` who were playing that many seasons later, among
-    those for whom the archive can tell. If the player does play, the value lies between ``z_low``
-    and ``z_high`` with probability ``band``. The next season is listed however low its chance.
+    ``play_chance`` is the share of peers who were playing that many seasons later, among those for
+    whom the archive can tell. It leans on wider circles the more, the fewer ``peers`` the closest
+    one has. If the player does play, the value lies between ``z_low`` and ``z_high`` with
+    probability ``band``. The next season is listed however low its chance. The placeholder name is
+    nobody, and is neither forecast nor learned from.
     """
     starts = _path_starts(read_archive(spark, data_dir))
     features = vector(_COURSE_FEATURES)
@@ -65,7 +66,7 @@ def career_path_forecast(
 
     active = starts.where("seasons_since = 0").drop("path")
     options = _in_peer_groups(active.select(*_TRAITS).distinct()).join(outcomes, "peer_group")
-    outlooks = last_rows(options, [*_TRAITS, "seasons_ahead"], ["peer_group.detail"]).where(
+    outlooks = _blended(options).where(
         (F.col("play_chance") >= min_chance) | (F.col("seasons_ahead") == 1)
     )
     return (
@@ -79,9 +80,9 @@ def career_path_forecast(
             "age + seasons_ahead AS age",
             "peers",
             "play_chance",
-            "z_expected + least(misses[0], 0) AS z_low",
+            "z_expected + least(low_miss, 0) AS z_low",
             "z_expected",
-            "z_expected + greatest(misses[1], 0) AS z_high",
+            "z_expected + greatest(high_miss, 0) AS z_high",
         )
     )
 
@@ -89,9 +90,10 @@ def career_path_forecast(
 def _path_starts(records: DataFrame) -> DataFrame:
     """Main rows with what was known at the time, and the ``path`` of the seasons that followed."""
     so_far = Window.partitionBy("name").orderBy("season")
-    ahead = so_far.rangeBetween(1, _LONGEST_CAREER)
+    ahead = so_far.rowsBetween(1, Window.unboundedFollowing)
     step = "struct(row.season - season AS seasons_ahead, row.z_total AS later_z)"
-    starts = with_recent_form(main_rows(valued(records), ["age", "z_total"])).withColumns(
+    known = valued(records).where(F.col("name") != PLACEHOLDER_NAME)
+    starts = with_recent_form(main_rows(known, ["age", "z_total"])).withColumns(
         {
             **{name: F.expr(trait) for name, trait in _TRAITS.items()},
             "career_z": F.avg("z_total").over(so_far),
@@ -106,13 +108,12 @@ def _path_starts(records: DataFrame) -> DataFrame:
 def _peer_outcomes(starts: DataFrame, paths: DataFrame, band: float) -> DataFrame:
     """Per peer group and seasons ahead: who still played, and the range of their misses."""
     key = ["peer_group", "seasons_ahead"]
-    observed = f"explode(sequence(1, least(seasons_since, {_LONGEST_CAREER})))"
+    observed = "explode(sequence(1, seasons_since))"
     cohorts = starts.where("seasons_since > 0").groupBy(*_TRAITS, "seasons_since").count()
     peers = (
         _in_peer_groups(cohorts.withColumn("seasons_ahead", F.expr(observed)))
         .groupBy(key)
         .agg(F.sum("count").alias("peers"))
-        .where(f"peers >= {MIN_PEERS} OR peer_group.detail = 0")
     )
     misses = F.percentile_approx("miss", [(1 - band) / 2, (1 + band) / 2], 1000).alias("misses")
     played = _in_peer_groups(paths).groupBy(key).agg(F.count("*").alias("playing"), misses)
@@ -120,6 +121,29 @@ def _peer_outcomes(starts: DataFrame, paths: DataFrame, band: float) -> DataFram
     return outcomes.withColumn("play_chance", F.expr("coalesce(playing, 0) / peers"))
 
 
+def _blended(options: DataFrame) -> DataFrame:
+    """One outlook from those of a player's circles, each refining the wider ones by its size."""
+
+    def blend(value: str, size: str) -> str:
+        weight = f"c.{size} / (c.{size} + {PRIOR_PEERS})"
+        refine = f"(wider, c) -> wider + coalesce({weight} * (c.{value} - wider), 0)"
+        return f"aggregate(circles, circles[0].{value}, {refine})"
+
+    circle = F.struct("peer_group.detail", "peers", "play_chance", "playing", "misses")
+    return (
+        options.groupBy(*_TRAITS, "seasons_ahead")
+        .agg(F.sort_array(F.collect_list(circle)).alias("circles"))
+        .selectExpr(
+            *_TRAITS,
+            "seasons_ahead",
+            "element_at(circles, -1).peers AS peers",
+            f"{blend('play_chance', 'peers')} AS play_chance",
+            f"{blend('misses[0]', 'playing')} AS low_miss",
+            f"{blend('misses[1]', 'playing')} AS high_miss",
+        )
+    )
+
+
 def _in_peer_groups(rows: DataFrame) -> DataFrame:
     """Each row once for every circle of peers that it belongs to."""
     groups = ", ".join(

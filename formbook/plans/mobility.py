@@ -42,8 +42,9 @@ def roster_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
 def league_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How value changes when players go from one league to another between successive seasons.
 
-    ``net_change`` is the mean change beyond what is usual at the players' ages. If it is positive
-    by several ``standard_error``, the new league is the easier one.
+    ``net_change`` is the movers' mean change beyond what is usual at their ages, among stayers too.
+    If it is positive by several ``standard_error``, the new league is the easier one. A league's
+    ease is the mean of what players gained by entering it and lost by leaving it.
     """
     known = valued(read_archive(spark, data_dir)).where(F.col("name") != PLACEHOLDER_NAME)
     leagues = read_table(spark, data_dir, "teams").select("team", "league")
@@ -61,8 +62,9 @@ def league_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     usual = "sum(n * mean) OVER (PARTITION BY age) / sum(n) OVER (PARTITION BY age)"
     squares = "greatest(sum(n * (var + net * net)) - pow(sum(n * net), 2) / sum(n), 0)"
-    return (
+    routes = pin(
         by_age.withColumn("net", F.expr(f"mean - {usual}"))
+        .where("from_league != to_league")
         .groupBy("from_league", "to_league")
         .agg(
             F.sum("n").alias("moves"),
@@ -71,3 +73,11 @@ def league_translations(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"sqrt(try_divide({squares} / sum(n), sum(n) - 1)) AS standard_error"),
         )
     )
+    ends = "stack(2, to_league, net_change, from_league, -net_change) AS (league, gain)"
+    ease = routes.selectExpr("moves", ends).groupBy("league")
+    ease = ease.agg(F.expr("sum(moves * gain) / sum(moves)"))
+    return (
+        routes.join(ease.toDF("from_league", "from_ease"), "from_league")
+        .join(ease.toDF("to_league", "to_ease"), "to_league")
+        .select(*routes.columns, "from_ease", "to_ease")
+    )

@@ -25,8 +25,15 @@ WITH main AS MATERIALIZED (
 changes AS (
     SELECT a.league AS from_league, b.league AS to_league, b.z_total - a.z_total AS change,
            change - avg(change) OVER (PARTITION BY a.age) AS net
-    FROM main a JOIN main b ON b.name = a.name AND b.season = a.season + 1 WHERE a.age IS NOT NULL)
+    FROM main a JOIN main b ON b.name = a.name AND b.season = a.season + 1
+    WHERE a.age IS NOT NULL),
+moved AS MATERIALIZED (FROM changes WHERE from_league <> to_league),
+eases AS (
+    SELECT league, avg(if(league = to_league, net, -net)) AS ease
+    FROM (SELECT DISTINCT league FROM main) JOIN moved ON league IN (from_league, to_league)
+    GROUP BY league)
 SELECT from_league, to_league, count(*) AS moves, avg(change) AS mean_change,
-       avg(net) AS net_change, stddev_samp(net) / sqrt(count(*)) AS standard_error
-FROM changes GROUP BY ALL
+       avg(net) AS net_change, stddev_samp(net) / sqrt(count(*)) AS standard_error,
+       any_value(a.ease) AS from_ease, any_value(b.ease) AS to_ease
+FROM moved JOIN eases a ON a.league = from_league JOIN eases b ON b.league = to_league GROUP BY ALL
 """

@@ -7,11 +7,13 @@ import pytest
 
 from formbook.archive_sql import MAIN_ROWS, SCORED
 from formbook.basketball import CATEGORY_NAMES, MEASURES, PLACEHOLDER_NAME, POSITIONS, Z_COLUMNS
+from formbook.models import fitting
 from formbook.models.forecast import career_path_forecast
 from formbook.models.gaps import impute_untracked_stats, position_model
 from formbook.models.identity import resolve_player_identity
 from formbook.models.outlook import career_exit_model, next_season_model
 from formbook.models.styles import player_archetypes, style_components
+from formbook.plans.mobility import league_translations
 from formbook.plans.reliability import steadied_shooting
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import record, write_tables
@@ -109,7 +111,7 @@ def test_components_are_the_leading_eigenvectors(spark, data_dir):
 def test_forecasts_made_ten_years_ago_came_true(spark, sample_dir, tmp_path):
     past = run_sql("FROM player_seasons WHERE season <= 2005", sample_dir).to_pylist()
     forecast = fetched(career_path_forecast(spark, write_tables(tmp_path, player_seasons=past)))
-    active = {row["name"] for row in past if row["season"] == 2005}
+    active = {row["name"] for row in past if row["season"] == 2005} - {PLACEHOLDER_NAME}
     assert sorted(forecast.name[forecast.seasons_ahead == 1]) == sorted(active)
 
     outcomes = table(sample_dir, f"SELECT name, season, z_total FROM {MAIN_ROWS}")
@@ -122,6 +124,42 @@ def test_forecasts_made_ten_years_ago_came_true(spark, sample_dir, tmp_path):
     assert miss < 0.7 * (played.z_total - played.z_total.median()).abs().mean()
 
 
+def test_a_long_career_is_forecast_to_its_end_and_the_placeholder_not_at_all(spark, tmp_path):
+    careers = [(f"P{n}", 1960 + n % 5, 31) for n in range(20)]
+    careers += [("New", 2016, 1), (PLACEHOLDER_NAME, 1960, 57)]
+    seasons = [(name, debut + n, 19 + n) for name, debut, years in careers for n in range(years)]
+    records = [record(n, name, season, age=age) for n, (name, season, age) in enumerate(seasons)]
+    forecast = fetched(career_path_forecast(spark, write_tables(tmp_path, player_seasons=records)))
+    assert set(forecast.name) == {"New"}
+    assert sorted(forecast.seasons_ahead) == list(range(1, 31))
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, monkeypatch, caplog):
+    examples = spark.range(200).selectExpr("array(sin(id), id / 50) AS features", "id % 7 < 2 AS y")
+    fitting.probability(examples, "y")
+    assert "converge" not in caplog.text
+    monkeypatch.setattr(fitting, "_MAX_ITERATIONS", 1)
+    fitting.probability(examples, "y")
+    assert "did not converge" in caplog.text
+
+
+def test_a_planted_league_effect_is_recovered_from_movers_alone(spark, tmp_path):
+    def row(record_id, player, season, team):
+        points = 10.0 + player // 4 + 5 * (team == "E")
+        return {**record(0, f"P{player}", season, team=team, pts=points), "record_id": record_id}
+
+    routes = ["HH", "HE", "EH", "EE"] * 5
+    records = [row(2 * n + i, n, 2000 + i, way[i]) for n, way in enumerate(routes) for i in (0, 1)]
+    teams = [{"team": "H", "league": "hard"}, {"team": "E", "league": "easy"}]
+    found = league_translations(spark, write_tables(tmp_path, player_seasons=records, teams=teams))
+    gain = 5 / np.std([each["pts"] for each in records[::2]], ddof=1)
+    shown = found.select("from_league", "to_league", "moves", "net_change", "to_ease").collect()
+    assert sorted(map(tuple, shown)) == [
+        pytest.approx(("easy", "hard", 5, -gain, -gain)),
+        pytest.approx(("hard", "easy", 5, gain, gain)),
+    ]
+
+
 def test_identities_survive_damaged_names(spark, sample_dir, tmp_path):
     # The damage to the names is made up for the test.
     damages = {
@@ -167,7 +205,7 @@ def test_namesakes_and_lookalikes_stay_apart(spark, tmp_path, either_size):
     assert [row.player_id for row in found] == [1, 1, 1, 4, 4, 4, 7, 8]
 
 
-def test_namesakes_of_one_age_are_split_and_a_name_on_every_team_is_nobody(spark, tmp_path):
+def test_namesakes_of_one_age_are_followed_from_team_to_team(spark, tmp_path):
     def row(record_id, name, season, team, **style):
         values = record(0, name, season, age=season - 1980, team=team, mp=30.0, **style)
         return {**values, "record_id": record_id}
@@ -181,6 +219,44 @@ def test_namesakes_of_one_age_are_split_and_a_name_on_every_team_is_nobody(spark
     assert [row.player_id for row in found] == [10] * 3 + [20] * 3 + list(range(30, 40))
 
 
+GUARD = {"ast": 9.0, "trb": 2.0, "blk": 0.1}
+CENTRE = {"ast": 1.0, "trb": 12.0, "blk": 3.0}
+
+
+def career(name: str, born: int, teams: list[str], style: dict, first_age: int = 22) -> list[dict]:
+    aged = enumerate(teams, first_age)
+    return [record(0, name, born + age, age=age, team=team, mp=30.0, **style) for age, team in aged]
+
+
+def assert_one_id_each(spark, folder, people: list[list[dict]]) -> None:
+    rows = [(n, row) for n, rows in enumerate(people) for row in rows]
+    records = [{**row, "record_id": number} for number, (_, row) in enumerate(rows)]
+    teams = [{"team": team} for team in {row["team"] for row in records} - {"TOT"}]
+    data_dir = write_tables(folder, player_seasons=records, teams=teams)
+    ids = fetched(resolve_player_identity(spark, data_dir)).sort_values("record_id").player_id
+    assert list(ids.factorize()[0]) == [n for n, _ in rows]
+
+
+@pytest.mark.parametrize("crowd", [9, 200])
+def test_any_number_of_namesakes_get_one_id_each(spark, tmp_path, crowd):
+    people = [career("John Smith", 1970, [f"T{n}"] * 5, GUARD) for n in range(crowd)]
+    assert_one_id_each(spark, tmp_path, people)
+
+
+def test_namesakes_are_not_chained_by_birth_years_or_by_following_each_other(spark, tmp_path):
+    people = [career("Al West", 1960 + 2 * n, [f"T{n}"], [GUARD, CENTRE][n % 2]) for n in range(6)]
+    people += [career("Bo East", 1970, ["A", "A", "A", "TOT", "B", "A"], GUARD)]
+    people += [career("Bo East", 1970, ["C"] * 3, CENTRE, first_age=28)]
+    assert_one_id_each(spark, tmp_path, people)
+
+
+def test_other_placeholders_on_a_roster_do_not_undo_a_match(spark, tmp_path):
+    known = career("Al West", 1970, ["A"] * 3, GUARD)
+    known[1] |= {"name": PLACEHOLDER_NAME, "trb": 2.4}
+    unlike = [[{**known[1], "trb": trb, "blk": 25.0}] for trb in (1.9, 2.1, 2.2, 2.5)]
+    assert_one_id_each(spark, tmp_path, [known, *unlike])
+
+
 @pytest.mark.parametrize("seasons", [[2011, 2012, 2013], [1980, 2009, 2010, 2011, 2012]])
 def test_models_answer_with_little_or_nothing_to_learn_from(spark, tmp_path, seasons):
     blank = dict.fromkeys(["age", "gp", *MEASURES])
