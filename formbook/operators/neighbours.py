@@ -2,12 +2,11 @@
 
 Rows are sorted along several randomly turned and shifted Z-order curves, and each is compared with
 the few hundred rows around it on each curve (Zhang, Li and Jestes, 2012). Close rows that one curve
-separates meet on another. Range partitioning keeps tasks even wherever the rows crowd, and there is
-no index to fit or broadcast.
+separates meet on another. A curve is cut by exact position into even blocks that overlap, so the
+matches don't depend on how the rows are partitioned, and there is no index to fit or broadcast.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -15,28 +14,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.vectors import euclidean
-from formbook.operators.joins import Lookup
-from formbook.operators.ordering import top_k
+from formbook.operators.joins import Lookup, attach
+from formbook.operators.ordering import position, scan_in_order, top_k
 from formbook.runtime import pin, pin_and_count
 
 # Rows are matched in runs of this length, each against itself and the rows within reach of it.
 _RUN = 256
 _REACH = 320
+_BLOCK = 16 * _RUN
 
 # A curve repeats after this distance, which suits coordinates with a deviation near 1.
 _CURVE_PERIOD = 8.0
 
 _TWINS = ["twin_a", "twin_b"]
 
-_Batches = Iterator[pa.RecordBatch]
 
-
-def approximate_neighbours(rows: DataFrame, dimensions: int, k: int) -> DataFrame:
+def approximate_neighbours(rows: DataFrame, dimensions: int, k: int, curves: int = 8) -> DataFrame:
     """``id, place, match_id, distance``: for each row, ``k`` near rows of other owners.
 
     ``rows`` has a unique bigint ``id``, an ``owner`` and a standardised ``vector``. Distances are
-    exact, and a row gets fewer than ``k`` matches only if fewer exist. About nine in ten matches
-    are among the true nearest; larger tables get more curves to keep it so.
+    exact, and a row gets fewer than ``k`` matches only if fewer exist. Over nine in ten matches
+    are among the true nearest, and more ``curves`` find more of them.
     """
     # Rows equal in owner and vector share their answer, and nobody needs more than k of them.
     keyed = rows.selectExpr(
@@ -47,12 +45,14 @@ def approximate_neighbours(rows: DataFrame, dimensions: int, k: int) -> DataFram
         "xxhash64(vector, owner) AS twin_b",
     )
     points, total = pin_and_count(top_k(keyed, _TWINS, ["id"], k).drop("place"))
-    curves = 2 + int(math.log10(max(total, 1)))
+    keys = F.posexplode(_curve_keys(dimensions, curves)).alias("curve", "key")
+    order = ["key", "twin_a", "id"]
+    placed = scan_in_order(pin(points.select("*", keys)), ["curve"], order, spot=position())
+    blocks = f"sequence((spot - {_REACH}) div {_BLOCK}, (spot + {_REACH}) div {_BLOCK})"
     found = (
-        points.select("*", F.posexplode(_curve_keys(dimensions, curves)).alias("curve", "key"))
-        .repartitionByRange("curve", "key", "twin_a")
-        .sortWithinPartitions("curve", "key", "twin_a")
-        .mapInArrow(
+        placed.withColumn("block", F.explode(F.expr(blocks)))
+        .groupBy("curve", "block")
+        .applyInArrow(
             _window_search(dimensions, k),
             "twin_a bigint, twin_b bigint, matches array<struct<distance double, id bigint>>",
         )
@@ -60,7 +60,7 @@ def approximate_neighbours(rows: DataFrame, dimensions: int, k: int) -> DataFram
     answers = Lookup(_nearest(found, k), _TWINS)
     short = answers.table.where(F.size("matches") < k)
     if not short.isEmpty():
-        spares = _spare_matches(points.join(short, _TWINS), points, dimensions, k)
+        spares = _spare_matches(short, pin(placed.where("curve = 0")), total, dimensions, k)
         answers = Lookup(_nearest(answers.table.union(spares), k), _TWINS)
     return (
         answers.attach(keyed.select("id", *_TWINS))
@@ -74,16 +74,32 @@ def _nearest(found: DataFrame, k: int) -> DataFrame:
     return found.groupBy(_TWINS).agg(F.slice(F.sort_array(candidates), 1, k).alias("matches"))
 
 
-def _spare_matches(short: DataFrame, points: DataFrame, dimensions: int, k: int) -> DataFrame:
+def _spare_matches(
+    short: DataFrame, curve: DataFrame, length: int, dimensions: int, k: int
+) -> DataFrame:
     """Further matches for points that saw almost only their own owner's rows on every curve.
 
-    Among 2k points, of which no owner has more than k, everyone finds k of other owners.
+    They look on along one curve, both ways, at the adjacent stretch of each doubling length. A
+    stretch offers its 2k closest points of which no owner has more than k, so everyone finds the
+    next k points of other owners on either side.
     """
-    spares = pin(top_k(points, ["owner"], ["id"], k).orderBy("id").limit(2 * k))
-    as_array = spares.agg(F.collect_list(F.struct("id", "owner", "vector"))).scalar()
+    levels = f"sequence({_RUN.bit_length() - 1}, {max(length, _RUN).bit_length()})"
+    stretch = ["level", "way", "stretch"]
+
+    def in_stretches(points: DataFrame) -> DataFrame:
+        return points.selectExpr("*", f"explode({levels}) AS level").selectExpr(
+            "*", "shiftright(spot, level) AS stretch", "explode(array(-1, 1)) AS way"
+        )
+
+    looking = in_stretches(pin(curve.join(short, _TWINS)))
+    looking = looking.withColumn("stretch", F.expr("stretch + way"))
+    seen = attach(in_stretches(curve), looking.select(stretch).distinct(), stretch, "semi")
+    varied = top_k(seen, [*stretch, "owner"], ["way * spot"], k)
+    offered = top_k(varied, stretch, ["way * spot"], 2 * k)
+    spares = offered.select(*stretch, F.struct("id", "owner", "vector").alias("spare"))
     distance = euclidean("vector", "spare.vector", dimensions).alias("distance")
     return (
-        short.withColumn("spare", F.explode(as_array))
+        attach(looking, spares, stretch, "inner")
         .where("spare.owner != owner AND NOT array_contains(matches.id, spare.id)")
         .select(*_TWINS, F.array(F.struct(distance, "spare.id")).alias("matches"))
     )
@@ -108,8 +124,8 @@ def _curve_keys(dimensions: int, curves: int) -> Column:
     return interleaved("vector")
 
 
-def _window_search(dimensions: int, k: int) -> Callable[[_Batches], _Batches]:
-    """For batches sorted along the curves, each row's ``k`` nearest among the rows around it."""
+def _window_search(dimensions: int, k: int) -> Callable[[pa.Table], pa.Table]:
+    """For a block of a curve, each row's ``k`` nearest among the rows around it."""
     run, reach = _RUN, _REACH
 
     def nearest_positions(vectors: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -129,7 +145,8 @@ def _window_search(dimensions: int, k: int) -> Callable[[_Batches], _Batches]:
                 cost[each, best] = np.inf
         return found
 
-    def matches_on_curve(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def search(block: pa.Table) -> pa.Table:
+        (batch,) = block.sort_by("spot").combine_chunks().to_batches()
         vectors = batch["vector"].flatten().to_numpy().reshape(-1, dimensions)
         found = nearest_positions(vectors, batch["owner"].dictionary_encode().indices.to_numpy())
         row, place = np.nonzero(found >= 0)
@@ -137,11 +154,6 @@ def _window_search(dimensions: int, k: int) -> Callable[[_Batches], _Batches]:
         distance = np.sqrt(sum((vectors[row] - vectors[match]).T ** 2))
         pairs = pa.StructArray.from_arrays([distance, batch["id"].take(match)], ["distance", "id"])
         matches = pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(batch) + 1)), pairs)
-        return batch.select(["twin_a", "twin_b"]).append_column("matches", matches)
-
-    def search(batches: _Batches) -> _Batches:
-        for batch in batches:
-            curve = batch["curve"].to_numpy()
-            yield from (matches_on_curve(batch.filter(curve == one)) for one in np.unique(curve))
+        return pa.table(batch.select(["twin_a", "twin_b"]).append_column("matches", matches))
 
     return search

@@ -1,7 +1,5 @@
 """How player value rises and falls with age."""
 
-import math
-from itertools import accumulate
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +17,7 @@ from formbook.archive import (
 from formbook.basketball import CATEGORY_NAMES, Z_COLUMNS
 from formbook.operators.careers import curves
 from formbook.operators.effects import within_effects
-from formbook.operators.joins import Lookup, attach
+from formbook.operators.joins import attach
 from formbook.runtime import pin
 from formbook.sources.tables import read_archive
 
@@ -30,10 +28,6 @@ CURVE_QUANTITIES = {
     "delta_n": "delta_n",
 }
 
-# From this many players on, the mean of redrawn careers is taken to be normally distributed.
-_MANY_PLAYERS = 200
-_REDRAWS = 400
-
 
 def aging_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value and its change by age and by experience; a debut counts for values, not for changes."""
@@ -118,9 +112,9 @@ def next_season_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_curve_intervals(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
     """Confidence bands on mean value by age, with players rather than rows as independent.
 
-    The bands are the percentiles of the mean when whole careers are redrawn. At an age with few
-    players they are found by redrawing. With many, the redrawn means are normal, and their
-    deviation is the cluster-robust standard error, which takes a single sum.
+    The bands estimate the percentiles of the mean when whole careers are redrawn. They are normal
+    ones around the mean, with the cluster-robust standard error, and held within the values that
+    occur at that age, as a redrawn mean would be.
     """
     shares = pin(
         valued(read_archive(spark, data_dir))
@@ -138,34 +132,10 @@ def age_curve_intervals(spark: SparkSession, data_dir: str, level: float = 0.95)
         F.count("*").alias("players"),
         F.expr("sum(total) / sum(n) AS z_avg"),
     )
-    shares = Lookup(ages, ["age"]).attach(shares, "inner")
-    tail = (1 - level) / 2
-    error = f"{NormalDist().inv_cdf(1 - tail)} * sqrt(sum(pow(total - n * z_avg, 2))) / row_count"
-    by_formula = (
-        shares.where(F.col("players") >= _MANY_PLAYERS)
-        .groupBy(ages.columns)
-        .agg(F.expr(f"z_avg - {error} AS z_low"), F.expr(f"z_avg + {error} AS z_high"))
-    )
-    few = shares.where(F.col("players") < _MANY_PLAYERS)
-    return by_formula.unionByName(_redrawn_bands(few, ages.columns, tail))
-
-
-def _redrawn_bands(shares: DataFrame, age_columns: list[str], tail: float) -> DataFrame:
-    """Poisson bootstrap: how often a name is drawn follows from its hash, so reruns agree."""
-    uniform = f"pmod(xxhash64(name, draw), {2**32}) / {2**32}"
-    poisson_cdf = accumulate(1 / (math.e * math.factorial(k)) for k in range(8))
-    times = " + ".join(f"int(uniform > {bound})" for bound in poisson_cdf)
-    mean = "greatest(min(lowest), least(max(highest), sum(times * total) / sum(times * n)))"
-    return (
-        shares.withColumn("draw", F.expr(f"explode(sequence(1, {_REDRAWS}))"))
-        .withColumn("uniform", F.expr(uniform))
-        .withColumn("times", F.expr(times))
-        .where("times > 0")
-        .groupBy(*age_columns, "draw")
-        .agg(F.expr(f"{mean} AS mean"))
-        .groupBy(age_columns)
-        .agg(
-            F.expr(f"percentile_disc({tail}) WITHIN GROUP (ORDER BY mean) AS z_low"),
-            F.expr(f"percentile_disc({1 - tail}) WITHIN GROUP (ORDER BY mean) AS z_high"),
-        )
-    )
+    deviations = NormalDist().inv_cdf((1 + level) / 2)
+    margin = f"{deviations}D * sqrt(sum(pow(total - n * z_avg, 2))) / row_count"
+    bounds = [
+        F.expr(f"greatest(min(lowest), least(max(highest), z_avg {sign} {margin})) AS {name}")
+        for name, sign in (("z_low", "-"), ("z_high", "+"))
+    ]
+    return attach(shares, ages, ["age"], "inner").groupBy(ages.columns).agg(*bounds)

@@ -12,6 +12,7 @@ from formbook.plans.aging import age_curve_intervals
 from formbook.plans.comparables import approx_similar_seasons
 from formbook.plans.summaries import PERCENTS, approx_distinct_players, approx_season_quantiles
 from tests.compare import assert_same_rows, run_sql
+from tests.made_up import record, write_tables
 
 
 @pytest.fixture
@@ -85,3 +86,33 @@ def test_an_owner_of_nearly_all_rows_still_gets_every_match_there_is(spark, stra
     assert not matches.duplicated(["id", "match_id"]).any()
     assert (matches.id < 5000).sum() == 5000 * min(strangers, 5)
     assert (matches.id >= 5000).sum() == 5 * strangers
+
+
+def test_matches_do_not_depend_on_batches_or_partitions(spark, set_conf):
+    vector = ", ".join(f"sin(id * {axis + 1}.1)" for axis in range(9))
+    rows = spark.range(9000).selectExpr("id", "id div 3 AS owner", f"array({vector}) AS vector")
+    usual = approximate_neighbours(rows, dimensions=9, k=5, curves=2).toArrow()
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    set_conf("spark.sql.shuffle.partitions", "3")
+    assert_same_rows(approximate_neighbours(rows.repartition(5), 9, 5, curves=2), usual)
+
+
+def test_a_row_among_its_owners_others_is_matched_nearby_and_not_by_id(spark):
+    rows = spark.range(9010).selectExpr(
+        "id",
+        "if(id BETWEEN 5000 AND 8999, -1, id) AS owner",
+        "array(if(id < 5000, 3D, 0D) + id / 1e6) AS vector",
+    )
+    matches = approximate_neighbours(rows, dimensions=1, k=5).where("id BETWEEN 5000 AND 8999")
+    # At either end of the run, up to 576 rows see the distant ones on a curve and settle for those.
+    assert matches.where("distance < 1").count() >= (4000 - 2 * 576) * 5
+
+
+def test_one_more_player_hardly_moves_a_band(spark, tmp_path):
+    def width(players: int) -> float:
+        names = [f"P{min(n, players - 1)}" for n in range(300)]
+        records = [record(n, name, 2000, pts=5.0 + 20 * (n >= 200)) for n, name in enumerate(names)]
+        folder = write_tables(tmp_path / str(players), player_seasons=records)
+        return age_curve_intervals(spark, folder).selectExpr("z_high - z_low").first()[0]
+
+    assert width(199) == pytest.approx(width(200), rel=0.05)
