@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.basketball import MEASURES, PLACEHOLDER_NAME, TRADED_TOTAL
-from formbook.operators.joins import attach
-from formbook.operators.ordering import last_rows
-from formbook.runtime import saved, work_folder
+from formbook.operators.joins import Lookup, attach
+from formbook.operators.ordering import last_rows, running_total, scan_in_order
+from formbook.runtime import pin, saved, work_folder
 from formbook.sources.tables import read_archive, read_table
 
 _SHOTS = ["fg", "fg3", "fg2", "ft"]
 
+# The critical value of the two-sample Kolmogorov-Smirnov test at the 0.1% level.
+DRIFT_LEVEL = 1.95
+
 # When a row breaks each rule. The margins allow for averages that are rounded to one decimal.
 CONSISTENCY_RULES = {
     "made_over_attempts": " OR ".join(f"{shot} > {shot}a" for shot in _SHOTS),
@@ -41,6 +44,45 @@ def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def season_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which measures' whole distribution shifted from one season to the next that is present.
+
+    Scores are relative to the season, and so hide rule changes, new tracking and bad loads.
+    ``distance`` is the exact Kolmogorov-Smirnov statistic, with missing values as 0. It is taken
+    from a table of how often each value occurs, so the records themselves are never sorted.
+    """
+    records = read_archive(spark, data_dir).fillna(0.0, MEASURES)
+    pairs = pin(
+        records.groupBy("season")
+        .agg(F.count("*").alias("row_count"))
+        .selectExpr(
+            "season",
+            "lag(season) OVER (ORDER BY season) AS previous_season",
+            "row_count",
+            "lag(row_count) OVER (ORDER BY season) AS previous_count",
+        )
+        .where("previous_season IS NOT NULL")
+    )
+    roles = Lookup(pairs.withColumn("of", F.explode(F.array("season", "previous_season"))), ["of"])
+    values = records.unpivot(F.col("season").alias("of"), MEASURES, "measure", "x")
+    frequencies = pin(
+        roles.attach(values.groupBy("of", "measure", "x").count(), "inner")
+        .groupBy(*pairs.columns, "measure", "x")
+        .agg(
+            F.expr("sum(if(of = season, count, 0)) AS now"),
+            F.expr("sum(if(of = season, 0, count)) AS before"),
+        )
+    )
+    totals = {"up_to_now": running_total("now"), "up_to_before": running_total("before")}
+    return (
+        scan_in_order(frequencies, ["season", "measure"], ["x"], **totals)
+        .groupBy("season", "measure", *pairs.columns[1:])
+        .agg(F.expr("max(abs(up_to_now / row_count - up_to_before / previous_count)) AS distance"))
+        .withColumn("threshold", DRIFT_LEVEL * F.expr("sqrt(1 / row_count + 1 / previous_count)"))
+        .withColumn("drifted", F.expr("distance > threshold"))
+    )
+
+
 def stat_consistency_checks(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

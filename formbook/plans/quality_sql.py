@@ -13,6 +13,22 @@ SELECT season, measure, count(*) AS row_count, count(*) FILTER (x IS NULL) AS nu
 FROM ({_LONG}) GROUP BY season, measure
 """
 
+SEASON_DRIFT_SQL = f"""
+WITH pairs AS (
+    SELECT season, lag(season) OVER (ORDER BY season) AS previous_season, count(*) AS row_count,
+           lag(count(*)) OVER (ORDER BY season) AS previous_count
+    FROM player_seasons GROUP BY season QUALIFY previous_season IS NOT NULL),
+gaps AS (
+    SELECT pairs.*, measure,
+           count(*) FILTER (long.season = pairs.season) OVER up_to / row_count
+           - count(*) FILTER (long.season < pairs.season) OVER up_to / previous_count AS gap
+    FROM pairs JOIN ({_LONG}) long ON long.season BETWEEN previous_season AND pairs.season
+    WINDOW up_to AS (PARTITION BY pairs.season, measure ORDER BY coalesce(x, 0)))
+SELECT season, measure, previous_season, row_count, previous_count, max(abs(gap)) AS distance,
+       1.95 * sqrt(1 / row_count + 1 / previous_count) AS threshold, distance > threshold AS drifted
+FROM gaps GROUP BY season, measure, previous_season, row_count, previous_count
+"""
+
 STAT_CONSISTENCY_CHECKS_SQL = """
 SELECT * FROM (
     SELECT record_id, unnest([
