@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from formbook.basketball import DEFAULT_YEARS
 from formbook.ingest import EXPORT_PREFIX
 from formbook.jobs.clean import DEFAULT_RAW_DIR, DEFAULT_STAGING_DIR, run_clean
+from formbook.jobs.handover import hand_over
 from formbook.jobs.rebuild import run_rebuild
 from formbook.jobs.reload import ExportMirror
 from formbook.jobs.score import run_score
@@ -75,6 +76,11 @@ def run_report(
         result.show()
 
 
+def run_handover(spark: SparkSession, staging_dir: str, database: str) -> None:
+    """Replace the three result tables from the staging folder, and print their audit."""
+    hand_over(spark, staging_dir, database).show(1000, truncate=False)
+
+
 def run_reload(spark: SparkSession, raw_dir: str, target: str) -> None:
     """Bring the tables under a target folder up to each export's latest download."""
     ExportMirror(spark, target).reload(raw_dir)
@@ -115,14 +121,15 @@ def _parser() -> argparse.ArgumentParser:
 
     clean, score = command("clean", run_clean), command("score", run_score)
     trend, rebuild = command("trend", run_trend), command("rebuild", run_rebuild)
+    handover = command("handover", run_handover)
     for job in (clean, rebuild):
         years = (DEFAULT_YEARS[0], DEFAULT_YEARS[-1])
         job.add_argument("raw_dir", nargs="?", default=DEFAULT_RAW_DIR)
         job.add_argument("--years", nargs=2, type=int, default=years, metavar=("FIRST", "LAST"))
         job.add_argument("--prefix", default=EXPORT_PREFIX, help="file name up to the year")
-    for job in (clean, score, rebuild):
+    for job in (clean, score, rebuild, handover):
         job.add_argument("staging_dir", nargs="?", default=DEFAULT_STAGING_DIR)
-    for job in (score, trend, rebuild):
+    for job in (score, trend, rebuild, handover):
         job.add_argument("database", nargs="?", default="default")
         job.add_argument(
             "--hive",

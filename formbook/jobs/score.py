@@ -3,10 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from formbook.basketball import CATEGORIES, CATEGORY_NAMES, MEASURES
-from formbook.ingest import TYPED_FIELDS, with_fields, with_verdict
+from formbook.ingest import TYPED_FIELDS, parsed_lines
 from formbook.jobs.clean import DEFAULT_STAGING_DIR
 from formbook.operators.careers import with_experience
 from formbook.operators.scoring import Baseline
@@ -35,25 +34,26 @@ _HEADINGS = {
 
 
 def run_score(
-    spark: SparkSession, staging_dir: str = DEFAULT_STAGING_DIR, database: str = "default"
+    spark: SparkSession,
+    staging_dir: str = DEFAULT_STAGING_DIR,
+    database: str = "default",
+    rejected_table: str | None = REJECTED_TABLE,
 ) -> None:
     """Replace the table ``player`` with one scored row per usable line of the staging folder.
 
-    Unusable lines don't stop the job: each is saved in ``player_rejected`` with its file and the
-    reason. The text is parsed once, into Parquet, so the passes for the season statistics read only
-    the columns that they need.
+    Unusable lines don't stop the job. They are counted in the log, and saved with their file and
+    the reason in ``rejected_table``, if there is one. The text is parsed once, into Parquet, so the
+    passes for the season statistics read only the columns that they need.
     """
-    lines = with_fields(with_verdict(read_staged_text(spark, staging_dir)))
-    parsed, counts = measured(
-        lines.withColumn("line", F.expr("if(reason IS NULL, NULL, line)")),
-        lines="count(*)",
-        rejected="count(reason)",
-    )
-    rejected = parsed.where("reason IS NOT NULL").select("file_path", "line", "reason", "field_no")
-    replace_catalog_table(rejected, database, REJECTED_TABLE)
+    lines = parsed_lines(read_staged_text(spark, staging_dir))
+    parsed, counts = measured(lines, lines="count(*)", rejected="count(reason)")
+    if rejected_table:
+        rejected = parsed.where("reason IS NOT NULL")
+        columns = ["file_path", "line", "reason", "field_no"]
+        replace_catalog_table(rejected.select(columns), database, rejected_table)
     if counts["rejected"]:
-        table = f"{database}.{REJECTED_TABLE}"
-        log.warning("Rejected %d of %d lines; see %s", counts["rejected"], counts["lines"], table)
+        details = f"; see {database}.{rejected_table}" if rejected_table else ""
+        log.warning("Rejected %d of %d lines%s", counts["rejected"], counts["lines"], details)
 
     accepted = parsed.where("reason IS NULL").selectExpr(*TYPED_FIELDS)
     replace_catalog_table(player_table(accepted), database, PLAYER_TABLE)
@@ -62,8 +62,9 @@ def run_score(
 def player_table(rows: DataFrame) -> DataFrame:
     """Score typed rows against their year, in the 51 columns of the table ``player``.
 
-    The table has no nulls. A category in which a whole year is equal scores NaN, and so do that
-    year's totals, which shows that they can't be compared with those of other years.
+    The table has no nulls. A category in which a whole year is equal scores NaN, and so does that
+    year's ``nTOT``, which shows that it can't be compared with other years'. ``zTOT`` adds the two
+    shooting impacts instead of their z-scores, so only the other seven categories can make it NaN.
     """
     baseline = Baseline(rows, ["year"], CATEGORIES, undefined_as_nan=True)
     columns = {

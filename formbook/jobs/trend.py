@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from formbook.jobs.score import PLAYER_TABLE
 from formbook.operators.careers import curves, with_changes
 from formbook.runtime import pin
-from formbook.sources.catalog import read_catalog_table, replace_catalog_table
+from formbook.sources.catalog import read_catalog_table, replace_catalog_table, with_row_id
 
 TREND_TABLES = {"age": "age_trend", "experience": "exp_trend"}
 
@@ -26,10 +26,8 @@ def value_trends(player: DataFrame) -> DataFrame:
     Like ``player``, the result marks what is undefined with NaN: a career's first change, any mean
     that such a change enters, and the deviation of one row. The report ``aging_curves`` skips them.
     """
-    # The table has no key. A pinned id puts repeated rows in an order that every pass agrees on.
-    rows = player.select("name", "experience", "year", "team", "age", "zTOT", "nTOT")
     changes = with_changes(
-        pin(rows.withColumn("row_id", F.monotonically_increasing_id())),
+        with_row_id(player, "name", "experience", "year", "team", "age", "zTOT", "nTOT"),
         entity=["name"],
         order=["experience", "year", "team", "zTOT", "nTOT"],
         row_id="row_id",

@@ -63,7 +63,7 @@ class Baseline:
 
     Usually the rated rows are the pool itself. They may also be a wider set or a stream; rows of a
     cohort that the pool lacks get null totals. Undefined scores are null and add nothing to the
-    totals, unless ``undefined_as_nan`` makes them and the totals NaN.
+    totals, unless ``undefined_as_nan`` makes them, and the totals that they enter, NaN.
 
     Statistics are aggregated and joined back, never taken from a window, so no cohort has to fit
     one task. They are computed on first use.

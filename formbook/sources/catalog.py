@@ -1,6 +1,15 @@
 """Catalog tables and session views."""
 
+import logging
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from formbook.runtime import pin
+from formbook.sources.folders import Location
+
+log = logging.getLogger(__name__)
 
 
 def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
@@ -8,15 +17,35 @@ def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFr
     return spark.read.table(f"{database}.{table}")
 
 
+def is_managed(spark: SparkSession, database: str, table: str) -> bool:
+    """Whether the catalog owns the table's files, and so removes them when it is dropped."""
+    return spark.catalog.getTable(f"{database}.{table}").tableType == "MANAGED"
+
+
 def replace_catalog_table(rows: DataFrame, database: str, table: str) -> None:
-    """Replace a table of an existing database with ``rows``, stored as Parquet.
+    """Replace a table of an existing database with a managed Parquet table of ``rows``.
+
+    The table enters the catalog only when its files are complete. Files that lie in its place
+    without belonging to it, as after a stopped run, are set aside for somebody to look at.
+    """
+    spark = rows.sparkSession
+    location = Location(spark, spark.catalog.getDatabase(database).locationUri) / table
+    spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
+    if location.exists():
+        log.warning("Files that no table owns were moved to %s", location.set_aside().path)
+    rows.write.format("parquet").saveAsTable(f"{database}.{table}")
+
+
+def with_row_id(rows: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of a table without a key, and a ``row_id`` on which every pass over them agrees.
 
-    The table enters the catalog only when its files are complete. Naming its usual location
-    explicitly lets Spark overwrite the files of a stopped run, which it would otherwise refuse.
+    A Parquet row is known by its place in its file. Any other rows are numbered and pinned.
     """
-    location = f"{rows.sparkSession.catalog.getDatabase(database).locationUri}/{table}"
-    writer = rows.write.format("parquet").mode("overwrite").option("path", location)
-    writer.saveAsTable(f"{database}.{table}")
+    try:
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        return rows.select(*columns, place.alias("row_id"))
+    except AnalysisException:
+        return pin(rows.select(*columns, F.monotonically_increasing_id().alias("row_id")))
 
 
 def query_view(rows: DataFrame, view: str, question: str) -> DataFrame:

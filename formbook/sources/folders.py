@@ -57,6 +57,14 @@ class Location:
         finally:
             stream.close()
 
+    def set_aside(self) -> "Location":
+        """Free this path by giving what lies there a new name beside it, and return that."""
+        aside = Location(self.spark, f"{self.path.rstrip('/')}.leftover-{uuid.uuid4().hex}")
+        file_system, path = self._resolve()
+        if not file_system.rename(path, aside._resolve()[1]):
+            raise OSError(f"Could not rename {self.path}")
+        return aside
+
     def new_subfolder(self, label: str) -> "OwnFolder":
         """A subfolder under a name that nothing has used yet."""
         return OwnFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path)

@@ -5,13 +5,17 @@ import uuid
 
 import pytest
 
+from formbook.basketball import BOX_SCORE, CATEGORY_NAMES
+from formbook.ingest import accepted_rows, clean_exports
 from formbook.jobs.clean import run_clean
+from formbook.jobs.handover import hand_over
 from formbook.jobs.rebuild import run_rebuild
 from formbook.jobs.score import run_score
 from formbook.jobs.trend import read_trends, value_trends
+from formbook.plans.workings import nested_score_records
 from formbook.sources.text import read_staged
 from tests.compare import assert_same_rows
-from tests.made_up import HEADER, export_line, record, write_files
+from tests.made_up import HEADER, export_line, record, write_files, write_tables
 from tests.three_seasons import CATEGORY_SCORES, EXPORTS, TOTALS
 
 NAN = float("nan")
@@ -126,6 +130,54 @@ def test_score_reports_bad_lines_and_marks_undefined_scores(spark, tmp_path, sta
     assert sum(row.zPTS for row in rows) == near(0)
 
 
+def test_a_constant_shooting_rate_spoils_only_the_normalised_total(spark, tmp_path, database):
+    lines = [export_line(record(number, "Al", 1980, ft_pct=0.7)) for number in range(3)]
+    raw = write_files(tmp_path / "raw", {"season_1980": lines})
+    run_rebuild(spark, raw, str(tmp_path / "staging"), database)
+    for row in spark.table(f"{database}.player").collect():
+        assert [name for name, x in row.asDict().items() if x != x] == ["zFT", "nFT", "nTOT"]
+    trend = read_trends(spark, database).first()
+    assert math.isnan(trend.valueN_mean) and not math.isnan(trend.valueZ_mean)
+
+
+def test_nested_records_hold_the_known_scores(spark, tmp_path):
+    raw = [(name, line) for name, lines in EXPORTS.items() for line in lines]
+    typed = accepted_rows(clean_exports(spark.createDataFrame(raw, ["file_name", "line"])))
+    records = [{**row.asDict(), "season": row.year} for row in typed.collect()]
+    nested = nested_score_records(spark, write_tables(tmp_path, player_seasons=records))
+    rows = {(row.name, row.season): row for row in nested.collect()}
+    for source in records:
+        row = rows[source["name"], source["season"]]
+        assert row.raw_stats.asDict() == {measure: source[measure] for measure in BOX_SCORE}
+        assert (row.z_total, row.n_total) == near(TOTALS[row.name, row.season][1:])
+    ada = rows["Ada North", 1980]
+    for category, expected in zip(CATEGORY_NAMES, CATEGORY_SCORES.values(), strict=True):
+        assert (ada.z_scores[category], ada.n_scores[category]) == near(expected)
+
+
+def test_handed_over_tables_are_managed_and_others_untouched(spark, tmp_path, staging, database):
+    spark.range(3).write.saveAsTable(f"{database}.player_rejected")
+    spark.range(1).write.saveAsTable(f"{database}.player", path=str(tmp_path / "database/player"))
+    run_clean(spark, write_files(tmp_path / "raw", EXPORTS), staging)
+    audit = hand_over(spark, staging, database).toArrow()
+    assert_same_rows(hand_over(spark, staging, database), audit)
+
+    columns = {(row["table_name"], row["column_name"]): row for row in audit.to_pylist()}
+    assert len(columns) == 93 and all(row["managed"] for row in columns.values())
+    total = list(columns["player", "zTOT"].values())
+    assert total[2:] == [41, "double", True, 12, 0, near(-3.994182), near(7.287951)]
+    assert columns["exp_trend", "deltaZ_mean"]["nan_count"] == 1
+    assert spark.table(f"{database}.player_rejected").count() == 3
+    spark.sql(f"DROP TABLE {database}.player")
+    assert not (tmp_path / "database/player").exists()
+
+
+def test_empty_tables_are_handed_over_with_all_their_columns(spark, tmp_path, staging, database):
+    write_files(tmp_path / "staging", {"year=1980/a.csv": ["short"]})
+    audit = hand_over(spark, staging, database).select("row_count", "nan_count", "lowest").collect()
+    assert list(map(tuple, audit)) == [(0, 0, None)] * 93
+
+
 def test_score_refuses_what_a_stopped_clean_job_left(spark, tmp_path, staging, database):
     write_files(tmp_path / "staging", {"year=1980/done.csv": ["x"], "_temporary/0/half": ["y"]})
     with pytest.raises(FileNotFoundError, match="no finished staging data"):
