@@ -8,7 +8,7 @@ around them, sorted, and compared with their neighbours to the right and to the
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +30,7 @@ from formbook.llm.tasks import (
     text_chunks,
     with_text_hash,
 )
-from formbook.llm.texts import Words, flat_bytes, split_words, true_runs
+from formbook.llm.texts import Words, flat_bytes, split_words
 from formbook.operators.joins import attach
 from formbook.runtime import pin, pin_result
 
@@ -39,7 +39,7 @@ _SUFFIXES_AT_ONCE = 2**14
 
 
 def drop_repeated_passages(
-    docs: DataFrame, min_words: int = 50, bucket_size: int = 2**14
+    docs: DataFrame, min_words: int = 50, bucket_size: int = 1024
 ) -> DataFrame:
     """Find every run of ``min_words`` or more words that also occurs under another ``doc_id``.
 
@@ -59,14 +59,16 @@ def drop_repeated_passages(
 
     def find() -> DataFrame:
         suffixes = _shared_suffixes(docs.where("doc_id IS NOT NULL"), sampling)
-        return _repeated_windows(_in_buckets(suffixes, min_words, bucket_size), sampling)
+        marks = _repeated_windows(_in_buckets(suffixes, min_words, bucket_size), sampling)
+        runs = "doc_id long, text_hash long, shared array<int>, removed array<int>"
+        return map_batches(marks, sampling.merge, runs)
 
     marked = attach(docs, pin_result(docs.sparkSession, find), ROW_KEY)
     schema = (
         "doc_id long, n_words long, repeated_words long, "
         "spans array<struct<start: long, end: long>>, removed_words long, text string"
     )
-    return map_texts(marked, partial(_cut, min_words=min_words), schema)
+    return map_texts(marked, _cut, schema)
 
 
 class _Suffixes(NamedTuple):
@@ -150,6 +152,21 @@ class _Sampling:
             earlier[rows] |= bit * (lowest[match] < first[rows])
         yield batch["anchor"], batch["context_hash"], first, shared, earlier
 
+    def merge(self, batches: Batches) -> Iterator[Columns]:
+        """Turn each text's marked windows into runs of words: start, end, start, end and so on."""
+        for batch in batches:
+            starts, *fields = (column.to_numpy() for column in batch["marks"].values.flatten())
+            texts = list(pairwise(batch["marks"].offsets.to_pylist()))
+            runs = ([self._runs(starts[a:b], bits[a:b]) for a, b in texts] for bits in fields)
+            yield batch["doc_id"], batch["text_hash"], *runs
+
+    def _runs(self, starts: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        mark, skip = np.divmod(np.unpackbits(bits.view(np.uint8), bitorder="little").nonzero(), 64)
+        windows = np.sort(starts[mark] + skip, axis=None).astype(np.int32)
+        apart = np.ones(len(windows) + 1, bool)
+        apart[1:-1] = np.diff(windows) > self.min_words
+        return np.column_stack([windows[apart[:-1]], windows[apart[1:]] + self.min_words]).ravel()
+
 
 class _SortedSuffixes(NamedTuple):
     """Each suffix's place in sorted order, and the words that neighbours there have in common."""
@@ -177,7 +194,8 @@ def _shared_suffixes(docs: DataFrame, sampling: _Sampling) -> DataFrame:
     listed = map_texts(docs, sampling.anchors, "doc_id long, text_hash long, anchors array<long>")
     anchors = pin(listed).select(*ROW_KEY, F.explode("anchors").alias("anchor"))
     spread = anchors.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
-    shared = attach(anchors, spread.where("shared").select("anchor"), ["anchor"], "semi")
+    # Pinned, so that the join has a shuffle of its own, in which Spark splits the hot anchors.
+    shared = anchors.join(pin(spread.where("shared")), "anchor", "semi")
     wanted = shared.groupBy(*ROW_KEY).agg(F.collect_set("anchor").alias("wanted"))
     schema = "doc_id long, text_hash long, start int, anchor long, lead int, context binary"
     return pin(map_batches(attach(docs, wanted, ROW_KEY, "inner"), sampling.contexts, schema))
@@ -213,58 +231,55 @@ def _repeated_windows(suffixes: DataFrame, sampling: _Sampling) -> DataFrame:
     repeats = map_groups(contexts, ["bucket"], sampling.compare, schema).where("shared != 0")
     places = suffixes.select(*ROW_KEY, "start", "anchor", "context_hash")
     mark = "struct(start, shared, if(doc_id = first, earlier, shared) AS removed)"
-    marked = attach(places, repeats, ["anchor", "context_hash"], "inner")
+    marked = places.join(repeats, ["anchor", "context_hash"])
     return marked.groupBy(*ROW_KEY).agg(F.expr(f"collect_list({mark}) AS marks"))
 
 
-def _cut(chunk: pa.RecordBatch, min_words: int) -> Columns:
-    words = split_words(chunk["text"])
-    shared, removed = (_covered(words, chunk["marks"], f, min_words) for f in ("shared", "removed"))
+class _Runs(NamedTuple):
+    """Runs of a chunk's words. Those of text ``i`` are ``offsets[i]:offsets[i + 1]``."""
+
+    first: np.ndarray
+    beyond: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, borders: pa.Array, words: Words) -> "_Runs":
+        counts = borders.value_lengths().fill_null(0).to_numpy()
+        flat = borders.flatten().to_numpy() + np.repeat(words.offsets[:-1], counts)
+        return cls(flat[::2], flat[1::2], offsets_of(counts // 2))
+
+    def per_text(self, lengths: np.ndarray) -> np.ndarray:
+        return np.diff(offsets_of(lengths)[self.offsets])
 
-    def per_text(flags: np.ndarray) -> np.ndarray:
-        return np.diff(offsets_of(flags)[words.offsets])
 
+def _cut(chunk: pa.RecordBatch) -> Columns:
+    words = split_words(chunk["text"])
+    shared, removed = (_Runs.of(chunk[name], words) for name in ("shared", "removed"))
     return (
         chunk["doc_id"],
         np.diff(words.offsets),
-        per_text(shared),
+        shared.per_text(shared.beyond - shared.first),
         _spans(words, shared),
-        per_text(removed),
+        removed.per_text(removed.beyond - removed.first),
         _without(words, removed),
     )
 
 
-def _covered(words: Words, marks: pa.Array, field: str, min_words: int) -> np.ndarray:
-    """Which words lie in a window whose bit is set in the ``field`` of a mark."""
-    rows, marks = marks.value_parent_indices().to_numpy(), marks.flatten()
-    bits = np.unpackbits(marks.field(field).to_numpy().view(np.uint8), bitorder="little")
-    mark, skip = np.divmod(np.flatnonzero(bits), 64)
-    starts = words.offsets[rows[mark]] + marks.field("start").to_numpy()[mark] + skip
-    changes = np.zeros(len(words.starts) + 1, np.int32)
-    changes[starts] += 1
-    changes[starts + min_words] -= 1
-    return changes[:-1].cumsum() > 0
-
-
-def _spans(words: Words, flagged: np.ndarray) -> pa.Array:
-    """The runs of flagged words of each text, in code points."""
-    first, beyond = true_runs(flagged, words.offsets)
-    offsets = np.searchsorted(first, words.offsets)
-    origin = np.repeat(words.borders[:-1], np.diff(offsets))
+def _spans(words: Words, runs: _Runs) -> pa.Array:
+    """The runs of each text in code points."""
+    origin = np.repeat(words.borders[:-1], np.diff(runs.offsets))
     continuations = np.flatnonzero(words.data & 0xC0 == 0x80)
     origin, start, end = (
         at - np.searchsorted(continuations, at)
-        for at in (origin, words.starts[first], words.ends[beyond - 1])
+        for at in (origin, words.starts[runs.first], words.ends[runs.beyond - 1])
     )
     spans = pa.StructArray.from_arrays([start - origin, end - origin], ["start", "end"])
-    return list_column(spans, offsets)
+    return list_column(spans, runs.offsets)
 
 
-def _without(words: Words, flagged: np.ndarray) -> pa.Array:
-    """The texts without the runs of flagged words and the white space that follows each."""
-    first, beyond = true_runs(flagged, words.offsets)
-    text_end = words.borders[np.searchsorted(words.offsets, first, side="right")]
-    starts = words.starts[first]
-    lengths = np.minimum(np.append(words.starts, len(words.data))[beyond], text_end) - starts
-    borders = words.borders - offsets_of(lengths)[np.searchsorted(starts, words.borders)]
+def _without(words: Words, runs: _Runs) -> pa.Array:
+    """The texts without the runs and the white space that follows each."""
+    starts, text_end = words.starts[runs.first], np.repeat(words.borders[1:], np.diff(runs.offsets))
+    lengths = np.minimum(np.append(words.starts, len(words.data))[runs.beyond], text_end) - starts
+    borders = words.borders - offsets_of(runs.per_text(lengths))
     return binary_column(np.delete(words.data, ranges(starts, lengths)), borders)
