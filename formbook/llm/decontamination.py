@@ -36,7 +36,8 @@ _WINDOW = (
     "start int, end int, n_words int"
 )
 _LEAK = (
-    "doc_id long, text_hash long, item_id long, item_words int, matched_words int, changed_slots int"
+    "doc_id long, text_hash long, item_id long, "
+    "item_words int, matched_words int, changed_slots int"
 )
 
 

@@ -57,7 +57,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def render_html(html: str) -> str:
     """Blocks on their own lines, paragraphs a blank line apart, lists marked and tables aligned."""
-    root = parse_html(html.removeprefix("﻿").replace("\r\n", "\n").replace("\0", ""))
+    root = parse_html(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", ""))
     return "\n".join(_lines(root, _Style()))
 
 

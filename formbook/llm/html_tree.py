@@ -1,4 +1,4 @@
-"""A forgiving HTML tree builder: it supplies the tags that authors may leave out, as browsers do."""
+"""A forgiving HTML tree builder: like a browser, it supplies the tags that authors leave out."""
 
 import re
 from collections import defaultdict
@@ -89,7 +89,7 @@ def parse_html(html: str) -> Element:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 class _TreeBuilder:

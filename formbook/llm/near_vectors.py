@@ -82,9 +82,9 @@ def near_duplicate_vectors(
     least ``min_cosine``. A component is named after its lowest id, which is the one kept. Equal
     vectors are indexed once, and links are counted where they are found instead of being listed.
 
-    A vector that is null, empty, zero, or holds a null or a non-finite value is linked with nothing,
-    nor are vectors of different lengths. Rows that share an id count once, with their greatest
-    vector, and rows without an id are left out. An empty table gives no rows.
+    A vector that is null, empty, zero, or holds a null or a non-finite value is linked with
+    nothing, nor are vectors of different lengths. Rows that share an id count once, with their
+    greatest vector, and rows without an id are left out. An empty table gives no rows.
     """
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding").where("vec_id IS NOT NULL")
     rows = rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
@@ -119,7 +119,7 @@ def _groups(rows: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
 def _link(
     batch: pa.RecordBatch, borders: np.ndarray, index: PivotIndex, min_cosine: float
 ) -> Iterator[Columns]:
-    """Per pair of tiles and linked vector: a vector that it is connected to, and its links there."""
+    """Per pair of tiles and linked vector: one that it is connected to, and its links there."""
     ids, copies, pivots, tile, low, high = (
         batch[name].to_numpy()
         for name in ("first", "copies", "pivot", "tile", "low_tile", "high_tile")

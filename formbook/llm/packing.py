@@ -21,7 +21,7 @@ _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0
 ) -> DataFrame:
-    """The pieces of :func:`document_pieces`, placed by :func:`pack_pieces`. No token is shuffled."""
+    """The pieces of :func:`document_pieces`, placed by :func:`pack_pieces`."""
     return pack_pieces(document_pieces(docs, tokenizer_path, capacity, end_id), capacity)
 
 

@@ -28,7 +28,7 @@ _PIECE_BLANK = "▁"
 _BLANK_ENDINGS = [
     int.from_bytes(character.encode()[-2:])
     for character in map(chr, range(0x80, 0x3001))
-    if character.isspace() or character in ("᠎", _PIECE_BLANK)
+    if character.isspace() or character in ("\u180e", _PIECE_BLANK)
 ]
 _PROBE = "One of the  tests, isn't it?\nIn 1984 a café \n\n  closed in the end "
 

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries that SQL can state, which the tests compare them with."""
 
-_WHITE_SPACE = r"\x20\x09-\x0D"
+_BLANK = r"\x20\x09-\x0D"
 _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')".format
 
 LINE_DEDUP_SQL = f"""
@@ -9,11 +9,12 @@ lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM split
 ),
 keyed AS (
-    SELECT *, regexp_replace({_LOWER("line")}, '^[{_WHITE_SPACE}]+|[{_WHITE_SPACE}]+$', '', 'g') AS k
+    SELECT *, regexp_replace({_LOWER("line")}, '^[{_BLANK}]+|[{_BLANK}]+$', '', 'g') AS k
     FROM lines
 ),
 common AS (
-    SELECT k, true AS dropped FROM keyed WHERE k != '' GROUP BY k HAVING count(DISTINCT doc_id) >= 10
+    SELECT k, true AS dropped FROM keyed WHERE k != ''
+    GROUP BY k HAVING count(DISTINCT doc_id) >= 10
 )
 SELECT doc_id, count(*) AS n_lines, count(dropped) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (dropped IS NULL), ''))
@@ -24,7 +25,7 @@ GROUP BY doc_id
 
 JACCARD_GROUPS_SQL = f"""
 WITH RECURSIVE worded AS (
-    SELECT doc_id, regexp_extract_all({_LOWER("text")}, '[^{_WHITE_SPACE}]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all({_LOWER("text")}, '[^{_BLANK}]+') AS words FROM documents
 ),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(

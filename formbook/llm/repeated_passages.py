@@ -44,10 +44,10 @@ def drop_repeated_passages(
     """Find every run of ``min_words`` or more words that also occurs under another ``doc_id``.
 
     Per row of ``docs`` (doc_id, text): ``doc_id``, ``n_words``, ``repeated_words`` in such runs,
-    their ``spans`` (start and exclusive end in code points), ``removed_words`` and the ``text`` that
-    is left. The lowest id keeps a passage and all others lose it. Words are compared exactly, and
-    any ASCII white space separates them. No task sorts more than ``bucket_size`` suffixes of one
-    anchor; the result doesn't depend on it.
+    their ``spans`` (start and exclusive end in code points), ``removed_words`` and the ``text``
+    that is left. The lowest id keeps a passage and all others lose it. Words are compared exactly,
+    and any ASCII white space separates them. No task sorts more than ``bucket_size`` suffixes of
+    one anchor; the result doesn't depend on it.
 
     A null text is empty, and a row with a null id is left as it is. Rows that share an id are one
     document, so they don't repeat each other, and each is returned. Texts of any length are

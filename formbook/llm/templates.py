@@ -104,7 +104,8 @@ class Wording(NamedTuple):
 
     def template_windows(self, width: int) -> Windows:
         """Windows with a placeholder and a few plain words. "Mary Ann" fills one, like "Tom"."""
-        continues = self.adjoins & (self.kinds <= Kind.NAME) & (self.kinds == np.roll(self.kinds, 1))
+        same_kind = self.kinds == np.roll(self.kinds, 1)
+        continues = self.adjoins & same_kind & (self.kinds <= Kind.NAME)
         words = np.append(np.flatnonzero(~continues), len(continues))
         kinds, values = self.kinds[words[:-1]], segment_sums(self.values, words)
         is_plain = kinds > Kind.PRONOUN

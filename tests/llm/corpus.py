@@ -15,8 +15,8 @@ ODD_TEXTS = [
     "\n\n",
     "word",
     "  two  Words \t\r\n",
-    "a   b　 c\u0085 d▁ e ▁f\x00 g\x1f h\x0b\x0ci",
-    "İstanbul ß É é 漢字 かな 😀 👩‍🚀 isn't 3.14",
+    "a\u00a0  b\u3000 c\u0085 d▁ e ▁f\x00 g\x1f h\x0b\x0ci",
+    "İstanbul ß É é 漢字 かな 😀 👩\u200d🚀 isn't 3.14",
     "x <|endoftext|> y<|endoftext|><s> </s> <| |> z ",
 ]
 

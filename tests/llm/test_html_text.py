@@ -11,7 +11,10 @@ from formbook.sources.tables import read_table
 from tests.llm.corpus import documents, tuples
 
 CASES = {
-    "paragraphs": ("<h1>T</h1><p>a  <b>b</b>\nc<p>d<br>e<div>f</div>g", "T\n\na b c\n\nd\ne\n\nf\ng"),
+    "paragraphs": (
+        "<h1>T</h1><p>a  <b>b</b>\nc<p>d<br>e<div>f</div>g",
+        "T\n\na b c\n\nd\ne\n\nf\ng",
+    ),
     "references": ("a&nbsp;&amp;&#233; 1 < 2 &lt;p&gt;", "a &é 1 < 2 <p>"),
     "head": ("<title>t</title><style>p{}</style><script>a='</p>'</script><!-- <p>c -->x", "x"),
     "quoted bracket": ("<a title='a>b' href=/x/>link</a>", "link"),
@@ -38,6 +41,7 @@ CASES = {
     "cut short": ("a<div class='x", "a"),
 }
 TAGS = "a b div p li ul ol table tr td th tbody caption colgroup h1 pre dl dd option button".split()
+SOUP = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
 
 
 @pytest.mark.parametrize(("html", "text"), CASES.values(), ids=CASES)
@@ -45,7 +49,7 @@ def test_layout(html, text):
     assert render_html(html) == text
 
 
-@given(st.lists(st.sampled_from([f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]), max_size=60))
+@given(st.lists(st.sampled_from(SOUP), max_size=60))
 def test_tag_soup_loses_and_doubles_no_word(tags):
     html = "".join(f"{tag} w{number} " for number, tag in enumerate(tags))
     assert sorted(map(int, re.findall(r"w(\d+)", render_html(html)))) == list(range(len(tags)))

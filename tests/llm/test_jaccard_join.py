@@ -28,7 +28,8 @@ def similar(a: set, b: set, percent: int) -> bool:
 def by_brute_force(rows, width: int, percent: int) -> list[tuple]:
     def shingles(text: str | None) -> set:
         words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+        starts = range(max(len(words) - width + 1, 1))
+        return {tuple(words[at : at + width]) for at in starts if words}
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     pairs = combinations([each for each in sets if each[0] is not None], 2)

@@ -19,7 +19,8 @@ def guesses(spark, profiles: LanguageProfiles, texts) -> list[tuple[str, float]]
 
 
 def test_held_out_accuracy_and_that_held_out_labels_are_never_read(spark, sample_dir, tmp_path):
-    docs, result = read_table(spark, sample_dir, "documents"), queries.language_id(spark, sample_dir)
+    docs = read_table(spark, sample_dir, "documents")
+    result = queries.language_id(spark, sample_dir)
     judged = docs.join(result, "doc_id")
     held_out = judged.where("held_out").toPandas()
     assert (held_out.lang == held_out.lang_pred).mean() >= 0.98

@@ -45,7 +45,8 @@ def test_a_crowd_of_copies_is_counted_exactly_across_tiles(spark, either_size):
     lowest = lowest_reachable(range(len(vectors)), np.argwhere(links).tolist())
     expected = [(i, int(links[i].sum()), root, i == root) for i, root in lowest.items()]
     rows = table(spark, enumerate(vectors.tolist()))
-    assert tuples(near_duplicate_vectors(rows, index=PivotIndex(tile_size=16))) == in_order(expected)
+    result = near_duplicate_vectors(rows, index=PivotIndex(tile_size=16))
+    assert tuples(result) == in_order(expected)
 
 
 def test_odd_vectors(spark):

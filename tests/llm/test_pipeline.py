@@ -10,7 +10,8 @@ FOOTER, ITEM = prose(100, 6), prose(101, 30)
 
 @pytest.fixture
 def folder(spark, tmp_path) -> str:
-    documents(spark, [(0, ITEM), (1, None)], "item_id").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = documents(spark, [(0, ITEM), (1, None)], "item_id")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
@@ -21,7 +22,7 @@ def labelled(spark, rows):
 
 def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, folder):
     rows = [(n, f"{prose(n, 100)}\n{FOOTER}") for n in range(12)]
-    rows += [(12, prose(12, 50_000)), (13, prose(13, 40)), (13, prose(13, 40)), (None, prose(14, 40))]
+    rows += [(12, prose(12, 50_000)), *[(13, prose(13, 40))] * 2, (None, prose(14, 40))]
     rows += [(20, None), (21, ""), (22, "12 34"), (23, "совсем другой язык"), (30, FOOTER)]
     rows += [(40, edited(prose(5, 100), 1, seed=1)), (50, f"{prose(50, 80)} {ITEM}")]
     start = docs = labelled(spark, rows)

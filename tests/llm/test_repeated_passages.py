@@ -31,7 +31,8 @@ def by_brute_force(rows, width: int) -> list[tuple]:
                 repeated.update(range(at, at + width))
             if min(holders[window]) < doc_id:
                 removed.update(range(at, at + width))
-        runs = [list(run) for inside, run in groupby(range(len(words)), repeated.__contains__) if inside]
+        stretches = groupby(range(len(words)), repeated.__contains__)
+        runs = [list(run) for inside, run in stretches if inside]
         spans = [(words[run[0]].start(), words[run[-1]].end(1)) for run in runs]
         kept = "".join(word[0] for at, word in enumerate(words) if at not in removed)
         kept = text[: words[0].start()] + kept if words else text

@@ -22,7 +22,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, tuples
 
 PIECES, BYTES = queries.COUNTING_VOCABULARY, queries.PACKING_VOCABULARY
 ODD_ROWS = [*enumerate(ODD_TEXTS), (20, "twice"), (20, "twice"), (None, "no id")]
-FRAGMENTS = [*"ab.'1é漢😀 \n\r\t\xa0\x85 ▁\0", "  ", "'s", "the", "<|", "|>", "<|endoftext|>"]
+FRAGMENTS = [*"ab.'1é漢😀 \n\r\t\xa0\x85\u2003▁\0", "  ", "'s", "the"]
+FRAGMENTS += ["<|", "|>", "<|endoftext|>"]
 
 
 @cache
