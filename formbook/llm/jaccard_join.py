@@ -160,7 +160,8 @@ class _SelfJoin:
         cells = cells.select("band", "cell", "side", "doc_id", "size", "signature")
         found = map_groups(cells, ["band", "cell"], self.rule.clusters, "cluster long, doc_id long")
         texts = attach(self.docs, found.distinct(), ["doc_id"], "inner")
-        return map_groups(texts, ["cluster"], self.rule.links, "doc_id long, other long")
+        schema = "doc_id long, other long"
+        return map_groups(texts, ["cluster"], self.rule.links, schema, order=["doc_id"])
 
     @property
     def _load(self) -> Column:

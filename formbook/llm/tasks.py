@@ -77,11 +77,13 @@ def map_groups(
     keys: Sequence[str],
     work: Callable[[pa.RecordBatch, np.ndarray], Iterable[Columns]],
     schema: str,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Apply ``work`` to batches of whole groups and to the borders of the groups within them.
 
     Unlike ``applyInArrow`` this costs one call per batch, however small the groups are. The keys
-    are integers without nulls, and the caller must have bounded the size of a group.
+    are integers without nulls, and the caller must have bounded the size of a group. If ``work``
+    depends on the order within a group, give one, or a retried task could return other rows.
     """
 
     def borders(batch: pa.RecordBatch) -> np.ndarray:
@@ -98,7 +100,7 @@ def map_groups(
         for batch in unfinished:
             yield from work(batch, borders(batch))
 
-    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), task, schema)
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, *order), task, schema)
 
 
 def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
