@@ -67,9 +67,9 @@ class Element:
     children: list["Element | str"] = field(default_factory=list)
 
 
-def parse_html(html: str) -> Element:
-    """The tree of ``html``, without comments and with character references resolved."""
-    builder, at = _TreeBuilder(), 0
+def parse_html(html: str) -> tuple[Element, str]:
+    """The tree of ``html``, with character references resolved, and its embedded style sheets."""
+    builder, sheets, at = _TreeBuilder(), [], 0
     while markup := _MARKUP.search(html, at):
         builder.text(_decoded(html[at : markup.start()]))
         at = markup.end()
@@ -83,9 +83,11 @@ def parse_html(html: str) -> Element:
         if tag in _RAW_TEXT and builder.is_open(tag):
             end = _RAW_TEXT_END[tag].search(html, at).start()
             builder.text(_decoded(html[at:end]) if tag == "textarea" else html[at:end])
+            if tag == "style" and "media" not in attributes.lower():
+                sheets.append(html[at:end])
             at = end
     builder.text(_decoded(html[at:]))
-    return builder.root
+    return builder.root, "\n".join(sheets)
 
 
 def _decoded(text: str) -> str:

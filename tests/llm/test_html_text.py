@@ -20,6 +20,11 @@ CASES = {
     "quoted bracket": ("<a title='a>b' href=/x/>link</a>", "link"),
     "hidden": ("a<p hidden>b<p style='color:red; DISPLAY: none'>c<p>d<template>e", "a\n\nd"),
     "visibility": ("<i style=visibility:hidden>a<b style=visibility:visible>b</b>c</i>", "b"),
+    "style sheet": (
+        "<style>/* { */ .ad, #x { display: none } @media print { i { display: none } }</style>"
+        "<b class='big ad'>a</b><b id=x>b</b><i>c</i><b class=ad style=display:inline>d</b>",
+        "cd",
+    ),
     "details": ("<details><summary>s</summary>a</details><details open>b</details>", "s\nb"),
     "lists": (
         "<ol start=9><li>a<ul><li>b<li>c<br>d</ul><li hidden>x<li>e</ol>f",
