@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial
+from functools import cached_property, partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,9 +55,8 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, split_by: str, key: Sequence[str] = ()):
         self.split_by = split_by
         self.key = list(key)
-        self._cell_columns = [split_by, BUCKET] if key else [split_by]
         self._root = Location(spark, path)
-        self._layout_note = self._root / "_layout.json"
+        self._layout_note = self._root / "_schema.json"
         self._pending_note = self._root / "_pending.json"
 
     def exists(self) -> bool:
@@ -66,15 +65,14 @@ class StoredTable:
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as the table's whole content."""
-        bucketed = self._bucketed(rows, table_buckets(rows.sparkSession))
-        writer = self._clustered(bucketed).write.option("partitionOverwriteMode", "static")
+        writer = self._clustered(rows).write.option("partitionOverwriteMode", "static")
         writer.parquet(self._root.path, mode="overwrite", partitionBy=self._cell_columns)
         self.create_if_missing(rows.schema)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Start an empty table, unless there is one."""
         if not self.exists():
-            layout = {"schema": schema.jsonValue(), "buckets": table_buckets(self._root.spark)}
+            layout = {**schema.jsonValue(), "buckets": self._buckets}
             self._layout_note.write_text(json.dumps(layout))
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
@@ -91,7 +89,7 @@ class StoredTable:
 
         ``rows`` may be computed from the table itself. A partition that gets no row is emptied.
         """
-        buckets = [range(self._layout()["buckets"])] if self.key else []
+        buckets = [range(self._buckets)] if self._buckets else []
         self._commit(set(product(partitions, *buckets)), rows)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
@@ -120,7 +118,8 @@ class StoredTable:
             changes, cells = self._staged(self._bucketed(changes), store)
             changes, stored = changes.drop(BUCKET), self._stored()
             if keys_move:
-                nearby = stored.where(F.col(BUCKET).isin({bucket for _, bucket in cells}))
+                in_reach = F.col(BUCKET).isin({cell[-1] for cell in cells})
+                nearby = stored.where(in_reach) if self._buckets else stored
                 cells |= self._cells_of(nearby.join(changes, self.key, "semi"))
             # Spark would add this test to one join only; stated for both, they share a shuffle.
             has_key = " AND ".join(f"{column} IS NOT NULL" for column in self.key)
@@ -134,7 +133,7 @@ class StoredTable:
             return
         self._finish_pending()
         with self._root.temporary_subfolder("_change") as folder:
-            rows = self._clustered(self._bucketed(rows.selectExpr(*self._schema().names)))
+            rows = self._clustered(rows.selectExpr(*self._schema().names))
             _, filled = self._staged(rows, partial(saved, path=(folder / "rows").path))
             change = {"folder": folder.name, "emptied": sorted(cells - filled)}
             self._pending_note.write_text(json.dumps(change))
@@ -150,7 +149,7 @@ class StoredTable:
 
     def _stored(self) -> DataFrame:
         self._finish_pending()
-        schema = self._schema().add(BUCKET, "integer") if self.key else self._schema()
+        schema = self._schema().add(BUCKET, "integer") if self._buckets else self._schema()
         return read_or_empty(self._root, schema).selectExpr(*schema.names)
 
     def _staged(self, rows: DataFrame, store: Callable) -> tuple[DataFrame, set[Cell]]:
@@ -161,33 +160,40 @@ class StoredTable:
     def _cells_of(self, rows: DataFrame) -> set[Cell]:
         return set(map(tuple, rows.select(self._cell_columns).distinct().collect()))
 
-    def _bucketed(self, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+    @cached_property
+    def _buckets(self) -> int:
+        """The buckets per partition; 0 for a table that was created without any."""
+        if self.exists():
+            return _read_note(self._layout_note).get("buckets", 0)
+        return table_buckets(self._root.spark) if self.key else 0
+
+    @property
+    def _cell_columns(self) -> list[str]:
+        return [self.split_by, BUCKET] if self._buckets else [self.split_by]
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
         """Keys are hashed as text, so that an int and a bigint key find the same bucket."""
-        if not self.key:
+        if not self._buckets:
             return rows
         key_hash = F.xxhash64(*(F.col(column).cast("string") for column in self.key))
-        bucket = F.pmod(key_hash, buckets or self._layout()["buckets"])
-        return rows.withColumn(BUCKET, bucket.cast("int"))
+        return rows.withColumn(BUCKET, F.pmod(key_hash, self._buckets).cast("int"))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rows in even ranges: a large folder spans many tasks, a small one gets one file."""
         # Doubles are left out because a retried task may give them other last digits.
         exact = [name for name, kind in rows.dtypes if kind in ("bigint", "int", "string", "date")]
-        return rows.repartitionByRange(*self._cell_columns, F.xxhash64(*exact))
+        return self._bucketed(rows).repartitionByRange(*self._cell_columns, F.xxhash64(*exact))
 
     def _within(self, cells: Iterable[Cell]) -> str:
         """A filter on partition columns alone, so that Spark opens no other folder."""
-        listed = ", ".join(f"'{partition}/{bucket}'" for partition, bucket in cells)
-        return f"concat({self.split_by}, '/', {BUCKET}) IN ({listed})" if listed else "false"
+        listed = ", ".join(f"'{'/'.join(map(str, cell))}'" for cell in cells) or "NULL"
+        return f"concat_ws('/', {', '.join(self._cell_columns)}) IN ({listed})"
 
     def _schema(self) -> StructType:
-        return StructType.fromJson(self._layout()["schema"])
-
-    def _layout(self) -> dict:
         layout = _read_note(self._layout_note)
         if layout is None:
             raise FileNotFoundError(f"No table has been created at {self._root.path}")
-        return layout
+        return StructType.fromJson(layout)
 
 
 def _read_note(note: Location) -> dict | None:

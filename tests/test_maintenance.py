@@ -33,7 +33,8 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
-def test_the_next_user_finishes_a_change_stopped_halfway(spark, tmp_path, monkeypatch, set_conf):
+@pytest.mark.parametrize("buckets", ["0", "1"])
+def test_the_next_user_finishes_a_stopped_change(spark, tmp_path, monkeypatch, set_conf, buckets):
     def frame(*rows):
         return spark.createDataFrame(list(rows), "record_id int, season int, pts double")
 
@@ -42,7 +43,7 @@ def test_the_next_user_finishes_a_change_stopped_halfway(spark, tmp_path, monkey
             frame().drop("season").write.parquet(str(bucket), mode="overwrite")
         raise Stopped
 
-    set_conf(TABLE_BUCKETS, "1")
+    set_conf(TABLE_BUCKETS, buckets)
     original = frame((1, 1, 0.0), (2, 1, 0.0), (3, 2, 0.0), (4, 3, 0.0))
     archive_at(spark, str(tmp_path)).create(original)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
