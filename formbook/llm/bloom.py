@@ -1,13 +1,15 @@
-"""Bloom filters that are built on the executors and are never larger than the broadcast limit.
+"""Bloom filters of the hashes seen once and of those seen twice, built on the executors.
 
-A hash sets four bits of one 64-bit word. Each task fills its own filters and sends only the words
-that aren't zero, which Spark merges stripe by stripe. An overfull filter lets more hashes through,
-but it never misses one.
+A hash sets four bits of one 64-bit word. While they are built the filters are far too wide to fill
+up, and exist only as their non-zero words: each task fills its own, and Spark merges them stripe by
+stripe. The one that is wanted is then folded to fit the broadcast limit. The more hashes it holds,
+the more others it lets through, but it never misses one.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +17,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from formbook.llm.arrays import run_offsets
-from formbook.llm.tasks import Batches, Columns, list_column, map_batches, text_chunks
-from formbook.runtime import broadcast_bytes
+from formbook.llm.tasks import Batches, Columns, list_column, map_batches, map_groups, text_chunks
+from formbook.runtime import broadcast_bytes, shuffle_partitions
 
 _BIT_SHIFTS = (58, 52, 46, 40)
-_STRIPE_WORDS = 2**13
+_UNFOLDED_WORDS = 2**31
+_CHUNKS_AT_ONCE = 32
 
 
 class BloomFilter:
@@ -35,26 +38,24 @@ class BloomFilter:
         return possible[_bit_masks(hashes[possible]) & ~held[possible] == 0]
 
 
-class _Sightings:
-    """Two filters over the same bits: the bits set at least once, and those set at least twice."""
+class _Sightings(NamedTuple):
+    """Words of two filters by number: the bits set at least once, and those set at least twice."""
 
-    def __init__(self, size: int):
-        self.once, self.twice = np.zeros(size, np.uint64), np.zeros(size, np.uint64)
+    numbers: np.ndarray
+    once: np.ndarray
+    twice: np.ndarray
 
-    def add(self, hashes: np.ndarray) -> None:
-        words = _word_numbers(hashes, len(self.once))
-        places = [words * 64 + (hashes >> shift & 63).astype(np.int64) for shift in _BIT_SHIFTS]
-        places = np.sort(places, axis=0)
-        # A hash that picks one bit twice has still been seen only once.
-        places = places[np.diff(places, axis=0, prepend=-1) > 0]
-        places, times = np.unique(places, return_counts=True)
-        words, bits = places >> 6, np.uint64(1) << (places & 63).astype(np.uint64)
-        np.bitwise_or.at(self.twice, words, np.where(times > 1, bits, self.once[words] & bits))
-        np.bitwise_or.at(self.once, words, bits)
-
-    def merge(self, words: np.ndarray, once: np.ndarray, twice: np.ndarray) -> None:
-        self.twice[words] |= twice | (self.once[words] & once)
-        self.once[words] |= once
+    def merged(self) -> "_Sightings":
+        """One entry per word. A bit that two entries have each seen once has been seen twice."""
+        order = self.numbers.argsort()
+        numbers, once, twice = (column[order] for column in self)
+        stride = 1
+        while len(at := np.flatnonzero(numbers[:-stride] == numbers[stride:])):
+            twice[at] |= twice[at + stride] | (once[at] & once[at + stride])
+            once[at] |= once[at + stride]
+            stride *= 2
+        first = run_offsets(numbers)[:-1]
+        return _Sightings(numbers[first], once[first], twice[first])
 
 
 def seen_filter(
@@ -62,48 +63,43 @@ def seen_filter(
 ) -> Broadcast:
     """Broadcast a filter of the hashes that ``hashes_of`` finds in the column ``text``.
 
-    With ``twice`` it holds only those found more than once. The finished filter is folded to about
-    ``spread`` words per word in use, so that a small corpus gets a small one.
+    With ``twice`` it holds only those found more than once. Within the broadcast limit it gets
+    about ``spread`` words for each hash, so a small corpus has a small filter.
     """
     spark = texts.sparkSession
-    size = 1 << max(broadcast_bytes(spark) // 8, 1).bit_length() - 1
+    size = _power_of_two(broadcast_bytes(spark) // 8)
+    # Words that fold together lie in one stripe, so all stripes return at most ``size`` in all.
+    stripes = min(_power_of_two(4 * shuffle_partitions(spark)), size)
     partials = map_batches(
         texts.select("text"),
-        partial(_fill, hashes_of=hashes_of, size=size),
-        "stripe int, words array<int>, once array<long>, twice array<long>",
+        partial(_fill, hashes_of=hashes_of, stripes=stripes),
+        "stripe int, numbers array<int>, once array<long>, twice array<long>",
     )
-    merged = map_batches(
-        partials.repartition("stripe"),
-        partial(_merge, size=size, twice=twice),
-        "words array<int>, bits array<long>",
-    ).toArrow()
-    words, bits = (column.combine_chunks().flatten().to_numpy() for column in merged.columns)
-    folded = np.zeros(min(size, 1 << int(spread * len(words)).bit_length()), np.uint64)
-    np.bitwise_or.at(folded, words % len(folded), bits.view(np.uint64))
+    merge = partial(_merge, size=size, twice=twice)
+    merged = map_groups(partials, ["stripe"], merge, "number int, bits long").toArrow()
+    numbers, bits = (column.to_numpy() for column in merged.columns)
+    folded = np.zeros(min(size, _power_of_two(2 * spread * len(numbers))), np.uint64)
+    np.bitwise_or.at(folded, numbers % len(folded), bits.view(np.uint64))
     return spark.sparkContext.broadcast(BloomFilter(folded))
 
 
-def _fill(batches: Batches, hashes_of: Callable, size: int) -> Iterator[Columns]:
-    seen = _Sightings(size)
-    for chunk in text_chunks(batches):
-        seen.add(hashes_of(chunk["text"]))
-    words = np.flatnonzero(seen.once)
-    stripes = words // _STRIPE_WORDS
-    offsets = run_offsets(stripes)
-    content = words, seen.once[words], seen.twice[words]
-    yield stripes[offsets[:-1]], *(list_column(values, offsets) for values in content)
+def _fill(batches: Batches, hashes_of: Callable, stripes: int) -> Iterator[Columns]:
+    found = (hashes_of(chunk["text"]) for chunk in text_chunks(batches))
+    for hashes in map(np.concatenate, batched(found, _CHUNKS_AT_ONCE)):
+        numbers = _word_numbers(hashes, _UNFOLDED_WORDS)
+        seen = _Sightings(numbers, _bit_masks(hashes), np.zeros_like(hashes)).merged()
+        order = np.argsort(seen.numbers % stripes)
+        stripe = seen.numbers[order] % stripes
+        offsets = run_offsets(stripe)
+        yield stripe[offsets[:-1]], *(list_column(column[order], offsets) for column in seen)
 
 
-def _merge(batches: Batches, size: int, twice: bool) -> Iterator[Columns]:
-    seen = _Sightings(size)
-    for batch in batches:
-        words, *filters = (batch[name].values.to_numpy() for name in ("words", "once", "twice"))
-        for start, end in pairwise(batch["words"].offsets.to_pylist()):
-            seen.merge(words[start:end], *(bits[start:end].view(np.uint64) for bits in filters))
+def _merge(stripes: pa.RecordBatch, _: np.ndarray, size: int, twice: bool) -> Iterator[Columns]:
+    seen = _Sightings(*(stripes[name].flatten().to_numpy() for name in _Sightings._fields)).merged()
     bits = seen.twice if twice else seen.once
-    words = np.flatnonzero(bits)
-    offsets = run_offsets(words // _STRIPE_WORDS)
-    yield list_column(words, offsets), list_column(bits[words], offsets)
+    numbers, bits = seen.numbers[bits != 0] % size, bits[bits != 0]
+    folded = _Sightings(numbers, bits, bits).merged()
+    yield folded.numbers, folded.once
 
 
 def _word_numbers(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -112,3 +108,7 @@ def _word_numbers(hashes: np.ndarray, size: int) -> np.ndarray:
 
 def _bit_masks(hashes: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce([np.uint64(1) << (hashes >> shift & 63) for shift in _BIT_SHIFTS])
+
+
+def _power_of_two(at_most: float) -> int:
+    return 1 << max(int(at_most), 1).bit_length() - 1
