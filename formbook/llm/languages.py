@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.llm.arrays import mix, owners_of, run_offsets
-from formbook.llm.tasks import Batches, Columns, map_batches, text_chunks
+from formbook.llm.tasks import Batches, Columns, map_batches, prepare_workers, text_chunks
 from formbook.llm.texts import (
     CHUNK_BYTES,
     all_characters,
@@ -25,7 +25,7 @@ from formbook.llm.texts import (
     chunk_offsets,
     flat_characters,
 )
-from formbook.runtime import pin_and_count, ship_library
+from formbook.runtime import pin_and_count
 
 UNDETERMINED = "und"
 # Keeps the prototypes, which every executor gets, to some megabytes.
@@ -81,7 +81,7 @@ class LanguageProfiles:
         score 0, and so is every text if no language was learned. Of tied languages the first in the
         alphabet wins. Nothing but the text is read, so other columns and rows don't matter.
         """
-        ship_library(spark)
+        prepare_workers(spark)
         model = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("lang string, score double")

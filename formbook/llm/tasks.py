@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,8 @@ from formbook.runtime import ship_library
 
 ROW_KEY = ["doc_id", "text_hash"]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterator[pa.RecordBatch]
 # Result rows, as one list or array per column.
 Columns = Sequence[list | np.ndarray | pa.Array]
@@ -38,11 +40,22 @@ def with_original(docs: DataFrame) -> DataFrame:
     return with_text_hash(rows.selectExpr(*columns))
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session has chosen their size.
+
+    A batch is held several times over, outside the JVM's heap, and Spark's default of 64 MB lets
+    that grow to hundreds of megabytes per core when the rows are documents.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``work`` makes of the batches of each partition."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     spark_schema = StructType.fromDDL(schema)
     fields = to_arrow_schema(spark_schema)
 
