@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.names import simplified, without_accents
 from formbook.operators.joins import Lookup, attach
-from formbook.runtime import pin
+from formbook.runtime import pin, shuffle_partitions
 
 # A join of rows to a large set is spread over tasks in shards of about this many members.
 _SHARD_MEMBERS = 512
@@ -46,18 +46,28 @@ def one_edit_pairs(
     """
     scope = "".join(f"{column}, " for column in block)
     items = pin(items.selectExpr("*", f"xxhash64({scope}{text}) AS _form"))
-    forms = items.select("_form", *block, text).distinct()
+    forms = items.groupBy("_form", *block, text).agg(F.count("*").alias("_rows"))
+    # Each form turns into many probes, so they deserve more tasks than their size suggests.
+    forms = forms.repartition(shuffle_partitions(items.sparkSession), "_form")
     shortened = f"concat(left({text}, i), substr({text}, i + 2))"
     probes = f"transform(sequence(0, length({text})), i -> xxhash64({scope}{shortened}))"
-    probed = pin(forms.selectExpr("_form", f"explode(array_distinct({probes})) AS _probe"))
-    near = block_join(probed.toDF("form_a", "_probe"), probed.toDF("form_b", "_probe"), ["_probe"])
-    pairs = near.where("form_a < form_b").select("form_a", "form_b").distinct()
-    if with_equal:
-        repeated = items.groupBy("_form").count().where("count > 1")
-        pairs = pairs.union(repeated.select("_form", "_form"))
+    # The texts that share a probe differ in one character, so the alphabet bounds this window.
+    met = pin(
+        forms.selectExpr("_form", "_rows", f"explode(array_distinct({probes})) AS _probe")
+        .withColumn("_forms", F.count("*").over(Window.partitionBy("_probe")))
+        .where("_forms > 1 OR _rows > 1")
+    )
+    a, b = (met.toDF(f"form_{side}", f"rows_{side}", "_probe", "_forms") for side in "ab")
+    near = _sharded_join(a, b, ["_probe", "_forms"], size="_forms", spread="form_b")
+    pairs = near.where(f"form_a < form_b OR {with_equal} AND form_a = form_b AND rows_a > 1")
+    pairs = pairs.drop("_probe", "_forms").distinct()
+
+    crowded = met.where(f"_rows > {_SHARD_MEMBERS}").select("_form", "_rows").distinct()
+    row = f"struct({', '.join(items.columns[:-1])})"
+    sized = attach(items, crowded, ["_form"]).selectExpr("_form", "coalesce(_rows, 1)", row)
     for side in "ab":
-        row = f"struct({', '.join(items.columns[:-1])}) AS {side}"
-        pairs = block_join(pairs, items.selectExpr(f"_form AS form_{side}", row), [f"form_{side}"])
+        form, size = f"form_{side}", f"rows_{side}"
+        pairs = _sharded_join(pairs, sized.toDF(form, size, side), [form], size, spread=side)
 
     same_block = " AND ".join(["a != b", *[f"a.{column} <=> b.{column}" for column in block]])
     return (

@@ -29,7 +29,7 @@ _CURVE_PERIOD = 8.0
 _TWINS = ["twin_a", "twin_b"]
 
 
-def approximate_neighbours(rows: DataFrame, dimensions: int, k: int, curves: int = 8) -> DataFrame:
+def approximate_neighbours(rows: DataFrame, dimensions: int, k: int, curves: int = 7) -> DataFrame:
     """``id, place, match_id, distance``: for each row, ``k`` near rows of other owners.
 
     ``rows`` has a unique bigint ``id``, an ``owner`` and a standardised ``vector``. Distances are
