@@ -6,6 +6,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -19,6 +20,8 @@ MIN_SLICE_ROWS = "spark.formbook.minSliceRows"
 TABLE_BUCKETS = "spark.formbook.tableBuckets"
 _RUN_FOLDER = "spark.formbook.runFolder"
 
+# Unlike a session setting this is private to a thread, so parallel reports keep their own tables.
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 _shipped_to: set[str] = set()
 _pinned_in: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
@@ -113,7 +116,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
-    parent = spark.conf.get(_RUN_FOLDER, None) or shared_folder(spark)
+    parent = _step_folder.get() or spark.conf.get(_RUN_FOLDER, None) or shared_folder(spark)
     return Location(spark, parent).new_subfolder(label)
 
 
@@ -138,10 +141,7 @@ def pin(rows: DataFrame) -> DataFrame:
 
     Later passes read only the columns that they need, and Spark plans them by the true size.
     """
-    return _pin_in(_new_folder(rows.sparkSession, "pinned"), rows)
-
-
-def _pin_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
+    folder = _new_folder(rows.sparkSession, "pinned")
     pinned = saved(rows, folder.path)
     _pinned_in[pinned] = folder
     return pinned
@@ -156,9 +156,11 @@ def release(*tables: DataFrame) -> None:
 
 def pin_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Pin what ``compute`` returns, and remove the tables that it pinned on the way."""
-    target = _new_folder(spark, "pinned")
-    with tidy_run(spark):
-        return _pin_in(target, compute())
+    steps, context = _new_folder(spark, "steps"), copy_context()
+    context.run(_step_folder.set, steps.path)
+    result = pin(context.run(compute))
+    steps.remove()
+    return result
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
