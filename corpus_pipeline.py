@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and all but the
-last return the columns of ``docs``, extra ones included. An empty table stays empty, and texts of
-any length are treated whole.
+last return the columns of ``docs``, extra ones of any name included. An empty table stays empty,
+texts of any length are treated whole, and rows that are equal in every column stay or go together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep only the first occurrence of each line that ten documents have.
 
     A document that this leaves blank goes, and the others that change get a new ``n_chars``. Rows
-    that lose nothing, among them null and empty texts, stay exactly as they are.
+    that lose nothing, among them null and empty texts, stay exactly as they are. The first
+    occurrence is the one under the lowest id, a null id being lowest.
     """
     shortened = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
