@@ -4,7 +4,7 @@ Windows of words and of templates are joined by hash. A Bloom filter of the benc
 stops nearly all others in the task that reads the text, so only matches are shuffled.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -35,9 +35,10 @@ _WINDOW = (
     "id long, text_hash long, hash long, symbol long, slots array<long>, "
     "start int, end int, n_words int"
 )
-_LEAK = (
-    "doc_id long, text_hash long, item_id long, "
-    "item_words int, matched_words int, changed_slots int"
+_MATCH = "struct<symbol long, start int, end int, wanted array<long>, found array<long>>"
+_EVIDENCE = (
+    "doc_id long, text_hash long, item_id long, item_hash long, item_words int, "
+    "covered array<int>, changed array<long>"
 )
 
 
@@ -75,16 +76,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         wanted = wanted.select("hash", F.struct(*wanted.drop("hash").columns).alias("item"))
         suspect = partial(_window_rows, rule=rule, known=known)
         found = pin(map_batches(with_text_hash(id_and_text(docs)), suspect, _WINDOW))
-        match = "struct(symbol - item.symbol, item.symbol, item.start, item.end, item.slots, slots)"
-        names = "shift long, symbol long, start int, end int, wanted array<long>, found array<long>"
-        pairs = (
-            attach(found, wanted, ["hash"], "inner")
-            .groupBy("id", "text_hash", "item.id", "item.text_hash", "item.n_words")
-            .agg(F.collect_list(F.expr(match).cast(f"struct<{names}>")))
-            .toDF(*ROW_KEY, "item_id", "item_hash", "item_words", "matches")
-        )
-        judged = map_batches(pairs.drop("item_hash"), partial(_judge, rule=rule), _LEAK)
-        return judged.where(f"matched_words >= least(item_words, {rule.min_words})")
+        leaks = _overlaps(attach(found, wanted, ["hash"], "inner"), rule)
+        return leaks.where(f"matched_words >= least(item_words, {rule.min_words})")
 
     return pin_result(docs.sparkSession, find)
 
@@ -142,30 +135,45 @@ def _window_rows(
             )
 
 
-def _judge(batches: Batches, rule: LeakRule) -> Iterator[Columns]:
-    for batch in batches:
-        figures = [_evidence(matches.values, rule) for matches in batch["matches"]]
-        yield *batch.drop_columns("matches").columns, *map(list, zip(*figures, strict=True))
+def _overlaps(matches: DataFrame, rule: LeakRule) -> DataFrame:
+    """Per text and item, how many of the item's words are matched and how many slots changed.
 
+    Windows with the same shift between item and text belong to one copy of the item. Copies are
+    judged one by one, so no group outgrows an item, however often a text repeats it.
+    """
+    pair = ["id", "text_hash", "item.id", "item.text_hash", "item.n_words"]
+    match = F.struct("item.symbol", "item.start", "item.end", "item.slots", "slots").cast(_MATCH)
+    copies = matches.groupBy(*pair, F.expr("symbol - item.symbol")).agg(F.collect_list(match))
+    key = [*ROW_KEY, "item_id", "item_hash", "item_words"]
+
+    def judge(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            evidence = [_evidence(windows.values, rule) for windows in batch["windows"]]
+            yield *batch.select(key).columns, *map(list, zip(*evidence, strict=True))
+
+    return (
+        map_batches(copies.toDF(*key, "shift", "windows"), judge, _EVIDENCE)
+        .select(*key, F.inline(F.arrays_zip("covered", "changed")))
+        .groupBy(key)
+        .agg(
+            F.size(F.collect_set("covered")).alias("matched_words"),
+            F.size(F.collect_set("changed")).alias("changed_slots"),
+        )
+        .drop("item_hash")
+    )
 
-def _evidence(matches: pa.StructArray, rule: LeakRule) -> tuple[int, int]:
-    """The words of an item that consistent windows cover, and the slots changed in them.
 
-    Windows with the same shift between item and document belong to one copy of the item.
-    """
-    covered, changed = set(), set()
-    words_by_shift, slots_by_shift = defaultdict(set), defaultdict(dict)
-    columns = (column.to_pylist() for column in matches.flatten())
-    for shift, symbol, start, end, wanted, found in zip(*columns, strict=True):
-        (words_by_shift[shift] if any(wanted) else covered).update(range(start, end))
+def _evidence(windows: pa.StructArray, rule: LeakRule) -> tuple[list[int], list[int]]:
+    """The words of an item that one copy covers, and the slots that it fills differently."""
+    literal, templated, slots = set(), set(), {}
+    columns = (column.to_pylist() for column in windows.flatten())
+    for symbol, start, end, wanted, found in zip(*columns, strict=True):
+        (templated if any(wanted) else literal).update(range(start, end))
         pairs = enumerate(zip(wanted, found, strict=True), symbol)
-        slots_by_shift[shift].update((place, pair) for place, pair in pairs if pair[0])
-    for shift, words in words_by_shift.items():
-        slots = slots_by_shift[shift]
-        if _consistency(list(slots.values())) >= rule.min_consistency:
-            covered |= words
-            changed.update(place for place, (old, new) in slots.items() if old != new)
-    return len(covered), len(changed)
+        slots.update((place, pair) for place, pair in pairs if pair[0])
+    if not slots or _consistency(list(slots.values())) < rule.min_consistency:
+        return list(literal), []
+    return list(literal | templated), [place for place, (old, new) in slots.items() if old != new]
 
 
 def _consistency(slots: list[tuple[int, int]]) -> float:

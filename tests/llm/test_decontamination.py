@@ -45,6 +45,11 @@ def test_inconsistent_slots_and_slight_overlaps_are_left_alone(spark):
     assert {row[1:] for row in flags(spark, texts)} == {(False, 0, None, 0, 0)}
 
 
+def test_a_text_that_repeats_an_item_counts_its_words_once(spark):
+    (row,) = flags(spark, [f"{PASSAGE} " * 3000])
+    assert (row.n_items, row.matched_words) == (1, 40)
+
+
 def test_odd_items_and_ties(spark):
     items = [None, "", "too short to tell", PASSAGE, PASSAGE, prose(5, 9)]
     result = flags(spark, [PASSAGE, "too short to tell", prose(5, 30), None], items)
