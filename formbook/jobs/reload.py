@@ -48,8 +48,8 @@ class ExportMirror:
 
         raw = read_exports_since(self.spark, raw_dir, due.table.agg(F.min("modified")).first()[0])
         lines = pin(parsed_lines(clean_exports(due.attach(raw, "inner"), years=None)))
-        for table, verdict in ((self._typed, "IS NULL"), (self._quarantine, "IS NOT NULL")):
-            table.replace_keys(due.table, lines.where(f"reason {verdict}"))
+        for table, test in ((self._typed, "IS NULL"), (self._quarantine, "IS NOT NULL")):
+            table.replace_keys(due.table, lines.where(f"reason {test}"))
         release(lines)
         self._note_as_seen(unseen.drop("modified"))
 
