@@ -59,3 +59,10 @@ def test_reload_and_streaming_load_the_same_rows(spark, tmp_path):
 def test_reports_are_listed_with_their_purpose(capsys):
     main(["reports"])
     assert "season_leaders            The most valuable records" in capsys.readouterr().out
+
+
+def test_handover_prints_every_column(spark, tmp_path, capsys):
+    spark.sql(f"CREATE DATABASE handed_over LOCATION '{tmp_path / 'database'}'")
+    main(["clean", write_files(tmp_path / "raw", EXPORTS), str(tmp_path / "staging")])
+    main(["handover", str(tmp_path / "staging"), "handed_over", "--no-hive"])
+    assert capsys.readouterr().out.count("|true ") == 93
