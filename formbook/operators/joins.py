@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from formbook.operators.screens import KeyScreen
 from formbook.runtime import (
     broadcast_bytes,
     checkpointed,
@@ -36,10 +37,12 @@ class Lookup:
         self.table, seen = measured(
             table,
             checkpointed,
+            n_rows="count(*)",
             size=f"coalesce(sum(16L + {row_bytes}), 0)",
             null_keys=f"count_if({' OR '.join(f'`{key}` IS NULL' for key in on)})",
         )
-        self.is_empty = seen["size"] == 0
+        self.n_rows = seen["n_rows"]
+        self.is_empty = self.n_rows == 0
         self.is_small = seen["size"] <= broadcast_bytes(table.sparkSession)
         self.has_null_keys = seen["null_keys"] > 0
 
@@ -60,12 +63,35 @@ def attach(
     return Lookup(table, on).attach(rows, how, reread)
 
 
+def attach_to_wide(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Like :func:`attach`, for rows that are cheaper to read twice than to shuffle, such as texts.
+
+    The first key is an id. If the table is too large to broadcast, a screen of its ids, at two
+    bytes or less each, goes out instead, and only the rows that pass it are shuffled.
+    """
+    lookup, by_id = Lookup(table, on), KeyedRows(rows, on[:1])
+    if lookup.is_small:
+        return lookup.attach(rows, how)
+    # No key is more frequent than its id, and the ids can be sampled without reading the rest.
+    skewed = by_id.has_hot_keys
+    if lookup.n_rows > KeyScreen.capacity(rows.sparkSession):
+        return KeyedRows(rows, on, skewed).join(lookup, how)
+    suspects, unmatched = KeyScreen(lookup.table, by_id.key_hash, lookup.n_rows).split(rows)
+    joined = KeyedRows(suspects, on, skewed).join(lookup, how)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 class KeyedRows:
     """The large side of one or more lookups by the same key. Its hot keys are found only once."""
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
+    def __init__(self, rows: DataFrame, on: Sequence[str], may_be_skewed: bool = True):
         self.rows = rows
         self.on = list(on)
+        self._may_be_skewed = may_be_skewed
         self._keeps_shuffle = False
         self._kept: DataFrame | None = None
 
@@ -87,7 +113,7 @@ class KeyedRows:
             return _equi_join(self.rows, F.broadcast(lookup.table), self.on, null_safe, how)
 
         rows, table, keys = self.rows, lookup.table, self.on
-        if not rows.isStreaming and self._hot_keys is not None:
+        if not rows.isStreaming and self.has_hot_keys:
             # Salting by input partition also spreads identical rows, and is the same on a retry.
             rows = self._salted(rows, "spark_partition_id() % coalesce(_shards, 1)")
             table = self._salted(table, "explode(sequence(0, coalesce(_shards, 1) - 1))")
@@ -99,6 +125,11 @@ class KeyedRows:
             rows = self._kept
         return _equi_join(rows, table.hint("merge"), keys, null_safe, how).drop("_salt")
 
+    @property
+    def has_hot_keys(self) -> bool:
+        """Whether some key has more rows than one task should get."""
+        return self._may_be_skewed and self._hot_keys is not None
+
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
         """Hashes of the keys that exceed one slice, with the number of shards that each needs.
@@ -108,7 +139,7 @@ class KeyedRows:
         """
         spark = self.rows.sparkSession
         fraction = min(1.0, SAMPLES_PER_SLICE / min_slice_rows(spark))
-        sample = self.rows.selectExpr(f"{self._key_hash} AS _key_hash").sample(fraction, seed=0)
+        sample = self.rows.selectExpr(f"{self.key_hash} AS _key_hash").sample(fraction, seed=0)
         counts, seen = measured(
             sample.groupBy("_key_hash").count(),
             checkpointed,
@@ -122,13 +153,14 @@ class KeyedRows:
         return hot.selectExpr("_key_hash", f"int(ceil(count / {share})) AS _shards")
 
     @property
-    def _key_hash(self) -> str:
+    def key_hash(self) -> str:
+        """SQL that hashes the key as these rows type it, so that both sides of a join agree."""
         types = dict(self.rows.dtypes)
         return f"xxhash64({', '.join(f'CAST(`{key}` AS {types[key]})' for key in self.on)})"
 
     def _salted(self, side: DataFrame, salt: str) -> DataFrame:
         return (
-            side.withColumn("_key_hash", F.expr(self._key_hash))
+            side.withColumn("_key_hash", F.expr(self.key_hash))
             .join(F.broadcast(self._hot_keys), "_key_hash", "left")
             .withColumn("_salt", F.expr(salt))
             .drop("_key_hash", "_shards")

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from formbook.operators.joins import Lookup, attach
+from formbook.operators.joins import Lookup, attach, attach_to_wide
+from formbook.operators.screens import KeyScreen
 from formbook.runtime import BROADCAST_BYTES
 from tests.compare import assert_same_rows
 
@@ -26,10 +27,30 @@ def test_lookup_matches_a_null_safe_join(rows, table, how, either_size):
     assert_same_rows(attach(rows, table, ["key"], how), expected)
 
 
-def test_a_key_with_half_of_the_rows_is_spread_over_tasks(rows, table, as_if_huge, set_conf):
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+@pytest.mark.parametrize("limit", [0, 8192, 2**20], ids=["shuffled", "screened", "broadcast"])
+def test_wide_rows_get_the_same_matches_at_any_size(rows, table, how, limit, as_if_huge, set_conf):
+    set_conf(BROADCAST_BYTES, str(limit))
+    other = table.withColumnRenamed("key", "other")
+    expected = rows.join(other, F.expr("key <=> other"), how).drop("other")
+    assert_same_rows(attach_to_wide(rows, table, ["key"], how), expected)
+
+
+def test_a_screen_passes_all_of_its_keys_and_few_others(spark):
+    keys = spark.range(0, 100_000, 10)
+    suspects, others = KeyScreen(keys, "xxhash64(id)", 10_000).split(spark.range(100_000))
+    assert others.where("id % 10 = 0").isEmpty()
+    assert suspects.count() == 100_000 - others.count() < 10_500
+
+
+@pytest.mark.parametrize(("join", "limit"), [(attach, 0), (attach_to_wide, 8192)])
+def test_a_key_with_half_of_the_rows_is_spread_over_tasks(
+    rows, table, join, limit, as_if_huge, set_conf
+):
+    set_conf(BROADCAST_BYTES, str(limit))
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_conf("spark.sql.shuffle.partitions", "32")
-    joined = attach(rows, table, ["key"]).withColumn("task", F.spark_partition_id())
+    joined = join(rows, table, ["key"]).withColumn("task", F.spark_partition_id())
     assert joined.groupBy("task").count().agg(F.max("count")).first()[0] < 6000 / 5
 
 
