@@ -18,7 +18,7 @@ from formbook.llm.tasks import (
     with_original,
     with_text_hash,
 )
-from formbook.operators.joins import attach
+from formbook.operators.joins import attach, attach_to_wide
 from formbook.runtime import pin, pin_result
 
 
@@ -45,7 +45,7 @@ def drop_repeated_lines(
         docs.sparkSession,
         lambda: _lines_to_drop(_suspects(id_and_text(docs), min_length), min_docs, keep_first),
     )
-    marked = attach(with_original(docs), dropped, ROW_KEY)
+    marked = attach_to_wide(with_original(docs), dropped, ROW_KEY)
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), n -> lines[n])"
     return marked.withColumn("lines", lines).selectExpr(
