@@ -31,7 +31,7 @@ from formbook.llm.tasks import (
     with_text_hash,
 )
 from formbook.llm.texts import Words, flat_bytes, split_words
-from formbook.operators.joins import attach
+from formbook.operators.joins import attach, attach_to_wide
 from formbook.runtime import pin, pin_result
 
 _WORD_BYTES = 4
@@ -63,7 +63,7 @@ def drop_repeated_passages(
         runs = "doc_id long, text_hash long, shared array<int>, removed array<int>"
         return map_batches(marks, sampling.merge, runs)
 
-    marked = attach(docs, pin_result(docs.sparkSession, find), ROW_KEY)
+    marked = attach_to_wide(docs, pin_result(docs.sparkSession, find), ROW_KEY)
     schema = (
         "doc_id long, n_words long, repeated_words long, "
         "spans array<struct<start: long, end: long>>, removed_words long, text string"
@@ -198,7 +198,8 @@ def _shared_suffixes(docs: DataFrame, sampling: _Sampling) -> DataFrame:
     shared = anchors.join(pin(spread.where("shared")), "anchor", "semi")
     wanted = shared.groupBy(*ROW_KEY).agg(F.collect_set("anchor").alias("wanted"))
     schema = "doc_id long, text_hash long, start int, anchor long, lead int, context binary"
-    return pin(map_batches(attach(docs, wanted, ROW_KEY, "inner"), sampling.contexts, schema))
+    holders = attach_to_wide(docs, wanted, ROW_KEY, "inner")
+    return pin(map_batches(holders, sampling.contexts, schema))
 
 
 def _in_buckets(suffixes: DataFrame, min_words: int, bucket_size: int) -> DataFrame:
