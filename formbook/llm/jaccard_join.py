@@ -25,7 +25,7 @@ from formbook.llm.tasks import Columns, id_and_text, map_groups, text_chunks, wi
 from formbook.llm.texts import flat_bytes
 from formbook.llm.tiles import tile_pairs
 from formbook.operators.graph import connected_components, unite
-from formbook.operators.joins import Lookup, attach
+from formbook.operators.joins import Lookup, attach, attach_to_wide
 from formbook.runtime import pin, pin_result
 
 # A longer set counts as several documents when a block is cut into tiles.
@@ -56,7 +56,7 @@ def similar_groups(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs``, with all columns, that have the lowest id of their similar group."""
     repeats = similar_groups(docs, width, percent).where("doc_id != component_id").select("doc_id")
-    return attach(with_original(docs), repeats, ["doc_id"], "anti").select("original.*")
+    return attach_to_wide(with_original(docs), repeats, ["doc_id"], "anti").select("original.*")
 
 
 @dataclass(frozen=True)
@@ -159,7 +159,7 @@ class _SelfJoin:
     def _links(self, cells: DataFrame) -> DataFrame:
         cells = cells.select("band", "cell", "side", "doc_id", "size", "signature")
         found = map_groups(cells, ["band", "cell"], self.rule.clusters, "cluster long, doc_id long")
-        texts = attach(self.docs, found.distinct(), ["doc_id"], "inner")
+        texts = attach_to_wide(self.docs, found.distinct(), ["doc_id"], "inner")
         schema = "doc_id long, other long"
         return map_groups(texts, ["cluster"], self.rule.links, schema, order=["doc_id"])
 
