@@ -28,7 +28,7 @@ from formbook.llm.tasks import (
     with_text_hash,
 )
 from formbook.llm.templates import Kind, Windows, Wording
-from formbook.operators.joins import attach
+from formbook.operators.joins import attach, attach_to_wide
 from formbook.runtime import pin, pin_result
 
 _WINDOW = (
@@ -110,7 +110,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs``, with all columns, that :func:`flag_contaminated` finds clean."""
     leaked = find_leaks(docs, benchmark, rule).select(*ROW_KEY).distinct()
-    return attach(with_original(docs), leaked, ROW_KEY, "anti").select("original.*")
+    return attach_to_wide(with_original(docs), leaked, ROW_KEY, "anti").select("original.*")
 
 
 def _window_rows(

@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from formbook.runtime import pin
+from formbook.llm.repeated_passages import drop_repeated_passages
+from formbook.runtime import BROADCAST_BYTES, pin
 from tests.llm.corpus import documents, edited, prose, tuples
 
 FOOTER, ITEM = prose(100, 6), prose(101, 30)
@@ -41,6 +42,25 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, folder):
     assert tuples(corpus_pipeline.run(spark, folder)) == tuples(packed)
 
 
+@pytest.mark.parametrize(
+    "step",
+    [
+        corpus_pipeline.remove_repeated_lines,
+        corpus_pipeline.remove_near_duplicates,
+        corpus_pipeline.remove_benchmark_leaks,
+        lambda spark, docs, folder: drop_repeated_passages(docs, min_words=30),
+    ],
+    ids=["lines", "near duplicates", "leaks", "passages"],
+)
+def test_findings_too_many_to_broadcast_give_the_same_rows(spark, folder, step, set_conf):
+    rows = [(n, f"{ITEM}\n{prose(n // 2, 40)} x{n}") for n in range(300)]
+    rows += [(n, prose(n, 40)) for n in range(290, 600)] + [(None, ITEM), (None, None)]
+    docs = labelled(spark, rows)
+    by_broadcast = tuples(step(spark, docs, folder))
+    set_conf(BROADCAST_BYTES, "4096")
+    assert tuples(step(spark, docs, folder)) == by_broadcast
+
+
 def test_without_labels_only_texts_without_letters_go(spark, folder):
     docs = labelled(spark, [(20, "words"), (21, "123"), (22, None)])
     kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
