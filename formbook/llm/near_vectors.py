@@ -1,27 +1,30 @@
 """Near-duplicate embeddings, found through a pivot-permutation index.
 
 Vectors that point the same way see the same reference points as their nearest. Each vector is
-described by its nearest pivots in order, and is entered in the inverted lists of the first few.
-Within a list, only vectors with enough pivots in common have their cosine computed.
+described by its nearest pivots in order, and is entered in one inverted list for each two of the
+first few, so there are far more lists than pivots. Within a list, only vectors with enough pivots in
+common are candidates. The lists hold descriptions alone; just the candidates fetch their vectors.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formbook.llm.arrays import offsets_of, owners_of, run_offsets
 from formbook.llm.tasks import Batches, Columns, list_column, map_batches, map_groups
 from formbook.llm.tiles import tile_pairs
 from formbook.operators.graph import connected_components, unite
-from formbook.operators.joins import attach
+from formbook.operators.joins import attach, attach_to_wide
 from formbook.runtime import pin, pin_result
 
 _SCORES_AT_ONCE = 2**21
+_ENTRIES_AT_ONCE = 64
 _HAS_DIRECTION = (
     "forall(embedding, x -> abs(x) < double('Infinity')) AND exists(embedding, x -> x != 0)"
 )
@@ -32,8 +35,8 @@ class PivotIndex:
     """The shape of the index. The defaults find over 90% of the pairs at a cosine of just 0.9.
 
     The pivots are seeded random directions, not sampled rows. So the chance of finding a pair
-    depends on its angle alone, and a large group of copies can't crowd the pivots. A list holds
-    ``listed / pivots`` of all vectors: raise ``pivots`` when lists outgrow ``tile_size``.
+    depends on its angle alone, and a large group of copies can't crowd the pivots. The chance that
+    two unrelated vectors meet in a list falls with nearly the square of ``pivots``.
     """
 
     pivots: int = 2**14
@@ -59,18 +62,25 @@ class PivotIndex:
                     offsets = np.arange(len(rows) + 1) * self.nearest
                     yield *rows.columns, list_column(nearest, offsets)
 
-    def candidates(self, pivot: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Which descriptions of ``left`` and ``right``, all in the list of ``pivot``, to compare.
+    def lists(self) -> Column:
+        """The numbers of a described row's lists, each made of its length and two pivots."""
+        numbers = (
+            f"(bigint(size(embedding)) * {self.pivots} + top[{low}]) * {self.pivots} + top[{high}]"
+            for low, high in combinations(range(self.listed), 2)
+        )
+        top = f"array(sort_array(slice(nearest, 1, {self.listed})))"
+        return F.expr(f"transform({top}, top -> array({', '.join(numbers)}))[0]")
 
-        A pair that meets in several lists is left to the lowest, so it is counted once.
+    def candidates(self, lists: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which descriptions to compare, were each of ``right`` in the ``lists`` of ``left``.
+
+        A pair that meets in several lists is left to that of its two lowest pivots, so it is
+        counted once.
         """
-        chosen = _shared_counts(left, right) >= self.min_shared
-        if left is right:
-            chosen = np.triu(chosen, 1)
-        if chosen.any():
-            left, right = left[:, : self.listed], right[:, : self.listed]
-            chosen &= _shared_counts(np.where(left < pivot, left, -1), right) == 0
-        return chosen
+        listed = left[:, : self.listed]
+        lower = np.where(listed < lists[:, None] % self.pivots, listed, -1)
+        chosen = _shared_counts(lower, right[:, : self.listed]) == 1
+        return chosen & (_shared_counts(left, right) >= self.min_shared) if chosen.any() else chosen
 
 
 def near_duplicate_vectors(
@@ -94,15 +104,17 @@ def near_duplicate_vectors(
 def _groups(rows: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
     equal = rows.where(_HAS_DIRECTION).groupBy("embedding")
     distinct = equal.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-    schema = f"{distinct.schema.toDDL()}, nearest array<int>"
+    pivot_type = "smallint" if index.pivots <= 2**15 else "int"
+    schema = f"{distinct.schema.toDDL()}, nearest array<{pivot_type}>"
     described = pin(map_batches(distinct, index.describe, schema))
 
-    entries = described.withColumn("pivot", F.explode(F.slice("nearest", 1, index.listed)))
-    entries = entries.withColumn("list", F.expr("shiftleft(bigint(size(embedding)), 32) + pivot"))
-    cells = tile_pairs(entries, "list", "first", F.lit(1 / index.tile_size))
-    link = partial(_link, index=index, min_cosine=min_cosine)
-    keys = ["list", "low_tile", "high_tile"]
-    found = pin(map_groups(cells, keys, link, "first long, root long, n long"))
+    entries = described.select("first", "nearest", F.explode(index.lists()).alias("list"))
+    promising = _map_lists(entries, index, _shortlist, "first long, list long")
+    promising = promising.groupBy("first").agg(F.collect_set("list").alias("list"))
+    fetched = pin(attach_to_wide(described, promising, ["first"], "inner"))
+    entries = fetched.withColumn("list", F.explode("list"))
+    link = partial(_link, min_cosine=min_cosine)
+    found = pin(_map_lists(entries, index, link, "first long, root long, n long"))
 
     components = connected_components(found.select("first", "root")).toDF("first", "component")
     linked = found.groupBy("first").agg(F.sum("n").alias("n")).join(components, "first")
@@ -116,36 +128,62 @@ def _groups(rows: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
     )
 
 
+def _map_lists(entries: DataFrame, index: PivotIndex, work: Callable, schema: str) -> DataFrame:
+    """Apply ``work`` to the entries of every list, a long one being cut into pairs of tiles."""
+    cells = tile_pairs(entries, "list", "first", F.lit(1 / index.tile_size))
+    return map_groups(cells, ["list", "low_tile", "high_tile"], partial(work, index=index), schema)
+
+
+def _shortlist(batch: pa.RecordBatch, borders: np.ndarray, index: PivotIndex) -> Iterator[Columns]:
+    """The entries that belong to a candidate pair."""
+    paired = np.zeros(len(batch), bool)
+    for left, right, _ in _candidate_blocks(batch, borders, index):
+        paired[left] = paired[right] = True
+    yield batch["first"].filter(paired), batch["list"].filter(paired)
+
+
 def _link(
     batch: pa.RecordBatch, borders: np.ndarray, index: PivotIndex, min_cosine: float
 ) -> Iterator[Columns]:
     """Per pair of tiles and linked vector: one that it is connected to, and its links there."""
-    ids, copies, pivots, tile, low, high = (
-        batch[name].to_numpy()
-        for name in ("first", "copies", "pivot", "tile", "low_tile", "high_tile")
-    )
-    nearest = _matrix(batch["nearest"])
+    ids, copies = batch["first"].to_numpy(), batch["copies"].to_numpy()
     roots, n_links = np.arange(len(batch)), np.zeros(len(batch), np.int64)
-    for start, end in pairwise(borders.tolist()):
-        left, right = (np.flatnonzero(tile[start:end] == side[start]) for side in (low, high))
-        described = nearest[start + left]
-        others = described if low[start] == high[start] else nearest[start + right]
-        chosen = index.candidates(pivots[start], described, others)
-        if not chosen.any():
-            continue
-        rows, columns = chosen.any(axis=1), chosen.any(axis=0)
-        left, right, chosen = left[rows], right[columns], chosen[rows][:, columns]
-        vectors = _scaled(_matrix(batch["embedding"][start:end]))
-        norms = np.linalg.norm(vectors, axis=1)
-        cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
+    for left, right, chosen in _candidate_blocks(batch, borders, index):
+        a, b = (_scaled(_matrix(batch["embedding"].take(side))) for side in (left, right))
+        cosines = a @ b.T / np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
         links = chosen & (cosines >= min_cosine)
-        n_links[start + left] += links @ copies[start + right]
-        n_links[start + right] += copies[start + left] @ links
+        n_links[left] += links @ copies[right]
+        n_links[right] += copies[left] @ links
         from_left, from_right = links.nonzero()
-        roots[start:end] = start + unite(np.arange(end - start), left[from_left], right[from_right])
+        roots = unite(roots, left[from_left], right[from_right])
     yield ids[n_links > 0], ids[roots[n_links > 0]], n_links[n_links > 0]
 
 
+def _candidate_blocks(
+    batch: pa.RecordBatch, borders: np.ndarray, index: PivotIndex
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some rows of ``batch``, some others, and a matrix of which pairs of them are candidates.
+
+    Most lists are short, so neighbouring ones of one vector length share a matrix.
+    """
+    lists, tile, low, high = (
+        batch[name].to_numpy() for name in ("list", "tile", "low_tile", "high_tile")
+    )
+    nearest, sizes = _matrix(batch["nearest"]), np.diff(borders)
+    cell = owners_of(sizes)
+    in_company = np.flatnonzero(sizes[cell] > 1)
+    blocks = offsets_of(sizes * (sizes > 1))[cell[in_company]] // _ENTRIES_AT_ONCE
+    for start, end in pairwise(run_offsets(blocks, lists[in_company] // index.pivots**2)):
+        block = in_company[start:end]
+        left, right = (block[tile[block] == side[block]] for side in (low, high))
+        chosen = index.candidates(lists[left], nearest[left], nearest[right])
+        chosen &= cell[left, None] == cell[right]
+        chosen &= (tile[left, None] != tile[right]) | (left[:, None] < right)
+        rows, columns = chosen.any(axis=1), chosen.any(axis=0)
+        if rows.any():
+            yield left[rows], right[columns], chosen[rows][:, columns]
+
+
 def _shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The pivots that each row of ``left`` shares with each of ``right``, by adding up lists."""
     pivots, numbers = np.unique(np.concatenate([left, right]), return_inverse=True)

@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from formbook.llm.near_vectors import PivotIndex, near_duplicate_vectors
+from formbook.llm.tasks import map_batches
 from tests.llm.corpus import in_order, lowest_reachable, tuples
 
 
@@ -49,6 +51,16 @@ def test_a_crowd_of_copies_is_counted_exactly_across_tiles(spark, either_size):
     assert tuples(result) == in_order(expected)
 
 
+def test_unrelated_vectors_hardly_ever_meet_in_a_list(spark):
+    index, count = PivotIndex(), 3000
+    rows = table(spark, enumerate(np.random.default_rng(0).normal(size=(count, 64)).tolist()))
+    schema = "embedding array<double>, nearest array<int>"
+    described = map_batches(rows.select("embedding"), index.describe, schema)
+    sizes = described.select(F.explode(index.lists()).alias("list")).groupBy("list").count()
+    meetings = sizes.selectExpr("sum(count * (count - 1))").first()[0]
+    assert meetings < count * (count - 1) / 5000
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 1e300]), (21, [1e-300, 1e-300])]
