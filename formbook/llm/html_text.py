@@ -3,6 +3,8 @@
 import re
 from collections.abc import Iterator
 from itertools import accumulate
+from math import inf
+from string import ascii_lowercase
 from typing import NamedTuple
 from unicodedata import combining, east_asian_width
 
@@ -31,6 +33,12 @@ _PREFORMATTED = tag_set("listing pre textarea xmp")
 _OWN_LINE = BLOCKS | CELLS | tag_set("caption optgroup option tr")
 _INDENTED = tag_set("blockquote dd")
 
+# Kinds of input whose value isn't shown as text.
+_SILENT_INPUTS = tag_set("checkbox color file hidden image password radio range")
+# Roman numerals by value, from the largest down.
+_ROMAN = "m cm d cd c xc l xl x ix v iv i".split()
+_ROMAN_VALUES = (1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1)
+
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
@@ -131,7 +139,7 @@ def _lines(element: Element, style: _Style) -> list[str]:
 
 
 def _fill(flow: _Flow, parent: Element, inherited: _Style) -> None:
-    number = _integer(parent, "start", 1)
+    number, step = _numbering(parent)
     for child in _shown_children(parent):
         if isinstance(child, str):
             flow.write(child if inherited.visible else " ", inherited.preformatted)
@@ -150,9 +158,8 @@ def _fill(flow: _Flow, parent: Element, inherited: _Style) -> None:
         flow.end_block(spaced)
         if child.tag == "li":
             number = _integer(child, "value", number)
-            marker = f"{number}. " if parent.tag == "ol" else "- "
-            flow.add_box(_lines(child, style._replace(in_list=True)), marker)
-            number += 1
+            flow.add_box(_lines(child, style._replace(in_list=True)), _marker(parent, number))
+            number += step
         elif child.tag == "table":
             flow.add_box(_table_lines(child, style))
         elif child.tag in _INDENTED or {child.tag, parent.tag} <= LISTS:
@@ -162,9 +169,40 @@ def _fill(flow: _Flow, parent: Element, inherited: _Style) -> None:
         flow.end_block(spaced)
 
 
+def _numbering(parent: Element) -> tuple[int, int]:
+    """The number of a list's first item, and the step to the next."""
+    if "reversed" not in parent.attributes:
+        return _integer(parent, "start", 1), 1
+    items = sum(not isinstance(child, str) and child.tag == "li" for child in parent.children)
+    return _integer(parent, "start", items), -1
+
+
+def _marker(parent: Element, number: int) -> str:
+    """A dash, or in an ordered list the number in digits, letters or Roman numerals."""
+    if parent.tag != "ol":
+        return "- "
+    kind, label = parent.attributes.get("type", "1"), ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, len(ascii_lowercase))
+            label = ascii_lowercase[letter] + label
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for numeral, value in zip(_ROMAN, _ROMAN_VALUES, strict=True):
+            times, number = divmod(number, value)
+            label += numeral * times
+    return f"{(label.upper() if kind.isupper() else label) or number}. "
+
+
 def _shown_children(parent: Element) -> list[Element | str]:
-    """A closed ``details`` shows only its summary, and ``pre`` ignores a first line break."""
+    """A closed ``details`` shows only its summary, and ``pre`` ignores a first line break.
+
+    A quotation gets its marks, and an input shows its value or else its placeholder.
+    """
     children = parent.children
+    if parent.tag == "q":
+        return ["“", *children, "”"]
+    if parent.tag == "input" and parent.attributes.get("type", "").lower() not in _SILENT_INPUTS:
+        return [f" {parent.attribute_text('value') or parent.attribute_text('placeholder')} "]
     if parent.tag == "details" and "open" not in parent.attributes:
         return [each for each in children if not isinstance(each, str) and each.tag == "summary"]
     if parent.tag in _PREFORMATTED and children and isinstance(children[0], str):
@@ -231,7 +269,7 @@ def _table_lines(table: Element, style: _Style) -> list[str]:
                 column += 1
             span = max(min(_integer(cell, "colspan", 1), _ALIGNED_COLUMNS - column), 1)
             covered = range(column, min(column + span, _ALIGNED_COLUMNS))
-            taken_until |= dict.fromkeys(covered, number + _integer(cell, "rowspan", 1))
+            taken_until |= dict.fromkeys(covered, number + (_integer(cell, "rowspan", 1) or inf))
             cells.append(_Cell(column, span, _lines(cell, cell_style)))
             column += span
     return _lines(outside, style) + _aligned(rows)

@@ -66,6 +66,10 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
 
+    def attribute_text(self, name: str) -> str:
+        """An attribute with its character references resolved; empty if it is missing."""
+        return _decoded(self.attributes.get(name, ""))
+
 
 def parse_html(html: str) -> tuple[Element, str]:
     """The tree of ``html``, with character references resolved, and its embedded style sheets."""

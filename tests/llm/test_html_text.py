@@ -30,6 +30,15 @@ CASES = {
         "<ol start=9><li>a<ul><li>b<li>c<br>d</ul><li hidden>x<li>e</ol>f",
         "9. a\n   - b\n   - c\n     d\n10. e\n\nf",
     ),
+    "lettered list": ("<ol type=A start=26><li>a<li>b<li value=0>c", "Z. a\nAA. b\n0. c"),
+    "roman list": ("<ol type=i start=3><li>a<li>b<li value=1994>c", "iii. a\niv. b\nmcmxciv. c"),
+    "reversed list": ("<ol reversed><li>a<li>b</ol>", "2. a\n1. b"),
+    "quotation": ("a <q>b</q>", "a “b”"),
+    "form": (
+        "a<input placeholder=b><input type=HIDDEN value=x><input type=submit value='c &amp; d'>",
+        "a b c & d",
+    ),
+    "span of all rows": ("<table><td rowspan=0>a<td>b<tr><td>c</table>", "a | b\n  | c"),
     "definitions": ("<dl><dt>a<dd>b<dt>c</dl>", "a\n  b\nc"),
     "preformatted": ("a<pre>\n  x  y\n\n z\n</pre>b", "a\n\n  x  y\n\n z\n\nb"),
     "table": (
