@@ -2,8 +2,8 @@
 
 Vectors that point the same way see the same reference points as their nearest. Each vector is
 described by its nearest pivots in order, and is entered in one inverted list for each two of the
-first few, so there are far more lists than pivots. Within a list, only vectors with enough pivots in
-common are candidates. The lists hold descriptions alone; just the candidates fetch their vectors.
+first few, so there are far more lists than pivots. Within a list, only vectors with enough pivots
+in common are candidates. The lists hold descriptions alone; only candidates fetch their vectors.
 """
 
 from collections.abc import Callable, Iterator
