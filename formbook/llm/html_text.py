@@ -11,6 +11,7 @@ from unicodedata import combining, east_asian_width
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from formbook.llm.html_style import StyleSheet, Traits, traits_of
 from formbook.llm.html_tree import (
     BLOCKS,
     CELLS,
@@ -40,16 +41,12 @@ _ROMAN = "m cm d cd c xc l xl x ix v iv i".split()
 _ROMAN_VALUES = (1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1)
 
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _COLUMN_GAP = " | "
 # A longer cell sticks out of its column instead of padding all the others to its width.
 _WIDEST_COLUMN = 60
 # Further right, cells follow each other without padding, so odd spans can't blow up a page.
 _ALIGNED_COLUMNS = 64
 
-_Declarations = dict[str, str]
-
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id`` and the visible ``text`` of every row of ``pages`` (page_id, html).
@@ -68,14 +65,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def render_html(html: str) -> str:
     """Blocks on their own lines, paragraphs a blank line apart, lists marked and tables aligned."""
-    root, css = parse_html(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", ""))
-    return "\n".join(_lines(root, _Style(_layout_rules(css))))
+    root, styles = parse_html(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", ""))
+    lineage = traits_of(root), traits_of(Element("html"))
+    return "\n".join(_lines(root, _Style(StyleSheet(styles), lineage)))
 
 
 class _Style(NamedTuple):
     """What an element passes on to its content."""
 
-    rules: dict[str, _Declarations]
+    sheet: StyleSheet
+    lineage: tuple[Traits, ...]
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
@@ -218,7 +217,13 @@ def _computed(element: Element, style: _Style) -> tuple[str, _Style]:
     display = "block" if tag in _OWN_LINE else "inline"
     if tag in _PREFORMATTED:
         style = style._replace(preformatted=True)
-    for name, value in _declarations(element, style.rules).items():
+    if style.sheet:
+        style = style._replace(lineage=(traits_of(element), *style.lineage))
+    elif "style" not in attributes:
+        return display, style
+    for name, value in style.sheet.declarations(style.lineage, attributes.get("style", "")).items():
+        if value in ("inherit", "revert", "unset"):
+            continue
         if name == "visibility":
             style = style._replace(visible=value not in ("hidden", "collapse"))
         elif name == "white-space":
@@ -230,33 +235,6 @@ def _computed(element: Element, style: _Style) -> tuple[str, _Style]:
     return display, style
 
 
-def _declarations(element: Element, rules: dict[str, _Declarations]) -> _Declarations:
-    """What CSS says about the element by its tag, its classes, its id and inline; the last wins."""
-    found, attributes = {}, element.attributes
-    if rules:
-        classes = (f".{name}" for name in attributes.get("class", "").split())
-        for selector in (element.tag, *classes, f"#{attributes.get('id', '')}"):
-            found |= rules.get(selector, {})
-    if "style" in attributes:
-        found.update(_DECLARATION.findall(attributes["style"].lower()))
-    return found
-
-
-def _layout_rules(css: str) -> dict[str, _Declarations]:
-    """The declarations that matter here, by selector. Conditional, nested rules are left out."""
-    rules, open_blocks = {}, []
-    parts = re.split("([{}])", _CSS_COMMENT.sub("", css))
-    for text, brace in zip(parts[::2], parts[1::2]):
-        if brace == "{":
-            open_blocks.append(text.rpartition(";")[2])
-        elif open_blocks:
-            selectors, declarations = open_blocks.pop(), _DECLARATION.findall(text.lower())
-            if declarations and not open_blocks:
-                for selector in selectors.split(","):
-                    rules.setdefault(selector.strip(), {}).update(declarations)
-    return rules
-
-
 def _table_lines(table: Element, style: _Style) -> list[str]:
     """The caption and whatever else stands outside the cells, then the rows."""
     outside = Element("div")

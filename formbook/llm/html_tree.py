@@ -71,14 +71,16 @@ class Element:
         return _decoded(self.attributes.get(name, ""))
 
 
-def parse_html(html: str) -> tuple[Element, str]:
-    """The tree of ``html``, with character references resolved, and its embedded style sheets."""
-    builder, sheets, at = _TreeBuilder(), [], 0
+def parse_html(html: str) -> tuple[Element, list[Element]]:
+    """The body of ``html``, with character references resolved, and its ``style`` elements."""
+    builder, styles, at = _TreeBuilder(), [], 0
     while markup := _MARKUP.search(html, at):
         builder.text(_decoded(html[at : markup.start()]))
         at = markup.end()
         is_end, tag, attributes = markup.groups()
         if tag is None or (tag := tag.lower()) in _DOCUMENT:
+            if tag == "body":
+                builder.root.attributes |= _attributes(attributes)
             continue
         if is_end:
             builder.end(tag)
@@ -87,11 +89,16 @@ def parse_html(html: str) -> tuple[Element, str]:
         if tag in _RAW_TEXT and builder.is_open(tag):
             end = _RAW_TEXT_END[tag].search(html, at).start()
             builder.text(_decoded(html[at:end]) if tag == "textarea" else html[at:end])
-            if tag == "style" and "media" not in attributes.lower():
-                sheets.append(html[at:end])
+            if tag == "style" and not builder.is_open("template"):
+                styles.append(Element(tag, _attributes(attributes), [html[at:end]]))
             at = end
     builder.text(_decoded(html[at:]))
-    return builder.root, "\n".join(sheets)
+    return builder.root, styles
+
+
+def _attributes(source: str) -> dict[str, str]:
+    """Of two attributes with one name the first counts."""
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
 
 
 def _decoded(text: str) -> str:
@@ -129,8 +136,7 @@ class _TreeBuilder:
             if tag in CELLS and self._open[-1].tag != "tr":
                 self.start("tr")
 
-        pairs = reversed(_ATTRIBUTE.findall(source))
-        element = Element(tag, {name.lower(): "".join(value) for name, *value in pairs})
+        element = Element(tag, _attributes(source))
         self._open[min(len(self._open), MAX_DEPTH) - 1].children.append(element)
         closes_itself = source.endswith("/") and (tag in _FOREIGN or self._innermost(_FOREIGN))
         if tag not in _VOID and not closes_itself:
@@ -142,6 +148,10 @@ class _TreeBuilder:
             self._pop_to(len(self._open) - 1)
         elif tag == "br":
             self.start(tag)
+        elif tag == "p":
+            if not self._close({tag}, _SCOPE):
+                self.start(tag)
+                self.end(tag)
         elif tag in _TABLE_PARTS or tag in _TABLE_SCOPE:
             self._close({tag}, _TABLE_SCOPE - {tag})
         elif tag in _BLOCK_SCOPE:

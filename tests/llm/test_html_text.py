@@ -53,6 +53,33 @@ CASES = {
     "unclosed inline": ("<p><b>a<br><p>b</p>", "a\n\nb"),
     "foreign": ("<svg><title/><path/><text>a</text></svg> b", "a b"),
     "cut short": ("a<div class='x", "a"),
+    "end without a paragraph": ("a</p>b", "a\n\nb"),
+    "inherited": ("<i style=visibility:hidden>a<b style=visibility:inherit>b</b></i>c", "c"),
+    "sheets by medium": (
+        "<style media='print, screen'>b{display:none}</style><style media=print>i{display:none}"
+        "</style><template><style>i{display:none}</style></template><b>a</b><i>b</i>",
+        "b",
+    ),
+}
+STYLED_PAGE = (
+    "<body class=home><span id=top><b class='y x'>a</b><i><b class=x lang=en>b</b></i></span>"
+    "<u class=x style=display:inline>c</u>"
+)
+SHOWN_UNDER = {
+    "B.x { display: none }": "c",
+    ".x.y { display: none }": "bc",
+    ".X { display: none }": "abc",
+    "i .x { display: none }": "ac",
+    "#top>b { display: none }": "bc",
+    "html > body.home > * b { display: none }": "c",
+    "[lang='en'] { display: none }": "ac",
+    ".x { display: none } .y { display: inline }": "ac",
+    ".y { display: inline } .x { display: none }": "c",
+    "#top b { display: inline } b.x.y { display: none }": "abc",
+    ".x { display: none !important } #top .y { display: inline }": "",
+    "@media screen { .y { display: none } } i { display: none }": "c",
+    "@media screen and (max-width: 9em) { @media all { b { display: none } } }": "abc",
+    "b:hover, b + i, b::after, > b, .y { display: none }": "bc",
 }
 TAGS = "a b div p li ul ol table tr td th tbody caption colgroup h1 pre dl dd option button".split()
 SOUP = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
@@ -63,6 +90,20 @@ def test_layout(html, text):
     assert render_html(html) == text
 
 
+@pytest.mark.parametrize(("css", "text"), SHOWN_UNDER.items())
+def test_the_cascade_decides_what_is_shown(css, text):
+    assert render_html(f"<style>{css}</style>{STYLED_PAGE}") == text
+
+
+@given(st.lists(st.sampled_from([*"{}[]>*.#,;='b ", "@media", "{display:none}"]), max_size=20))
+def test_a_broken_style_sheet_adds_no_text(parts):
+    assert set(render_html(f"<style>{''.join(parts)}</style>{STYLED_PAGE}")) <= set("abc")
+
+
+def test_a_long_selector_on_a_deep_page_does_not_backtrack():
+    assert render_html(f"<style>u {'b ' * 60}{{display:none}}</style>{'<b>' * 500}a") == "a"
+
+
 @given(st.lists(st.sampled_from(SOUP), max_size=60))
 def test_tag_soup_loses_and_doubles_no_word(tags):
     html = "".join(f"{tag} w{number} " for number, tag in enumerate(tags))
