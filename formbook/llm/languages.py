@@ -10,16 +10,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.llm.arrays import mix, owners_of, run_offsets
+from formbook.llm.arrays import mix, offsets_of, owners_of, run_offsets
+from formbook.llm.bit_counts import count_bits
 from formbook.llm.tasks import Batches, Columns, map_batches, prepare_workers, text_chunks
 from formbook.llm.texts import (
     CHUNK_BYTES,
+    ROW_BITS,
     all_characters,
     caseless_codes,
     chunk_offsets,
@@ -32,8 +35,6 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 4096
 
 _NGRAM = 3
-_CODE_BITS = 16
-_NGRAMS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,7 @@ class LanguageProfiles:
                 labels = chunk["lang"].dictionary_encode()
                 bundles = _bundles(chunk["text"], labels.indices.to_numpy(), dimensions)
                 for language, vector in zip(labels.dictionary.to_pylist(), bundles, strict=True):
-                    sums[language] += vector.astype(float)
+                    sums[language] += vector
             for language, vector in sums.items():
                 yield [language] * dimensions, np.arange(dimensions), vector
 
@@ -95,7 +96,7 @@ class LanguageProfiles:
         profiles = _bundles(texts, np.arange(len(texts)), self.prototypes.shape[1])
         # A last column stands for "undetermined", and wins only for a text without a profile.
         fallback = np.where(profiles.any(axis=1), -np.inf, np.inf)
-        cosines = np.column_stack([_unit(profiles.astype(float)) @ self.prototypes.T, fallback])
+        cosines = np.column_stack([_unit(profiles) @ self.prototypes.T, fallback])
         best = cosines.max(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(cosines.argmax(axis=1))
         scores = np.where(np.isfinite(best), best.clip(0, 1), 0)
@@ -108,48 +109,66 @@ def _bundles(texts: pa.Array, groups: np.ndarray, dimensions: int) -> np.ndarray
     An n-gram weighs the rounded root of its count in a text, so that a word repeated over and over
     can't drown the others. Whole weights also make the sums independent of their order.
     """
-    rows, ngrams, counts = _ngram_counts(texts)
-    offsets = run_offsets(ngrams)
-    columns, weights = owners_of(np.diff(offsets)), np.rint(np.sqrt(counts)).astype(np.float32)
-    bundles = np.zeros((groups.max() + 1, dimensions), np.float32)
-    for first in range(0, len(offsets) - 1, _NGRAMS_AT_ONCE):
-        block = offsets[first : first + _NGRAMS_AT_ONCE + 1]
-        width, part = len(block) - 1, slice(block[0], block[-1])
-        table = np.zeros(len(bundles) * width, np.float32)
-        np.add.at(table, groups[rows[part]] * width + columns[part] - first, weights[part])
-        bundles += table.reshape(-1, width) @ _ngram_vectors(ngrams[block[:-1]], dimensions)
-    return bundles
-
-
-def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, n-gram and count, sorted by n-gram. Whatever lies between words is one blank, code 0."""
+    found = _Ngrams.of(texts)
+    owners = groups.astype(np.uint16)[found.rows]
+    order = owners.argsort(kind="stable")
+    owners, numbers = owners[order], found.numbers[order]
+    runs = run_offsets(owners, numbers)
+    weights = np.diff(offsets_of(np.rint(np.sqrt(found.counts[order])).astype(np.int64))[runs])
+    owners, numbers, n_groups = owners[runs[:-1]], numbers[runs[:-1]], groups.max() + 1
+    negatives = count_bits(_bound(found.letters, dimensions), numbers, weights, owners, n_groups)
+    return np.bincount(owners, weights, n_groups)[:, None] - 2.0 * negatives[:, :dimensions]
+
+
+class _Ngrams(NamedTuple):
+    """Text ``rows[i]`` has the n-gram ``letters[numbers[i]]`` ``counts[i]`` times; by number."""
+
+    letters: np.ndarray
+    numbers: np.ndarray
+    rows: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "_Ngrams":
+        """Letters are numbered among those that occur, since narrow keys sort much faster."""
+        codes, rows = _letters(texts)
+        occurs = np.bincount(codes) > 0
+        bits = int(occurs.sum()).bit_length()
+        shifts = [ROW_BITS + bits * position for position in range(_NGRAM)]
+        key_type = np.min_scalar_type((1 << shifts[-1] + bits) - 1)
+        ranks = offsets_of(occurs).astype(key_type)[codes]
+
+        count = max(len(codes) - _NGRAM + 1, 0)
+        keys = rows[:count].astype(key_type)
+        for position, shift in enumerate(shifts):
+            keys |= ranks[position : position + count] << shift
+        keys = np.sort(keys[rows[:count] == rows[_NGRAM - 1 :]])
+        in_text = run_offsets(keys)
+        keys = keys[in_text[:-1]]
+        alike = run_offsets(keys >> ROW_BITS)
+        spelled = np.column_stack([keys[alike[:-1]] >> shift & (1 << bits) - 1 for shift in shifts])
+        letters, numbers = np.flatnonzero(occurs)[spelled], owners_of(np.diff(alike))
+        return cls(letters, numbers, keys & (1 << ROW_BITS) - 1, np.diff(in_text))
+
+
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each letter's code and row. Whatever lies between words is one blank, code 0."""
     points, borders = flat_characters(texts)
     codes = _letter_codes()[points]
     kept = codes != 0
     kept[1:] |= codes[:-1] != 0
     kept[borders[:-1]] = True
-    rows = owners_of(np.add.reduceat(kept, borders[:-1], dtype=np.int64))
-    codes = codes[kept].astype(np.int64)
-
-    count = max(len(codes) - _NGRAM + 1, 0)
-    keys = rows[:count].copy()
-    for position in range(_NGRAM):
-        keys |= codes[position : position + count] << _CODE_BITS * (position + 1)
-    keys = np.sort(keys[rows[:count] == rows[_NGRAM - 1 :]])
-    offsets = run_offsets(keys)
-    ngrams, rows = np.divmod(keys[offsets[:-1]], 1 << _CODE_BITS)
-    return rows, ngrams, np.diff(offsets)
+    rows = np.repeat(np.arange(len(texts), dtype=np.uint16), np.diff(borders))
+    return codes[kept], rows[kept]
 
 
-def _ngram_vectors(ngrams: np.ndarray, dimensions: int) -> np.ndarray:
+def _bound(letters: np.ndarray, dimensions: int) -> np.ndarray:
     """Bind the letters of each n-gram. A set bit stands for -1, so the product is an XOR."""
     words = np.arange(-(-dimensions // 64))
-    bound = np.zeros((len(ngrams), len(words)), np.uint64)
-    for position in range(_NGRAM):
-        letters = (ngrams >> _CODE_BITS * position) % (1 << _CODE_BITS)
-        bound ^= np.roll(mix(letters[:, None] * len(words) + words), position, axis=1)
-    bits = np.unpackbits(bound.view(np.uint8), axis=1, count=dimensions).view(np.int8)
-    return (1 - 2 * bits).astype(np.float32)
+    bound = np.zeros((len(letters), len(words)), np.uint64)
+    for position, codes in enumerate(letters.T):
+        bound ^= np.roll(mix(codes[:, None] * len(words) + words), position, axis=1)
+    return bound
 
 
 @cache

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from formbook.llm.arrays import HashTable, mix, span_hashes
+from formbook.llm.bit_counts import count_bits
 from formbook.llm.bloom import seen_filter
 from formbook.llm.tasks import map_groups
 from formbook.llm.texts import ROW_BITS, chunk_offsets, flat_bytes, split_words
@@ -41,6 +42,19 @@ def test_a_hash_table_finds_keys_that_all_collide():
         table.add(keys[100:], np.arange(100))
 
 
+@pytest.mark.parametrize("heaviest", [1, 15, 16, 10**6])
+@pytest.mark.parametrize("sizes", [[0], [1, 0, 254, 255, 256, 0], [3] * 400, [2000]])
+def test_packed_bits_are_counted_like_unpacked_ones(sizes, heaviest):
+    rng = np.random.default_rng(0)
+    vectors = rng.integers(0, 2**64, (50, 32), np.uint64)
+    vectors[:, 0] = 2**64 - 1
+    groups = np.repeat(np.arange(len(sizes)), sizes)
+    members, weights = rng.integers(50, size=len(groups)), rng.integers(heaviest, size=len(groups))
+    weighted = np.unpackbits(vectors.view(np.uint8), axis=1)[members] * (weights[:, None] + 1)
+    expected = [weighted[groups == group].sum(axis=0) for group in range(len(sizes))]
+    assert np.array_equal(count_bits(vectors, members, weights + 1, groups, len(sizes)), expected)
+
+
 def test_chunks_of_empty_texts_are_bounded_too():
     assert np.diff(chunk_offsets(pa.array([""] * 10000), 2**19)).max() <= 2**ROW_BITS
 

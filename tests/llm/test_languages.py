@@ -46,6 +46,14 @@ def test_odd_texts(spark):
     assert [language for language, _ in result[3:]] == ["ru", "ru", "en", "en"]
 
 
+def test_a_guess_does_not_depend_on_the_alphabets_of_other_rows(spark):
+    ideographs = "".join(map(chr, range(0x4E00, 0x9FA0)))
+    profiles = learn(spark, [("hello world", "en"), (ideographs, "zh")])
+    ((_, alone),) = guesses(spark, profiles, ["hello there"])
+    mixed = guesses(spark, profiles, ["hello there", *[ideographs] * 8])
+    assert mixed == [("en", pytest.approx(alone)), *[("zh", pytest.approx(1))] * 8]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     profiles = learn(spark, [("same", "bb"), ("same", "aa")])
     assert guesses(spark, profiles, ["same"]) == [("aa", pytest.approx(1))]
