@@ -1,12 +1,17 @@
 """Approximate nearest neighbours for every row of a table, at a cost linear in its size.
 
-Rows are sorted along several randomly turned and shifted Z-order curves, and each is compared with
-the few hundred rows around it on each curve (Zhang, Li and Jestes, 2012). Close rows that one curve
-separates meet on another. A curve is cut by exact position into even blocks that overlap, so the
-matches don't depend on how the rows are partitioned, and there is no index to fit or broadcast.
+Rows are shuffled into even cells of nearby vectors. Within a cell they are sorted along several
+randomly turned and shifted Z-order curves, and each is compared with the few hundred rows around it
+on each curve (Zhang, Li and Jestes, 2012). Close rows that one curve separates meet on another, and
+those that a cell's border separates meet when the space is cut another way. A row travels once per
+cutting, with its best matches so far, however many curves there are.
+
+The borders are fitted on a bounded sample that is chosen by a hash of the id, so the matches don't
+depend on how the rows are partitioned.
 """
 
 from collections.abc import Callable
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +21,7 @@ from pyspark.sql import functions as F
 from formbook.functions.vectors import euclidean
 from formbook.operators.joins import Lookup, attach
 from formbook.operators.ordering import position, scan_in_order, top_k
-from formbook.runtime import pin, pin_and_count
+from formbook.runtime import measured, pin, ship_library, shuffle_partitions
 
 # Rows are matched in runs of this length, each against itself and the rows within reach of it.
 _RUN = 256
@@ -26,7 +31,14 @@ _BLOCK = 16 * _RUN
 # A curve repeats after this distance, which suits coordinates with a deviation near 1.
 _CURVE_PERIOD = 8.0
 
-_TWINS = ["twin_a", "twin_b"]
+_CUTTINGS = 3
+# Large cells separate fewer neighbours, so they grow once there are enough to share out the work.
+_SMALLEST_CELL, _LARGEST_CELL = 2**14, 2**17
+_ENOUGH_CELLS = 64
+_SAMPLES_PER_CELL = 64
+_MOST_CELLS = 2**13
+
+_TWINS = ["owner", "twin"]
 
 
 def approximate_neighbours(rows: DataFrame, dimensions: int, k: int, curves: int = 7) -> DataFrame:
@@ -34,39 +46,114 @@ def approximate_neighbours(rows: DataFrame, dimensions: int, k: int, curves: int
 
     ``rows`` has a unique bigint ``id``, an ``owner`` and a standardised ``vector``. Distances are
     exact, and a row gets fewer than ``k`` matches only if fewer exist. Over nine in ten matches
-    are among the true nearest, and more ``curves`` find more of them.
+    are among the true nearest, and more ``curves`` find more of them. The input is read more than
+    once, so pin it if it is costly to compute.
     """
-    # Rows equal in owner and vector share their answer, and nobody needs more than k of them.
+    ship_library(rows.sparkSession)
     keyed = rows.selectExpr(
-        "id",
-        "vector",
-        "xxhash64(owner) AS owner",
-        "xxhash64(owner, vector) AS twin_a",
-        "xxhash64(vector, owner) AS twin_b",
+        "id", "vector", "xxhash64(owner, vector) AS twin", "xxhash64(owner) AS owner"
     )
-    points, total = pin_and_count(top_k(keyed, _TWINS, ["id"], k).drop("place"))
-    keys = F.posexplode(_curve_keys(dimensions, curves)).alias("curve", "key")
-    order = ["key", "twin_a", "id"]
-    placed = scan_in_order(pin(points.select("*", keys)), ["curve"], order, spot=position())
-    blocks = f"sequence((spot - {_REACH}) div {_BLOCK}, (spot + {_REACH}) div {_BLOCK})"
-    found = (
-        placed.withColumn("block", F.explode(F.expr(blocks)))
-        .groupBy("curve", "block")
-        .applyInArrow(
-            _window_search(dimensions, k),
-            "twin_a bigint, twin_b bigint, matches array<struct<distance double, id bigint>>",
-        )
+    # Rows equal in owner and vector share their answer, and nobody needs more than k of them.
+    crowds = Lookup(keyed.groupBy("twin").count().where(f"count > {k}").select("twin"), ["twin"])
+    points = keyed
+    if not crowds.is_empty:
+        copies = pin(crowds.attach(keyed, "semi"))
+        needed = top_k(copies, _TWINS, ["id"], k).drop("place")
+        points = crowds.attach(keyed, "anti", reread=True).union(needed)
+
+    answers = _answers(points, dimensions, k, curves)
+    if not crowds.is_empty:
+        shared = _nearest(crowds.attach(answers, "semi"), k)
+        copied = attach(copies.drop("vector"), shared, _TWINS)
+        answers = crowds.attach(answers, "anti").unionByName(copied)
+    listed = answers.selectExpr("id", "posexplode(matches) AS (index, match)")
+    return listed.selectExpr("id", "index + 1 AS place", "match.id AS match_id", "match.distance")
+
+
+def _answers(points: DataFrame, dimensions: int, k: int, curves: int) -> DataFrame:
+    """Every point, without its vector, and its ``matches`` from the nearest on."""
+    total = points.count()
+    matches = "filter(arrays_zip(distances, match_ids), m -> m.distances < double('Infinity'))"
+    found = _searched(points, total, dimensions, k, curves).selectExpr(
+        "id", *_TWINS, f"cast({matches} AS array<struct<distance double, id bigint>>) AS matches"
     )
-    answers = Lookup(_nearest(found, k), _TWINS)
-    short = answers.table.where(F.size("matches") < k)
-    if not short.isEmpty():
-        spares = _spare_matches(short, pin(placed.where("curve = 0")), total, dimensions, k)
-        answers = Lookup(_nearest(answers.table.union(spares), k), _TWINS)
-    return (
-        answers.attach(keyed.select("id", *_TWINS))
-        .selectExpr("id", "posexplode(matches) AS (index, match)")
-        .selectExpr("id", "index + 1 AS place", "match.id AS match_id", "match.distance")
+    is_short = f"size(matches) < {k}"
+    answers, seen = measured(found, short=f"count_if({is_short})")
+    if not seen["short"]:
+        return answers
+
+    keyed = pin(points.withColumn("key", _curve_key(dimensions)))
+    curve = pin(scan_in_order(keyed, [], ["key", "twin", "id"], spot=position()))
+    short = _nearest(answers.where(is_short), k)
+    filled = _nearest(short.union(_spare_matches(short, curve, total, dimensions, k)), k)
+    mended = attach(answers.where(is_short).drop("matches"), filled, _TWINS)
+    return answers.where(f"NOT {is_short}").unionByName(mended)
+
+
+def _searched(points: DataFrame, total: int, dimensions: int, k: int, curves: int) -> DataFrame:
+    """Add ``k`` ``match_ids`` and their ``distances``, which are infinite where none was found."""
+    cell_rows = min(max(total // _ENOUGH_CELLS, _SMALLEST_CELL), _LARGEST_CELL)
+    cells = min(ceil(total / cell_rows), _MOST_CELLS)
+    cuttings = [F.lit(0)]
+    if cells > 1:
+        stride = max(total // (cells * _SAMPLES_PER_CELL), 1)
+        sample = points.where(f"pmod(xxhash64(id), {stride}) = 0").toArrow().sort_by("id")
+        places = _places(*(sample[column].combine_chunks() for column in ("vector", "twin")))
+        cuttings = [_cell(*_borders(places, cells, seed)) for seed in range(_CUTTINGS)]
+
+    found = points.selectExpr(
+        "*",
+        f"array_repeat(double('Infinity'), {k}) AS distances",
+        f"array_repeat(0L, {k}) AS match_ids",
     )
+    schema = ", ".join(f"{name} {kind}" for name, kind in found.dtypes)
+    search, tasks = _cell_search(dimensions, k, curves), shuffle_partitions(points.sparkSession)
+    for cell in cuttings:
+        # A cell is much work for its size, so its task isn't merged with others.
+        spread = found.withColumn("cell", cell).repartition(tasks, "cell")
+        found = spread.groupBy("cell").applyInArrow(search, schema)
+    return found
+
+
+def _places(vectors: pa.Array, twins: pa.Array) -> np.ndarray:
+    """The vectors with one more, tiny coordinate, by which a crowd of equal ones can be cut."""
+    return np.column_stack([np.nan_to_num(_matrix(vectors)), twins.to_numpy() / 2.0**83])
+
+
+def _borders(sample: np.ndarray, cells: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Normals and offsets of a tree of planes that cut ``sample`` into even ``cells``.
+
+    The root is node 1, and node ``n`` has the children ``2n`` and ``2n + 1``. A normal is random,
+    but leans to the directions of the widest spread, where a plane separates fewest neighbours.
+    """
+    random, nodes = np.random.default_rng(seed), 2 ** (cells - 1).bit_length()
+    normals, offsets = np.zeros((nodes, sample.shape[1])), np.zeros(nodes)
+    uncut = [(1, sample, cells)]
+    while uncut:
+        node, places, parts = uncut.pop()
+        if parts < 2 or len(places) < 2:
+            continue
+        centred = places - np.median(places, axis=0)
+        normals[node] = centred.T @ np.sign(centred @ random.normal(size=sample.shape[1]))
+        heights = (places * normals[node]).sum(axis=1)
+        offsets[node] = np.quantile(heights, parts // 2 / parts)
+        above = heights > offsets[node]
+        uncut.append((2 * node, places[~above], parts // 2))
+        uncut.append((2 * node + 1, places[above], parts - parts // 2))
+    return normals, offsets
+
+
+def _cell(normals: np.ndarray, offsets: np.ndarray) -> Column:
+    """The leaf that a point reaches in a tree of planes."""
+
+    @F.arrow_udf("bigint")
+    def leaf(vectors: pa.Array, twins: pa.Array) -> pa.Array:
+        places, nodes = _places(vectors, twins), np.ones(len(vectors), np.int64)
+        for _ in range(len(offsets).bit_length() - 1):
+            nodes = 2 * nodes + ((places * normals[nodes]).sum(axis=1) > offsets[nodes])
+        return pa.array(nodes)
+
+    return leaf("vector", "twin")
 
 
 def _nearest(found: DataFrame, k: int) -> DataFrame:
@@ -83,7 +170,7 @@ def _spare_matches(
     stretch offers its 2k closest points of which no owner has more than k, so everyone finds the
     next k points of other owners on either side.
     """
-    levels = f"sequence({_RUN.bit_length() - 1}, {max(length, _RUN).bit_length()})"
+    levels = f"sequence(0, {length.bit_length()})"
     stretch = ["level", "way", "stretch"]
 
     def in_stretches(points: DataFrame) -> DataFrame:
@@ -105,55 +192,99 @@ def _spare_matches(
     )
 
 
-def _curve_keys(dimensions: int, curves: int) -> Column:
-    """An array with the position of ``vector`` on each curve."""
-    bits, period = min(12, 63 // dimensions), _CURVE_PERIOD
-    random = np.random.default_rng(0)
-    turns = np.hstack(np.linalg.qr(random.normal(size=(curves, dimensions, dimensions))).Q)
-    shifts = random.uniform(0, period, curves * dimensions)
-    cells = np.arange(2**bits)
-    spaced_bits = sum((cells >> bit & 1) << (bit * dimensions) for bit in range(bits))
+def _curve_key(dimensions: int) -> Column:
+    """The position of ``vector`` on one curve."""
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("bigint")
     def interleaved(vectors: pa.Array) -> pa.Array:
-        turned = vectors.flatten().to_numpy().reshape(-1, dimensions) @ turns + shifts
-        cell = np.floor(turned / period * 2**bits).astype(np.int64) % 2**bits
-        keys = (spaced_bits[cell.reshape(-1, dimensions)] << np.arange(dimensions)).sum(axis=1)
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * curves, keys)
+        return pa.array(_curve_keys(_matrix(vectors), dimensions, 1)[0])
 
     return interleaved("vector")
 
 
-def _window_search(dimensions: int, k: int) -> Callable[[pa.Table], pa.Table]:
-    """For a block of a curve, each row's ``k`` nearest among the rows around it."""
-    run, reach = _RUN, _REACH
-
-    def nearest_positions(vectors: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        found = np.full((len(vectors), k), -1)
-        for start in range(0, len(vectors), run):
-            own = slice(start, start + run)
-            around = slice(max(0, start - reach), start + run + reach)
-            queries = (vectors[own] - vectors[start]).astype(np.float32)
-            others = (vectors[around] - vectors[start]).astype(np.float32)
-            cost = queries @ (-2 * others.T)
-            cost += np.einsum("ij,ij->i", others, others)
-            np.copyto(cost, np.inf, where=owners[own, None] == owners[around])
-            each = np.arange(len(queries))
-            for place in range(k):
-                best = cost.argmin(axis=1)
-                found[own, place] = np.where(cost[each, best] < np.inf, around.start + best, -1)
-                cost[each, best] = np.inf
-        return found
-
-    def search(block: pa.Table) -> pa.Table:
-        (batch,) = block.sort_by("spot").combine_chunks().to_batches()
-        vectors = batch["vector"].flatten().to_numpy().reshape(-1, dimensions)
-        found = nearest_positions(vectors, batch["owner"].dictionary_encode().indices.to_numpy())
-        row, place = np.nonzero(found >= 0)
-        match = found[row, place]
-        distance = np.sqrt(sum((vectors[row] - vectors[match]).T ** 2))
-        pairs = pa.StructArray.from_arrays([distance, batch["id"].take(match)], ["distance", "id"])
-        matches = pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(batch) + 1)), pairs)
-        return pa.table(batch.select(["twin_a", "twin_b"]).append_column("matches", matches))
+def _curve_keys(vectors: np.ndarray, dimensions: int, curves: int) -> list[np.ndarray]:
+    """For each curve, the positions of ``vectors`` on it."""
+    bits, random = min(12, 63 // dimensions), np.random.default_rng(0)
+    turns = np.linalg.qr(random.normal(size=(curves, dimensions, dimensions))).Q
+    shifts = random.uniform(0, _CURVE_PERIOD, (curves, dimensions))
+    steps = np.arange(2**bits)
+    spaced_bits = sum((steps >> bit & 1) << (bit * dimensions) for bit in range(bits))
+    keys = []
+    for turn, shift in zip(turns, shifts, strict=True):
+        step = np.floor((vectors @ turn + shift) / _CURVE_PERIOD * 2**bits).astype(np.int64)
+        keys.append((spaced_bits[step % 2**bits] << np.arange(dimensions)).sum(axis=1))
+    return keys
+
+
+def _cell_search(dimensions: int, k: int, curves: int) -> Callable[[pa.Table], pa.Table]:
+    """For a cell, each row's ``k`` nearest among its matches and the rows around it on a curve."""
+
+    def search(cell: pa.Table) -> pa.Table:
+        order = [(column, "ascending") for column in ("twin", "owner", "id")]
+        (batch,) = cell.drop_columns("cell").sort_by(order).combine_chunks().to_batches()
+        ids, twins = batch["id"].to_numpy(), batch["twin"].to_numpy()
+        vectors = _matrix(batch["vector"])
+        owners = batch["owner"].dictionary_encode().indices.to_numpy()
+        best = _Matches(_matrix(batch["distances"]), _matrix(batch["match_ids"]))
+        for keys in _curve_keys(vectors, dimensions, curves):
+            curve = keys.argsort(kind="stable")
+            for spot in range(0, len(curve) + _REACH + 1, _BLOCK):
+                rows = curve[max(spot - _REACH, 1) - 1 : spot + _BLOCK + _REACH - 1]
+                block = vectors[rows]
+                found = _nearest_positions(block, owners[rows], k)
+                distances = np.sqrt(sum((block[:, None] - block[found]).T ** 2)).T
+                best.offer(rows, np.where(found < 0, np.inf, distances), ids[rows][found])
+
+        repeats = 1 + np.flatnonzero((twins[1:] == twins[:-1]) & (owners[1:] == owners[:-1]))
+        for rows, others in [(repeats, repeats - 1), (repeats - 1, repeats)] * (k - 1):
+            best.offer(rows, best.distances[others], best.ids[others])
+
+        lists = {"vector": vectors, "distances": best.distances, "match_ids": best.ids}
+        result = pa.table(batch.select(["id", *_TWINS]))
+        for name, values in lists.items():
+            ends = np.arange(len(batch) + 1) * values.shape[1]
+            result = result.append_column(name, pa.ListArray.from_arrays(ends, values.ravel()))
+        return result
 
     return search
+
+
+def _nearest_positions(vectors: np.ndarray, owners: np.ndarray, k: int) -> np.ndarray:
+    """For a block of a curve, where each row's ``k`` nearest around it are; -1 for too few."""
+    found = np.full((len(vectors), k), -1)
+    for start in range(0, len(vectors), _RUN):
+        own = slice(start, start + _RUN)
+        around = slice(max(0, start - _REACH), start + _RUN + _REACH)
+        queries = (vectors[own] - vectors[start]).astype(np.float32)
+        others = (vectors[around] - vectors[start]).astype(np.float32)
+        cost = queries @ (-2 * others.T)
+        cost += np.einsum("ij,ij->i", others, others)
+        np.copyto(cost, np.inf, where=owners[own, None] == owners[around])
+        each = np.arange(len(queries))
+        for place in range(k):
+            best = cost.argmin(axis=1)
+            found[own, place] = np.where(cost[each, best] < np.inf, around.start + best, -1)
+            cost[each, best] = np.inf
+    return found
+
+
+class _Matches:
+    """The distinct nearest matches so far of each row of a cell, by distance and then by id."""
+
+    def __init__(self, distances: np.ndarray, ids: np.ndarray):
+        self.distances, self.ids = distances.copy(), ids.copy()
+
+    def offer(self, rows: np.ndarray, distances: np.ndarray, ids: np.ndarray) -> None:
+        """Let each of the distinct ``rows`` take those of its further matches that are nearer."""
+        held_distances, held_ids = self.distances[rows], self.ids[rows]
+        for distance, match in zip(held_distances.T, held_ids.T, strict=True):
+            is_held = (ids == match[:, None]) & (distance[:, None] < np.inf)
+            distances = np.where(is_held, np.inf, distances)
+        distances, ids = np.hstack([held_distances, distances]), np.hstack([held_ids, ids])
+        nearest = np.lexsort([ids, distances])[:, : held_ids.shape[1]]
+        self.distances[rows] = np.take_along_axis(distances, nearest, axis=1)
+        self.ids[rows] = np.take_along_axis(ids, nearest, axis=1)
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
