@@ -20,7 +20,7 @@ from formbook.basketball import PLACEHOLDER_NAME, TRADED_TOTAL
 from formbook.clubs import franchise_codes
 from formbook.functions.names import name_key
 from formbook.operators.graph import connected_components
-from formbook.operators.joins import attach
+from formbook.operators.joins import Lookup, attach, attach_to_wide
 from formbook.operators.matching import block_join, one_edit_pairs, with_folded
 from formbook.operators.ordering import last_rows
 from formbook.runtime import pin, pin_result
@@ -35,6 +35,10 @@ _STRANGERS_GAP = 0.11
 
 _YOUNGEST_AGE = 19
 _BEARER = ["key", "generation"]
+_PERSON = [*_BEARER, "strand"]
+
+# Misspellings are looked for among the people born within a band of this many years.
+_BAND_YEARS = 4
 
 # What a placeholder row must share with the person whom it stands for.
 _BLOCK = ["franchise", "season", "birth_year"]
@@ -54,17 +58,22 @@ def resolve_player_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _identities(rows: DataFrame) -> DataFrame:
     is_placeholder = F.col("key").isin(PLACEHOLDER_NAME.lower(), "")
-    named = _with_strands(_with_generation(rows.where(~is_placeholder)))
-    named = _with_player_ids(pin(named))
+    shown = ["record_id", "name", "season"]
+    styled = pin(_with_strands(_with_generation(rows.where(~is_placeholder))))
+    ids = Lookup(_player_ids(styled), _PERSON)
+    # The style is most of a row, so it stays behind when all rows go to fetch their ids.
+    named = ids.attach(styled.select(*shown, *_PERSON), reread=True)
     unnamed = rows.where(is_placeholder)
-    claimed = unnamed.join(_claims(unnamed, named), "record_id", "left")
+    placeholders = unnamed.select(*_BLOCK, "record_id", "style").dropna(subset=_BLOCK)
+    vacancies = _vacancies(ids.attach(_next_to(placeholders, styled)), named)
+    claimed = unnamed.join(_claims(placeholders, vacancies), "record_id", "left")
 
     spellings = named.groupBy("player_id", F.col("name").alias("player_name")).agg(
         F.count("*").alias("uses"), F.min("record_id").alias("first_use")
     )
     usual = last_rows(spellings, ["player_id"], ["uses", "-first_use"])
-    shown = ["record_id", "name", "season"]
-    everyone = named.select(claimed.columns).union(claimed).select(*shown, "player_id", "key")
+    kept = [*shown, "player_id", "key"]
+    everyone = named.select(kept).union(claimed.select(kept))
     matched_by = (
         F.when(F.col("player_id").isNull(), "none")
         .when(is_placeholder, "roster")
@@ -99,20 +108,27 @@ def _with_generation(rows: DataFrame) -> DataFrame:
 
     Ages are sometimes off by one. So, from the most frequent down, a year stands for itself unless
     the year next to it does. A row without an age goes to the youngest who was old enough to play.
+    Most names have one birth year in all their rows, and those needn't look it up.
     """
     centres = """aggregate(
-        sort_array(collect_list(struct(-count, birth_year))).birth_year,
+        array_compact(sort_array(collect_list(struct(-count, birth_year))).birth_year),
         cast(array() AS array<int>),
         (kept, year) -> if(exists(kept, k -> abs(k - year) <= 1), kept, array_append(kept, year))
     )"""
-    years = rows.where("birth_year IS NOT NULL").groupBy("key", "birth_year").count()
-    generations = years.groupBy("key").agg(F.expr(centres).alias("years"))
+    years = rows.groupBy("key", "birth_year").count()
+    generations = (
+        years.groupBy("key")
+        .agg(F.expr(centres).alias("years"), F.count("*").alias("stated"))
+        .where("stated > 1")
+        .drop("stated")
+    )
     own = f"""coalesce(
         get(filter(years, year -> abs(year - birth_year) <= 1), 0),
         array_max(filter(years, year -> year <= season - {_YOUNGEST_AGE})),
-        array_min(years))"""
-    with_years = attach(rows, generations, ["key"], reread=True)
-    return with_years.withColumn("generation", F.expr(own)).drop("years")
+        array_min(years),
+        birth_year)"""
+    with_years = attach_to_wide(rows, generations, ["key"])
+    return pin(with_years.withColumn("generation", F.expr(own)).drop("years"))
 
 
 def _with_strands(rows: DataFrame) -> DataFrame:
@@ -127,12 +143,13 @@ def _with_strands(rows: DataFrame) -> DataFrame:
         )
     )
     trades = rows.where("was_traded").groupBy(_BEARER).agg(F.collect_set("season").alias("traded"))
-    stints = pin(attach(stints, _shared_bearers(stints, trades), _BEARER, "inner"))
+    stints = pin(attach_to_wide(stints, _shared_bearers(stints, trades), _BEARER, "inner"))
     stints = stints.join(connected_components(_transfers(stints)), "node", "left")
     stints = stints.withColumn("strand", F.coalesce("component", "node"))
 
     on_team = [*_BEARER, "franchise"]
-    placed = attach(rows.where("franchise IS NOT NULL"), stints.select(*on_team, "strand"), on_team)
+    strands = stints.select(*on_team, "strand")
+    placed = attach_to_wide(rows.where("franchise IS NOT NULL"), strands, on_team)
     teamless = rows.where("franchise IS NULL")
     guessed = teamless.join(_nearest_strands(teamless, stints), "record_id", "left")
     return placed.unionByName(guessed)
@@ -194,11 +211,10 @@ def _nearest_strands(teamless: DataFrame, stints: DataFrame) -> DataFrame:
     return offers.groupBy("record_id").agg(F.min(misfit)["strand"].alias("strand"))
 
 
-def _with_player_ids(rows: DataFrame) -> DataFrame:
-    """Add ``player_id`` to rows that have a real name."""
-    person = [*_BEARER, "strand"]
+def _player_ids(rows: DataFrame) -> DataFrame:
+    """The ``player_id`` of each person among rows that have a real name."""
     persons = pin(
-        rows.groupBy(person).agg(
+        rows.groupBy(_PERSON).agg(
             F.min("record_id").alias("node"),
             F.expr("int(round(avg(birth_year))) AS birth_year"),
             F.collect_set("season").alias("seasons"),
@@ -207,21 +223,22 @@ def _with_player_ids(rows: DataFrame) -> DataFrame:
         )
     )
     ids = persons.join(connected_components(_typo_links(persons)), "node", "left")
-    ids = ids.selectExpr(*person, "coalesce(component, node) AS player_id")
-    return attach(rows, ids, person, reread=True)
+    return ids.selectExpr(*_PERSON, "coalesce(component, node) AS player_id")
 
 
 def _typo_links(persons: DataFrame) -> DataFrame:
     """Link each person to just one better attested, so that a typo can't join two namesakes."""
-    # Listing a person under two years lets those meet whose birth years differ by one.
+    # Listing a person under the next year's band too lets all meet who were born a year apart.
+    bands = f"sequence(floor(birth_year / {_BAND_YEARS}), floor((birth_year + 1) / {_BAND_YEARS}))"
     listed = persons.where("birth_year IS NOT NULL").selectExpr(
         "size(seasons) AS attested",
-        *["node", "key", "seasons", "traded", "style"],
-        "explode(array(birth_year, birth_year + 1)) AS birth_year",
+        *["node", "key", "seasons", "traded", "style", "birth_year"],
+        f"explode({bands}) AS band",
     )
     side_by_side = "array_except(array_intersect(a.seasons, b.seasons), concat(a.traded, b.traded))"
     return (
-        one_edit_pairs(listed, "key", block=["birth_year"], with_equal=False)
+        one_edit_pairs(listed, "key", block=["band"], with_equal=False)
+        .where("abs(a.birth_year - b.birth_year) <= 1")
         .withColumn("gap", _style_gap(F.col("a.style"), F.col("b.style")))
         .where(f"size({side_by_side}) = 0 AND gap <= {MAX_STYLE_GAP}")
         .groupBy("a.node")
@@ -229,10 +246,9 @@ def _typo_links(persons: DataFrame) -> DataFrame:
     )
 
 
-def _claims(unnamed: DataFrame, named: DataFrame) -> DataFrame:
+def _claims(placeholders: DataFrame, vacancies: DataFrame) -> DataFrame:
     """``record_id`` and ``player_id`` of the placeholder rows that can be identified."""
-    placeholders = unnamed.select(*_BLOCK, "record_id", "style").dropna(subset=_BLOCK)
-    vacancies = pin(_vacancies(named, placeholders).withColumnRenamed("style", "usual"))
+    vacancies = pin(vacancies.withColumnRenamed("style", "usual"))
     offers = (
         block_join(placeholders, vacancies, _BLOCK)
         .withColumn("gap", _style_gap(F.col("style"), F.col("usual")))
@@ -244,17 +260,24 @@ def _claims(unnamed: DataFrame, named: DataFrame) -> DataFrame:
     return one_per_season.select("record_id", "player_id")
 
 
-def _vacancies(named: DataFrame, placeholders: DataFrame) -> DataFrame:
-    """The seasons next to a person's rows in which that person has no row but a placeholder has."""
+def _next_to(placeholders: DataFrame, named: DataFrame) -> DataFrame:
+    """The named rows one season before or after a placeholder's block, moved into that season."""
     nearby = named.selectExpr(
-        "player_id",
+        *_PERSON,
         "franchise",
         "birth_year",
         "style",
         "record_id",
         "explode(array(season - 1, season + 1)) AS season",
     )
-    wanted = attach(nearby, placeholders.select(_BLOCK).distinct(), _BLOCK, "semi")
+    blocks = placeholders.select(_BLOCK).distinct()
+    nearby, blocks = (side.withColumn("block", F.xxhash64(*_BLOCK)) for side in (nearby, blocks))
+    return pin(attach_to_wide(nearby, blocks, ["block", *_BLOCK], "semi").drop("block"))
+
+
+def _vacancies(nearby: DataFrame, named: DataFrame) -> DataFrame:
+    """The seasons next to a person's rows in which that person has no row but a placeholder has."""
+    wanted = nearby.select(*_BLOCK, "player_id", "style", "record_id")
     played = named.select("player_id", "season").distinct()
     once_each = last_rows(wanted, [*_BLOCK, "player_id"], ["record_id"]).drop("record_id")
     return once_each.join(played, ["player_id", "season"], "anti")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.names import simplified, without_accents
-from formbook.operators.joins import Lookup, attach
+from formbook.operators.joins import Lookup, attach, attach_to_wide
 from formbook.runtime import pin, shuffle_partitions
 
 # A join of rows to a large set is spread over tasks in shards of about this many members.
@@ -42,7 +42,8 @@ def one_edit_pairs(
     Returns the two rows as structs ``a`` < ``b``, and their edit ``distance``. Rows must be
     distinct. Two texts within one edit always have a text in common that results from deleting at
     most one character of each. Joining on those brings together only texts that are nearly equal,
-    however large the block, and only hashes are shuffled for it.
+    however large the block, and only hashes are shuffled for it. A whole row is shuffled only if
+    its text met another.
     """
     scope = "".join(f"{column}, " for column in block)
     items = pin(items.selectExpr("*", f"xxhash64({scope}{text}) AS _form"))
@@ -62,9 +63,9 @@ def one_edit_pairs(
     pairs = near.where(f"form_a < form_b OR {with_equal} AND form_a = form_b AND rows_a > 1")
     pairs = pairs.drop("_probe", "_forms").distinct()
 
-    crowded = met.where(f"_rows > {_SHARD_MEMBERS}").select("_form", "_rows").distinct()
+    involved = attach_to_wide(items, met.select("_form", "_rows").distinct(), ["_form"], "inner")
     row = f"struct({', '.join(items.columns[:-1])})"
-    sized = attach(items, crowded, ["_form"]).selectExpr("_form", "coalesce(_rows, 1)", row)
+    sized = pin(involved).selectExpr("_form", "_rows", row)
     for side in "ab":
         form, size = f"form_{side}", f"rows_{side}"
         pairs = _sharded_join(pairs, sized.toDF(form, size, side), [form], size, spread=side)
