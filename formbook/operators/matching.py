@@ -12,6 +12,12 @@ from formbook.runtime import pin, shuffle_partitions
 # A join of rows to a large set is spread over tasks in shards of about this many members.
 _SHARD_MEMBERS = 512
 
+# A member of up to this many groups takes the list of them along to wherever it meets others.
+_LISTED_GROUPS = 48
+
+# Groups of up to this many members make so few pairs that their order doesn't matter.
+_SMALL_GROUP = 32
+
 
 def with_folded(rows: DataFrame, name: str, folded: str) -> DataFrame:
     """Add ``folded``: the column ``name`` without accents, in lower case, with single blanks.
@@ -93,31 +99,66 @@ def recurring_pairs(
     Candidates come from prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). With groups ordered
     by size, a pair's smallest shared group is followed by enough others for both members. So each
     member can ignore its largest groups, and a crowded group pairs up only those members who
-    return to groups as crowded. Candidates are then verified against all memberships.
+    return to groups as crowded. Candidates are verified against all memberships: where they meet
+    if both have few enough to carry along, and otherwise by a join.
     """
     rows = pin(memberships.select(member, period, group).toDF("member", "period", "grp"))
-    sizes = rows.groupBy("period", "grp").agg(F.count("*").alias("size"))
-    sized = attach(rows, sizes, ["period", "grp"], reread=True)
-    sized = sized.withColumn("rank", F.struct("size", "period", "grp"))
+    place = ["period", "grp"]
+    sizes = rows.groupBy(place).agg(F.count("*").alias("size")).where(f"size > {_SMALL_GROUP}")
+    sized = attach(rows, sizes, place, reread=True).fillna({"size": 1})
+    sized = sized.withColumn("rank", F.struct("size", *place))
+
+    loads = rows.groupBy("member").count()
+    busy = Lookup(loads.where(f"count > {_LISTED_GROUPS}").select("member"), ["member"])
+    pairs = _listed_pairs(busy.attach(sized, "anti"), min_periods)
+    if not busy.is_empty:
+        visited = busy.attach(rows, "semi").select(place).distinct()
+        around_busy = attach(sized, visited, place, "semi", reread=True)
+        pairs = pairs.union(_busy_pairs(around_busy, min_periods))
+    return pairs.where(F.size("periods") >= min_periods).selectExpr(
+        f"least(one, other) AS {member}_a", f"greatest(one, other) AS {member}_b", "periods"
+    )
+
+
+def _listed_pairs(sized: DataFrame, min_periods: int) -> DataFrame:
+    """Pairs that meet in both prefixes, and their shared ``periods``, without shuffling a pair.
+
+    Members bring the list of their groups, and a pair is reported only by the first that it shares.
+    """
+    # Spark intersects texts far faster than structs. This is unique and sorts large groups last.
+    key = "concat_ws(' ', 10 + int(log2(size)), length(string(period)), period, grp) AS key"
+    listed = F.expr(f"sort_array(collect_list(struct({key}, size, period))) AS groups")
+    lists = pin(sized.groupBy("member").agg(listed).where(F.size("groups") >= min_periods))
+    periods_from = "size(array_distinct(slice(groups.period, i + 1, size(groups))))"
+    prefix = f"inline(filter(groups, (entry, i) -> {periods_from} >= {min_periods}))"
+    visits = lists.selectExpr(prefix, "member", "groups.key AS keys", "groups.period AS periods")
+    ones = visits.selectExpr("key", "size", "member AS one", "keys", "periods")
+    others = visits.selectExpr("key", "size", "member AS other", "keys AS other_keys")
+    periods = "filter(periods, (period, i) -> array_contains(other_keys, keys[i]))"
+    return (
+        _sharded_join(ones, others, on=["key", "size"], size="size", spread="other")
+        .withColumn("shared", F.array_intersect("keys", "other_keys"))
+        .where(f"one < other AND size(shared) >= {min_periods} AND array_min(shared) = key")
+        .selectExpr("one", "other", f"sort_array(array_distinct({periods})) AS periods")
+    )
+
+
+def _busy_pairs(sized: DataFrame, min_periods: int) -> DataFrame:
+    """Like :func:`_listed_pairs`, for the pairs with a member of too many groups to list."""
     prefixes = attach(sized, _prefix_ends(sized, min_periods), ["member"], "inner")
     prefixes = pin(prefixes.selectExpr("*", "rank <= last_rank AS in_prefix"))
 
     candidates = _candidates(prefixes.where("in_prefix"))
+    busy = prefixes.where(f"load > {_LISTED_GROUPS}").selectExpr("member AS heavy", "period", "grp")
     shared = _sharded_join(
         candidates,
         prefixes.selectExpr("member AS light", "load", "period", "grp"),
         on=["light", "load"],
         size="load",
         spread="period, grp",
-    ).join(rows.withColumnRenamed("member", "heavy"), ["heavy", "period", "grp"], "semi")
-    return (
-        shared.groupBy("light", "heavy")
-        .agg(F.sort_array(F.collect_set("period")).alias("periods"))
-        .where(F.size("periods") >= min_periods)
-        .selectExpr(
-            f"least(light, heavy) AS {member}_a", f"greatest(light, heavy) AS {member}_b", "periods"
-        )
-    )
+    ).join(busy, busy.columns, "semi")
+    periods = F.sort_array(F.collect_set("period")).alias("periods")
+    return shared.groupBy("light", "heavy").agg(periods)
 
 
 def _prefix_ends(sized: DataFrame, min_periods: int) -> DataFrame:
@@ -136,9 +177,10 @@ def _prefix_ends(sized: DataFrame, min_periods: int) -> DataFrame:
 def _candidates(prefixes: DataFrame) -> DataFrame:
     """Distinct pairs that meet in both prefixes. Each is verified from its ``light`` member."""
     group = ["period", "grp", "size"]
+    busy = prefixes.where(f"load > {_LISTED_GROUPS}")
     met = _sharded_join(
         prefixes.selectExpr(*group, "member AS light", "load"),
-        prefixes.selectExpr(*group, "member AS heavy", "load AS heavy_load"),
+        busy.selectExpr(*group, "member AS heavy", "load AS heavy_load"),
         on=group,
         size="size",
         spread="heavy",
