teammate_pairs: stop shuffling lists and pairs once per season

Symptom: teammate_pairs shuffled 381 MB for a 34 MB table of 1,058,395 records.
Evidence: 113 MB were players' roster lists, sent per season to both sides of a self-join; 162 MB went into expanding pairs by season and name, joining their values and regrouping them.
Fix: a list travels once per team and is gathered there, with crowded rosters in tiles; a pair stays one row and is joined to one row per player, by a salted shuffle and never by broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 939 -> 793 s, shuffle 4.45 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.90 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 386 -> 168 MB; at 6 GB of input CPU 3518 -> 3140 s, shuffle 27.40 -> 15.02 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 5.56 GB, longest task 16 -> 32 s, peak JVM execution memory of a task 419 -> 336 MB; with hot keys, at 1 GB of input CPU 7912 -> 6673 s, shuffle 34.73 -> 12.43 GB, spill 0.03 -> 2.16 GB, read 2.46 -> 4.60 GB, longest task 109 -> 102 s, peak JVM execution memory of a task 907 -> 370 MB.

@@ -56,6 +56,14 @@ class Lookup:
         return pin(joined) if reread and not self.is_small else joined
 
 
+class ShuffledLookup(Lookup):
+    """A lookup that is never broadcast, for a table about as large as the rows that it joins."""
+
+    def __init__(self, table: DataFrame, on: Sequence[str]):
+        super().__init__(table, on)
+        self.is_small = False
+
+
 def attach(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", reread: bool = False
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.names import simplified, without_accents
 from formbook.operators.joins import Lookup, attach, attach_to_wide
-from formbook.runtime import pin, shuffle_partitions
+from formbook.runtime import measured, pin, shuffle_partitions
 
 # A join of rows to a large set is spread over tasks in shards of about this many members.
 _SHARD_MEMBERS = 512
@@ -18,6 +18,9 @@ _LISTED_GROUPS = 48
 # Groups of up to this many members make so few pairs that their order doesn't matter.
 _SMALL_GROUP = 32
 
+# Up to about this many periods of a small group share a venue, which bounds its visitors.
+_VENUE_PERIODS = 64
+
 
 def with_folded(rows: DataFrame, name: str, folded: str) -> DataFrame:
     """Add ``folded``: the column ``name`` without accents, in lower case, with single blanks.
@@ -102,7 +105,8 @@ def recurring_pairs(
     return to groups as crowded. Candidates are verified against all memberships: where they meet
     if both have few enough to carry along, and otherwise by a join.
     """
-    rows = pin(memberships.select(member, period, group).toDF("member", "period", "grp"))
+    rows = memberships.select(member, period, group).toDF("member", "period", "grp")
+    rows, seen = measured(rows, pin, periods="approx_count_distinct(period)")
     place = ["period", "grp"]
     sizes = rows.groupBy(place).agg(F.count("*").alias("size")).where(f"size > {_SMALL_GROUP}")
     sized = attach(rows, sizes, place, reread=True).fillna({"size": 1})
@@ -110,7 +114,8 @@ def recurring_pairs(
 
     loads = rows.groupBy("member").count()
     busy = Lookup(loads.where(f"count > {_LISTED_GROUPS}").select("member"), ["member"])
-    pairs = _listed_pairs(busy.attach(sized, "anti"), min_periods)
+    visits = _visits(busy.attach(sized, "anti"), min_periods, seen["periods"])
+    pairs = _listed_pairs(visits, min_periods)
     if not busy.is_empty:
         visited = busy.attach(rows, "semi").select(place).distinct()
         around_busy = attach(sized, visited, place, "semi", reread=True)
@@ -120,26 +125,64 @@ def recurring_pairs(
     )
 
 
-def _listed_pairs(sized: DataFrame, min_periods: int) -> DataFrame:
-    """Pairs that meet in both prefixes, and their shared ``periods``, without shuffling a pair.
+def _visits(sized: DataFrame, min_periods: int, n_periods: int) -> DataFrame:
+    """Each member with the ``keys`` and ``periods`` of its groups, once per venue of its prefix.
 
-    Members bring the list of their groups, and a pair is reported only by the first that it shares.
+    A ``venue`` is where members meet, and ``here`` has the keys that a member comes there for. The
+    periods of a small group share a venue, so a member who stays sends its list only once. A
+    crowded group has a venue for each period.
     """
     # Spark intersects texts far faster than structs. This is unique and sorts large groups last.
-    key = "concat_ws(' ', 10 + int(log2(size)), length(string(period)), period, grp) AS key"
-    listed = F.expr(f"sort_array(collect_list(struct({key}, size, period))) AS groups")
-    lists = pin(sized.groupBy("member").agg(listed).where(F.size("groups") >= min_periods))
+    key = "concat_ws(' ', 10 + int(log2(g.size)), length(string(g.period)), g.period, g.grp)"
+    turns = 1 + n_periods // _VENUE_PERIODS
+    turn = f"if(g.size > {_SMALL_GROUP}, hash(g.period), pmod(hash(g.period), {turns}))"
+    venue = f"struct(xxhash64(g.grp, {turn}) AS id, g.size)"
+    keyed = f"sort_array(transform(groups, g -> struct({key} AS key, g.period, {venue} AS venue)))"
     periods_from = "size(array_distinct(slice(groups.period, i + 1, size(groups))))"
-    prefix = f"inline(filter(groups, (entry, i) -> {periods_from} >= {min_periods}))"
-    visits = lists.selectExpr(prefix, "member", "groups.key AS keys", "groups.period AS periods")
-    ones = visits.selectExpr("key", "size", "member AS one", "keys", "periods")
-    others = visits.selectExpr("key", "size", "member AS other", "keys AS other_keys")
-    periods = "filter(periods, (period, i) -> array_contains(other_keys, keys[i]))"
+    prefix = f"filter(groups, (g, i) -> {periods_from} >= {min_periods}) AS prefix"
+    return (
+        sized.groupBy("member")
+        .agg(F.expr("collect_list(struct(size, period, grp)) AS groups"))
+        .where(F.size("groups") >= min_periods)
+        .withColumn("groups", F.expr(keyed))
+        .selectExpr("member", "groups.key AS keys", "groups.period AS periods", prefix)
+        .withColumn("venue", F.explode(F.array_distinct("prefix.venue")))
+        .withColumn("here", F.expr("filter(prefix, g -> g.venue = venue).key"))
+        .drop("prefix")
+    )
+
+
+def _meetings(visits: DataFrame) -> DataFrame:
+    """Every two visitors ``a`` < ``b`` who came to a venue for the same group and period.
+
+    Visitors are gathered, since a self-join would shuffle each twice. A crowded venue is split
+    into even shards, and every two of its shards meet on their own.
+    """
+    shards = f"int(ceil(venue.size / {_SHARD_MEMBERS}))"
+    visitor = F.struct("member", "keys", "periods", "here", "shard", "facing")
+    meets = "a.facing = b.shard AND a.member < b.member AND arrays_overlap(a.here, b.here)"
+    return (
+        visits.withColumn("shard", F.expr(f"pmod(hash(member), {shards})"))
+        .withColumn("facing", F.expr(f"explode(sequence(0, {shards} - 1))"))
+        .groupBy("venue", F.least("shard", "facing"), F.greatest("shard", "facing"))
+        .agg(F.collect_list(visitor).alias("visitors"))
+        .selectExpr("visitors", "explode(visitors) AS a")
+        .selectExpr("a", f"explode(filter(visitors, b -> {meets})) AS b")
+    )
+
+
+def _listed_pairs(visits: DataFrame, min_periods: int) -> DataFrame:
+    """Pairs that meet in both prefixes, and their shared ``periods``, without shuffling a pair.
+
+    Members bring the list of their groups, and a pair is reported only by the first that it shares.
+    """
+    periods = "filter(a.periods, (period, i) -> array_contains(b.keys, a.keys[i]))"
     return (
-        _sharded_join(ones, others, on=["key", "size"], size="size", spread="other")
-        .withColumn("shared", F.array_intersect("keys", "other_keys"))
-        .where(f"one < other AND size(shared) >= {min_periods} AND array_min(shared) = key")
-        .selectExpr("one", "other", f"sort_array(array_distinct({periods})) AS periods")
+        _meetings(visits)
+        .withColumn("shared", F.array_intersect("a.keys", "b.keys"))
+        .where(f"size(shared) >= {min_periods} AND array_contains(a.here, array_min(shared))")
+        .withColumn("periods", F.expr(f"sort_array(array_distinct({periods}))"))
+        .selectExpr("a.member AS one", "b.member AS other", "periods")
     )
 
 

@@ -9,7 +9,7 @@ from formbook.clubs import ROSTER, franchise_codes, roster_spots
 from formbook.functions.players import minutes_played
 from formbook.operators.effects import alternating_effects
 from formbook.operators.graph import nearest_sources
-from formbook.operators.joins import Lookup, attach
+from formbook.operators.joins import Lookup, ShuffledLookup, attach
 from formbook.operators.matching import recurring_pairs
 from formbook.operators.ordering import last_rows, top_k
 from formbook.runtime import pin
@@ -86,20 +86,26 @@ def teammate_pairs(spark: SparkSession, data_dir: str, min_seasons: int = 3) ->
     """Players who were teammates for several seasons, and the value that they produced in them."""
     records = read_archive(spark, data_dir)
     pairs = recurring_pairs(roster_spots(records), "name", "season", "team", min_seasons)
-    contributions = (
-        pin(pairs)
-        .select("name_a", "name_b", F.explode("periods").alias("season"))
-        .withColumn("name", F.explode(F.array("name_a", "name_b")))
+    # With a name's seasons in one row, a pair stays one row too and needs no regrouping.
+    careers = (
+        main_rows(valued(records), ["z_total"])
+        .groupBy("name")
+        .agg(F.collect_list(F.struct("season", "z_total")).alias("career"))
+        .where(F.size("career") >= min_seasons)
     )
-    return (
-        attach(contributions, main_rows(valued(records), ["z_total"]), ["name", "season"])
-        .groupBy("name_a", "name_b")
-        .agg(
-            F.expr("count_if(name = name_a) AS seasons"),
-            F.min("season").alias("first_season"),
-            F.max("season").alias("last_season"),
-            F.sum("z_total").alias("joint_z"),
-        )
+    by_name = ShuffledLookup(careers, ["name"])
+    together = "filter(career, year -> exists(periods, season -> season <=> year.season))"
+    value = F.expr(f"aggregate({together}, 0D, (total, year) -> total + year.z_total)")
+    for side in "ab":
+        named = pin(pairs).withColumn("name", F.col(f"name_{side}"))
+        pairs = by_name.attach(named).withColumn(f"z_{side}", value).drop("name", "career")
+    return pairs.selectExpr(
+        "name_a",
+        "name_b",
+        "bigint(size(periods)) AS seasons",
+        "array_min(periods) AS first_season",
+        "array_max(periods) AS last_season",
+        "z_a + z_b AS joint_z",
     )
 
 

@@ -4,7 +4,14 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import pytest
+
 from formbook.operators import matching
+from formbook.plans.teams import teammate_pairs
+from formbook.plans.teams_sql import TEAMMATE_PAIRS_SQL
+from formbook.runtime import BROADCAST_BYTES
+from tests.compare import assert_same_rows, run_sql
+from tests.made_up import record, write_tables
 from tests.traffic import with_traffic
 
 
@@ -36,3 +43,70 @@ def test_members_of_few_and_of_many_groups_are_all_paired_once(spark, monkeypatc
     memberships = spark.createDataFrame(list(spots), "who int, year int, club string")
     found = matching.recurring_pairs(memberships, "who", "year", "club", min_periods=3)
     assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_a_member_who_stays_in_a_small_group_sends_its_list_once(spark, tmp_path):
+    clubs, size, years = 100, 4, 40
+    memberships = spark.range(clubs * size).selectExpr(
+        "md5(string(id)) AS who", f"explode(sequence(1, {years})) AS year", f"id div {size} AS club"
+    )
+    pairs, moved = with_traffic(
+        spark,
+        tmp_path / "log",
+        lambda: matching.recurring_pairs(memberships, "who", "year", "club", min_periods=3),
+    )
+    assert pairs.num_rows == clubs * size * (size - 1) // 2
+    assert moved < 60 * clubs * size * years
+
+
+@pytest.mark.parametrize("min_periods", [1, 3])
+def test_pairs_who_meet_at_several_venues_are_paired_once(spark, monkeypatch, min_periods):
+    for limit, value in {"_SHARD_MEMBERS": 4, "_SMALL_GROUP": 9, "_VENUE_PERIODS": 3}.items():
+        monkeypatch.setattr(matching, limit, value)
+    dice = random.Random(7)
+    spots = {(dice.randrange(40), dice.randrange(8), dice.choice("AAABCD")) for _ in range(400)}
+    shared = defaultdict(set)
+    for (a, *place_a), (b, *place_b) in combinations(sorted(spots), 2):
+        if place_a == place_b:
+            shared[a, b].add(place_a[0])
+    expected = [(*pair, sorted(when)) for pair, when in shared.items() if len(when) >= min_periods]
+
+    memberships = spark.createDataFrame(list(spots), "who int, year int, club string")
+    found = matching.recurring_pairs(memberships, "who", "year", "club", min_periods)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_teammates_are_not_shuffled_once_per_shared_season(spark, tmp_path, set_conf):
+    set_conf(BROADCAST_BYTES, "20000")
+    players, years = 120, 20
+    records = [
+        record(who * years + year, f"Al {who}", 1990 + year, team=f"T{who // 30}")
+        for who in range(players)
+        for year in range(years)
+    ]
+    data_dir = write_tables(tmp_path / "data", player_seasons=records)
+    pairs, moved = with_traffic(spark, tmp_path / "log", lambda: teammate_pairs(spark, data_dir))
+    assert_same_rows(pairs, run_sql(TEAMMATE_PAIRS_SQL, data_dir))
+    assert moved < 400 * len(records)
+
+
+def test_the_values_of_teammates_are_never_broadcast(spark, sample_dir, capsys):
+    teammate_pairs(spark, sample_dir).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_teammates_among_nulls_and_repeated_rows(spark, tmp_path, either_size):
+    points = {("Al", "T0"): 1.0, ("Bo", "T0"): 1.0, (None, "T0"): 0.0}
+    points |= {("Cy", None): -1.0, ("Di", None): -1.0}
+    records = [
+        {"record_id": number, "name": name, "season": season, "team": team, "pts": pts}
+        for number, ((name, team), pts) in enumerate(points.items())
+        for season in (None, 2000, 2001)
+    ]
+    pairs = teammate_pairs(spark, write_tables(tmp_path, player_seasons=records * 2))
+    z = (9 / 8) ** 0.5
+    assert list(map(tuple, pairs.collect())) == [("Al", "Bo", 3, 2000, 2001, pytest.approx(6 * z))]
+
+
+def test_an_empty_archive_has_no_teammates(spark, tmp_path):
+    assert teammate_pairs(spark, write_tables(tmp_path, player_seasons=[])).isEmpty()
