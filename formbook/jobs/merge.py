rescore_changed_seasons: stop reading rows just to plan a write

Symptom: rescore_changed_seasons read 14,694,352 rows for 1,058,395 records and 244,800 messages.
Evidence: each of its four table writes computed its rows a second time to sample range borders (2.7 million rows, 81 MB of shuffle read), and finding the folders to rewrite scanned all keys three times (3.2 million rows).
Fix: stored tables are written through a rebalance, which needs no sample; the merge notes the seasons that it fills as it writes, and only buckets and seasons not yet known to change are searched.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 833 -> 460 s, shuffle 3.22 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.48 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 218 -> 201 MB; at 6 GB of input CPU 1905 -> 1440 s, shuffle 24.33 -> 23.34 GB, spill 0.88 -> 0.00 GB, read 19.55 -> 13.58 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 940 -> 839 MB; with hot keys, at 1 GB of input CPU 550 -> 476 s, shuffle 3.16 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.43 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 218 -> 201 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.archive import scored
@@ -30,14 +30,22 @@ def current_records(archive: StoredTable, seasons: Iterable[int] | None = None)
     return archive.read(seasons).where("NOT is_delete").drop("issued_at", "is_delete")
 
 
-def merge_updates(archive: StoredTable, updates: DataFrame) -> None:
+def merge_updates(archive: StoredTable, updates: DataFrame) -> set[int]:
     """Apply a portion of the feed, rewriting only the buckets that its records leave or enter.
 
     Every stored row remembers the message that it came from, and a withdrawn record stays behind as
-    a row marked ``is_delete``. So portions may come in any order, and any number of times.
+    a row marked ``is_delete``. So portions may come in any order, and any number of times. Returns
+    the seasons that now hold a current record of the portion, noted while those are written.
     """
+    written = Observation()
+    seasons = "collect_set(if(record_id IS NOT NULL AND NOT is_delete, season, NULL)) AS seasons"
+
+    def resolve(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+        return newest_of(stored, arriving).observe(written, F.expr(seasons))
+
     winners = winning_versions(message_versions(updates))
-    archive.upsert(winners, keys_move=True, resolve=newest_of)
+    has_changed = archive.upsert(winners, keys_move=True, resolve=resolve)
+    return set(written.get["seasons"]) if has_changed else set()
 
 
 def score_rows(records: DataFrame, rescored: bool = False) -> DataFrame:
@@ -51,12 +59,11 @@ def merge_and_rescore(archive: StoredTable, scores: StoredTable, updates: DataFr
 
     One changed record shifts its season's means, so a touched season is rescored whole. The seasons
     that records have left are looked up in the scores, which still know them after a stop between
-    the two steps.
+    the two steps. Only the seasons that aren't known to be touched are searched.
     """
-    merge_updates(archive, updates)
-    before = scores.read().select("record_id", "season")
-    after = current_records(archive).select("record_id", "season")
+    touched = merge_updates(archive, updates)
+    elsewhere = scores.read().where(~F.col("season").isin(touched))
     messaged = updates.select("record_id").distinct()
-    touched = scores.partitions_of(before.union(after).join(messaged, "record_id", "semi"))
+    touched |= scores.partitions_of(elsewhere.join(messaged, "record_id", "semi"))
     scores.replace(touched, score_rows(current_records(archive, touched), rescored=True))
     return touched

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formbook.operators.joins import Lookup
-from formbook.runtime import measured, saved, table_buckets
+from formbook.runtime import measured, saved, shuffle_partitions, table_buckets
 from formbook.sources.folders import Location
 
 BUCKET = "key_bucket"
 
+# Folders that share a shuffle partition are cut together, so few partitions mean many small files.
+_LEAST_PARTITIONS = 200
+
 # A folder of data files, by its values of the partition columns.
 Cell = tuple[int, ...]
 
@@ -104,13 +107,13 @@ class StoredTable:
         changes: DataFrame,
         keys_move: bool = False,
         resolve: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-    ) -> None:
+    ) -> bool:
         """Replace the rows that share a key with ``changes``, and add the other changes.
 
         Keys are unique and never null. Set ``keys_move`` if a change may lie in another partition
         than the row it replaces; that costs a scan of the keys in its bucket. By default a change
         always wins. Otherwise ``resolve(matching stored rows, changes)`` gives the row to keep for
-        each key, in the partition of one of the two.
+        each key, in the partition of one of the two. Returns whether there were any changes.
         """
         self.create_if_missing(changes.schema)
         with self._root.temporary_subfolder("_incoming") as folder:
@@ -120,12 +123,15 @@ class StoredTable:
             if keys_move:
                 in_reach = F.col(BUCKET).isin({cell[-1] for cell in cells})
                 nearby = stored.where(in_reach) if self._buckets else stored
-                cells |= self._cells_of(nearby.join(changes, self.key, "semi"))
+                # Cells that the changes enter are rewritten anyway, so they needn't be searched.
+                elsewhere = nearby.where(f"NOT {self._within(cells)}")
+                cells |= self._cells_of(elsewhere.join(changes, self.key, "semi"))
             # Spark would add this test to one join only; stated for both, they share a shuffle.
             has_key = " AND ".join(f"{column} IS NOT NULL" for column in self.key)
             stored = stored.where(self._within(cells)).where(has_key).drop(BUCKET)
             matched, kept = (stored.join(changes, self.key, how) for how in ("semi", "anti"))
             self._commit(cells, kept.unionByName(resolve(matched, changes) if resolve else changes))
+        return bool(cells)
 
     def _commit(self, cells: set[Cell], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``cells``."""
@@ -179,10 +185,13 @@ class StoredTable:
         return rows.withColumn(BUCKET, F.pmod(key_hash, self._buckets).cast("int"))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows in even ranges: a large folder spans many tasks, a small one gets one file."""
-        # Doubles are left out because a retried task may give them other last digits.
-        exact = [name for name, kind in rows.dtypes if kind in ("bigint", "int", "string", "date")]
-        return self._bucketed(rows).repartitionByRange(*self._cell_columns, F.xxhash64(*exact))
+        """Rows by folder: a large folder spans many tasks, and small ones share a task.
+
+        Adaptive execution cuts them by the sizes that it finds in the shuffle. Ranges would have
+        to be sampled first, which computes all rows twice.
+        """
+        partitions = max(shuffle_partitions(rows.sparkSession), _LEAST_PARTITIONS)
+        return self._bucketed(rows).hint("rebalance", partitions, *self._cell_columns)
 
     def _within(self, cells: Iterable[Cell]) -> str:
         """A filter on partition columns alone, so that Spark opens no other folder."""

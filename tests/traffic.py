@@ -1,4 +1,4 @@
-"""How many bytes a computation shuffles, spills and writes, by Spark's event log."""
+"""How much a computation reads, shuffles, spills and writes, by Spark's event log."""
 
 import json
 from collections.abc import Callable
@@ -12,6 +12,26 @@ def with_traffic(
     spark: SparkSession, folder: Path, compute: Callable[[], DataFrame]
 ) -> tuple[pa.Table, int]:
     """The rows of ``compute()`` and the bytes moved for them. The log goes to a new ``folder``."""
+    rows, tasks = _with_task_metrics(spark, folder, compute)
+    return rows, sum(
+        task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        + task["Disk Bytes Spilled"]
+        + task["Output Metrics"]["Bytes Written"]
+        for task in tasks
+    )
+
+
+def with_rows_read(
+    spark: SparkSession, folder: Path, compute: Callable[[], DataFrame]
+) -> tuple[pa.Table, int]:
+    """Like :func:`with_traffic`, with the number of rows that were read from files."""
+    rows, tasks = _with_task_metrics(spark, folder, compute)
+    return rows, sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def _with_task_metrics(
+    spark: SparkSession, folder: Path, compute: Callable[[], DataFrame]
+) -> tuple[pa.Table, list[dict]]:
     folder.mkdir()
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf()
@@ -31,10 +51,4 @@ def with_traffic(
         log.stop()
 
     events = map(json.loads, (folder / "events").read_bytes().splitlines())
-    return rows, sum(
-        task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
-        + task["Disk Bytes Spilled"]
-        + task["Output Metrics"]["Bytes Written"]
-        for event in events
-        if (task := event.get("Task Metrics"))
-    )
+    return rows, [task for event in events if (task := event.get("Task Metrics"))]
