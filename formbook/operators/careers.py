@@ -5,18 +5,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.operators.joins import attach
+from formbook.operators.joins import CountedLookup
 from formbook.operators.ordering import Scan, previous, scan_in_order
 
 
 def first_ages(rows: DataFrame, entity: Sequence[str], age: str = "age") -> DataFrame:
-    """One row per entity with ``first_age``, the lowest age at which it appears."""
-    return rows.groupBy(*entity).agg(F.min(age).alias("first_age"))
+    """Per entity, ``first_age``, the lowest age at which it appears, and its ``row_count``."""
+    return rows.groupBy(*entity).agg(F.min(age).alias("first_age"), F.count("*").alias("row_count"))
 
 
 def with_experience(rows: DataFrame, entity: Sequence[str], age: str = "age") -> DataFrame:
     """Add ``first_age`` and ``experience``, the years since then. Skipped years count too."""
-    aged = attach(rows, first_ages(rows, entity, age), entity)
+    aged = CountedLookup(first_ages(rows, entity, age), entity).attach(rows)
     return aged.withColumn("experience", F.expr(f"{age} - first_age"))
 
 

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -64,6 +64,33 @@ class ShuffledLookup(Lookup):
         self.is_small = False
 
 
+class CountedLookup(Lookup):
+    """A lookup aggregated from the rows that it joins, with their number per key in ``row_count``.
+
+    The counts tell the hot keys, so the rows aren't read once more for a sample. They aren't
+    joined, and don't count towards the broadcast limit.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str]):
+        facts = table.drop("row_count").schema
+        row_bytes = " + ".join(_bytes(f"`{f.name}`", f.dataType) for f in facts)
+        seen = Observation()
+        observed = table.observe(
+            seen,
+            F.expr(f"coalesce(sum(16L + {row_bytes}), 0) AS size"),
+            F.expr("coalesce(sum(row_count), 0) AS total"),
+            F.expr("coalesce(max(row_count), 0) AS largest"),
+        )
+        super().__init__(observed, on)
+        self.counts, self.table = self.table, self.table.drop("row_count")
+        self.total, self.largest = seen.get["total"], seen.get["largest"]
+        self.is_small = seen.get["size"] <= broadcast_bytes(table.sparkSession)
+
+    def attach(self, rows: DataFrame, how: str = "left", reread: bool = False) -> DataFrame:
+        joined = _CountedRows(rows, self).join(self, how)
+        return pin(joined) if reread and not self.is_small else joined
+
+
 def attach(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", reread: bool = False
 ) -> DataFrame:
@@ -175,6 +202,24 @@ class KeyedRows:
         )
 
 
+class _CountedRows(KeyedRows):
+    """The rows from which ``lookup`` was aggregated. Its counts stand in for the sample."""
+
+    def __init__(self, rows: DataFrame, lookup: CountedLookup):
+        super().__init__(rows, lookup.on)
+        self._lookup = lookup
+
+    @cached_property
+    def _hot_keys(self) -> DataFrame | None:
+        spark = self.rows.sparkSession
+        share = max(min_slice_rows(spark), self._lookup.total / max_slices(spark))
+        if self._lookup.largest <= share:
+            return None
+        return self._lookup.counts.where(f"row_count > {share}").selectExpr(
+            f"{self.key_hash} AS _key_hash", f"int(ceil(row_count / {share})) AS _shards"
+        )
+
+
 def _equi_join(
     rows: DataFrame, table: DataFrame, on: list[str], null_safe: list[str], how: str
 ) -> DataFrame:
